@@ -23,6 +23,11 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their total bytes."""
+        summary = self._fs.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
