@@ -44,11 +44,16 @@ def dump_columns(table: str, declared: Iterable[Row]) -> tuple[DumpColumn, ...]:
     return tuple(columns.values())
 
 
+def split_tuples(good_lines: DataFrame, *keep: str) -> DataFrame:
+    """One row per tuple of well-formed data lines: the columns to ``keep``, and the array ``values``."""
+    exploded = good_lines.select(*keep, F.explode(tuples(F.col("line_text"))).alias("tuple"))
+    return exploded.select(*keep, fields(F.col("tuple")).alias("values"))
+
+
 def parse_rows(good_lines: DataFrame, columns: Sequence[DumpColumn]) -> DataFrame:
-    """One row per tuple of well-formed data lines. It needs no shuffle."""
-    exploded = good_lines.select(F.explode(tuples(F.col("line_text"))).alias("tuple"))
-    values = exploded.select(fields(F.col("tuple")).alias("values"))
-    return values.select([typed_value(F.get("values", at), kind).alias(name) for name, kind, at in columns])
+    """The typed rows of one dump's well-formed data lines. It needs no shuffle."""
+    typed = [typed_value(F.get("values", offset), data_type).alias(name) for name, data_type, offset in columns]
+    return split_tuples(good_lines).select(typed)
 
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

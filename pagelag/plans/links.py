@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagelag.operators.joins import skew_join
 from pagelag.operators.numbering import number_rows
+from pagelag.plans.pages import dated_pages
 from pagelag.plans.rules import STANDARD, Rules
 
 _LINK_NAMES = {
@@ -25,6 +27,39 @@ def distinct_links(links: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return links.select("source_page_id", *rules.target_key).distinct()
 
 
+def as_sources(pages: DataFrame) -> DataFrame:
+    """Dated pages under the names that they have at the start of a link."""
+    return pages.select(
+        F.col("page_id").alias("source_page_id"),
+        F.col("page_title").alias("source_page_title"),
+        F.col("page_namespace").alias("source_page_namespace"),
+        F.col("page_last_modified").alias("source_last_modified"),
+    )
+
+
+def join_link_source(links: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the source's title, namespace and day. By default, links from none of ``pages`` drop out."""
+    return skew_join(links, as_sources(pages), "source_page_id", how)
+
+
+def join_link_target(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD, how: str = "inner") -> DataFrame:
+    """Add the target's id and day. By default, links to none of ``pages`` drop out."""
+    targets = pages.select(
+        F.col("page_title").alias("target_page_title"),
+        F.col("page_namespace").alias("target_namespace" if rules.match_namespace else "found_namespace"),
+        F.col("page_id").alias("target_page_id"),
+        F.col("page_last_modified").alias("target_last_modified"),
+    )
+    return skew_join(links, targets, rules.target_key, how)
+
+
+def page_to_page(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
+    """The links between two different existing pages as ids ``source`` and ``target``, repeats included."""
+    pages = dated_pages(page)
+    resolved = join_link_source(join_link_target(link_list(pagelinks), pages), pages)
+    return resolved.select("source_page_id", "target_page_id").toDF("source", "target").where("source <> target")
+
+
 def page_links(pagelinks: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The distinct links, with ``link_position`` numbering the links *into* each target by source id."""
     links = link_list(pagelinks).distinct()

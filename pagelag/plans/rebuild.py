@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from pagelag.plans.links import link_list, page_links
 from pagelag.plans.pages import distinct_pages, page_metadata
-from pagelag.plans.report import category_candidates, category_report
+from pagelag.plans.report import category_candidates, category_report, report_of
 from pagelag.plans.rules import STANDARD, Rules
 from pagelag.plans.staleness import page_staleness
 from pagelag.schemas import BASE_TABLES, LEDGER
 from pagelag.session import in_parallel
 from pagelag.sources.files import Folder
-from pagelag.sources.tables import Wiki, table_path, table_schema
+from pagelag.sources.tables import Wiki, read_wiki, table_path, table_schema
 from pagelag.sources.warehouse import Snapshot, Transaction, Warehouse
 
 _PAGE_COLUMN = {
@@ -67,6 +67,13 @@ def bootstrap(warehouse: Warehouse, data_dir: str, rules: Rules = STANDARD) -> W
     return warehouse
 
 
+def stored_report(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The warehouse's report. If it has none yet, that one table is built from the data folder."""
+    if "category_report" in warehouse.snapshot():
+        return warehouse.read("category_report")
+    return warehouse.store("category_report", report_of(read_wiki(warehouse.spark, data_dir)))
+
+
 def control_totals(snapshot: Snapshot) -> DataFrame:
     """Rows, distinct pages and summed gaps of each stored derived table, to reconcile a rebuild."""
 

@@ -7,29 +7,14 @@ Throughout, ``links`` has the columns of :func:`pagelag.plans.links.link_list` a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.operators.joins import skew_join
 from pagelag.operators.ranking import keep_group_best
+from pagelag.plans.links import as_sources, join_link_source, join_link_target, link_list
+from pagelag.plans.pages import dated_pages
 from pagelag.plans.rules import STANDARD, Rules
 
 STALENESS_COLUMNS = ["source_page_id", "source_page_title", "days_outdated"]
 
 
-def join_link_target(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Add the target's id and day. Links that lead to none of ``pages`` drop out."""
-    targets = pages.select(
-        F.col("page_title").alias("target_page_title"),
-        F.col("page_namespace").alias("target_namespace" if rules.match_namespace else "found_namespace"),
-        F.col("page_id").alias("target_page_id"),
-        F.col("page_last_modified").alias("target_last_modified"),
-    )
-    return skew_join(links, targets, rules.target_key)
-
-
-def join_link_source(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the source's title and day. Links that start at none of ``pages`` drop out."""
-    return skew_join(links, _as_sources(pages), "source_page_id")
-
-
 def keep_newer_targets(dated_links: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Keep the links whose target changed on a strictly later day, and add the gap as ``days_outdated``."""
     target_day, source_day = F.col("target_last_modified"), F.col("source_last_modified")
@@ -59,14 +44,20 @@ def page_staleness(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD)
         return keep_group_best(gaps, ["source_page_id"], "days_outdated").select(*STALENESS_COLUMNS)
     by_source = join_link_target(links, pages, rules).groupBy("source_page_id")
     newest = by_source.agg(F.max("target_last_modified").alias("target_last_modified"))
-    return keep_newer_targets(newest.join(_as_sources(pages), "source_page_id"), rules).select(*STALENESS_COLUMNS)
+    return keep_newer_targets(newest.join(as_sources(pages), "source_page_id"), rules).select(*STALENESS_COLUMNS)
+
+
+def wiki_staleness(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
+    """``page_id`` and ``days_outdated`` of every outdated page of the base tables, categorised or not."""
+    staleness = page_staleness(link_list(pagelinks), dated_pages(page))
+    return staleness.select(F.col("source_page_id").alias("page_id"), "days_outdated")
 
 
 def staleness_with_cause(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Each outdated page with its largest gap and ``newer_page_id``, the highest target id that gives it."""
     by_source = join_link_target(links, pages).groupBy("source_page_id")
     newest = by_source.agg(F.max(F.struct("target_last_modified", "target_page_id")).alias("newest"))
-    dated = newest.select("source_page_id", "newest.*").join(_as_sources(pages), "source_page_id")
+    dated = newest.select("source_page_id", "newest.*").join(as_sources(pages), "source_page_id")
     return keep_newer_targets(dated).select(
         F.col("source_page_id").alias("page_id"),
         F.col("source_page_title").alias("page_title"),
@@ -77,12 +68,3 @@ def staleness_with_cause(links: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _outdated_with_repeats(links: DataFrame, pages: DataFrame, rules: Rules) -> DataFrame:
     return keep_newer_targets(join_link_source(join_link_target(links, pages, rules), pages), rules)
-
-
-def _as_sources(pages: DataFrame) -> DataFrame:
-    return pages.select(
-        F.col("page_id").alias("source_page_id"),
-        F.col("page_title").alias("source_page_title"),
-        F.col("page_namespace").alias("source_page_namespace"),
-        F.col("page_last_modified").alias("source_last_modified"),
-    )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from pagelag.operators.changes import change_rows, compare_by_key, set_difference
 from pagelag.operators.joins import skew_join
-from pagelag.plans.links import link_list
+from pagelag.plans.links import join_link_target, link_list
 from pagelag.plans.pages import dated_pages
-from pagelag.plans.staleness import join_link_target, page_staleness
+from pagelag.plans.staleness import wiki_staleness
 from pagelag.sources.scratch import pin, release
 from pagelag.sources.tables import Wiki
 from pagelag.sources.warehouse import Transaction
@@ -21,12 +21,6 @@ def link_changes(old_pagelinks: DataFrame, new_pagelinks: DataFrame) -> DataFram
     return set_difference(old_pagelinks.select(*link), new_pagelinks.select(*link))
 
 
-def wiki_staleness(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
-    """``page_id`` and ``days_outdated`` of every outdated page, categorised or not."""
-    staleness = page_staleness(link_list(pagelinks), dated_pages(page))
-    return staleness.select(F.col("source_page_id").alias("page_id"), "days_outdated")
-
-
 def affected_pages(old: Wiki, new: Wiki) -> DataFrame:
     """The ids of all pages whose staleness may differ between two states.
 

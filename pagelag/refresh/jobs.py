@@ -11,6 +11,7 @@ from pagelag.dumps.sources import LandingFolder, LineArchive
 from pagelag.operators.changes import compare_by_key
 from pagelag.plans.rebuild import adopt_tables, bootstrap
 from pagelag.plans.report import report_of
+from pagelag.plans.staleness import wiki_staleness
 from pagelag.refresh import daily, incremental, ledger, page_versions
 from pagelag.schemas import BASE_TABLES, DEFAULT_WIKI, LEDGER, NEEDED_COLUMNS
 from pagelag.session import in_parallel
@@ -125,7 +126,7 @@ def staleness_incremental(
     """Store the loaded wiki's staleness, update it for the newest dumps, and return old and new gaps."""
     old = read_wiki(spark, data_dir)
     target = Warehouse(spark, warehouse)
-    staleness = incremental.wiki_staleness(old.page, old.pagelinks)
+    staleness = wiki_staleness(old.page, old.pagelinks)
     store_old = partial(target.store, incremental.WIKI_STALENESS, staleness)
     parse_new = partial(_with_newest_dumps, old, _archive(spark, data_dir, wiki), ["page", "pagelinks"])
     before, new = in_parallel(spark, [store_old, parse_new])

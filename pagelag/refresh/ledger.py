@@ -26,9 +26,7 @@ def read_ledger(ledger: DataFrame) -> DataFrame:
 
 def stored_ledger(snapshot: Snapshot) -> DataFrame:
     """A warehouse's log of loads, which is empty before the first load."""
-    if LEDGER in snapshot:
-        return snapshot.read(LEDGER)
-    return small_table(snapshot.warehouse.spark, [], INPUT_TABLES[LEDGER])
+    return snapshot.read_or_empty(LEDGER, INPUT_TABLES[LEDGER])
 
 
 def ledger_dates(snapshot: Snapshot) -> dict[str, date]:

@@ -36,11 +36,12 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
         return roots[shared].new_subfolder(label)
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
-    folder = scratch_folder(rows.sparkSession, "table")
+def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return that table in their session or ``reader``."""
+    spark = reader or rows.sparkSession
+    folder = scratch_folder(spark, "table")
     rows.write.parquet(folder.path)
-    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
     _pinned[table] = folder
     return table
 

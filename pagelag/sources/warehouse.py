@@ -12,7 +12,7 @@ earlier keeps working. A warehouse has one writer at a time.
 
 import dataclasses
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from pagelag.operators.changes import DELETED, apply_changes
 from pagelag.operators.ranking import top_per_group
 from pagelag.sources.files import Folder, OwnFolder
 from pagelag.sources.scratch import scratch_folder
+from pagelag.sources.tables import small_table
 
 # After this many merges a table is rewritten, so that reading it stays cheap.
 MAX_CHANGE_FOLDERS = 8
@@ -130,6 +131,10 @@ class Snapshot:
             changes = top_per_group(changes, table.key, [F.desc(_SEQUENCE)], 1)
         return apply_changes(rows, changes, table.key)
 
+    def read_or_empty(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+        """The table, or no rows with these columns if nothing has been written to it yet."""
+        return self.read(name) if name in self.tables else small_table(self.warehouse.spark, [], columns)
+
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         # Own folders are named relative to the root, attached ones by their full URI.
         paths = [name if ":/" in name else f"{self.warehouse.root}/{name}" for name in folders]
