@@ -107,6 +107,9 @@ DUMP_SCHEMA = f"WITH {DUMP_CTES} SELECT * FROM declared"
 
 DUMP_VALIDATION = f"WITH {DUMP_CTES} SELECT * FROM verdicts"
 
+SOUND_PAGE_DUMPS = f"""WITH {DUMP_CTES}
+SELECT * EXCLUDE (status, names) FROM ({dumped_rows("page")}) WHERE status = 'sound'"""
+
 DUMP_SCHEMA_DRIFT = f"""WITH {DUMP_CTES},
 steps AS (
     SELECT file_name, dump_date, lag(dump_date) OVER (PARTITION BY file_name ORDER BY dump_date) AS previous_date

@@ -1,11 +1,12 @@
 """Jobs that describe, check and load dumps."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagelag.dumps import headers, listing, validation
 from pagelag.dumps.rows import conform
-from pagelag.dumps.sources import DumpSource
-from pagelag.schemas import BASE_TABLES
+from pagelag.dumps.sources import DumpSource, LineArchive
+from pagelag.schemas import BASE_TABLES, DEFAULT_WIKI
 from pagelag.sources.scratch import pin, release
 from pagelag.sources.tables import read_table, small_table
 from pagelag.sources.warehouse import Warehouse
@@ -42,6 +43,17 @@ def dump_validation(spark: SparkSession, data_dir: str, warehouse: str | None =
     return verdicts.drop("columns", "reasons")
 
 
+def dumped_rows(spark: SparkSession, data_dir: str, table: str = "page", wiki: str = DEFAULT_WIKI) -> DataFrame:
+    """The typed rows of every sound archived dump of a table with its ``dump_date``, without loading any."""
+    archive = LineArchive(read_table(spark, data_dir, "dump_lines"), wiki)
+    columns = {"dump_date": "date", **BASE_TABLES[table]}
+    rows = small_table(spark, [], columns)
+    for dump in archive.check_all((table, day) for day in archive.dates(table)):
+        if dump.is_sound:
+            rows = rows.union(conform(archive.read(dump).withColumn("dump_date", F.lit(dump.dump_date)), columns))
+    return rows
+
+
 def load_dump(dumps: DumpSource, table: str, warehouse: str | None = None) -> DataFrame:
     """Replace a stored base table with its newest sound dump, and return its usual columns as read back.
 

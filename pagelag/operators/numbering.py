@@ -11,6 +11,8 @@ from pagelag.session import shuffle_partitions
 CUTS_PER_TASK = 4
 MAX_CUTS = 1 << 17
 
+COPIES_PER_RUN = 10_000
+
 
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, approx_rows: int
@@ -38,6 +40,17 @@ def number_rows(
     return numbered.select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
 
 
+def count_up(rows: DataFrame, n: Column, name: str) -> DataFrame:
+    """Repeat each row ``n`` times, at least once, with the copies numbered from 1 in the column ``name``.
+
+    A large ``n`` is cut into runs that are spread over the cluster before they are expanded.
+    """
+    runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), n.cast("bigint"), F.lit(COPIES_PER_RUN))))
+    spread = runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
+    numbers = F.sequence("_first", F.least(n, F.col("_first") + (COPIES_PER_RUN - 1)))
+    return spread.select(*rows.columns, F.explode(numbers).alias(name))
+
+
 def _with_cuts(ordered: DataFrame, keys: Sequence[str], max_cuts: int, approx_rows: int) -> DataFrame:
     """Give every row ``_cuts``, the sorted sample of its group; ``max_cuts`` bounds them in total."""
     draw = uniform(*keys, "_order")

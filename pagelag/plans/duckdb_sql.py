@@ -37,6 +37,10 @@ tied_staleness AS (
     SELECT source_id AS page_id, source_title AS page_title, numeric_gap AS days_outdated FROM top_matches
     QUALIFY rank() OVER (PARTITION BY source_id ORDER BY numeric_gap DESC) = 1)"""
 
+_BOTH_ENDS = """
+source_id AS source_page_id, source_title AS source_page_title, source_day AS source_last_modified,
+target_id AS target_page_id, target_title AS target_page_title, target_day AS target_last_modified"""
+
 
 def _numbered_links(target_key: str) -> str:
     return f"""
@@ -46,6 +50,13 @@ SELECT pl_from AS source_page_id, pl_from_namespace AS source_namespace, pl_titl
 FROM (SELECT DISTINCT * FROM wiki_pagelinks)"""
 
 
+def _candidates(staleness: str) -> str:
+    return f"""
+SELECT cat_id AS category_id, cat_title AS category_title, cat_pages AS category_num_pages,
+       page_id, page_title, days_outdated
+FROM top_members JOIN {staleness} USING (page_id)"""
+
+
 def _report(members: str, staleness: str) -> str:
     return f"""
 SELECT cat_id AS category_id, cat_title AS category_title, cat_pages AS category_num_pages,
@@ -71,10 +82,7 @@ CAPPED_LINKS = f"""{PAGE_LINKS_AS_WRITTEN}
 ORDER BY target_page_title, source_page_id, target_namespace LIMIT 100000"""
 
 OUTDATED_LINKS = f"""WITH {WIKI_CTES}
-SELECT source_id AS source_page_id, source_title AS source_page_title, source_day AS source_last_modified,
-       target_id AS target_page_id, target_title AS target_page_title, target_day AS target_last_modified,
-       gap AS days_outdated
-FROM top_matches WHERE same_namespace"""
+SELECT {_BOTH_ENDS}, gap AS days_outdated FROM top_matches WHERE same_namespace"""
 
 PAGE_STALENESS = f"""WITH {WIKI_CTES}
 SELECT page_id AS source_page_id, page_title AS source_page_title, days_outdated FROM top_staleness"""
@@ -86,10 +94,7 @@ STALENESS_PREVIEW = f"""
 SELECT row_number() OVER (ORDER BY days_outdated DESC, source_page_id DESC) AS position, *
 FROM ({PAGE_STALENESS}) ORDER BY 1 LIMIT 10"""
 
-CATEGORY_CANDIDATES = f"""WITH {WIKI_CTES}
-SELECT cat_id AS category_id, cat_title AS category_title, cat_pages AS category_num_pages,
-       page_id, page_title, days_outdated
-FROM top_members JOIN top_staleness USING (page_id)"""
+CATEGORY_CANDIDATES = f"WITH {WIKI_CTES} {_candidates('top_staleness')}"
 
 CATEGORY_REPORT = f"WITH {WIKI_CTES} {_report('top_members', 'top_staleness')}"
 
@@ -115,3 +120,62 @@ FROM ({CATEGORY_CANDIDATES})
 UNION ALL
 SELECT 'category_report', count(*), count(DISTINCT most_outdated_page_id), sum(days_outdated)::BIGINT
 FROM ({CATEGORY_REPORT})"""
+
+OUTDATED_LINKS_AS_WRITTEN = f"""WITH {WIKI_CTES}
+SELECT {_BOTH_ENDS}, numeric_gap AS days_outdated FROM top_matches"""
+
+CATEGORY_CANDIDATES_AS_WRITTEN = f"WITH {WIKI_CTES} {_candidates('tied_staleness')}"
+
+PAGE_DAYS = f"""WITH {WIKI_CTES}
+SELECT page_id, page_title, page_namespace, page_day AS page_last_modified FROM pages"""
+
+CATEGORISED_PAGES = f"""
+SELECT * FROM (SELECT DISTINCT cl_from AS page_id, cl_to AS category_title FROM wiki_categorylinks)
+JOIN ({PAGE_DAYS}) USING (page_id)"""
+
+TOP_MEMBERSHIPS = f"""WITH {WIKI_CTES}
+SELECT page_id, cat_id AS category_id, cat_title AS category_title FROM top_members"""
+
+SIZED_MEMBERSHIPS = f"""WITH {WIKI_CTES}
+SELECT cat_id AS category_id, cat_title AS category_title, page_id, page_title, page_namespace,
+       page_day AS page_last_modified, cat_pages AS category_num_pages
+FROM pages JOIN top_members USING (page_id)"""
+
+PAGES_IN_SCOPE = f"{PAGE_DAYS} WHERE page_id IN (SELECT page_id FROM top_members)"
+
+LINK_ROWS = """
+SELECT pl_from AS source_page_id, pl_from_namespace AS source_namespace, pl_title AS target_page_title,
+       pl_namespace AS target_namespace
+FROM wiki_pagelinks"""
+
+DISTINCT_LINKS = f"SELECT DISTINCT * EXCLUDE (source_namespace) FROM ({LINK_ROWS})"
+
+LINKS_FROM_SCOPE = f"""
+SELECT l.*, page_title AS source_page_title, page_namespace AS source_page_namespace,
+       page_last_modified AS source_last_modified
+FROM ({DISTINCT_LINKS}) l JOIN ({PAGES_IN_SCOPE}) ON source_page_id = page_id"""
+
+LINKS_INTO_SCOPE = f"""
+SELECT target_page_title, target_namespace, source_page_id, page_id AS target_page_id,
+       page_last_modified AS target_last_modified
+FROM ({DISTINCT_LINKS}) JOIN ({PAGES_IN_SCOPE})
+    ON target_page_title = page_title AND target_namespace = page_namespace"""
+
+LINKS_TO_NEWER_PAGES = f"WITH {WIKI_CTES} SELECT {_BOTH_ENDS}, gap AS days_outdated FROM edges WHERE gap > 0"
+
+GAPS_IN_BOTH_UNITS = f"""WITH {WIKI_CTES}
+SELECT source_id AS source_page_id, target_id AS target_page_id, gap AS days_outdated, numeric_gap
+FROM edges WHERE gap > 0"""
+
+LARGEST_GAPS = f"WITH {WIKI_CTES} SELECT page_id, days_outdated FROM staleness"
+
+OUTDATED_MEMBERSHIPS = f"""
+SELECT page_id, category_id, category_title, page_title, days_outdated FROM ({CATEGORY_CANDIDATES})"""
+
+TIED_WINNERS = f"""
+SELECT *, count(*) OVER (PARTITION BY category_id, days_outdated) AS n_tied FROM ({CATEGORY_CANDIDATES}) a
+WHERE NOT EXISTS (SELECT 1 FROM ({CATEGORY_CANDIDATES}) b
+                  WHERE b.category_id = a.category_id AND b.days_outdated > a.days_outdated)"""
+
+WINNERS = f"""{CATEGORY_CANDIDATES}
+QUALIFY row_number() OVER (PARTITION BY cat_id ORDER BY days_outdated DESC, page_id DESC) = 1"""

@@ -91,12 +91,23 @@ def cap_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.page_links(read_table(spark, data_dir, "pagelinks"), rules)
 
 
+def outdated_links_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outdated links within the ten largest categories, with title-only matches and numeric gaps."""
+    wiki = read_wiki(spark, data_dir)
+    return staleness.outdated_links(links.link_list(wiki.pagelinks), pages.pages_in_scope(wiki), AS_WRITTEN)
+
+
 def page_staleness_as_written(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store page staleness with title-only matches, numeric gaps and one row per tied target."""
     rows = report.staleness_of(read_wiki(spark, data_dir), AS_WRITTEN)
     return Warehouse(spark, warehouse).store("page_staleness_as_written", rows)
 
 
+def category_candidates_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outdated pages of each top category, with title-only matches, numeric gaps and ties kept."""
+    return report.candidates_of(read_wiki(spark, data_dir), AS_WRITTEN)
+
+
 def category_report_as_written(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store candidates and report with title-only matches, numeric gaps and ties kept; return the report."""
     candidates = report.candidates_of(read_wiki(spark, data_dir), AS_WRITTEN)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pagelag.dumps.duckdb_sql import DUMP_CTES, LISTING_CTES, dumped_rows, newest_sound_date, rows_dated
-from pagelag.plans.duckdb_sql import CATEGORY_REPORT, WIKI_CTES
+from pagelag.plans.duckdb_sql import CATEGORY_REPORT, LARGEST_GAPS
 from pagelag.schemas import BASE_TABLES
 
 LEDGER_DATES = "SELECT table_name, max(date_inserted) AS ledger_date FROM table_dates GROUP BY ALL"
@@ -41,8 +41,6 @@ def on_reloaded(statement: str) -> str:
 
 _WITH_NEWEST = f"WITH {DUMP_CTES}, {reloaded_ctes(newest_sound_date)}"
 
-_WIKI_STALENESS = f"WITH {WIKI_CTES} SELECT page_id, days_outdated FROM staleness"
-
 STALE_TABLES = f"WITH {POLL_CTES} SELECT * FROM statuses"
 
 UPDATED_LEDGER = f"""WITH {POLL_CTES}
@@ -104,7 +102,7 @@ STALENESS_CHANGES = f"""{_WITH_NEWEST}
 SELECT page_id, o.days_outdated AS old_days, n.days_outdated AS new_days,
        CASE WHEN old_days IS NULL THEN 'insert' WHEN new_days IS NULL THEN 'delete'
             WHEN old_days <> new_days THEN 'update' ELSE 'keep' END AS action
-FROM ({_WIKI_STALENESS}) o FULL JOIN ({on_reloaded(_WIKI_STALENESS)}) n USING (page_id)"""
+FROM ({LARGEST_GAPS}) o FULL JOIN ({on_reloaded(LARGEST_GAPS)}) n USING (page_id)"""
 
 REPORT_CHANGES = f"""{_WITH_NEWEST}
 SELECT category_id,
