@@ -6,7 +6,7 @@
 A file is named by its anchor's text, not by the link, and of two entries for a file the first counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelag.functions.dates import listing_date
@@ -16,6 +16,16 @@ from pagelag.functions.file_names import tracked_table
 _ENTRY = r"(?is)<a(?:\s[^>]*+)?>(.*?)</a>([^<]*+)"
 
 
+def read_index_pages(spark: SparkSession, path: str, wiki: str) -> DataFrame:
+    """Directory pages that were saved as files, as polls. A file's modification time is its fetch time."""
+    return spark.read.format("binaryFile").load(path).select(
+        F.xxhash64("path", "modificationTime").alias("fetch_id"),
+        F.lit(wiki).alias("wiki_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("content").cast("string").alias("html"),
+    )
+
+
 def dump_listing(polls: DataFrame) -> DataFrame:
     """One row per fetch and listed file, with its ``listed_date`` and, if it is tracked, its ``table_name``."""
     names, tails = (_entry_parts(group).alias(name) for group, name in [(1, "file_name"), (2, "tail")])

@@ -33,6 +33,8 @@ def shared_counts(members: DataFrame) -> DataFrame:
     # The tiles are small and their output is not, so their number of tasks must not follow their bytes.
     spread = offers.repartition(shuffle_partitions(members.sparkSession), "group", "low", "high")
     tiles = spread.groupBy("group", "low", "high").agg(F.collect_list("items").alias("sides"))
+    # Hashing can leave a block empty, and a tile across two blocks then has nothing to pair.
+    tiles = tiles.where("low = high OR size(sides) = 2")
     met = tiles.selectExpr("low < high AS across", "explode(sides[0]) AS one", "element_at(sides, -1) AS others")
     met = met.selectExpr("across", "one", "explode(others) AS another").where("across OR one < another")
     pair = F.least("one", "another").alias("item"), F.greatest("one", "another").alias("other")

@@ -25,6 +25,7 @@ CASES = [
     (jobs.dump_schema, sql.DUMP_SCHEMA),
     (jobs.dump_schema_drift, sql.DUMP_SCHEMA_DRIFT),
     (jobs.dump_validation, sql.DUMP_VALIDATION),
+    (jobs.dumped_rows, sql.SOUND_PAGE_DUMPS),
 ]
 
 CATEGORY_HEADER = wikis.dump_text("category", [], ["cat_id", "cat_title", "cat_pages"])

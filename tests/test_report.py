@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from pagelag.plans import duckdb_sql as sql
-from pagelag.plans import jobs, links, pages, rebuild, report, staleness
+from pagelag.plans import jobs, links, pages, rebuild, report, stages, staleness
 from pagelag.plans.rules import AS_WRITTEN, STANDARD, Rules
 from pagelag.schemas import DERIVED_TABLES
 from pagelag.sources.tables import read_wiki
@@ -29,6 +29,26 @@ CASES = [
     (jobs.rebuild_derived, sql.CONTROL_TOTALS),
 ]
 
+STAGES = [
+    (jobs.outdated_links_as_written, sql.OUTDATED_LINKS_AS_WRITTEN),
+    (jobs.category_candidates_as_written, sql.CATEGORY_CANDIDATES_AS_WRITTEN),
+    (stages.page_days, sql.PAGE_DAYS),
+    (stages.categorised_pages, sql.CATEGORISED_PAGES),
+    (stages.top_memberships, sql.TOP_MEMBERSHIPS),
+    (stages.sized_memberships, sql.SIZED_MEMBERSHIPS),
+    (stages.pages_in_scope, sql.PAGES_IN_SCOPE),
+    (stages.link_rows, sql.LINK_ROWS),
+    (stages.distinct_links, sql.DISTINCT_LINKS),
+    (stages.links_from_scope, sql.LINKS_FROM_SCOPE),
+    (stages.links_into_scope, sql.LINKS_INTO_SCOPE),
+    (stages.links_to_newer_pages, sql.LINKS_TO_NEWER_PAGES),
+    (stages.gaps_in_both_units, sql.GAPS_IN_BOTH_UNITS),
+    (stages.largest_gaps, sql.LARGEST_GAPS),
+    (stages.outdated_memberships, sql.OUTDATED_MEMBERSHIPS),
+    (stages.tied_winners, sql.TIED_WINNERS),
+    (stages.winners, sql.WINNERS),
+]
+
 GOLDEN_REPORT = [
     (1, "Science", 500, 1, 2, "Boson", 60),
     (3, "History", 300, 2, 4, "Dynasty", 10),
@@ -49,6 +69,11 @@ def test_job_matches_sql(spark, data_dir, job, statement):
     assert_matches_sql(job(spark, data_dir), data_dir, statement)
 
 
+@pytest.mark.parametrize(("job", "statement"), STAGES, ids=job_name)
+def test_stage_matches_sql(spark, awkward_dir, job, statement):
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement)
+
+
 @pytest.mark.parametrize(
     ("rules", "expected", "counts", "n_outdated_links"),
     [(STANDARD, GOLDEN_REPORT, [13, 15, 6, 6, 4], 8), (AS_WRITTEN, GOLDEN_REPORT_AS_WRITTEN, [13, 15, 7, 7, 5], 9)],
