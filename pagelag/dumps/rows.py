@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pagelag.functions.dump_syntax import fields, tuples, typed_value
+from pagelag.functions.dump_syntax import tuples, typed_value
 from pagelag.schemas import BASE_TABLES
 
 MAX_DECIMAL_DIGITS = 38
@@ -24,36 +24,31 @@ _SPARK_TYPES = {
 
 
 class DumpColumn(NamedTuple):
-    """A column's name, its Spark type, and where its value stands in a tuple, counting from 0."""
-
     name: str
     data_type: str
-    offset: int
 
 
 def dump_columns(table: str, declared: Iterable[Row]) -> tuple[DumpColumn, ...]:
-    """Choose Spark types for the ``columns`` of a header. Of a name declared twice, the first counts.
+    """Choose Spark types for the ``columns`` of a header.
 
     Columns that the base table is known to have keep their usual type, whatever a dump calls it: dumps
     declare titles as bytes and widen integers over time, and readers should not have to follow.
     """
-    columns: dict[str, DumpColumn] = {}
-    for column in declared:
-        data_type = BASE_TABLES.get(table, {}).get(column.column_name) or _spark_type(column)
-        columns.setdefault(column.column_name, DumpColumn(column.column_name, data_type, column.position - 1))
-    return tuple(columns.values())
+    usual = BASE_TABLES.get(table, {})
+    return tuple(DumpColumn(row.column_name, usual.get(row.column_name) or _spark_type(row)) for row in declared)
 
 
 def split_tuples(good_lines: DataFrame, *keep: str) -> DataFrame:
-    """One row per tuple of well-formed data lines: the columns to ``keep``, and the array ``values``."""
-    exploded = good_lines.select(*keep, F.explode(tuples(F.col("line_text"))).alias("tuple"))
-    return exploded.select(*keep, fields(F.col("tuple")).alias("values"))
+    """One row per tuple of well-formed lines of known ``width``: the columns to ``keep``, and its ``values``."""
+    return good_lines.select(*keep, F.explode(tuples(F.col("line_text"), F.col("width"))).alias("values"))
 
 
 def parse_rows(good_lines: DataFrame, columns: Sequence[DumpColumn]) -> DataFrame:
-    """The typed rows of one dump's well-formed data lines. It needs no shuffle."""
-    typed = [typed_value(F.get("values", offset), data_type).alias(name) for name, data_type, offset in columns]
-    return split_tuples(good_lines).select(typed)
+    """The typed rows of one dump's well-formed data lines. Of a name declared twice, the first counts."""
+    typed = {}
+    for offset, (name, data_type) in enumerate(columns):
+        typed.setdefault(name, typed_value(F.get("values", offset), data_type).alias(name))
+    return split_tuples(good_lines.withColumn("width", F.lit(len(columns)))).select(*typed.values())
 
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -5,15 +5,18 @@
 Lines reach megabytes, so every pattern is possessive: matching is linear and needs no deep stack.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STATEMENT_START = "^INSERT INTO `[^`]++` VALUES "
-_OPEN_TEXT = r"'(?:[^'\\]++|\\(?s:.)|'')*+"
-_HEX = "0x(?:[0-9A-Fa-f]{2})++"
-_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
-_TUPLE = rf"\(((?:[^'()]++|{_OPEN_TEXT}')++)\)"
-_FIELD = rf"[^,']++|{_OPEN_TEXT}'"
+_TEXT = r"'[^'\\]*+(?:(?:\\(?s:.)|'')[^'\\]*+)*+'"
+_HEX = r"0x(?:\p{XDigit}{2})++"
+_NUMBER = r"-?+\d++(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_VALUE = f"(?>{_TEXT}|{_HEX}|{_NUMBER}|NULL)"
+_TUPLE = rf"\({_VALUE}(?:,{_VALUE})*+\)"
+_NEXT_FIELD = rf"(?:{_STATEMENT_START}|\G)[(),]++({_TEXT}|[^,);]++)"
 _DATE_OR_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 # The backslash escapes of quoted text. A backslash before any other character gives that character.
@@ -35,21 +38,26 @@ def line_shape(line: Column) -> Column:
     A well-formed line whose tuples all have ``width`` values has a null fault. Otherwise the fault is
     ``cut_short``, ``wrong_field_count`` or ``malformed``, and the two counts are null.
     """
-    # Every value becomes a 0, which leaves "(0,0),(0,0);". Unclosed text swallows the rest of the line.
-    any_value = rf"{_OPEN_TEXT}(?:'|\\?\z)|{_HEX}|{_NUMBER}|NULL"
-    skeleton = F.regexp_replace(_tuple_list(line), any_value, "0")
+
+    def shape_for(width: Column) -> Column:
+        # Each tuple as wide as the first becomes one mark. Only a match that reaches the end takes the ";".
+        next_tuple = rf"(?:{_STATEMENT_START}|\G,)\({_VALUE}(?:,{_VALUE}){{%d}}+\)(?:;\z)?+"
+        marks = F.regexp_replace(line, F.format_string(next_tuple, F.greatest(width - 1, F.lit(0))), F.lit("|"))
+        return _let(marks, lambda marked: _shape(line, width, marked))
+
+    first_tuple = F.regexp_extract(line, _STATEMENT_START + _TUPLE, 0)
+    shape = _let(F.regexp_count(first_tuple, F.lit(_NEXT_FIELD)), shape_for)
     # Inside a generator the line is scanned once, however often later filters mention its shape.
-    return F.inline_outer(F.when(is_data_line(line), F.transform(F.array(skeleton), _shape_of_skeleton)))
+    return F.inline_outer(F.when(is_data_line(line), F.array(shape)))
 
 
-def tuples(line: Column) -> Column:
-    """The insides of the tuples of a well-formed data line, for :func:`fields`."""
-    return F.regexp_extract_all(_tuple_list(F.decode(line.cast("binary"), _BYTE_CHARSET)), F.lit(_TUPLE), 1)
+def tuples(line: Column, width: Column) -> Column:
+    """The tuples of a well-formed data line, each an array of its written values for :func:`typed_value`."""
 
+    def cut(fields: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(fields), width), lambda start: F.slice(fields, start, width))
 
-def fields(one_tuple: Column) -> Column:
-    """The values of a tuple as they are written, for :func:`typed_value`."""
-    return F.regexp_extract_all(one_tuple, F.lit(_FIELD), 0)
+    return _let(F.regexp_extract_all(F.decode(line.cast("binary"), _BYTE_CHARSET), F.lit(_NEXT_FIELD), 1), cut)
 
 
 def typed_value(field: Column, data_type: str) -> Column:
@@ -58,35 +66,36 @@ def typed_value(field: Column, data_type: str) -> Column:
         return _bytes_of(field)
     if data_type == "string":
         return F.try_validate_utf8(_bytes_of(field).cast("string"))
-    plain = F.btrim(field, F.lit("'"))
-    fits = plain.rlike(_DATE_OR_TIME) if data_type in ("date", "timestamp_ntz") else field != "NULL"
-    return F.when(fits, plain.try_cast(data_type))
+    plain = F.when(field.startswith("'"), _between_quotes(field)).when(field != "NULL", field)
+    if data_type in ("date", "timestamp_ntz"):
+        plain = F.when(plain.rlike(_DATE_OR_TIME), plain)
+    return plain.try_cast(data_type)
 
 
-def _tuple_list(line: Column) -> Column:
-    return F.substr(line, F.length(F.regexp_extract(line, _STATEMENT_START, 0)) + 1)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _shape_of_skeleton(skeleton: Column) -> Column:
-    first = F.regexp_extract(skeleton, r"^\(0(?:,0)*+\)", 0)
-    width = F.shiftright(F.octet_length(first), 1)
-    n_tuples = (F.octet_length(skeleton) / (F.octet_length(first) + 1)).cast("int")
-    expected = F.concat(F.repeat(F.concat(first, F.lit(",")), n_tuples - 1), first, F.lit(";"))
-    regular = (width > 0) & (skeleton == expected)
+def _shape(line: Column, width: Column, marked: Column) -> Column:
+    regular = line.endswith(";") & ~marked.endswith(";")
     fault = (
         F.when(regular, None)
-        .when(skeleton.rlike(r"^\(0(?:,0)*+\)(?:,\(0(?:,0)*+\))*+;\z"), "wrong_field_count")
-        .when(skeleton.endswith(";"), "malformed")
+        .when(line.rlike(rf"{_STATEMENT_START}{_TUPLE}(?:,{_TUPLE})*+;\z"), "wrong_field_count")
+        .when(line.rlike(rf"^(?:[^';]++|{_TEXT}|;(?!\z))*+;\z"), "malformed")
         .otherwise("cut_short")
     )
-    return F.struct(
-        F.when(regular, width).alias("width"), F.when(regular, n_tuples).alias("n_tuples"), fault.alias("fault")
-    )
+    counts = F.when(regular, width).alias("width"), F.when(regular, F.octet_length(marked)).alias("n_tuples")
+    return F.struct(*counts, fault.alias("fault"))
+
+
+def _between_quotes(field: Column) -> Column:
+    return F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
 
 
 def _bytes_of(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    text = F.when(inside.contains("\\") | inside.contains("'"), _unescape(inside)).otherwise(inside)
+    inside = _between_quotes(field)
+    text = F.when(field.contains("\\") | field.contains("''"), _unescape(inside)).otherwise(inside)
     return (
         F.when(field.startswith("'"), F.encode(text, _BYTE_CHARSET))
         .when(field.startswith("0x"), F.unhex(F.substr(field, F.lit(3))))

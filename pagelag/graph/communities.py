@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.hashing import uniform
-from pagelag.graph.edges import Graph, both_ways, label_ends, name_groups
-from pagelag.operators.joins import skew_join
+from pagelag.graph.edges import Graph, both_ways, label_ends, name_groups, spread
+from pagelag.operators.joins import salted_join, skew_join
 from pagelag.sources.scratch import pin, pin_counted, pin_measured, release
 
 # Sweeps per level. Each level merges the communities of the one before into single nodes.
@@ -31,12 +31,13 @@ def community_labels(edges: DataFrame, sweeps: Sequence[int] = SWEEPS) -> DataFr
     weighted, labels = both_ways(edges).distinct().withColumn("weight", F.lit(1).cast("bigint")), None
     for level, n_sweeps in enumerate(sweeps):
         degree = weighted.groupBy("source").agg(F.sum("weight").alias("degree"))
-        weighted, measured = pin_measured(skew_join(weighted, degree, "source"), total=F.sum("weight"))
+        weighted, measured = pin_measured(spread(skew_join(weighted, degree, "source")), total=F.sum("weight"))
         moved = _settle(weighted, measured["total"], level, n_sweeps)
         if labels is None:
             labels = moved
         else:
-            labels = skew_join(labels.toDF("node", "merged"), moved.toDF("merged", "community"), "merged").drop("merged")
+            followed = salted_join(labels.toDF("node", "merged"), moved.toDF("merged", "community"), "merged")
+            labels = pin(followed.drop("merged"))
         between = label_ends(weighted, moved).groupBy("source_label", "target_label").sum("weight")
         weighted = between.toDF("source", "target", "weight")
     return labels
@@ -44,29 +45,27 @@ def community_labels(edges: DataFrame, sweeps: Sequence[int] = SWEEPS) -> DataFr
 
 def _settle(edges: DataFrame, total_weight: int, level: int, n_sweeps: int) -> DataFrame:
     """Start with every node alone, and sweep until none wants to move or the sweeps are used up."""
-    state = pin(edges.selectExpr("source AS node", "source AS community", "degree").distinct())
+    state = edges.selectExpr("source AS node", "source AS community", "degree").distinct()
     for sweep in range(n_sweeps):
-        previous = state
+        volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+        placed = pin(salted_join(state, volumes, "community").select("node", "degree", "community", "volume"))
+        release(state)
         may_move = uniform("node", F.lit(level), seed=sweep) < MOVING_SHARE
-        choices = _best_moves(edges, previous, total_weight)
-        moved = choices.withColumn("community", F.when(may_move, F.col("best")).otherwise(F.col("own")))
+        chosen = F.when(may_move, F.col("best")).otherwise(F.col("own"))
+        moved = _best_moves(edges, placed, total_weight).withColumn("community", chosen)
         state, n_restless = pin_counted(moved, F.col("best") != F.col("own"))
-        release(previous)
+        release(placed)
         if not n_restless:
             break
     return state.select("node", "community")
 
 
-def _best_moves(edges: DataFrame, state: DataFrame, total_weight: int) -> DataFrame:
+def _best_moves(edges: DataFrame, placed: DataFrame, total_weight: int) -> DataFrame:
     """Each node's ``own`` community and the ``best`` one for it. All sums are integers, so runs agree."""
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = skew_join(state.select("node", "community", "degree"), volumes, "community")
-    neighbours = skew_join(
-        edges.where("source <> target"), placed.selectExpr("node AS target", "community", "volume"), "target"
-    )
-    ties = neighbours.selectExpr("source AS node", "degree", "community", "volume", "weight", "0 AS is_own")
-    staying = placed.selectExpr("node", "degree", "community", "volume", "0L AS weight", "1 AS is_own")
-    by_option = ties.union(staying).groupBy("node", "degree", "community", "volume")
+    neighbours = salted_join(edges, placed.selectExpr("node AS target", "community", "volume"), "target")
+    ties = neighbours.where("source <> target").select("source", "degree", "community", "volume", "weight", F.lit(0))
+    staying = placed.selectExpr("*", "0L AS weight", "1 AS is_own")
+    by_option = staying.union(ties).groupBy("node", "degree", "community", "volume")
     options = by_option.agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
     gain = f"weight - double(degree) * (volume - is_own * degree) / {total_weight or 1}"
     return options.groupBy("node", "degree").agg(

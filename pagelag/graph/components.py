@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.graph.edges import Graph, both_ways, degrees, label_ends, name_groups, reverse
-from pagelag.graph.propagation import gather, propagate, send
-from pagelag.operators.joins import skew_join
+from pagelag.graph.propagation import gather, propagate, waves
+from pagelag.operators.joins import salted_join
 from pagelag.session import in_parallel
-from pagelag.sources.scratch import pin, pin_counted, release
+from pagelag.sources.scratch import pin, pin_counted
 
 # How many links far a label travels before the graph is contracted.
 CONTRACTION_RADIUS = 4
 
+# How many links are peeled off the loose ends of a graph before it is searched for cycles.
+TRIM_STEPS = 6
+
 
 def connected_components(graph: Graph) -> DataFrame:
     """The islands of the wiki, by repeated contraction.
@@ -22,21 +25,21 @@ def connected_components(graph: Graph) -> DataFrame:
     geometrically, so even a very long chain takes few passes, and only the first pass is large. The hash of
     a 64-bit integer is one-to-one, so it serves as the merged node's id.
     """
-    levels, edges, n_edges = [], graph.edges.alias("level"), 1
-    while n_edges:
-        labels = pin(_smallest_hash_nearby(both_ways(edges)))
-        across = label_ends(edges, labels).where("source_label <> target_label")
+    levels, edges, n_edges = [], graph.edges, None
+    while n_edges != 0:
+        levels.append(pin(_smallest_hash_nearby(both_ways(edges))))
+        across = label_ends(edges, levels[-1]).where("source_label <> target_label")
         ends = F.least("source_label", "target_label"), F.greatest("source_label", "target_label")
-        finer, (edges, n_edges) = edges, pin_counted(across.select(*ends).toDF("source", "target").distinct())
-        release(finer)
-        levels.append(labels)
+        edges, n_edges = pin_counted(across.select(*ends).toDF("source", "target").distinct())
 
     # Ids of different levels are unrelated, so a component is known by its last id and the level it had it on.
-    final = levels[-1].select("node", F.struct("value", F.lit(len(levels)).alias("level")).alias("label"))
-    for level in reversed(range(len(levels) - 1)):
-        followed = skew_join(levels[level], final.toDF("value", "label"), "value", "left")
-        final = followed.select("node", F.coalesce("label", F.struct("value", F.lit(level).alias("level"))))
-    return name_groups(graph.nodes, pin(final.toDF("node", "label")), "component")
+    final = None
+    for level, merged in reversed(list(enumerate(levels))):
+        label = F.struct("value", F.lit(level).alias("level"))
+        if final is not None:
+            merged, label = salted_join(merged, final.toDF("value", "label"), "value", "left"), F.coalesce("label", label)
+        final = merged.select("node", label.alias("label"))
+    return name_groups(graph.nodes, pin(final), "component")
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -48,36 +51,47 @@ def strong_components(graph: Graph) -> DataFrame:
     edge differ in either, the edge lies on no cycle and is dropped, so the rest falls apart quickly.
     """
     pivot = degrees(graph.edges).orderBy(F.desc(F.least("n_in", "n_out")), "node").limit(1)
-    seed = pin(pivot.select("node", F.xxhash64("node").alias("value")))
-    giant = _ancestor_and_descendant(graph.edges, seed, first_wins=True)
-    edges = graph.edges
-    for end in ("source", "target"):
-        edges = skew_join(edges, giant.select(F.col("node").alias(end)), end, "left_anti")
-    edges, n_edges = pin_counted(edges)
+    giant = _ancestor_and_descendant(graph.edges, pin(pivot), first_wins=True)
+    edges, n_edges = pin_counted(_filter_ends(graph.edges, giant, "left_anti"))
 
     found = [giant]
     on_cycle = F.col("label.ancestor") == F.col("label.descendant")
     while n_edges:
-        # A node that lacks edges in either direction lies on no cycle, and neither do its edges.
-        seeds = pin(degrees(edges).where("n_in > 0 AND n_out > 0").select("node", F.xxhash64("node").alias("value")))
-        labels = _ancestor_and_descendant(edges, seeds, first_wins=False)
+        nodes = pin(_on_long_walks(edges))
+        edges = pin(_filter_ends(edges, nodes, "left_semi"))
+        labels = _ancestor_and_descendant(edges, nodes, first_wins=False)
         found.append(labels.where(on_cycle))
         undecided = label_ends(edges, labels.where(~on_cycle)).where("source_label = target_label")
-        wider, (edges, n_edges) = edges, pin_counted(undecided.select("source", "target"))
-        release(wider, seeds)
+        edges, n_edges = pin_counted(undecided.select("source", "target"))
     return name_groups(graph.nodes, pin(reduce(DataFrame.union, found).select("node", "label.ancestor")), "component")
 
 
+def _filter_ends(edges: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    """The edges with both ends among ``nodes`` for ``left_semi``, or with neither for ``left_anti``."""
+    kept = edges
+    for end in ("source", "target"):
+        kept = salted_join(kept, nodes.select(F.col("node").alias(end)), end, how, like=edges)
+    return kept
+
+
+def _on_long_walks(edges: DataFrame) -> DataFrame:
+    """The nodes at which long walks both end and start. No other node can lie on a cycle."""
+
+    def ends_of_walks(way: DataFrame) -> DataFrame:
+        return waves(way, way.selectExpr("target AS node", "0 AS value").distinct(), F.min, TRIM_STEPS)[-1]
+
+    return ends_of_walks(edges).join(ends_of_walks(reverse(edges)), "node").select("node")
+
+
 def _smallest_hash_nearby(neighbours: DataFrame) -> DataFrame:
     own_or_neighbours = F.least(F.xxhash64("source"), F.xxhash64("target"))
     labels = gather(neighbours.select("target", own_or_neighbours).toDF("node", "value"), F.min)
-    for _ in range(CONTRACTION_RADIUS - 1):
-        labels = gather(send(neighbours, labels), F.min)
-    return labels
+    return waves(neighbours, labels, F.min, CONTRACTION_RADIUS - 1)[-1]
 
 
-def _ancestor_and_descendant(edges: DataFrame, seeds: DataFrame, first_wins: bool) -> DataFrame:
-    """The nodes that both reach and are reached by a seed, with the smallest such seed values as ``label``."""
+def _ancestor_and_descendant(edges: DataFrame, starts: DataFrame, first_wins: bool) -> DataFrame:
+    """The nodes that both reach and are reached by one of ``starts``, labelled with the smallest such hashes."""
+    seeds = starts.select("node", F.xxhash64("node").alias("value"))
     searches = [partial(propagate, way, seeds, F.min, first_wins=first_wins) for way in (edges, reverse(edges))]
     downstream, upstream = in_parallel(edges.sparkSession, searches)
     both = downstream.toDF("node", "ancestor").join(upstream.toDF("node", "descendant"), "node")

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.plans.links import page_to_page
+from pagelag.session import shuffle_partitions
 from pagelag.sources.scratch import pin
 from pagelag.sources.tables import Wiki
 
@@ -25,6 +26,11 @@ def link_graph(wiki: Wiki) -> Graph:
     return Graph(wiki.page.select(F.col("page_id").alias("node")), edges)
 
 
+def spread(edges: DataFrame) -> DataFrame:
+    """Deal edges out evenly. They are small but costly, so partitions sized by bytes would be too few."""
+    return edges.repartition(shuffle_partitions(edges.sparkSession), F.xxhash64("source", "target"))
+
+
 def reverse(edges: DataFrame) -> DataFrame:
     return edges.select("target", "source").toDF("source", "target")
 
@@ -42,16 +48,17 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``source_label`` and ``target_label`` from a table of node and label. Unlabelled edges drop out."""
+    labelled = edges
     for end in ("source", "target"):
-        edges = skew_join(edges, labels.toDF(end, f"{end}_label"), end)
-    return edges
+        labelled = salted_join(labelled, labels.toDF(end, f"{end}_label"), end, like=edges)
+    return labelled
 
 
 def name_groups(nodes: DataFrame, labels: DataFrame, kind: str) -> DataFrame:
     """Each page with the smallest page id and the size of its group. A page without a label stands alone."""
     labels = labels.toDF("node", "label")
     groups = labels.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    return nodes.join(skew_join(labels, groups, "label"), "node", "left").select(
+    return nodes.join(salted_join(labels, groups, "label"), "node", "left").select(
         F.col("node").alias("page_id"),
         F.coalesce("first", "node").alias(f"{kind}_id"),
         F.coalesce("size", F.lit(1)).alias(f"{kind}_size"),

@@ -1,16 +1,13 @@
 """What lies within reach of a page or a category."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pagelag.functions.dates import calendar_gap
-from pagelag.graph.edges import Graph, label_ends, reverse
-from pagelag.graph.propagation import gather, propagate, send
+from pagelag.graph.edges import Graph, label_ends, link_graph, reverse
+from pagelag.graph.propagation import by_step, gather, propagate, send, waves
 from pagelag.operators.joins import skew_join
 from pagelag.operators.ranking import top_rows
-from pagelag.plans.links import page_to_page
 from pagelag.plans.pages import by_size, dated_pages, largest_categories, member_list
 from pagelag.plans.rules import STANDARD
 from pagelag.plans.staleness import wiki_staleness
@@ -38,16 +35,13 @@ def link_distance(graph: Graph) -> DataFrame:
 
 def indirect_staleness(wiki: Wiki, max_links: int = 3) -> DataFrame:
     """How far each dated page lags behind the newest page within one, two, up to ``max_links`` links."""
-    backlinks = reverse(page_to_page(wiki.page, wiki.pagelinks))
-    wave = dated_pages(wiki.page).select("page_id", "page_last_modified").toDF("node", "value").dropna()
-    waves = [wave.withColumn("links", F.lit(0))]
-    for links in range(1, max_links + 1):
-        # Only the newest day travels, so the work follows the number of links and not of paths.
-        wave = gather(send(backlinks, wave), F.max)
-        waves.append(wave.withColumn("links", F.lit(links)))
-    own_day, *newest = (F.max(F.when(F.col("links") <= k, F.col("value"))) for k in range(max_links + 1))
+    backlinks = reverse(link_graph(wiki).edges)
+    days = dated_pages(wiki.page).select("page_id", "page_last_modified").toDF("node", "value").dropna()
+    # Only the newest day travels, so the work follows the number of links and not of paths.
+    seen = by_step([days, *waves(backlinks, days, F.max, max_links)])
+    own_day, *newest = (F.max(F.when(F.col("step") <= k, F.col("value"))) for k in range(max_links + 1))
     lags = (calendar_gap(day, own_day).alias(f"days_within_{k}") for k, day in enumerate(newest, 1))
-    return reduce(DataFrame.union, waves).groupBy(F.col("node").alias("page_id")).agg(*lags).dropna()
+    return seen.groupBy(F.col("node").alias("page_id")).agg(*lags).dropna()
 
 
 def category_tree_report(wiki: Wiki) -> DataFrame:
@@ -79,6 +73,6 @@ def category_tree_report(wiki: Wiki) -> DataFrame:
     )
 
 
-def _per_bit(masked: DataFrame):
+def _per_bit(masked: DataFrame) -> GroupedData:
     bits = masked.withColumn("bit", F.expr(f"explode(sequence(1L, {STANDARD.top_n}))"))
     return bits.where("bit_get(value, int(bit)) = 1").groupBy("bit")

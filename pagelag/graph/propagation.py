@@ -1,18 +1,19 @@
 """Passing values along edges. Values are DataFrames with the columns ``node`` and ``value``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.sources.scratch import pin_counted, pin_measured, release
 
 Aggregate = Callable[[Column], Column]
 
 # Steps that are planned as one query. They share one shuffle of the edges and one write of the state.
-STEPS_PER_PASS = 6
+# The first pass carries most of the messages, so it is kept shorter than those that follow a thin tail.
+FIRST_PASS_STEPS, LATER_PASS_STEPS = 7, 12
 
 # Edges into finished nodes are dropped once a pass has finished one node per this many edges.
 EDGES_PER_FINISHED_NODE = 50
@@ -20,8 +21,10 @@ EDGES_PER_FINISHED_NODE = 50
 
 def send(edges: DataFrame, values: DataFrame, message: Column | None = None) -> DataFrame:
     """One row per edge that leaves a node with a value: its target, and that value or ``message``."""
-    sent = skew_join(edges, values.withColumnRenamed("node", "source"), "source")
-    return sent.select(F.col("target").alias("node"), (F.col("value") if message is None else message).alias("value"))
+    # A further step would push this filter into its copy of this step only, and both copies would run.
+    complete = edges.where("target IS NOT NULL")
+    sent = salted_join(complete, values.withColumnRenamed("node", "source"), "source", like=edges)
+    return sent.select("target", "value" if message is None else message).toDF("node", "value")
 
 
 def gather(messages: DataFrame, combine: Aggregate) -> DataFrame:
@@ -29,6 +32,23 @@ def gather(messages: DataFrame, combine: Aggregate) -> DataFrame:
     return messages.groupBy("node").agg(combine(F.col("value")).alias("value"))
 
 
+def waves(
+    edges: DataFrame, values: DataFrame, combine: Aggregate, steps: int, message: Column | None = None
+) -> list[DataFrame]:
+    """What arrives at each node along walks of exactly 1, 2, up to ``steps`` edges."""
+    arrivals = []
+    for _ in range(steps):
+        values = gather(send(edges, values, message), combine)
+        arrivals.append(values)
+    return arrivals
+
+
+def by_step(values: Sequence[DataFrame]) -> DataFrame:
+    """Several tables of values as one, told apart by ``step``, which counts from 0."""
+    numbered = (table.selectExpr("node", "value", f"{step} AS step") for step, table in enumerate(values))
+    return reduce(DataFrame.union, numbered)
+
+
 def propagate(
     edges: DataFrame, seeds: DataFrame, combine: Aggregate, message: Column | None = None, first_wins: bool = False
 ) -> DataFrame:
@@ -38,33 +58,29 @@ def propagate(
     again. Set ``first_wins`` if later messages cannot change a value, as in a breadth-first search: edges
     into reached nodes are then dropped, so that a long thin tail does not rescan the whole graph.
     """
-    state, n_active = seeds.withColumn("active", F.lit(True)), 1
-    remaining, n_remaining = edges.alias("remaining"), edges.count() if first_wins else None
-    while n_active:
+    state, steps = seeds.withColumn("active", F.lit(True)), FIRST_PASS_STEPS
+    remaining, n_remaining = edges, edges.count() if first_wins else None
+    while True:
         previous = state
         state, counts = pin_measured(
-            _one_pass(remaining, previous, combine, message), active=F.count_if("active"), new=F.count_if("is_new")
+            _one_pass(remaining, previous, combine, steps, message),
+            active=F.count_if("active"),
+            new=F.count_if("is_new"),
         )
         release(previous)
-        n_active = counts["active"]
-        if n_active and first_wins and counts["new"] * EDGES_PER_FINISHED_NODE >= n_remaining:
-            wider, reached = remaining, state.select(F.col("node").alias("target"))
-            remaining, n_remaining = pin_counted(skew_join(wider, reached, "target", "left_anti"))
-            release(wider)
-    release(remaining)
-    return state.select("node", "value")
-
-
-def _one_pass(edges: DataFrame, state: DataFrame, combine: Aggregate, message: Column | None) -> DataFrame:
-    wave = state.where("active").select("node", "value")
-    waves = [state.selectExpr("node", "value", "0 AS step")]
-    for step in range(1, STEPS_PER_PASS + 1):
-        wave = gather(send(edges, wave, message), combine)
-        waves.append(wave.withColumn("step", F.lit(step)))
+        if not counts["active"]:
+            return state.select("node", "value")
+        if first_wins and counts["new"] * EDGES_PER_FINISHED_NODE >= n_remaining:
+            reached = state.select(F.col("node").alias("target"))
+            remaining, n_remaining = pin_counted(salted_join(remaining, reached, "target", "left_anti"))
+        steps = LATER_PASS_STEPS
+
+
+def _one_pass(edges: DataFrame, state: DataFrame, combine: Aggregate, steps: int, message: Column | None) -> DataFrame:
+    received = by_step([state, *waves(edges, state.where("active"), combine, steps, message)])
     # What the last step brought has not been passed on yet; everything earlier has.
     value = combine(F.col("value"))
-    passed_on = combine(F.when(F.col("step") < STEPS_PER_PASS, F.col("value")))
-    by_node = reduce(DataFrame.union, waves).groupBy("node")
-    return by_node.agg(
+    passed_on = combine(F.when(F.col("step") < steps, F.col("value")))
+    return received.groupBy("node").agg(
         value.alias("value"), (~value.eqNullSafe(passed_on)).alias("active"), (F.min("step") > 0).alias("is_new")
     )

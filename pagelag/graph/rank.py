@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.graph.edges import Graph
+from pagelag.graph.edges import Graph, spread
 from pagelag.graph.propagation import gather, send
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.sources.scratch import pin, pin_measured, release
 
 # Steps that are planned as one query. They share one shuffle of the edges and one write of the scores.
@@ -24,16 +24,16 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) ->
     solution, so it is left out of the steps and restored by one division at the end.
     """
     shares = graph.edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    edges = pin(skew_join(graph.edges, shares, "source"))
-    jumps = graph.nodes.withColumn("value", F.lit(1 - damping))
-    inflow = F.col("value") * F.col("share")
-    shrinkage = damping**STEPS_PER_PASS
+    # A loop that carries nothing keeps a page in the sums even if no page links to it.
+    loops = graph.nodes.select("node", "node", F.lit(0.0))
+    edges = pin(spread(salted_join(graph.edges, shares, "source").union(loops)))
+    inflow, shrinkage = F.col("value") * F.col("share"), damping**STEPS_PER_PASS
 
     scores, error, total = graph.nodes.withColumn("value", F.lit(1.0)), math.inf, None
     while error > tolerance:
         previous = scores
         for _ in range(STEPS_PER_PASS):
-            scores = gather(send(edges, scores.select("node", "value"), inflow).union(jumps), F.sum)
+            scores = gather(send(edges, scores, inflow), lambda received: F.sum(received) + (1 - damping))
         compared = scores.join(previous.select("node", F.col("value").alias("before")), "node")
         change = F.max(F.abs(F.col("before") / F.col("value") - 1))
         scores, measured = pin_measured(compared, change=change, total=F.sum("value"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.dates import calendar_gap
-from pagelag.operators.joins import skew_join
-from pagelag.plans.links import join_link_source, link_list
+from pagelag.operators.joins import salted_join, skew_join
+from pagelag.plans.links import as_sources, link_list
 from pagelag.plans.pages import dated_pages, page_day
 from pagelag.plans.rules import STANDARD
 from pagelag.sources.scratch import pin_counted, release
@@ -30,7 +30,7 @@ def resolve_redirects(wiki: Wiki) -> DataFrame:
     n_before = math.inf
     while 0 < n_underway < n_before:
         previous, n_before = state, n_underway
-        ahead = skew_join(previous.where(underway), previous.toDF("at", "next_status", "next_at", "next_hops"), "at")
+        ahead = salted_join(previous.where(underway), previous.toDF("at", "next_status", "next_at", "next_hops"), "at")
         jumped = ahead.selectExpr("page_id", "next_status", "next_at", "hops + next_hops")
         state, n_underway = pin_counted(previous.where(~underway).union(jumped), underway)
         release(previous)
@@ -55,13 +55,13 @@ def staleness_through_redirects(wiki: Wiki) -> DataFrame:
         followed.select(*name, "day", "final_page_id", F.lit(False))
     )
     landings = landings.toDF(*STANDARD.target_key, "day", "landing_id", "is_direct")
-    by_source = skew_join(link_list(wiki.pagelinks), landings, STANDARD.target_key).groupBy("source_page_id")
+    by_source = salted_join(link_list(wiki.pagelinks), landings, STANDARD.target_key).groupBy("source_page_id")
     newest = by_source.agg(
         F.max(F.struct("day", "landing_id")).alias("newest"),
         F.max(F.when(F.col("is_direct"), F.col("day"))).alias("direct_day"),
     )
     own_day, direct_day = F.col("source_last_modified"), F.col("direct_day")
-    outdated = join_link_source(newest, dated_pages(content)).where(F.col("newest.day") > own_day)
+    outdated = newest.join(as_sources(dated_pages(content)), "source_page_id").where(F.col("newest.day") > own_day)
     return outdated.select(
         F.col("source_page_id").alias("page_id"),
         calendar_gap(F.col("newest.day"), own_day).alias("days_outdated"),
@@ -74,7 +74,7 @@ def _first_hop(wiki: Wiki) -> DataFrame:
     """Where each redirect is ``at`` after one link. The status stays null if that is another redirect."""
     redirects = wiki.page.where(_IS_REDIRECT).select("page_id")
     target = F.struct("pl_namespace", "pl_title")
-    links = skew_join(wiki.pagelinks.withColumnRenamed("pl_from", "page_id"), redirects, "page_id", "left_semi")
+    links = salted_join(wiki.pagelinks.withColumnRenamed("pl_from", "page_id"), redirects, "page_id", "left_semi")
     single = links.groupBy("page_id").agg(F.when(F.min(target) == F.max(target), F.min(target)).alias("target"))
     pages = wiki.page.selectExpr("page_namespace", "page_title", "page_id", _IS_REDIRECT)
     pages = pages.toDF("pl_namespace", "pl_title", "at", "goes_on")

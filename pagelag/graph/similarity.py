@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagelag.functions.hashing import set_fingerprint
 from pagelag.operators.cooccurrence import shared_counts, top_partners
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join, skew_join
 from pagelag.operators.numbering import number_rows
 from pagelag.plans.pages import memberships
 from pagelag.sources.scratch import pin, pin_counted
@@ -22,7 +22,7 @@ def related_pages(edges: DataFrame, k: int = 5) -> DataFrame:
 
 def category_overlap(wiki: Wiki) -> DataFrame:
     """For each two categories with a common member: how many they share, and their Jaccard similarity."""
-    members = memberships(wiki, None).select("page_id", "category_id").toDF("group", "item")
+    members = pin(memberships(wiki, None).select("page_id", "category_id").toDF("group", "item"))
     sizes = members.groupBy("item").count()
     pairs = shared_counts(members)
     for end in ("item", "other"):
@@ -46,8 +46,10 @@ def similar_pages(pagelinks: DataFrame, threshold: Fraction = Fraction(4, 5), mi
     sets = pin(skew_join(sets, first_of_kind, "fingerprint").select("leader", "page", "size"))
 
     leaders = sets.where("page = leader").drop("leader")
-    candidates = _candidates(skew_join(links, leaders, "page"), threshold)
-    smaller_side = skew_join(candidates, links, "page")
+    links, n_links = pin_counted(salted_join(links, leaders, "page"))
+    candidates = _candidates(links, n_links, threshold)
+    links = links.drop("size")
+    smaller_side = salted_join(links, candidates, "page")
     common = skew_join(smaller_side, links.toDF("other", "target"), ["other", "target"], "left_semi")
     overlaps = common.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))
     in_either = F.col("size") + F.col("other_size") - F.col("n_shared")
@@ -65,14 +67,14 @@ def similar_pages(pagelinks: DataFrame, threshold: Fraction = Fraction(4, 5), mi
     return near.union(equal.select("item.page", "other.page", "item.size", F.lit(1.0)))
 
 
-def _candidates(links: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(links: DataFrame, n_links: int, threshold: Fraction) -> DataFrame:
     """Pairs of sets of fitting sizes that share one of their rarest targets, the smaller set first.
 
     A set of n targets shares at least ``threshold * n`` with a similar one. In a common order, the first
     shared target therefore comes within the first ``(1 - threshold) * n + 1`` of both.
     """
     popularity = links.groupBy("target").agg(F.count("*").alias("popularity"))
-    rated, n_links = pin_counted(skew_join(links, popularity, "target"))
+    rated = pin(salted_join(links, popularity, "target"))
     ordered = number_rows(rated, ["page"], [F.col("popularity"), F.col("target")], "place", n_links)
     needed, whole = threshold.numerator, threshold.denominator
     rarest = ordered.where(f"(size - place + 1) * {whole} >= size * {needed} AND popularity > 1")

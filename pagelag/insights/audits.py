@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join, skew_join
 from pagelag.plans.links import distinct_links, join_link_source, join_link_target, link_list
 from pagelag.plans.pages import dated_pages, largest_categories, member_list
 from pagelag.plans.rules import STANDARD
@@ -33,9 +33,9 @@ def category_size_audit(wiki: Wiki) -> DataFrame:
 
 def wanted_pages(wiki: Wiki) -> DataFrame:
     """Link targets without a page: how many pages want each, and how many pages have its title elsewhere."""
-    pages = dated_pages(wiki.page)
-    broken = distinct_links(join_link_target(link_list(wiki.pagelinks), pages, how="left_anti"))
-    wanted = join_link_source(broken, pages).groupBy(*STANDARD.target_key).agg(F.count("*").alias("n_sources"))
+    links, pages = link_list(wiki.pagelinks), dated_pages(wiki.page)
+    broken = join_link_source(join_link_target(links, pages, how="left_anti"), pages, like=links)
+    wanted = distinct_links(broken).groupBy(*STANDARD.target_key).agg(F.count("*").alias("n_sources"))
     namesakes = pages.groupBy(F.col("page_title").alias("target_page_title")).agg(F.count("*").alias("n_namesakes"))
     counted = wanted.join(namesakes, "target_page_title", "left").fillna(0, "n_namesakes")
     return counted.select("target_namespace", "target_page_title", "n_sources", "n_namesakes")
@@ -52,10 +52,10 @@ def _page_checks(wiki: Wiki) -> DataFrame:
 
 
 def _link_checks(wiki: Wiki) -> DataFrame:
-    pages = dated_pages(wiki.page)
-    targeted = join_link_target(_with_copies(link_list(wiki.pagelinks)), pages, how="left")
+    links, pages = link_list(wiki.pagelinks), dated_pages(wiki.page)
+    targeted = join_link_target(_with_copies(links), pages, how="left", like=links)
     return _checks(
-        join_link_source(targeted, pages, how="left"),
+        join_link_source(targeted, pages, how="left", like=links),
         link_no_source=_failing("source_page_namespace IS NULL"),
         link_no_target=_failing("target_page_id IS NULL"),
         link_wrong_namespace=_failing("source_page_namespace <> source_namespace"),
@@ -64,9 +64,10 @@ def _link_checks(wiki: Wiki) -> DataFrame:
 
 
 def _member_checks(wiki: Wiki) -> DataFrame:
-    members = skew_join(_with_copies(member_list(wiki.categorylinks)), _page_ids(wiki), "page_id", "left")
+    members = member_list(wiki.categorylinks)
+    with_pages = skew_join(_with_copies(members), _page_ids(wiki), "page_id", "left")
     return _checks(
-        skew_join(members, largest_categories(wiki.category, None), "category_title", "left"),
+        salted_join(with_pages, largest_categories(wiki.category, None), "category_title", "left", like=members),
         member_no_page=_failing("has_page IS NULL"),
         member_no_category=_failing("category_id IS NULL"),
         member_repeated=_repeats(),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagelag.functions.dates import calendar_gap, numeric_gap
 from pagelag.operators.ranking import keep_group_best
-from pagelag.plans.links import distinct_links, join_link_source, join_link_target, link_list
+from pagelag.plans.links import as_sources, distinct_links, join_link_source, join_link_target, link_list
 from pagelag.plans.pages import dated_pages, member_list, pages_in_scope
 from pagelag.plans.rules import Rules
 from pagelag.plans.staleness import link_gaps
@@ -16,9 +16,9 @@ _LINK_COUNTS = ["n_links_out", "n_links_broken", "n_links_in"]
 
 def page_catalog(wiki: Wiki) -> DataFrame:
     """Every page with its day, its sorted categories, and its outgoing, broken and incoming link counts."""
-    pages = dated_pages(wiki.page)
-    from_pages = join_link_source(distinct_links(link_list(wiki.pagelinks)), pages)
-    links = join_link_target(from_pages, pages, how="left")
+    rows, pages = link_list(wiki.pagelinks), dated_pages(wiki.page)
+    from_pages = join_link_source(distinct_links(rows), pages, like=rows)
+    links = join_link_target(from_pages, pages, how="left", like=rows)
     # A link adds to the counts at both of its ends, so one pass over the links gives all three.
     at_source, at_target = "source_page_id, 1, int(target_page_id IS NULL), 0", "target_page_id, 0, 0, 1"
     ends = links.selectExpr(f"stack(2, {at_source}, {at_target})").toDF("page_id", *_LINK_COUNTS)
@@ -75,5 +75,5 @@ def rule_impact(wiki: Wiki) -> DataFrame:
         for unit, gap in [("calendar", calendar_gap), ("numeric", numeric_gap)]
         for match in ("strict", "loose")
     )
-    outdated = join_link_source(newest, pages).where(F.col("loose") > source_day)
+    outdated = newest.join(as_sources(pages), "source_page_id").where(F.col("loose") > source_day)
     return outdated.select(F.col("source_page_id").alias("page_id"), *figures)

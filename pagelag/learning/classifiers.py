@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagelag.graph.edges import link_graph
 from pagelag.learning.features import PAGE_FEATURES, page_features
 from pagelag.learning.logistic import fit_logistic
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.plans.links import page_to_page
 from pagelag.plans.pages import largest_categories, memberships, page_day
 from pagelag.plans.rules import STANDARD
@@ -73,7 +73,7 @@ def _share_names(category: int) -> list[str]:
 
 def _neighbour_shares(edges: DataFrame, known: DataFrame, is_member: list[str]) -> DataFrame:
     ends = edges.selectExpr("stack(2, source, target, true, target, source, false) AS (page_id, other, outgoing)")
-    neighbours = skew_join(ends, known.toDF("other", "categories"), "other")
+    neighbours = salted_join(ends, known.toDF("other", "categories"), "other")
     # The added 1 makes a single neighbour weaker evidence than many that agree.
     shares = (
         F.expr(f"count_if({direction} AND {label}) / (count_if({direction}) + 1) AS {name}")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.graph.edges import both_ways, label_ends
-from pagelag.operators.joins import skew_join
+from pagelag.graph.edges import both_ways, label_ends, spread
+from pagelag.operators.joins import salted_join, skew_join
 from pagelag.plans.links import page_to_page
 from pagelag.plans.pages import member_list
 from pagelag.sources.scratch import pin, release
@@ -29,20 +29,21 @@ def page_embeddings(wiki: Wiki, dimensions: int = 32, steps: int = 4) -> DataFra
     pages = wiki.page.select("page_id", F.xxhash64("page_id").alias("node"))
     links = page_to_page(wiki.page, wiki.pagelinks).select(F.xxhash64("source"), F.xxhash64("target"))
     members = skew_join(member_list(wiki.categorylinks), pages, "page_id").select("node", F.xxhash64("category_title"))
-    edges = both_ways(links.union(members).toDF("source", "target")).distinct()
+    edges = pin(both_ways(links.union(members).toDF("source", "target")).distinct())
     loops = pages.select("node", "node")
     degree = pin(edges.union(loops).groupBy("source").agg((F.count("*") + DEGREE_SMOOTHING).alias("degree")))
     weighted = label_ends(edges, degree).selectExpr("source", "target", "1 / sqrt(1D * source_label * target_label)")
-    matrix = pin(weighted.union(degree.select("source", "source", F.lit(RETAINED))).toDF("source", "target", "weight"))
+    diagonal = degree.select("source", "source", F.lit(RETAINED))
+    matrix = pin(spread(weighted.union(diagonal).toDF("source", "target", "weight")))
 
     axes = [f"x{i}" for i in range(dimensions)]
     vectors = degree.selectExpr("source", *(f"sign(xxhash64(source, '{axis}')) AS {axis}" for axis in axes))
     for _ in range(steps):
-        by_target = skew_join(matrix, vectors, "source").groupBy(F.col("target").alias("source"))
+        by_target = salted_join(matrix, vectors, "source").groupBy(F.col("target").alias("source"))
         vectors = by_target.agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
     length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
     unit = ", ".join(f"float(coalesce(try_divide({axis}, length), 0))" for axis in axes)
     embedded = vectors.withColumn("length", length).selectExpr("source AS node", f"array({unit}) AS embedding")
     result = pin(pages.join(embedded, "node").drop("node"))
-    release(degree, matrix)
+    release(edges, degree, matrix)
     return result

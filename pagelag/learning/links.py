@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagelag.graph.communities import community_labels
 from pagelag.graph.edges import Graph, degrees
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join, skew_join
 from pagelag.operators.numbering import count_up, number_rows
 from pagelag.operators.ranking import top_per_group
 from pagelag.sources.scratch import pin, pin_counted
@@ -31,7 +31,7 @@ def suggest_links(graph: Graph, k: int = 10) -> DataFrame:
     )
     # A ranking is named by its topic's community, and the wiki-wide one by no community.
     of_topic, wiki_wide = F.struct("community"), F.struct(F.lit(None).cast("bigint").alias("community"))
-    topic_links = skew_join(graph.edges, pages.select(F.col("node").alias("source"), "community"), "source")
+    topic_links = salted_join(graph.edges, pages.select(F.col("node").alias("source"), "community"), "source")
     typical = topic_links.groupBy(of_topic.alias("ranking"), "target").count().where(F.col("count") >= MIN_SUPPORT)
     entries, n_entries = pin_counted(typical.union(pages.select(wiki_wide, "node", "n_in")))
     ranked = number_rows(entries, ["ranking"], [-F.col("count"), F.col("target")], "place", n_entries)

@@ -1,10 +1,13 @@
-"""Counting the groups that two items share. ``members`` is a table of distinct ``group`` and ``item``."""
+"""Counting the groups that two items share.
+
+``members`` is a table of distinct ``group`` and ``item``. It is read several times, so pin it if it is costly.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.hashing import set_fingerprint
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join, skew_join
 from pagelag.operators.ranking import top_per_group
 from pagelag.session import shuffle_partitions
 from pagelag.sources.scratch import pin, pin_counted
@@ -23,7 +26,7 @@ def shared_counts(members: DataFrame) -> DataFrame:
     anywhere. The counts are summed in the task that finds them, before they are shuffled.
     """
     sizes = members.groupBy("group").count().where("count > 1")
-    sized = skew_join(members, sizes.select("group", F.ceil(F.col("count") / BLOCK_SIZE).alias("n")), "group")
+    sized = salted_join(members, sizes.select("group", F.ceil(F.col("count") / BLOCK_SIZE).alias("n")), "group")
     blocks = sized.groupBy("group", "n", F.pmod(F.xxhash64("item"), "n").alias("block")).agg(
         F.collect_list("item").alias("items")
     )
@@ -52,18 +55,18 @@ def top_partners(members: DataFrame, k: int, small_group: int = SMALL_GROUP) ->
     if not n_large:
         return _best(_in_both_orders(shared_counts(members)), k)
 
-    large = pin(skew_join(members, large_groups, "group", "left_semi"))
+    large = pin(salted_join(members, large_groups, "group", "left_semi"))
     kinds = pin(large.groupBy("item").agg(F.struct(F.count("*").alias("n"), set_fingerprint("group")).alias("kind")))
     standing_in = pin(top_per_group(kinds, ["kind"], ["item"], k + 1, "place"))
     leaders = standing_in.where("place = 1").drop("place")
 
-    thinned = pin(skew_join(large, standing_in, "item", "left_semi"))
+    thinned = pin(salted_join(large, standing_in, "item", "left_semi"))
     leaders_best = top_partners(thinned, k, small_group * 4).join(leaders, "item").select("kind", "other", "n_shared")
     best_of_kind = leaders_best.union(leaders.select("kind", "item", "kind.n"))
-    by_large_groups = skew_join(kinds, best_of_kind, "kind").where("item <> other").drop("kind")
+    by_large_groups = salted_join(kinds, best_of_kind, "kind").where("item <> other").drop("kind")
 
-    by_small_groups = shared_counts(skew_join(members, large_groups, "group", "left_anti"))
-    groups_of_kind = skew_join(large, leaders, "item").select("kind", "group")
+    by_small_groups = shared_counts(salted_join(members, large_groups, "group", "left_anti"))
+    groups_of_kind = salted_join(large, leaders, "item").select("kind", "group")
     totals = _add_large_groups(by_small_groups, kinds, groups_of_kind)
     finalists = _best(_in_both_orders(totals), k).drop("position").unionByName(by_large_groups)
     return _best(finalists.groupBy("item", "other").agg(F.max("n_shared").alias("n_shared")), k)
@@ -77,11 +80,12 @@ def _add_large_groups(pairs: DataFrame, kinds: DataFrame, groups_of_kind: DataFr
     ordered = "struct(least(item_kind, other_kind) AS fewer, greatest(item_kind, other_kind) AS more)"
     both_kinds = f"if(item_kind IS NULL OR other_kind IS NULL, NULL, {ordered}) AS kinds"
     pairs = pin(pairs.selectExpr("item", "other", "n_shared", both_kinds))
-    needed = pairs.select("kinds").dropna().distinct()
+    affected, unaffected = pairs.dropna(), pairs.where("kinds IS NULL").drop("kinds")
+    needed = affected.select("kinds").distinct()
     expanded = skew_join(needed.withColumn("kind", F.col("kinds.fewer")), groups_of_kind, "kind")
     common = skew_join(expanded.withColumn("kind", F.col("kinds.more")), groups_of_kind, ["kind", "group"])
-    counted = skew_join(pairs, common.groupBy("kinds").count(), "kinds", "left")
-    return counted.selectExpr("item", "other", "n_shared + coalesce(count, 0) AS n_shared")
+    counted = salted_join(affected, common.groupBy("kinds").count(), "kinds", "left")
+    return unaffected.union(counted.selectExpr("item", "other", "n_shared + coalesce(count, 0)"))
 
 
 def _in_both_orders(pairs: DataFrame) -> DataFrame:

@@ -1,26 +1,101 @@
-"""Equi-joins in which one key, such as the most linked page, may hold a large share of the rows."""
+"""Equi-joins in which one key of the left side, such as the most linked page, may hold a third of the rows.
 
+Both joins return what ``rows.join(lookup, on, how)`` returns for ``inner``, ``left``, ``left_semi`` and
+``left_anti``. Neither forces a broadcast; Spark still chooses one where it finds a side small enough.
+"""
+
+import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from pagelag.session import shuffle_partitions
 
+# A table read from fewer bytes is work for a single task anyway, so no key of it needs splitting.
+MIN_BYTES_TO_SALT = 16 << 20
 
-def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(lookup, on, how)``, shaped so that a hot key of ``rows`` is split over many tasks.
+# The size of the sample per shuffle partition: one or two thousand rows.
+SAMPLED_BYTES_PER_TASK = 16 << 10
+MIN_SAMPLED_ROWS = 20
+
+MAX_HOT_KEYS = 500
+
+# A hot key is cut into slices of this fraction of an average partition.
+SLICE_OF_PARTITION = 1 / 16
+
+_ROUTE = "_route"
+
+_hot_keys_found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
 
-    Adaptive execution splits an oversized partition only if both sides are shuffled for that very join
-    and no later step relies on the join's partitioning. An aggregate on the same key just before or after
-    the join silently rules that out. Joining on a hash of the key as well gives the join shuffles of its
-    own, whatever surrounds it. The hash also leads the sort, where it compares faster than a title.
 
-    No broadcast is forced: Spark still chooses one if it finds ``lookup`` small enough.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Join with the hot keys of ``rows`` found by sampling and dealt out over many tasks.
+
+    Only the ``lookup`` rows of hot keys are copied, once per slice. The sample is taken from ``rows``, or
+    from ``like``: a table that is cheaper to read and has the same keys, such as the scan behind ``rows``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys, like = _key_list(rows, lookup, on), rows if like is None else like
+    hot = _hot_keys(like, keys)
+    if not hot:
+        return skew_join(rows, lookup, keys, how)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    slices = f"map({', '.join(f'{value}L, {n}' for value, n in hot.items())})[{key_hash}]"
+    n_slices = F.expr(f"if({key_hash} IN ({', '.join(f'{value}L' for value in hot)}), {slices}, 1)")
+    # The partition number parts even identical rows. Like their values, it is the same when a task is retried.
+    varying = [column for column in like.columns if column in rows.columns and column not in keys]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *varying), n_slices)
+    left = rows.withColumn(_ROUTE, F.expr(key_hash).bitwiseXOR(salt))
+    copies = lookup.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    right = copies.withColumn(_ROUTE, F.expr(key_hash).bitwiseXOR(F.col(_ROUTE)))
+    return left.join(right, [_ROUTE, *keys], how).drop(_ROUTE)
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join so that adaptive execution can split a hot key, for ``rows`` that are too costly to sample.
+
+    Spark splits an oversized partition only if both sides are shuffled for that very join and no later step
+    relies on the join's partitioning. An aggregate on the same key just before or after the join silently
+    rules that out. Joining on a hash of the key as well gives the join shuffles of its own, whatever
+    surrounds it. The hash also leads the sort, where it compares faster than a title.
+    """
+    keys = _key_list(rows, lookup, on)
     key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), lookup.withColumn(_KEY_HASH, key_hash)
-    if any(rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString() for key in keys):
+    left, right = rows.withColumn(_ROUTE, key_hash), lookup.withColumn(_ROUTE, key_hash)
+    return left.join(right, [_ROUTE, *keys], how).drop(_ROUTE)
+
+
+def _key_list(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> list[str]:
+    keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(left_types[key] != right_types[key] for key in keys):
         raise TypeError(f"The join keys {keys} must have the same types on both sides to hash alike.")
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    return keys
+
+
+def _hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of slices for each hot key, by key hash. A table that is joined repeatedly is sampled once."""
+    found = _hot_keys_found.setdefault(table, {})
+    if tuple(keys) not in found:
+        n_bytes = _scanned_bytes(table)
+        found[tuple(keys)] = _sample_hot_keys(table, keys, n_bytes) if n_bytes > MIN_BYTES_TO_SALT else {}
+    return found[tuple(keys)]
+
+
+def _sample_hot_keys(table: DataFrame, keys: Sequence[str], n_bytes: int) -> dict[int, int]:
+    n_tasks = shuffle_partitions(table.sparkSession)
+    sample = table.select(*keys).sample(min(1.0, SAMPLED_BYTES_PER_TASK * n_tasks / n_bytes), seed=0)
+    counts = sample.rollup(F.xxhash64(*keys).alias("key")).count()
+    commonest = dict(counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1).collect())
+    rows_per_slice = commonest.pop(None, 0) / n_tasks * SLICE_OF_PARTITION
+    threshold = max(rows_per_slice, MIN_SAMPLED_ROWS)
+    return {key: math.ceil(n / rows_per_slice) for key, n in commonest.items() if n > threshold}
+
+
+def _scanned_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, which Spark knows from listing them."""
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from pagelag.functions.hashing import uniform
 from pagelag.session import shuffle_partitions
 
-CUTS_PER_TASK = 4
-MAX_CUTS = 1 << 17
+# A table of this size is light work for one task, so none of its groups needs cutting.
+MIN_ROWS_TO_CUT = 500_000
+
+CUTS_PER_TASK = 16
+MIN_CUTS, MAX_CUTS = 1 << 10, 1 << 17
 
 COPIES_PER_RUN = 10_000
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, approx_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, max_rows: int
 ) -> DataFrame:
     """``row_number() OVER (PARTITION BY keys ORDER BY order)`` without sorting a whole group in one task.
 
@@ -23,19 +26,21 @@ def number_rows(
     so most get none and a hot one gets many. Each slice is numbered by itself and then shifted by the
     number of rows in the slices before it. The sample decides only the balance, never the numbers.
 
-    ``order`` is ascending. Without ``keys`` the whole table is one group. ``approx_rows`` sizes the sample
-    and may be rough. ``rows`` is read more than once, so pin it first if it is costly.
+    ``order`` is ascending. Without ``keys`` the whole table is one group. ``max_rows`` is the row count or
+    a rough bound on it. ``rows`` is read more than once, so pin it first if it is costly.
     """
-    max_cuts = min(MAX_CUTS, 2 * CUTS_PER_TASK * shuffle_partitions(rows.sparkSession)) - 1
+    if keys and max_rows <= MIN_ROWS_TO_CUT:
+        return rows.withColumn(name, _row_number(keys, order))
+    max_cuts = min(max(CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), MIN_CUTS), MAX_CUTS) - 1
     ordered = rows.withColumn("_order", F.struct(*(column.alias(f"_{i}") for i, column in enumerate(order))))
-    sliced = _assign_slices(_with_cuts(ordered, keys, max_cuts, approx_rows), max_cuts)
+    sliced = _assign_slices(_with_cuts(ordered, keys, max_cuts, max_rows), max_cuts)
 
     # Only groups with a cut have an offset, so there are at most 2 * max_cuts offsets to broadcast.
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sliced.where(F.col("_cuts").isNotNull()).groupBy(*keys, "_slice").count()
     offsets = sizes.select(*keys, "_slice", F.sum("count").over(earlier).alias("_offset"))
 
-    within_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    within_slice = _row_number([*keys, "_slice"], order)
     numbered = _attach(sliced.select(*rows.columns, "_slice", within_slice.alias(name)), offsets, "_offset")
     return numbered.select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
 
@@ -51,10 +56,15 @@ def count_up(rows: DataFrame, n: Column, name: str) -> DataFrame:
     return spread.select(*rows.columns, F.explode(numbers).alias(name))
 
 
-def _with_cuts(ordered: DataFrame, keys: Sequence[str], max_cuts: int, approx_rows: int) -> DataFrame:
+def _row_number(keys: Sequence[str], order: Sequence[Column]) -> Column:
+    # The hash only speeds up the sort, which would otherwise compare titles with long common prefixes.
+    return F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)).cast("bigint")
+
+
+def _with_cuts(ordered: DataFrame, keys: Sequence[str], max_cuts: int, max_rows: int) -> DataFrame:
     """Give every row ``_cuts``, the sorted sample of its group; ``max_cuts`` bounds them in total."""
     draw = uniform(*keys, "_order")
-    sample = ordered.select(*keys, "_order").where(draw < max_cuts / 2 / max(approx_rows, 1))
+    sample = ordered.select(*keys, "_order").where(draw < max_cuts / 2 / max(max_rows, 1))
     bounded = sample.orderBy(draw, *keys, "_order").limit(max_cuts)
     cuts = bounded.groupBy(*keys).agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     return _attach(ordered, cuts, "_cuts") if keys else ordered.withColumn("_cuts", cuts.scalar())

@@ -38,8 +38,10 @@ def keep_group_best(rows: DataFrame, keys: Sequence[str], score: str) -> DataFra
     """The rows that no row of their group beats in ``score``; ``n_tied`` says how many a group keeps.
 
     A ranking window would gather all ties of a group in one task. Here the best score is aggregated and
-    joined back instead.
+    joined back instead. Rows without a key or a score take no part.
     """
+    for column in (*keys, score):
+        rows = rows.where(F.col(column).isNotNull())
     ties = rows.groupBy(*keys, score).agg(F.count("*").alias("n_tied"))
     best = ties.groupBy(*keys).agg(F.max(score).alias(score), F.max_by("n_tied", score).alias("n_tied"))
     return skew_join(rows, best, [*keys, score]).select(*rows.columns, "n_tied")

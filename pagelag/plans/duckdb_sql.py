@@ -134,7 +134,8 @@ SELECT * FROM (SELECT DISTINCT cl_from AS page_id, cl_to AS category_title FROM
 JOIN ({PAGE_DAYS}) USING (page_id)"""
 
 TOP_MEMBERSHIPS = f"""WITH {WIKI_CTES}
-SELECT page_id, cat_id AS category_id, cat_title AS category_title FROM top_members"""
+SELECT page_id, cat_id AS category_id, cat_title AS category_title, cat_pages AS category_num_pages
+FROM top_members"""
 
 SIZED_MEMBERSHIPS = f"""WITH {WIKI_CTES}
 SELECT cat_id AS category_id, cat_title AS category_title, page_id, page_title, page_namespace,
@@ -169,8 +170,7 @@ FROM edges WHERE gap > 0"""
 
 LARGEST_GAPS = f"WITH {WIKI_CTES} SELECT page_id, days_outdated FROM staleness"
 
-OUTDATED_MEMBERSHIPS = f"""
-SELECT page_id, category_id, category_title, page_title, days_outdated FROM ({CATEGORY_CANDIDATES})"""
+OUTDATED_MEMBERSHIPS = f"WITH {WIKI_CTES} {_candidates('staleness')}"
 
 TIED_WINNERS = f"""
 SELECT *, count(*) OVER (PARTITION BY category_id, days_outdated) AS n_tied FROM ({CATEGORY_CANDIDATES}) a

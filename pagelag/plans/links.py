@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.operators.numbering import number_rows
-from pagelag.plans.pages import dated_pages
+from pagelag.plans.pages import PAGE_COLUMNS, dated_pages
 from pagelag.plans.rules import STANDARD, Rules
 
 _LINK_NAMES = {
@@ -29,34 +29,44 @@ def distinct_links(links: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def as_sources(pages: DataFrame) -> DataFrame:
     """Dated pages under the names that they have at the start of a link."""
-    return pages.select(
-        F.col("page_id").alias("source_page_id"),
-        F.col("page_title").alias("source_page_title"),
-        F.col("page_namespace").alias("source_page_namespace"),
-        F.col("page_last_modified").alias("source_last_modified"),
-    )
+    names = "source_page_id", "source_page_title", "source_page_namespace", "source_last_modified"
+    return pages.select(*PAGE_COLUMNS).toDF(*names)
+
+
+def join_link_source(
+    links: DataFrame, pages: DataFrame, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Add the source's title, namespace and day. By default, links from none of ``pages`` drop out.
 
+    If ``links`` is more than a scan, pass the plain link list as ``like``, to find the hot sources in.
+    """
+    return salted_join(links, as_sources(pages), "source_page_id", how, like)
 
-def join_link_source(links: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the source's title, namespace and day. By default, links from none of ``pages`` drop out."""
-    return skew_join(links, as_sources(pages), "source_page_id", how)
 
+def join_link_target(
+    links: DataFrame, pages: DataFrame, rules: Rules = STANDARD, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Add the target's id and day. By default, links to none of ``pages`` drop out.
 
-def join_link_target(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD, how: str = "inner") -> DataFrame:
-    """Add the target's id and day. By default, links to none of ``pages`` drop out."""
-    targets = pages.select(
-        F.col("page_title").alias("target_page_title"),
-        F.col("page_namespace").alias("target_namespace" if rules.match_namespace else "found_namespace"),
-        F.col("page_id").alias("target_page_id"),
-        F.col("page_last_modified").alias("target_last_modified"),
+    If ``links`` is more than a scan, pass the plain link list as ``like``, to find the hot targets in.
+    """
+    targets = pages.select(*PAGE_COLUMNS).toDF(
+        "target_page_id",
+        "target_page_title",
+        "target_namespace" if rules.match_namespace else "found_namespace",
+        "target_last_modified",
     )
-    return skew_join(links, targets, rules.target_key, how)
+    return salted_join(links, targets, rules.target_key, how, like)
+
+
+def join_both_ends(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The links that start and end at one of ``pages``, with what is known of both ends."""
+    return join_link_source(join_link_target(links, pages, rules), pages, like=links)
 
 
 def page_to_page(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """The links between two different existing pages as ids ``source`` and ``target``, repeats included."""
-    pages = dated_pages(page)
-    resolved = join_link_source(join_link_target(link_list(pagelinks), pages), pages)
+    resolved = join_both_ends(link_list(pagelinks), dated_pages(page))
     return resolved.select("source_page_id", "target_page_id").toDF("source", "target").where("source <> target")
 
 
@@ -66,7 +76,7 @@ def page_links(pagelinks: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     if rules.link_cap is not None:
         return _first_links(links, rules)
     order = [F.col(column) for column in _ORDER_WITHIN_TARGET]
-    return number_rows(links, rules.target_key, order, "link_position", approx_rows=pagelinks.count())
+    return number_rows(links, rules.target_key, order, "link_position", max_rows=pagelinks.count())
 
 
 def _first_links(links: DataFrame, rules: Rules) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.dates import touched_date
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join, skew_join
 from pagelag.plans.rules import STANDARD, Rules
 from pagelag.sources.tables import Wiki
 
 PAGE_COLUMNS = ["page_id", "page_title", "page_namespace", "page_last_modified"]
+CATEGORY_COLUMNS = ["category_id", "category_title", "category_num_pages"]
 
 # A title has at most 255 bytes, so this many categories make a broadcast of a few megabytes.
 MAX_BROADCAST_CATEGORIES = 10_000
@@ -47,7 +48,7 @@ def is_bounded(top_n: int | None) -> bool:
 def join_categories(rows: DataFrame, category: DataFrame, on: list[str], top_n: int | None) -> DataFrame:
     """Keep the ``rows`` of the ``top_n`` largest categories and add what they lack of id, title and size."""
     categories = largest_categories(category, top_n)
-    return rows.join(F.broadcast(categories), on) if is_bounded(top_n) else skew_join(rows, categories, on)
+    return rows.join(F.broadcast(categories), on) if is_bounded(top_n) else salted_join(rows, categories, on)
 
 
 def member_list(categorylinks: DataFrame) -> DataFrame:
@@ -56,9 +57,9 @@ def member_list(categorylinks: DataFrame) -> DataFrame:
 
 
 def memberships(wiki: Wiki, top_n: int | None) -> DataFrame:
-    """Distinct ``page_id``, ``category_id`` and ``category_title`` within the ``top_n`` largest categories."""
+    """The distinct members of the ``top_n`` largest categories: ``page_id`` and the ``CATEGORY_COLUMNS``."""
     members = join_categories(member_list(wiki.categorylinks), wiki.category, ["category_title"], top_n)
-    return members.select("page_id", "category_id", "category_title").distinct()
+    return members.select("page_id", *CATEGORY_COLUMNS).distinct()
 
 
 def page_metadata(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
@@ -75,4 +76,4 @@ def distinct_pages(metadata: DataFrame) -> DataFrame:
 def pages_in_scope(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
     """The same rows as :func:`distinct_pages`, with one shuffle less when no metadata table is at hand."""
     members = join_categories(member_list(wiki.categorylinks), wiki.category, ["category_title"], rules.top_n)
-    return dated_pages(wiki.page).join(members.select("page_id").distinct(), "page_id")
+    return dated_pages(wiki.page).join(members.select("page_id").distinct(), "page_id", "left_semi")

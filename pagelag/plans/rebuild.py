@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagelag.plans.links import link_list, page_links
 from pagelag.plans.pages import distinct_pages, page_metadata
-from pagelag.plans.report import category_candidates, category_report, report_of
+from pagelag.plans.report import category_candidates, category_report, join_category_size, report_of
 from pagelag.plans.rules import STANDARD, Rules
 from pagelag.plans.staleness import page_staleness
 from pagelag.schemas import BASE_TABLES, LEDGER
@@ -39,7 +39,7 @@ def rebuild_derived(transaction: Transaction, rules: Rules = STANDARD) -> None:
     def store_report(links: DataFrame) -> None:
         metadata = transaction.replace("page_metadata", page_metadata(wiki, rules))
         staleness = transaction.replace("page_staleness", page_staleness(links, distinct_pages(metadata), rules))
-        candidates = category_candidates(metadata, wiki.category, staleness, rules)
+        candidates = category_candidates(join_category_size(metadata, wiki.category, rules), staleness)
         candidates = transaction.replace("category_candidates", candidates)
         transaction.replace("category_report", category_report(candidates, rules))
 

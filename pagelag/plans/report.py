@@ -7,32 +7,23 @@ from pagelag.operators.joins import skew_join
 from pagelag.operators.numbering import number_rows
 from pagelag.operators.ranking import top_per_group
 from pagelag.plans.links import link_list, page_links
-from pagelag.plans.pages import by_size, is_bounded, join_categories, memberships, pages_in_scope
+from pagelag.plans.pages import CATEGORY_COLUMNS, by_size, is_bounded, join_categories, memberships, pages_in_scope
 from pagelag.plans.rules import STANDARD, Rules
 from pagelag.plans.staleness import page_staleness
 from pagelag.sources.scratch import pin_counted
 from pagelag.sources.tables import Wiki
 
-_CATEGORY_COLUMNS = ["category_id", "category_title", "category_num_pages"]
 
-
-def join_category_size(members: DataFrame, category: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def join_category_size(metadata: DataFrame, category: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Add each membership's ``category_num_pages``: the stored counter, never a count of members."""
-    return join_categories(members, category, ["category_id", "category_title"], rules.top_n)
-
-
-def join_page_staleness(members: DataFrame, staleness: DataFrame) -> DataFrame:
-    """The memberships of outdated pages, with the page's title and gap."""
-    outdated = staleness.withColumnsRenamed({"source_page_id": "page_id", "source_page_title": "page_title"})
-    return skew_join(members.select("page_id", "category_id", "category_title"), outdated, "page_id")
+    return join_categories(metadata, category, ["category_id", "category_title"], rules.top_n)
 
 
-def category_candidates(
-    members: DataFrame, category: DataFrame, staleness: DataFrame, rules: Rules = STANDARD
-) -> DataFrame:
-    """The outdated members of each category in scope, with the category's stored size."""
-    candidates = join_category_size(join_page_staleness(members, staleness), category, rules)
-    return candidates.select(*_CATEGORY_COLUMNS, "page_id", "page_title", "days_outdated")
+def category_candidates(members: DataFrame, staleness: DataFrame) -> DataFrame:
+    """The memberships, given with their category's size, whose page is outdated, with its title and gap."""
+    outdated = staleness.toDF("page_id", "page_title", "days_outdated")
+    candidates = skew_join(members.select("page_id", *CATEGORY_COLUMNS), outdated, "page_id")
+    return candidates.select(*CATEGORY_COLUMNS, *outdated.columns)
 
 
 def most_outdated_per_category(candidates: DataFrame) -> DataFrame:
@@ -53,7 +44,7 @@ def category_report(candidates: DataFrame, rules: Rules = STANDARD) -> DataFrame
     winners = most_outdated_per_category(counted)
     ranked = _rank_few(winners, rules.top_n) if is_bounded(rules.top_n) else _rank_many(winners)
     return ranked.select(
-        *_CATEGORY_COLUMNS,
+        *CATEGORY_COLUMNS,
         "category_rank",
         F.col("page_id").alias("most_outdated_page_id"),
         F.col("page_title").alias("most_outdated_page_title"),
@@ -69,7 +60,7 @@ def staleness_of(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
 
 def candidates_of(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
     """:func:`category_candidates` straight from the base tables."""
-    return category_candidates(memberships(wiki, rules.top_n), wiki.category, staleness_of(wiki, rules), rules)
+    return category_candidates(memberships(wiki, rules.top_n), staleness_of(wiki, rules))
 
 
 def report_of(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:

@@ -34,7 +34,7 @@ def sized_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that may be an end of a link in the report, each once."""
-    return pages.distinct_pages(pages.page_metadata(read_wiki(spark, data_dir)))
+    return pages.pages_in_scope(read_wiki(spark, data_dir))
 
 
 def link_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,14 @@ def distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def links_from_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct links that start at a page in scope, with that page's title, namespace and day."""
-    return links.join_link_source(distinct_links(spark, data_dir), pages_in_scope(spark, data_dir))
+    rows = link_rows(spark, data_dir).drop("source_namespace")
+    return links.join_link_source(rows, pages_in_scope(spark, data_dir)).distinct()
 
 
 def links_into_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct links that lead to a page in scope, with that page's id and day."""
-    return links.join_link_target(distinct_links(spark, data_dir), pages_in_scope(spark, data_dir))
+    rows = link_rows(spark, data_dir).drop("source_namespace")
+    return links.join_link_target(rows, pages_in_scope(spark, data_dir)).distinct()
 
 
 def links_to_newer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +78,9 @@ def largest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outdated_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The memberships in scope whose page is outdated, with its gap."""
-    return report.join_page_staleness(top_memberships(spark, data_dir), report.staleness_of(read_wiki(spark, data_dir)))
+    """The top categories' members that lag behind any page at all, and not only behind pages in scope."""
+    outdated = staleness.page_staleness(link_rows(spark, data_dir), page_days(spark, data_dir))
+    return report.category_candidates(top_memberships(spark, data_dir), outdated)
 
 
 def tied_winners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ Throughout, ``links`` has the columns of :func:`pagelag.plans.links.link_list` a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.operators.ranking import keep_group_best
-from pagelag.plans.links import as_sources, join_link_source, join_link_target, link_list
+from pagelag.operators.numbering import count_up
+from pagelag.plans.links import as_sources, join_both_ends, join_link_target, link_list
 from pagelag.plans.pages import dated_pages
 from pagelag.plans.rules import STANDARD, Rules
 
@@ -24,12 +24,13 @@ def keep_newer_targets(dated_links: DataFrame, rules: Rules = STANDARD) -> DataF
 def outdated_links(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each link to a newer page once, with the id, title and day of both ends and the gap."""
     columns = [f"{end}_{name}" for end in ("source", "target") for name in ("page_id", "page_title", "last_modified")]
-    return _outdated_with_repeats(links, pages, rules).select(*columns, "days_outdated").distinct()
+    outdated = keep_newer_targets(join_both_ends(links, pages, rules), rules)
+    return outdated.select(*columns, "days_outdated").distinct()
 
 
 def link_gaps(links: DataFrame, pages: DataFrame, *extra: str, rules: Rules = STANDARD) -> DataFrame:
     """:func:`outdated_links` cut to both ids, the gap and ``extra`` columns, to keep titles out of shuffles."""
-    outdated = _outdated_with_repeats(links, pages, rules)
+    outdated = keep_newer_targets(join_both_ends(links, pages, rules), rules)
     return outdated.select("source_page_id", "target_page_id", "days_outdated", *extra).distinct()
 
 
@@ -39,12 +40,16 @@ def page_staleness(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD)
     The largest gap is the gap to the newest target. So the links are shuffled only once, to meet their
     targets, and shrink to one row per source before the source's own day is looked up.
     """
+    matches = join_link_target(links, pages, rules)
+    newest_day = F.max("target_last_modified").alias("target_last_modified")
     if rules.repeat_ties:
-        gaps = link_gaps(links, pages, "source_page_title", rules=rules)
-        return keep_group_best(gaps, ["source_page_id"], "days_outdated").select(*STALENESS_COLUMNS)
-    by_source = join_link_target(links, pages, rules).groupBy("source_page_id")
-    newest = by_source.agg(F.max("target_last_modified").alias("target_last_modified"))
-    return keep_newer_targets(newest.join(as_sources(pages), "source_page_id"), rules).select(*STALENESS_COLUMNS)
+        by_day = matches.groupBy("source_page_id", "target_last_modified")
+        per_day = by_day.agg(F.count_distinct("target_page_id").alias("n"))
+        newest = per_day.groupBy("source_page_id").agg(newest_day, F.max_by("n", "target_last_modified").alias("n"))
+    else:
+        newest = matches.groupBy("source_page_id").agg(newest_day)
+    outdated = keep_newer_targets(newest.join(as_sources(pages), "source_page_id"), rules)
+    return (count_up(outdated, F.col("n"), "copy") if rules.repeat_ties else outdated).select(*STALENESS_COLUMNS)
 
 
 def wiki_staleness(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
@@ -64,7 +69,3 @@ def staleness_with_cause(links: DataFrame, pages: DataFrame) -> DataFrame:
         "days_outdated",
         F.col("target_page_id").alias("newer_page_id"),
     )
-
-
-def _outdated_with_repeats(links: DataFrame, pages: DataFrame, rules: Rules) -> DataFrame:
-    return keep_newer_targets(join_link_source(join_link_target(links, pages, rules), pages), rules)

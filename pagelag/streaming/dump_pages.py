@@ -16,9 +16,9 @@ from pagelag.dumps.validation import bad_lines
 from pagelag.functions.dump_syntax import line_shape, typed_value
 from pagelag.functions.file_names import dump_file_name
 from pagelag.operators.changes import set_difference
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.schemas import BASE_TABLES, NEEDED_COLUMNS
-from pagelag.session import in_parallel
+from pagelag.session import in_parallel, shuffle_partitions
 from pagelag.sources.warehouse import Transaction, Warehouse
 from pagelag.streaming.sink import drain
 from pagelag.streaming.totals import Totals
@@ -46,7 +46,9 @@ def ingest_page_dumps(lines: DataFrame, warehouse: Warehouse, wiki: str) -> Data
 
 
 def _ingest(transaction: Transaction, batch: DataFrame) -> None:
-    arrived = transaction.append(LINES, batch.select("*", line_shape(F.col("line_text"))))
+    # The page dumps may lie in just a few of the batch's files, and parsing is the costly part.
+    spread = batch.distinct().repartition(shuffle_partitions(batch.sparkSession), "dump_date", "line_no")
+    arrived = transaction.append(LINES, spread.select("*", line_shape(F.col("line_text"))))
     reread = F.col("dump_date").isin(_update_headers(transaction, arrived))
     headers, all_lines = transaction.read(HEADERS), transaction.read(LINES)
     pending = arrived.where(~reread).unionByName(all_lines.where(reread))
@@ -82,7 +84,7 @@ def _pages(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The pages on the good lines of all dumps that declare the needed columns, each by its own header."""
     places = (F.array_position("columns.column_name", name).cast("int") for name in _PAGE_COLUMNS)
     layouts = headers.select(*DUMP_KEY, F.size("columns").alias("width"), F.array(*places).alias("places"))
-    good_lines = skew_join(lines, layouts.where(F.array_min("places") > 0), [*DUMP_KEY, "width"])
+    good_lines = salted_join(lines, layouts.where(F.array_min("places") > 0), [*DUMP_KEY, "width"])
     typed = (
         typed_value(F.element_at("values", F.col("places")[i]), data_type).alias(name)
         for i, (name, data_type) in enumerate(_PAGE_COLUMNS.items())

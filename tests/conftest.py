@@ -4,10 +4,9 @@ import os
 
 import pytest
 
+from pagelag.operators import joins, numbering
 from pagelag.session import build_session
-from tests import wikis
-
-pytest.register_assert_rewrite("tests.support")
+from tests import support, wikis
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +24,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Makes the library and Spark treat a few kilobytes the way they treat terabytes on a cluster."""
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_SALT", 0)
+    monkeypatch.setattr(numbering, "MIN_ROWS_TO_CUT", 0)
+    overrides = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with support.settings(spark, overrides):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The shared sample wiki of about 2,800 pages."""

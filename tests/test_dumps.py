@@ -128,11 +128,13 @@ def test_faults_of_data_lines(spark):
         "(1,'a;',2),(-2,'b),(',1.5e-3);": None,
         "(1,'a',2),(2,'b');": "wrong_field_count",
         "(1,'a',2)": "cut_short",
+        "(1,'a',2),(2,'b;": "cut_short",
         "(1,'a',2),(2,'b);": "cut_short",
         "(1,'a\\',2);": "cut_short",
         "(1,'a\\": "cut_short",
         "": "cut_short",
         ";": "malformed",
+        "(1,'a',2),|,(2,'b',3);": "malformed",
         "();": "malformed",
         "(1,,2);": "malformed",
         "(1, 'a',2);": "malformed",

@@ -10,21 +10,11 @@ from pyspark.sql import functions as F
 
 from pagelag.operators import cooccurrence, numbering
 from pagelag.operators.changes import apply_changes, change_rows, compare_by_key, set_difference
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join, skew_join
 from pagelag.operators.ranking import keep_group_best, top_per_group
 from pagelag.sources.tables import small_table
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
-# Makes adaptive execution treat a few hundred kilobytes the way it treats gigabytes on a cluster.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.shuffle.partitions": "64",
-}
-
 
 @pytest.fixture
 def skewed(spark):
@@ -38,16 +28,15 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize("approx_rows", [0, 60_000, 10**12])
-def test_row_numbers_equal_a_window_whatever_the_sample(skewed, keys, approx_rows):
+@pytest.mark.parametrize("max_rows", [1, 60_000, 10**12])
+def test_row_numbers_equal_a_window_whatever_the_sample(as_if_large, skewed, keys, max_rows):
     order = [F.col("score"), F.col("value")]
     expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    assert_same_rows(numbering.number_rows(skewed, keys, order, "n", approx_rows).collect(), expected.collect())
+    assert_same_rows(numbering.number_rows(skewed, keys, order, "n", max_rows).collect(), expected.collect())
 
 
-def test_numbering_spreads_a_hot_group(spark, skewed):
-    with settings(spark, AS_IF_LARGE):
-        assert largest_task_share(numbering.number_rows(skewed, ["key"], [F.col("value")], "n", 60_000)) < 0.08
+def test_numbering_spreads_a_hot_group(as_if_large, skewed):
+    assert largest_task_share(numbering.number_rows(skewed, ["key"], [F.col("value")], "n", 60_000)) < 0.08
 
 
 def test_counting_up_spreads_a_large_count(spark):
@@ -56,23 +45,29 @@ def test_counting_up_spreads_a_large_count(spark):
     assert largest_task_share(counted) < 0.5
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, skewed):
+def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(as_if_large, skewed):
     sizes = skewed.groupBy("key").count()
-    with settings(spark, AS_IF_LARGE):
-        plain, split = (
-            joined.groupBy("key").max("value", "count")
-            for joined in (skewed.join(sizes, "key"), skew_join(skewed, sizes, "key"))
-        )
-        assert "skew=true" not in executed_plan(plain)
-        assert "skew=true" in executed_plan(split)
-        assert_same_rows(split.collect(), plain.collect())
-        assert largest_task_share(skew_join(skewed, sizes, "key")) < 0.1
+    plain, split = (
+        joined.groupBy("key").max("value", "count")
+        for joined in (skewed.join(sizes, "key"), skew_join(skewed, sizes, "key"))
+    )
+    assert "skew=true" not in executed_plan(plain)
+    assert "skew=true" in executed_plan(split)
+    assert_same_rows(split.collect(), plain.collect())
+    assert largest_task_share(skew_join(skewed, sizes, "key")) < 0.1
+
+
+@pytest.mark.parametrize("columns", [["key", "value"], ["key"]], ids=["hot_key", "identical_rows"])
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, as_if_large, skewed, columns):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(salted_join(skewed.select(columns), skewed.groupBy("key").count(), "key")) < 0.12
 
 
+@pytest.mark.parametrize("join", [skew_join, salted_join])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_join_equals_a_plain_join(skewed, how):
-    lookup = skewed.groupBy("key").count().where("key IS NULL OR length(key) < 4")
-    assert_same_rows(skew_join(skewed, lookup, "key", how).collect(), skewed.join(lookup, "key", how).collect())
+def test_joins_equal_a_plain_join(as_if_large, skewed, join, how):
+    lookup = skewed.where("(key IS NULL OR length(key) < 4) AND score < 2").selectExpr("key", "score AS n").distinct()
+    assert_same_rows(join(skewed, lookup, "key", how).collect(), skewed.join(lookup, "key", how).collect())
 
 
 def test_skew_join_refuses_keys_that_would_hash_differently(spark):
