@@ -1,12 +1,13 @@
 """Groups of pages that are connected by links, ignoring or respecting their direction."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.graph.edges import Graph, both_ways, degrees, label_ends, name_groups, reverse
-from pagelag.graph.propagation import gather, propagate, waves
+from pagelag.graph.propagation import gather, hops_from, propagate, walk
 from pagelag.operators.joins import salted_join
 from pagelag.session import in_parallel
 from pagelag.sources.scratch import pin, pin_counted
@@ -37,7 +38,8 @@ def connected_components(graph: Graph) -> DataFrame:
     for level, merged in reversed(list(enumerate(levels))):
         label = F.struct("value", F.lit(level).alias("level"))
         if final is not None:
-            merged, label = salted_join(merged, final.toDF("value", "label"), "value", "left"), F.coalesce("label", label)
+            merged = salted_join(merged, final.toDF("value", "label"), "value", "left")
+            label = F.coalesce("label", label)
         final = merged.select("node", label.alias("label"))
     return name_groups(graph.nodes, pin(final), "component")
 
@@ -50,20 +52,27 @@ def strong_components(graph: Graph) -> DataFrame:
     descendants. If the two agree, the node lies on a cycle with the owner of that hash. If the ends of an
     edge differ in either, the edge lies on no cycle and is dropped, so the rest falls apart quickly.
     """
-    pivot = degrees(graph.edges).orderBy(F.desc(F.least("n_in", "n_out")), "node").limit(1)
-    giant = _ancestor_and_descendant(graph.edges, pin(pivot), first_wins=True)
+    pivot = pin(degrees(graph.edges).orderBy(F.desc(F.least("n_in", "n_out")), "node").limit(1))
+    giant = _both_directions(partial(hops_from, start=pivot), graph.edges)
     edges, n_edges = pin_counted(_filter_ends(graph.edges, giant, "left_anti"))
 
-    found = [giant]
-    on_cycle = F.col("label.ancestor") == F.col("label.descendant")
+    found = [giant.select("node", pivot.select(F.xxhash64("node")).scalar().alias("label"))]
+    on_cycle = F.col("label.forward") == F.col("label.backward")
     while n_edges:
-        nodes = pin(_on_long_walks(edges))
-        edges = pin(_filter_ends(edges, nodes, "left_semi"))
-        labels = _ancestor_and_descendant(edges, nodes, first_wins=False)
-        found.append(labels.where(on_cycle))
+        seeds = pin(_on_long_walks(edges).withColumn("value", F.xxhash64("node")))
+        edges = _filter_ends(edges, seeds, "left_semi")
+        labels = _both_directions(partial(propagate, seeds=seeds, combine=F.min), edges)
+        found.append(labels.where(on_cycle).select("node", "label.forward"))
         undecided = label_ends(edges, labels.where(~on_cycle)).where("source_label = target_label")
         edges, n_edges = pin_counted(undecided.select("source", "target"))
-    return name_groups(graph.nodes, pin(reduce(DataFrame.union, found).select("node", "label.ancestor")), "component")
+    return name_groups(graph.nodes, pin(reduce(DataFrame.union, found)), "component")
+
+
+def _both_directions(search: Callable[[DataFrame], DataFrame], edges: DataFrame) -> DataFrame:
+    """The nodes that ``search`` finds both along the edges and against them, with its two values as ``label``."""
+    forward, backward = in_parallel(edges.sparkSession, [partial(search, way) for way in (edges, reverse(edges))])
+    both = forward.toDF("node", "forward").join(backward.toDF("node", "backward"), "node")
+    return both.select("node", F.struct("forward", "backward").alias("label"))
 
 
 def _filter_ends(edges: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
@@ -78,7 +87,7 @@ def _on_long_walks(edges: DataFrame) -> DataFrame:
     """The nodes at which long walks both end and start. No other node can lie on a cycle."""
 
     def ends_of_walks(way: DataFrame) -> DataFrame:
-        return waves(way, way.selectExpr("target AS node", "0 AS value").distinct(), F.min, TRIM_STEPS)[-1]
+        return walk(way, way.selectExpr("target AS node", "0 AS value").distinct(), F.min, TRIM_STEPS)
 
     return ends_of_walks(edges).join(ends_of_walks(reverse(edges)), "node").select("node")
 
@@ -86,13 +95,4 @@ def _on_long_walks(edges: DataFrame) -> DataFrame:
 def _smallest_hash_nearby(neighbours: DataFrame) -> DataFrame:
     own_or_neighbours = F.least(F.xxhash64("source"), F.xxhash64("target"))
     labels = gather(neighbours.select("target", own_or_neighbours).toDF("node", "value"), F.min)
-    return waves(neighbours, labels, F.min, CONTRACTION_RADIUS - 1)[-1]
-
-
-def _ancestor_and_descendant(edges: DataFrame, starts: DataFrame, first_wins: bool) -> DataFrame:
-    """The nodes that both reach and are reached by one of ``starts``, labelled with the smallest such hashes."""
-    seeds = starts.select("node", F.xxhash64("node").alias("value"))
-    searches = [partial(propagate, way, seeds, F.min, first_wins=first_wins) for way in (edges, reverse(edges))]
-    downstream, upstream = in_parallel(edges.sparkSession, searches)
-    both = downstream.toDF("node", "ancestor").join(upstream.toDF("node", "descendant"), "node")
-    return both.select("node", F.struct("ancestor", "descendant").alias("label"))
+    return walk(neighbours, labels, F.min, CONTRACTION_RADIUS - 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagelag.functions.dates import calendar_gap
 from pagelag.graph.edges import Graph, label_ends, link_graph, reverse
-from pagelag.graph.propagation import by_step, gather, propagate, send, waves
+from pagelag.graph.propagation import hops_from, propagate, walk
 from pagelag.operators.joins import skew_join
 from pagelag.operators.ranking import top_rows
 from pagelag.plans.pages import by_size, dated_pages, largest_categories, member_list
@@ -26,8 +26,7 @@ def link_distance(graph: Graph) -> DataFrame:
     """Each page's fewest ``hops`` from the most linked page, and the page before it on such a path."""
     unlinked = graph.nodes.orderBy("node").limit(1).withColumn("count", F.lit(0))
     start = most_linked(graph.edges).union(unlinked).orderBy(F.desc("count")).limit(1)
-    seed = pin(start.select("node", F.lit(0).alias("value")))
-    hops = propagate(graph.edges, seed, F.min, message=F.col("value") + 1, first_wins=True)
+    hops = hops_from(graph.edges, pin(start))
     shortest = label_ends(graph.edges, hops).where("target_label = source_label + 1")
     via = shortest.groupBy(F.col("target").alias("node")).agg(F.min("source"))
     return graph.nodes.join(hops, "node", "left").join(via, "node", "left").toDF("page_id", "hops", "via_page_id")
@@ -35,10 +34,14 @@ def link_distance(graph: Graph) -> DataFrame:
 
 def indirect_staleness(wiki: Wiki, max_links: int = 3) -> DataFrame:
     """How far each dated page lags behind the newest page within one, two, up to ``max_links`` links."""
-    backlinks = reverse(link_graph(wiki).edges)
+    # Spark would infer this filter for some copies of a step only, and then run the step more than once.
+    backlinks = reverse(link_graph(wiki).edges).where("target IS NOT NULL")
     days = dated_pages(wiki.page).select("page_id", "page_last_modified").toDF("node", "value").dropna()
-    # Only the newest day travels, so the work follows the number of links and not of paths.
-    seen = by_step([days, *waves(backlinks, days, F.max, max_links)])
+    seen = days.withColumn("step", F.lit(0))
+    for step in range(1, max_links + 1):
+        # Only the newest day travels, so the work follows the number of links and not of paths.
+        days = walk(backlinks, days, F.max)
+        seen = seen.union(days.withColumn("step", F.lit(step)))
     own_day, *newest = (F.max(F.when(F.col("step") <= k, F.col("value"))) for k in range(max_links + 1))
     lags = (calendar_gap(day, own_day).alias(f"days_within_{k}") for k, day in enumerate(newest, 1))
     return seen.groupBy(F.col("node").alias("page_id")).agg(*lags).dropna()
@@ -57,7 +60,7 @@ def category_tree_report(wiki: Wiki) -> DataFrame:
     seeds = roots.selectExpr("category_title AS node", "shiftleft(1L, int(bit)) AS value")
     trees = propagate(pin(subcategories.select("source", "target").distinct()), seeds, F.bit_or)
 
-    pages = gather(send(members.withColumnRenamed("page_id", "target"), trees), F.bit_or).toDF("page_id", "value")
+    pages = walk(members.withColumnRenamed("page_id", "target"), trees, F.bit_or).toDF("page_id", "value")
     existing = pages.join(wiki.page, "page_id", "left_semi")
     scored = existing.join(wiki_staleness(wiki.page, wiki.pagelinks), "page_id", "left")
     worst = F.max(F.when(F.col("days_outdated").isNotNull(), F.struct("days_outdated", "page_id")))

@@ -1,30 +1,31 @@
 """Passing values along edges. Values are DataFrames with the columns ``node`` and ``value``."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagelag.graph.edges import degrees
 from pagelag.operators.joins import salted_join
 from pagelag.sources.scratch import pin_counted, pin_measured, release
 
 Aggregate = Callable[[Column], Column]
 
 # Steps that are planned as one query. They share one shuffle of the edges and one write of the state.
-# The first pass carries most of the messages, so it is kept shorter than those that follow a thin tail.
-FIRST_PASS_STEPS, LATER_PASS_STEPS = 7, 12
+STEPS_PER_PASS = 9
 
 # Edges into finished nodes are dropped once a pass has finished one node per this many edges.
 EDGES_PER_FINISHED_NODE = 50
 
+# Shortcuts are added only if the join that finds them gives no more rows than this.
+MAX_SHORTCUT_ROWS = 5_000_000
 
-def send(edges: DataFrame, values: DataFrame, message: Column | None = None) -> DataFrame:
-    """One row per edge that leaves a node with a value: its target, and that value or ``message``."""
-    # A further step would push this filter into its copy of this step only, and both copies would run.
-    complete = edges.where("target IS NOT NULL")
-    sent = salted_join(complete, values.withColumnRenamed("node", "source"), "source", like=edges)
-    return sent.select("target", "value" if message is None else message).toDF("node", "value")
+
+def send(edges: DataFrame, values: DataFrame, message: Column | str = "value") -> DataFrame:
+    """One row per edge that leaves a node with a value: its ``source``, its target ``node``, and the message."""
+    sent = salted_join(edges, values.selectExpr("node AS source", "value"), "source")
+    return sent.select("source", "target", message).toDF("source", "node", "value")
 
 
 def gather(messages: DataFrame, combine: Aggregate) -> DataFrame:
@@ -32,55 +33,78 @@ def gather(messages: DataFrame, combine: Aggregate) -> DataFrame:
     return messages.groupBy("node").agg(combine(F.col("value")).alias("value"))
 
 
-def waves(
-    edges: DataFrame, values: DataFrame, combine: Aggregate, steps: int, message: Column | None = None
-) -> list[DataFrame]:
-    """What arrives at each node along walks of exactly 1, 2, up to ``steps`` edges."""
-    arrivals = []
+def walk(
+    edges: DataFrame, values: DataFrame, combine: Aggregate, steps: int = 1, message: Column | str = "value"
+) -> DataFrame:
+    """What arrives at each node along walks of exactly ``steps`` edges."""
     for _ in range(steps):
         values = gather(send(edges, values, message), combine)
-        arrivals.append(values)
-    return arrivals
+    return values
+
 
+def propagate(edges: DataFrame, seeds: DataFrame, combine: Aggregate) -> DataFrame:
+    """Each node's ``combine``, such as ``min`` or ``bit_or``, of all ``seeds`` that reach it at any distance."""
+    return _until_stable(edges, seeds, combine, F.col("value"), first_wins=False)
 
-def by_step(values: Sequence[DataFrame]) -> DataFrame:
-    """Several tables of values as one, told apart by ``step``, which counts from 0."""
-    numbered = (table.selectExpr("node", "value", f"{step} AS step") for step, table in enumerate(values))
-    return reduce(DataFrame.union, numbered)
 
+def hops_from(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """Each node's fewest edges from a node of ``start``. Unreached nodes have no row."""
+    seeds = start.select("node", F.lit(0).alias("value"))
+    return _until_stable(edges, seeds, F.min, F.col("value") + F.col("length"), first_wins=True)
 
-def propagate(
-    edges: DataFrame, seeds: DataFrame, combine: Aggregate, message: Column | None = None, first_wins: bool = False
+
+def _until_stable(
+    edges: DataFrame, seeds: DataFrame, combine: Aggregate, message: Column, first_wins: bool
 ) -> DataFrame:
-    """Spread the ``seeds`` along the edges until no value changes, and return all nodes that have a value.
+    """Run passes until no value changes. Only the nodes whose value is news start the next pass.
 
-    ``combine`` must be idempotent, like ``min`` or ``bit_or``. Only nodes whose value has changed send
-    again. Set ``first_wins`` if later messages cannot change a value, as in a breadth-first search: edges
-    into reached nodes are then dropped, so that a long thin tail does not rescan the whole graph.
+    Two things keep a long thin tail cheap. If ``first_wins``, edges into reached nodes are dropped, so the
+    tail does not rescan the whole graph. And while the edges are few, each pass doubles their reach.
     """
-    state, steps = seeds.withColumn("active", F.lit(True)), FIRST_PASS_STEPS
-    remaining, n_remaining = edges, edges.count() if first_wins else None
-    while True:
+    # A loop of length 0 lets a node keep its value from step to step.
+    loops = edges.selectExpr("target AS source", "target", "0 AS length").distinct()
+    edges, n_edges = pin_counted(loops.union(edges.select("source", "target", F.lit(1))))
+    state = seeds.withColumn("active", F.lit(True))
+    for n_passes in count(1):
         previous = state
-        state, counts = pin_measured(
-            _one_pass(remaining, previous, combine, steps, message),
-            active=F.count_if("active"),
-            new=F.count_if("is_new"),
-        )
+        advanced = _one_pass(edges, previous, combine, message)
+        state, counts = pin_measured(advanced, active=F.count_if("active"), new=F.count_if("is_new"))
         release(previous)
         if not counts["active"]:
-            return state.select("node", "value")
-        if first_wins and counts["new"] * EDGES_PER_FINISHED_NODE >= n_remaining:
+            break
+        if first_wins and counts["new"] * EDGES_PER_FINISHED_NODE >= n_edges:
             reached = state.select(F.col("node").alias("target"))
-            remaining, n_remaining = pin_counted(salted_join(remaining, reached, "target", "left_anti"))
-        steps = LATER_PASS_STEPS
-
-
-def _one_pass(edges: DataFrame, state: DataFrame, combine: Aggregate, steps: int, message: Column | None) -> DataFrame:
-    received = by_step([state, *waves(edges, state.where("active"), combine, steps, message)])
-    # What the last step brought has not been passed on yet; everything earlier has.
+            edges, n_edges = _swap(edges, salted_join(edges, reached, "target", "left_anti"))
+        if n_passes > 1 and n_edges <= MAX_SHORTCUT_ROWS and _two_step_walks(edges) <= MAX_SHORTCUT_ROWS:
+            edges, n_edges = _swap(edges, _with_shortcuts(edges))
+    release(edges)
+    return state.select("node", "value")
+
+
+def _one_pass(edges: DataFrame, state: DataFrame, combine: Aggregate, message: Column) -> DataFrame:
+    last_step = send(edges, walk(edges, state.where("active"), combine, STEPS_PER_PASS - 1, message), message)
+    received = last_step.unionByName(state.select("node", "value"), allowMissingColumns=True)
+    # What a neighbour sent in the last step has not been passed on yet; everything else has.
+    passed_on = combine(F.expr("if(source <> node, NULL, value)"))
     value = combine(F.col("value"))
-    passed_on = combine(F.when(F.col("step") < steps, F.col("value")))
     return received.groupBy("node").agg(
-        value.alias("value"), (~value.eqNullSafe(passed_on)).alias("active"), (F.min("step") > 0).alias("is_new")
+        value.alias("value"),
+        (~value.eqNullSafe(passed_on)).alias("active"),
+        F.every(F.col("source").isNotNull()).alias("is_new"),
     )
+
+
+def _two_step_walks(edges: DataFrame) -> int:
+    return degrees(edges).agg(F.sum(F.col("n_in") * F.col("n_out"))).first()[0] or 0
+
+
+def _with_shortcuts(edges: DataFrame) -> DataFrame:
+    """One edge for every walk of two. Thanks to the loops, the given edges are among them."""
+    walks = edges.toDF("source", "middle", "first").join(edges.toDF("middle", "target", "second"), "middle")
+    return walks.groupBy("source", "target").agg(F.min(F.col("first") + F.col("second")).alias("length"))
+
+
+def _swap(old_edges: DataFrame, new_edges: DataFrame) -> tuple[DataFrame, int]:
+    pinned = pin_counted(new_edges.select("source", "target", "length"))
+    release(old_edges)
+    return pinned

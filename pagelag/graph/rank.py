@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.graph.edges import Graph, spread
-from pagelag.graph.propagation import gather, send
+from pagelag.graph.propagation import walk
 from pagelag.operators.joins import salted_join
 from pagelag.sources.scratch import pin, pin_measured, release
 
@@ -32,8 +32,7 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) ->
     scores, error, total = graph.nodes.withColumn("value", F.lit(1.0)), math.inf, None
     while error > tolerance:
         previous = scores
-        for _ in range(STEPS_PER_PASS):
-            scores = gather(send(edges, scores, inflow), lambda received: F.sum(received) + (1 - damping))
+        scores = walk(edges, previous, lambda received: F.sum(received) + (1 - damping), STEPS_PER_PASS, inflow)
         compared = scores.join(previous.select("node", F.col("value").alias("before")), "node")
         change = F.max(F.abs(F.col("before") / F.col("value") - 1))
         scores, measured = pin_measured(compared, change=change, total=F.sum("value"))

@@ -40,26 +40,15 @@ def similar_pages(pagelinks: DataFrame, threshold: Fraction = Fraction(4, 5), mi
     """
     target = F.xxhash64("pl_namespace", "pl_title").alias("target")
     links = pin(pagelinks.select(F.col("pl_from").alias("page"), target).distinct())
-    sets = links.groupBy("page").agg(F.count("*").alias("size"), set_fingerprint("target").alias("fingerprint"))
-    sets = sets.where(F.col("size") >= min_targets)
-    first_of_kind = sets.groupBy("fingerprint").agg(F.min("page").alias("leader"))
-    sets = pin(skew_join(sets, first_of_kind, "fingerprint").select("leader", "page", "size"))
-
-    leaders = sets.where("page = leader").drop("leader")
-    links, n_links = pin_counted(salted_join(links, leaders, "page"))
-    candidates = _candidates(links, n_links, threshold)
-    links = links.drop("size")
-    smaller_side = salted_join(links, candidates, "page")
-    common = skew_join(smaller_side, links.toDF("other", "target"), ["other", "target"], "left_semi")
-    overlaps = common.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))
-    in_either = F.col("size") + F.col("other_size") - F.col("n_shared")
-    similar = overlaps.where(F.col("n_shared") * threshold.denominator >= in_either * threshold.numerator)
+    sets = pin(_target_sets(links, min_targets))
+    leaders_links, n_links = pin_counted(salted_join(links, sets.where("page = leader").drop("leader"), "page"))
+    similar = _verified(_candidates(leaders_links, n_links, threshold), leaders_links, threshold)
 
-    copies = sets.select("leader", "page")
-    similar = skew_join(skew_join(similar, copies.toDF("page", "one"), "page"), copies.toDF("other", "another"), "other")
+    for end in ("page", "other"):
+        similar = skew_join(similar, sets.select("leader", "page").toDF(end, f"{end}_copy"), end)
     near = similar.select(
-        F.least("one", "another").alias("page_id"),
-        F.greatest("one", "another").alias("other_page_id"),
+        F.least("page_copy", "other_copy").alias("page_id"),
+        F.greatest("page_copy", "other_copy").alias("other_page_id"),
         "n_shared",
         _jaccard("size", "other_size"),
     )
@@ -67,8 +56,23 @@ def similar_pages(pagelinks: DataFrame, threshold: Fraction = Fraction(4, 5), mi
     return near.union(equal.select("item.page", "other.page", "item.size", F.lit(1.0)))
 
 
+def _target_sets(links: DataFrame, min_targets: int) -> DataFrame:
+    """Each source's ``size``, its ``leader`` among sources with an equal set, and a 64-bit digest, ``parity``.
+
+    Every target flips one bit of the digest, so two sets differ in at least as many targets as bits.
+    """
+    sets = links.groupBy("page").agg(
+        F.count("*").alias("size"),
+        F.expr("bit_xor(shiftleft(1L, int(target & 63))) AS parity"),
+        set_fingerprint("target").alias("fingerprint"),
+    )
+    sets = pin(sets.where(F.col("size") >= min_targets))
+    leaders = sets.groupBy("fingerprint").agg(F.min("page").alias("leader"))
+    return salted_join(sets, leaders, "fingerprint").drop("fingerprint")
+
+
 def _candidates(links: DataFrame, n_links: int, threshold: Fraction) -> DataFrame:
-    """Pairs of sets of fitting sizes that share one of their rarest targets, the smaller set first.
+    """Pairs of sets that share one of their rarest targets and whose sizes and digests fit; the smaller first.
 
     A set of n targets shares at least ``threshold * n`` with a similar one. In a common order, the first
     shared target therefore comes within the first ``(1 - threshold) * n + 1`` of both.
@@ -78,10 +82,21 @@ def _candidates(links: DataFrame, n_links: int, threshold: Fraction) -> DataFram
     ordered = number_rows(rated, ["page"], [F.col("popularity"), F.col("target")], "place", n_links)
     needed, whole = threshold.numerator, threshold.denominator
     rarest = ordered.where(f"(size - place + 1) * {whole} >= size * {needed} AND popularity > 1")
-    pairs = shared_counts(pin(rarest.select("target", F.struct("size", "page")).toDF("group", "item")))
-    fitting = pairs.where(f"item.size * {whole} >= other.size * {needed}")
+    pairs = shared_counts(pin(rarest.select("target", F.struct("size", "page", "parity")).toDF("group", "item")))
+    fewest_differences = "greatest(other.size - item.size, bit_count(item.parity ^ other.parity))"
+    fitting = pairs.where(f"{fewest_differences} * {whole + needed} <= (item.size + other.size) * {whole - needed}")
     return fitting.selectExpr("item.page", "item.size", "other.page AS other", "other.size AS other_size")
 
 
+def _verified(candidates: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that reach the threshold, with their exact ``n_shared``."""
+    links = links.select("page", "target")
+    smaller_side = salted_join(links, candidates, "page")
+    common = smaller_side.join(links.toDF("other", "target"), ["other", "target"])
+    overlaps = common.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))
+    in_either = F.col("size") + F.col("other_size") - F.col("n_shared")
+    return overlaps.where(F.col("n_shared") * threshold.denominator >= in_either * threshold.numerator)
+
+
 def _jaccard(size: str, other_size: str) -> Column:
     return (F.col("n_shared") / (F.col(size) + F.col(other_size) - F.col("n_shared"))).alias("jaccard")

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagelag.functions.hashing import uniform
 from pagelag.operators.joins import skew_join
 
+# The size of the sample from which the end of a table's first rows is estimated.
+BOUND_SAMPLE_ROWS = 2000
+
 _POSITION = "_position"
 
 
@@ -19,6 +23,19 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int, position: s
     return rows.orderBy(*order).limit(n).withColumn(position, number)
 
 
+def first_distinct_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """``rows.distinct().orderBy(*order).limit(n)`` for a large ``n``, without shuffling the whole table.
+
+    A sample gives a row that about ``2 * n`` rows precede, and later rows are dropped at the scan. The
+    chance that fewer than ``n`` precede it is below 1e-150. ``order`` must tell all distinct rows apart.
+    """
+    if n > BOUND_SAMPLE_ROWS and rows.count() > 4 * n:
+        sample = rows.select(*order).where(uniform(*order) < BOUND_SAMPLE_ROWS / (2 * n)).distinct()
+        if bound := sample.orderBy(*order).offset(BOUND_SAMPLE_ROWS).first():
+            rows = rows.where(F.struct(*order) <= F.struct(*(F.lit(bound[name]).alias(name) for name in order)))
+    return rows.distinct().orderBy(*order).limit(n)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, position: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pagelag.operators.ranking import top_rows
 from pagelag.plans import links, pages, rebuild, report, staleness
 from pagelag.plans.rules import ALL_CATEGORIES, AS_WRITTEN, STANDARD
+from pagelag.schemas import DERIVED_TABLES
 from pagelag.sources.tables import read_table, read_wiki
 from pagelag.sources.warehouse import Warehouse
 
@@ -71,12 +72,17 @@ def category_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_derived(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild and store all five derived tables in one commit, and return their control totals."""
+    """Rebuild and store all five derived tables in one commit, and return their control totals.
+
+    Afterwards the session's SQL can read the five tables by name.
+    """
     target = Warehouse(spark, warehouse)
     with target.transaction() as transaction:
         rebuild.adopt_tables(transaction, data_dir)
         rebuild.rebuild_derived(transaction)
-    return rebuild.control_totals(target.snapshot())
+    stored = target.snapshot()
+    stored.register_views(DERIVED_TABLES)
+    return rebuild.control_totals(stored)
 
 
 def page_links_as_written(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagelag.operators.joins import salted_join
 from pagelag.operators.numbering import number_rows
+from pagelag.operators.ranking import first_distinct_rows
 from pagelag.plans.pages import PAGE_COLUMNS, dated_pages
 from pagelag.plans.rules import STANDARD, Rules
 
@@ -72,16 +73,16 @@ def page_to_page(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
 
 def page_links(pagelinks: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The distinct links, with ``link_position`` numbering the links *into* each target by source id."""
-    links = link_list(pagelinks).distinct()
+    links = link_list(pagelinks)
     if rules.link_cap is not None:
         return _first_links(links, rules)
     order = [F.col(column) for column in _ORDER_WITHIN_TARGET]
-    return number_rows(links, rules.target_key, order, "link_position", max_rows=pagelinks.count())
+    return number_rows(links.distinct(), rules.target_key, order, "link_position", max_rows=pagelinks.count())
 
 
 def _first_links(links: DataFrame, rules: Rules) -> DataFrame:
     # The cut keeps a prefix of every target's links, so numbering after it gives the uncut positions,
     # and the window sees no more rows than the cap.
-    kept = links.orderBy("target_page_title", *_ORDER_WITHIN_TARGET).limit(rules.link_cap)
+    kept = first_distinct_rows(links, ["target_page_title", *_ORDER_WITHIN_TARGET], rules.link_cap)
     into_target = Window.partitionBy(*rules.target_key).orderBy(*_ORDER_WITHIN_TARGET)
     return kept.withColumn("link_position", F.row_number().over(into_target).cast("bigint"))

@@ -10,7 +10,7 @@ from pagelag.plans.pages import distinct_pages, page_metadata
 from pagelag.plans.report import category_candidates, category_report, join_category_size, report_of
 from pagelag.plans.rules import STANDARD, Rules
 from pagelag.plans.staleness import page_staleness
-from pagelag.schemas import BASE_TABLES, LEDGER
+from pagelag.schemas import BASE_TABLES, DERIVED_TABLES, LEDGER
 from pagelag.session import in_parallel
 from pagelag.sources.files import Folder
 from pagelag.sources.tables import Wiki, read_wiki, table_path, table_schema
@@ -25,13 +25,9 @@ _PAGE_COLUMN = {
 }
 
 
-def stored_wiki(snapshot: Snapshot) -> Wiki:
-    return Wiki(**{table: snapshot.read(table) for table in BASE_TABLES})
-
-
 def rebuild_derived(transaction: Transaction, rules: Rules = STANDARD) -> None:
     """Replace all five derived tables. They become visible together, when the transaction ends."""
-    wiki = stored_wiki(transaction)
+    wiki = Wiki(transaction.read)
 
     def store_links() -> DataFrame:
         return transaction.replace("page_links", page_links(wiki.pagelinks, rules))
@@ -62,7 +58,7 @@ def bootstrap(warehouse: Warehouse, data_dir: str, rules: Rules = STANDARD) -> W
     """Start a warehouse from the loaded tables of a data folder. One that is in use is left as it is."""
     with warehouse.transaction() as transaction:
         adopt_tables(transaction, data_dir)
-        if any(table not in transaction for table in _PAGE_COLUMN):
+        if any(table not in transaction for table in DERIVED_TABLES):
             rebuild_derived(transaction, rules)
     return warehouse
 
@@ -87,4 +83,4 @@ def control_totals(snapshot: Snapshot) -> DataFrame:
             F.sum(days).alias("total_days"),
         )
 
-    return reduce(DataFrame.unionByName, map(totals, _PAGE_COLUMN))
+    return reduce(DataFrame.unionByName, map(totals, DERIVED_TABLES))

@@ -1,6 +1,5 @@
 """Jobs that refresh a warehouse, or compare the loaded tables of a data folder with its archived dumps."""
 
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -156,7 +155,7 @@ def _with_newest_dumps(loaded: Wiki, archive: LineArchive, tables: list[str]) ->
 
     def newest(table: str) -> DataFrame:
         dump, _ = archive.newest_sound(table)
-        return pin(archive.read(dump).select(*NEEDED_COLUMNS[table])) if dump else getattr(loaded, table)
+        return pin(archive.read(dump).select(*NEEDED_COLUMNS[table])) if dump else loaded.table(table)
 
     swapped = in_parallel(archive.spark, [partial(newest, table) for table in tables])
-    return replace(loaded, **dict(zip(tables, swapped, strict=True)))
+    return loaded.with_tables(**dict(zip(tables, swapped, strict=True)))

@@ -3,6 +3,7 @@
 import logging
 import re
 import uuid
+from collections.abc import Mapping
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
@@ -65,12 +66,16 @@ class ReadOnlySql:
         self._session.conf.set("spark.sql.runSQLOnFiles", "false")
 
     @classmethod
-    def over_warehouse(cls, warehouse: Warehouse) -> "ReadOnlySql":
-        """Serve every table of the warehouse's latest commit. Base tables carry the prefix ``wiki_``."""
+    def over_warehouse(cls, warehouse: Warehouse, aliases: Mapping[str, str] | None = None) -> "ReadOnlySql":
+        """Serve every table of the warehouse's latest commit. Base tables carry the prefix ``wiki_``.
+
+        ``aliases`` maps further names to served ones, so that queries written for other names keep working.
+        """
         reader = cls(warehouse.spark)
         snapshot = Warehouse(reader._session, warehouse.root).snapshot()
-        for table in snapshot.tables:
-            snapshot.read(table).createTempView(public_name(table))
+        snapshot.register_views(snapshot.tables)
+        for alias, name in (aliases or {}).items():
+            reader._session.table(name).createTempView(alias)
         return reader
 
     @classmethod

@@ -70,7 +70,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     temporary = tempfile.mkdtemp(prefix="pagelag-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

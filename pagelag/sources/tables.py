@@ -1,24 +1,41 @@
 """Reading the Parquet tables of a data folder, as batches or as streams."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pagelag.schemas import BASE_TABLES, INPUT_TABLES, ddl, public_name
+from pagelag.schemas import INPUT_TABLES, ddl, public_name
 
 
-@dataclass(frozen=True)
 class Wiki:
-    """One state of the four base tables."""
+    """One state of the four base tables. Each is opened by ``read`` on first use, so unused ones may be absent."""
 
-    page: DataFrame
-    pagelinks: DataFrame
-    category: DataFrame
-    categorylinks: DataFrame
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self.table = cache(read)
+
+    @property
+    def page(self) -> DataFrame:
+        return self.table("page")
+
+    @property
+    def pagelinks(self) -> DataFrame:
+        return self.table("pagelinks")
+
+    @property
+    def category(self) -> DataFrame:
+        return self.table("category")
+
+    @property
+    def categorylinks(self) -> DataFrame:
+        return self.table("categorylinks")
+
+    def with_tables(self, **tables: DataFrame) -> "Wiki":
+        """The same state with some tables swapped."""
+        return Wiki(lambda name: tables[name] if name in tables else self.table(name))
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -36,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_wiki(spark: SparkSession, data_dir: str) -> Wiki:
-    return Wiki(**{table: read_table(spark, data_dir, table) for table in BASE_TABLES})
+    return Wiki(partial(read_table, spark, data_dir))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:

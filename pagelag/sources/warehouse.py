@@ -12,7 +12,7 @@ earlier keeps working. A warehouse has one writer at a time.
 
 import dataclasses
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pagelag.operators.changes import DELETED, apply_changes
 from pagelag.operators.ranking import top_per_group
+from pagelag.schemas import public_name
 from pagelag.sources.files import Folder, OwnFolder
 from pagelag.sources.scratch import scratch_folder
 from pagelag.sources.tables import small_table
@@ -135,6 +136,11 @@ class Snapshot:
         """The table, or no rows with these columns if nothing has been written to it yet."""
         return self.read(name) if name in self.tables else small_table(self.warehouse.spark, [], columns)
 
+    def register_views(self, names: Iterable[str]) -> None:
+        """Make tables readable by name in the session's SQL. Base tables carry the prefix ``wiki_``."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(public_name(name))
+
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         # Own folders are named relative to the root, attached ones by their full URI.
         paths = [name if ":/" in name else f"{self.warehouse.root}/{name}" for name in folders]

@@ -47,7 +47,7 @@ def ingest_page_dumps(lines: DataFrame, warehouse: Warehouse, wiki: str) -> Data
 
 def _ingest(transaction: Transaction, batch: DataFrame) -> None:
     # The page dumps may lie in just a few of the batch's files, and parsing is the costly part.
-    spread = batch.distinct().repartition(shuffle_partitions(batch.sparkSession), "dump_date", "line_no")
+    spread = batch.repartition(shuffle_partitions(batch.sparkSession))
     arrived = transaction.append(LINES, spread.select("*", line_shape(F.col("line_text"))))
     reread = F.col("dump_date").isin(_update_headers(transaction, arrived))
     headers, all_lines = transaction.read(HEADERS), transaction.read(LINES)

@@ -120,6 +120,12 @@ def test_distances_from_the_most_linked_page(spark, graph_dir):
     assert all((via, node) in steps if distance else via is None for node, distance, via in result)
 
 
+def test_distances_along_a_very_long_two_way_chain(spark, tmp_path):
+    chain = [edge for pair in pairwise(range(600)) for edge in (pair, pair[::-1])]
+    folder = wikis.write_folder(tmp_path, **wikis.graph_wiki([*chain, (599, 0)]))
+    assert rows_of(jobs.link_distance(spark, folder))[1:] == [(node, node, node - 1) for node in range(1, 600)]
+
+
 def test_without_links_the_lowest_page_is_the_start(spark, tmp_path):
     folder = wikis.write_folder(tmp_path, **wikis.graph_wiki([], extra_pages=[7, 3]))
     assert rows_of(jobs.link_distance(spark, folder)) == [(3, 0, None), (7, None, None)]

@@ -1,7 +1,6 @@
 """The learned models: held-out accuracy, and that held-out truth never leaks into a prediction."""
 
 from collections import Counter, defaultdict
-from dataclasses import replace
 from itertools import islice
 
 import numpy as np
@@ -74,7 +73,7 @@ def test_categories_are_suggested_well(spark, sample_dir):
 
 def test_hidden_memberships_do_not_move_scores(spark, awkward_dir):
     wiki, held_out = read_wiki(spark, awkward_dir), F.expr(jobs.HELD_OUT_PAGE)
-    blind = replace(wiki, categorylinks=wiki.categorylinks.where("cl_from % 5 <> 0").distinct())
+    blind = wiki.with_tables(categorylinks=wiki.categorylinks.where("cl_from % 5 <> 0").distinct())
     scores = [rows_of(classifiers.suggest_categories(state, held_out).drop("is_member")) for state in (wiki, blind)]
     assert scores[0] and scores[0] == scores[1]
 
@@ -117,7 +116,7 @@ def test_hidden_links_do_not_move_suggestions(spark, tmp_path):
 
 def test_embeddings_tell_held_out_links_from_random_pairs(spark, sample_dir):
     wiki, held_out = read_wiki(spark, sample_dir), F.expr("pmod(xxhash64(pl_from, pl_title), 10) = 0")
-    vectors = dict(embeddings.page_embeddings(replace(wiki, pagelinks=wiki.pagelinks.where(~held_out))).collect())
+    vectors = dict(embeddings.page_embeddings(wiki.with_tables(pagelinks=wiki.pagelinks.where(~held_out))).collect())
     sources, targets = zip(*rows_of(page_to_page(wiki.page, wiki.pagelinks.where(held_out))), strict=True)
     pairs = zip(sources * 2, [*targets, *np.random.default_rng(0).permutation(targets)], strict=True)
     closeness = [np.dot(vectors[source], vectors[target]) for source, target in pairs]

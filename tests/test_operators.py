@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagelag.operators import cooccurrence, numbering
 from pagelag.operators.changes import apply_changes, change_rows, compare_by_key, set_difference
 from pagelag.operators.joins import salted_join, skew_join
-from pagelag.operators.ranking import keep_group_best, top_per_group
+from pagelag.operators.ranking import first_distinct_rows, keep_group_best, top_per_group
 from pagelag.sources.tables import small_table
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
@@ -75,6 +75,12 @@ def test_skew_join_refuses_keys_that_would_hash_differently(spark):
         skew_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
 
 
+@pytest.mark.parametrize("order", [["key", "value"], ["key", "score"], ["key"]])
+def test_first_distinct_rows_equal_a_full_sort(skewed, order):
+    rows = skewed.select(*order)
+    assert first_distinct_rows(rows, order, 5000).collect() == rows.distinct().orderBy(*order).take(5000)
+
+
 def test_top_per_group_is_limited_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in executed_plan(top_per_group(skewed, ["key"], ["value"], 3, "position"))
 

@@ -168,7 +168,8 @@ def test_export_writes_decodable_rows_and_sets_the_others_aside(spark, data_dir,
 
     exported = jobs.json_export(spark, data_dir, str(tmp_path)).collect()
     assert_same_rows([row[:-1] for row in exported], expected)
-    lines = [line for part in Path(tmp_path, responses.RECORDS).glob("part-*") for line in part.read_bytes().splitlines()]
+    parts = Path(tmp_path, responses.RECORDS).glob("part-*")
+    lines = [line for part in parts for line in part.read_bytes().splitlines()]
     assert_same_rows([json.loads(line).values() for line in lines], expected)
     set_aside = spark.read.parquet(str(tmp_path / responses.SET_ASIDE))
     assert_same_rows(set_aside.select("cl_from", "cl_to", "sort_key").collect(), undecodable)
