@@ -77,7 +77,9 @@ def _assign_slices(rows: DataFrame, max_cuts: int) -> DataFrame:
         step = 1 << bit
         probe = f"if(get(_cuts, _slice + {step - 1}) <= _order, _slice + {step}, _slice)"
         rows = rows.withColumn("_slice", F.expr(probe))
-    return rows
+    # Spark traces a join key back through its projections, which would triple its size at every step of the
+    # search. It stops at a generator.
+    return rows.withColumn("_slice", F.explode(F.array("_slice")))
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, value: str) -> DataFrame:

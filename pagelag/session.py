@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A refresh or a graph job cycles through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The default of up to 64 MB is allocated for every small broadcast, sort and aggregate.
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -39,6 +39,12 @@ def test_numbering_spreads_a_hot_group(as_if_large, skewed):
     assert largest_task_share(numbering.number_rows(skewed, ["key"], [F.col("value")], "n", 60_000)) < 0.08
 
 
+def test_numbering_can_be_planned_for_a_large_cluster(spark, as_if_large, skewed, capsys):
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        numbering.number_rows(skewed, ["key"], [F.col("value")], "n", 10**12).explain()
+    assert len(capsys.readouterr().out) < 50_000
+
+
 def test_counting_up_spreads_a_large_count(spark):
     counted = numbering.count_up(small_table(spark, [(1,), (10_000,), (95_001,)], {"n": "int"}), F.col("n"), "i")
     assert rows_of(counted) == [(n, i) for n in (1, 10_000, 95_001) for i in range(1, n + 1)]
