@@ -7,11 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pagelag.functions.dump_syntax import tuples, typed_value
+from pagelag.functions.dump_syntax import fields, typed_value
 from pagelag.schemas import BASE_TABLES
 
 MAX_DECIMAL_DIGITS = 38
 
+TUPLES_PER_RUN = 128
+
 # Spark types for the MySQL column types. Any other type, such as an enum, is text.
 _SPARK_TYPES = {
     **dict.fromkeys(["tinyint", "smallint", "mediumint", "year"], "int"),
@@ -40,7 +42,12 @@ def dump_columns(table: str, declared: Iterable[Row]) -> tuple[DumpColumn, ...]:
 
 def split_tuples(good_lines: DataFrame, *keep: str) -> DataFrame:
     """One row per tuple of well-formed lines of known ``width``: the columns to ``keep``, and its ``values``."""
-    return good_lines.select(*keep, F.explode(tuples(F.col("line_text"), F.col("width"))).alias("values"))
+    rows = good_lines.select(*keep, "width", fields(F.col("line_text")).alias("values"))
+    # Cutting in two stages means that no tuple's row ever carries the values of a whole long line.
+    for length in (f"{TUPLES_PER_RUN} * width", "width"):
+        starts = rows.withColumn("start", F.expr(f"explode(sequence(1, size(values), {length}))"))
+        rows = starts.selectExpr(*keep, "width", f"slice(values, start, {length}) AS values")
+    return rows
 
 
 def parse_rows(good_lines: DataFrame, columns: Sequence[DumpColumn]) -> DataFrame:

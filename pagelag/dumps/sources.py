@@ -28,8 +28,9 @@ log = logging.getLogger(__name__)
 # The newest dump is often still incomplete, so the one before it is checked at the same time.
 DUMPS_CHECKED_AT_ONCE = 2
 
-# Gzip cannot be split. A larger file is inflated once into a scratch table and parsed from there.
-MAX_GZIP_BYTES_PER_TASK = 16 << 20
+# Gzip cannot be split. Files that are larger, and too few to keep the cluster busy, are inflated once into a
+# scratch table and parsed from there.
+MAX_GZIP_BYTES_PER_TASK = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,7 @@ class LandingFolder(DumpSource):
     def __init__(self, spark: SparkSession, root: str, wiki: str = DEFAULT_WIKI):
         super().__init__(spark, wiki)
         self._folder = Folder(spark, root)
-        self._checked_lines: dict[tuple[str, date], DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     def dates(self, table: str) -> list[date]:
         return sorted(self._paths(table))
@@ -142,12 +143,15 @@ class LandingFolder(DumpSource):
         path = self._paths(table).get(day)
         if path is None:
             return None
-        name = {"file_name": F.lit(dump_file_name(self.wiki, table)), "dump_date": F.lit(day)}
-        self._checked_lines[table, day] = self._read_lines(path).withColumns(name)
-        return _only_row(verdicts(outline(self._checked_lines[table, day])))
+        # Every check opens the files anew, in case they were downloaded again. Reading uses what was checked.
+        lines = self._opened[path] = self._read_lines(path)
+        named = lines.withColumns({"file_name": F.lit(dump_file_name(self.wiki, table)), "dump_date": F.lit(day)})
+        return _only_row(verdicts(outline(named)))
 
     def _data_lines(self, table: str, day: date) -> DataFrame:
-        return self._checked_lines[table, day].where(is_data_line(F.col("line_text")))
+        path = self._paths(table)[day]
+        lines = self._opened[path] if path in self._opened else self._read_lines(path)
+        return lines.where(is_data_line(F.col("line_text")))
 
     def _paths(self, table: str) -> dict[date, str]:
         name = dump_file_name(self.wiki, table)
@@ -164,7 +168,7 @@ class LandingFolder(DumpSource):
         lines = self.spark.read.text(path, lineSep="\n")
         lines = lines.select(place.alias("line_no"), F.col("value").alias("line_text"))
         n_files, n_bytes = Folder(self.spark, path).size()
-        if n_bytes <= n_files * MAX_GZIP_BYTES_PER_TASK:
+        if n_bytes <= n_files * MAX_GZIP_BYTES_PER_TASK or n_files >= self.spark.sparkContext.defaultParallelism:
             return lines
         n_tasks = max(shuffle_partitions(self.spark), math.ceil(n_bytes / MAX_GZIP_BYTES_PER_TASK))
         return pin(lines.repartition(n_tasks, "line_no"))

@@ -51,13 +51,9 @@ def line_shape(line: Column) -> Column:
     return F.inline_outer(F.when(is_data_line(line), F.array(shape)))
 
 
-def tuples(line: Column, width: Column) -> Column:
-    """The tuples of a well-formed data line, each an array of its written values for :func:`typed_value`."""
-
-    def cut(fields: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(fields), width), lambda start: F.slice(fields, start, width))
-
-    return _let(F.regexp_extract_all(F.decode(line.cast("binary"), _BYTE_CHARSET), F.lit(_NEXT_FIELD), 1), cut)
+def fields(line: Column) -> Column:
+    """The written values of all tuples of a well-formed data line in one array, for :func:`typed_value`."""
+    return F.regexp_extract_all(F.decode(line.cast("binary"), _BYTE_CHARSET), F.lit(_NEXT_FIELD), 1)
 
 
 def typed_value(field: Column, data_type: str) -> Column:
@@ -95,7 +91,8 @@ def _between_quotes(field: Column) -> Column:
 
 def _bytes_of(field: Column) -> Column:
     inside = _between_quotes(field)
-    text = F.when(field.contains("\\") | field.contains("''"), _unescape(inside)).otherwise(inside)
+    # Inlined for every text column, this rare branch would make a method too long for the JVM to compile.
+    text = F.when(field.contains("\\") | field.contains("''"), _let(inside, _unescape)).otherwise(inside)
     return (
         F.when(field.startswith("'"), F.encode(text, _BYTE_CHARSET))
         .when(field.startswith("0x"), F.unhex(F.substr(field, F.lit(3))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagelag.functions.hashing import uniform
 from pagelag.graph.edges import Graph, both_ways, label_ends, name_groups, spread
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.sources.scratch import pin, pin_counted, pin_measured, release
 
 # Sweeps per level. Each level merges the communities of the one before into single nodes.
@@ -30,9 +30,8 @@ def community_labels(edges: DataFrame, sweeps: Sequence[int] = SWEEPS) -> DataFr
     """
     weighted, labels = both_ways(edges).distinct().withColumn("weight", F.lit(1).cast("bigint")), None
     for level, n_sweeps in enumerate(sweeps):
-        degree = weighted.groupBy("source").agg(F.sum("weight").alias("degree"))
-        weighted, measured = pin_measured(spread(skew_join(weighted, degree, "source")), total=F.sum("weight"))
-        moved = _settle(weighted, measured["total"], level, n_sweeps)
+        weighted, total_weight = _with_degrees(weighted)
+        moved = _settle(weighted, total_weight, level, n_sweeps)
         if labels is None:
             labels = moved
         else:
@@ -43,6 +42,15 @@ def community_labels(edges: DataFrame, sweeps: Sequence[int] = SWEEPS) -> DataFr
     return labels
 
 
+def _with_degrees(weighted: DataFrame) -> tuple[DataFrame, int]:
+    """The edges, pinned with their source's ``degree``, and the sum of all weights."""
+    plain, measured = pin_measured(weighted, total=F.sum("weight"))
+    degrees = plain.groupBy("source").agg(F.sum("weight").alias("degree"))
+    edges = pin(spread(salted_join(plain, degrees, "source")))
+    release(plain)
+    return edges, measured["total"] or 0
+
+
 def _settle(edges: DataFrame, total_weight: int, level: int, n_sweeps: int) -> DataFrame:
     """Start with every node alone, and sweep until none wants to move or the sweeps are used up."""
     state = edges.selectExpr("source AS node", "source AS community", "degree").distinct()
@@ -67,7 +75,7 @@ def _best_moves(edges: DataFrame, placed: DataFrame, total_weight: int) -> DataF
     staying = placed.selectExpr("*", "0L AS weight", "1 AS is_own")
     by_option = staying.union(ties).groupBy("node", "degree", "community", "volume")
     options = by_option.agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
-    gain = f"weight - double(degree) * (volume - is_own * degree) / {total_weight or 1}"
+    gain = f"weight - double(degree) * (volume - is_own * degree) / {total_weight}"
     return options.groupBy("node", "degree").agg(
         F.expr(f"max(struct({gain}, is_own, community)).community AS best"),
         F.expr("max(if(is_own = 1, community, NULL)) AS own"),

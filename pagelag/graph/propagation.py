@@ -24,7 +24,9 @@ MAX_SHORTCUT_ROWS = 5_000_000
 
 def send(edges: DataFrame, values: DataFrame, message: Column | str = "value") -> DataFrame:
     """One row per edge that leaves a node with a value: its ``source``, its target ``node``, and the message."""
-    sent = salted_join(edges, values.selectExpr("node AS source", "value"), "source")
+    # Spark infers this filter for all steps of a walk but the last, which could then not share their shuffle.
+    complete = edges.where("target IS NOT NULL")
+    sent = salted_join(complete, values.selectExpr("node AS source", "value"), "source", like=edges)
     return sent.select("source", "target", message).toDF("source", "node", "value")
 
 

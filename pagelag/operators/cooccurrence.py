@@ -50,6 +50,9 @@ def top_partners(members: DataFrame, k: int, small_group: int = SMALL_GROUP) ->
     Large groups are counted in full but never paired up. Items that are in the same large groups are alike
     as far as those groups go, so only the ``k + 1`` lowest of each kind can win a place through large
     groups alone. Those few are searched in the same way again. Every other winner shares a small group.
+
+    The work is quadratic only in the number of kinds within a group, which stays small unless very many
+    large groups overlap.
     """
     large_groups, n_large = pin_counted(members.groupBy("group").count().where(F.col("count") > small_group))
     if not n_large:

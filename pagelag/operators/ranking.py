@@ -51,6 +51,12 @@ def top_per_group(
     return kept.drop(_POSITION)
 
 
+def group_best(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    """Each group's greatest ``score``, and in ``n_tied`` the number of its rows that reach it."""
+    ties = rows.groupBy(*keys, score).agg(F.count("*").alias("n_tied"))
+    return ties.groupBy(*keys).agg(F.max(score).alias(score), F.max_by("n_tied", score).alias("n_tied"))
+
+
 def keep_group_best(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """The rows that no row of their group beats in ``score``; ``n_tied`` says how many a group keeps.
 
@@ -59,6 +65,4 @@ def keep_group_best(rows: DataFrame, keys: Sequence[str], score: str) -> DataFra
     """
     for column in (*keys, score):
         rows = rows.where(F.col(column).isNotNull())
-    ties = rows.groupBy(*keys, score).agg(F.count("*").alias("n_tied"))
-    best = ties.groupBy(*keys).agg(F.max(score).alias(score), F.max_by("n_tied", score).alias("n_tied"))
-    return skew_join(rows, best, [*keys, score]).select(*rows.columns, "n_tied")
+    return skew_join(rows, group_best(rows, keys, score), [*keys, score]).select(*rows.columns, "n_tied")

@@ -41,7 +41,7 @@ def join_link_source(
 
     If ``links`` is more than a scan, pass the plain link list as ``like``, to find the hot sources in.
     """
-    return salted_join(links, as_sources(pages), "source_page_id", how, like)
+    return salted_join(links, as_sources(pages), "source_page_id", how, _ends_only(like or links))
 
 
 def join_link_target(
@@ -57,7 +57,7 @@ def join_link_target(
         "target_namespace" if rules.match_namespace else "found_namespace",
         "target_last_modified",
     )
-    return salted_join(links, targets, rules.target_key, how, like)
+    return salted_join(links, targets, rules.target_key, how, _ends_only(like or links))
 
 
 def join_both_ends(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -80,6 +80,10 @@ def page_links(pagelinks: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return number_rows(links.distinct(), rules.target_key, order, "link_position", max_rows=pagelinks.count())
 
 
+def _ends_only(links: DataFrame) -> DataFrame:
+    return links.select("source_page_id", *STANDARD.target_key)
+
+
 def _first_links(links: DataFrame, rules: Rules) -> DataFrame:
     # The cut keeps a prefix of every target's links, so numbering after it gives the uncut positions,
     # and the window sees no more rows than the cap.

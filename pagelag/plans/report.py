@@ -9,7 +9,7 @@ from pagelag.operators.ranking import top_per_group
 from pagelag.plans.links import link_list, page_links
 from pagelag.plans.pages import CATEGORY_COLUMNS, by_size, is_bounded, join_categories, memberships, pages_in_scope
 from pagelag.plans.rules import STANDARD, Rules
-from pagelag.plans.staleness import page_staleness
+from pagelag.plans.staleness import STALENESS_COLUMNS, page_staleness
 from pagelag.sources.scratch import pin_counted
 from pagelag.sources.tables import Wiki
 
@@ -21,7 +21,7 @@ def join_category_size(metadata: DataFrame, category: DataFrame, rules: Rules =
 
 def category_candidates(members: DataFrame, staleness: DataFrame) -> DataFrame:
     """The memberships, given with their category's size, whose page is outdated, with its title and gap."""
-    outdated = staleness.toDF("page_id", "page_title", "days_outdated")
+    outdated = staleness.select(*STALENESS_COLUMNS).toDF("page_id", "page_title", "days_outdated")
     candidates = skew_join(members.select("page_id", *CATEGORY_COLUMNS), outdated, "page_id")
     return candidates.select(*CATEGORY_COLUMNS, *outdated.columns)
 

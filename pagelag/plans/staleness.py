@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.operators.numbering import count_up
+from pagelag.operators.ranking import group_best
 from pagelag.plans.links import as_sources, join_both_ends, join_link_target, link_list
 from pagelag.plans.pages import dated_pages
 from pagelag.plans.rules import STANDARD, Rules
@@ -31,7 +32,9 @@ def outdated_links(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD)
 def link_gaps(links: DataFrame, pages: DataFrame, *extra: str, rules: Rules = STANDARD) -> DataFrame:
     """:func:`outdated_links` cut to both ids, the gap and ``extra`` columns, to keep titles out of shuffles."""
     outdated = keep_newer_targets(join_both_ends(links, pages, rules), rules)
-    return outdated.select("source_page_id", "target_page_id", "days_outdated", *extra).distinct()
+    # Spark would infer the filter for only some uses of the result, and then run the joins once for each.
+    identified = outdated.where(F.col("target_page_id").isNotNull())
+    return identified.select("source_page_id", "target_page_id", "days_outdated", *extra).distinct()
 
 
 def page_staleness(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -40,16 +43,13 @@ def page_staleness(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD)
     The largest gap is the gap to the newest target. So the links are shuffled only once, to meet their
     targets, and shrink to one row per source before the source's own day is looked up.
     """
-    matches = join_link_target(links, pages, rules)
-    newest_day = F.max("target_last_modified").alias("target_last_modified")
     if rules.repeat_ties:
-        by_day = matches.groupBy("source_page_id", "target_last_modified")
-        per_day = by_day.agg(F.count_distinct("target_page_id").alias("n"))
-        newest = per_day.groupBy("source_page_id").agg(newest_day, F.max_by("n", "target_last_modified").alias("n"))
-    else:
-        newest = matches.groupBy("source_page_id").agg(newest_day)
-    outdated = keep_newer_targets(newest.join(as_sources(pages), "source_page_id"), rules)
-    return (count_up(outdated, F.col("n"), "copy") if rules.repeat_ties else outdated).select(*STALENESS_COLUMNS)
+        gaps = link_gaps(links, pages, "source_page_title", rules=rules)
+        worst = group_best(gaps, ["source_page_id", "source_page_title"], "days_outdated")
+        return count_up(worst, F.col("n_tied"), "copy").select(*STALENESS_COLUMNS)
+    by_source = join_link_target(links, pages, rules).groupBy("source_page_id")
+    newest = by_source.agg(F.max("target_last_modified").alias("target_last_modified"))
+    return keep_newer_targets(newest.join(as_sources(pages), "source_page_id"), rules).select(*STALENESS_COLUMNS)
 
 
 def wiki_staleness(page: DataFrame, pagelinks: DataFrame) -> DataFrame:

@@ -43,6 +43,15 @@ _WITH_NEWEST = f"WITH {DUMP_CTES}, {reloaded_ctes(newest_sound_date)}"
 
 STALE_TABLES = f"WITH {POLL_CTES} SELECT * FROM statuses"
 
+DUMP_INVENTORY = f"""WITH {DUMP_CTES}, {POLL_CTES},
+listed AS (
+    SELECT table_name, listed_date AS dump_date, count(*) AS n
+    FROM statuses WHERE listed_date IS NOT NULL GROUP BY ALL),
+landed AS (SELECT * FROM verdicts JOIN tracked ON file_name = 'demowiki-latest-' || table_name || '.sql.gz')
+SELECT table_name, dump_date, coalesce(n, 0) AS n_polls, coalesce(status, 'absent') AS condition,
+       ledger_date IS NULL OR dump_date > ledger_date AS is_pending
+FROM listed FULL JOIN landed USING (table_name, dump_date) LEFT JOIN ledger USING (table_name)"""
+
 UPDATED_LEDGER = f"""WITH {POLL_CTES}
 SELECT table_name, ledger.ledger_date AS previous_date,
        coalesce(listed_date, ledger.ledger_date) AS date_inserted, listed_date IS NOT NULL AS updated

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelag.dumps.sources import LandingFolder, LineArchive
+from pagelag.dumps.validation import outline, verdicts
+from pagelag.functions.file_names import dump_file_name
 from pagelag.operators.changes import compare_by_key
 from pagelag.plans.rebuild import adopt_tables, bootstrap
 from pagelag.plans.report import report_of
@@ -55,6 +57,13 @@ def stale_tables(spark: SparkSession, data_dir: str, wiki: str = DEFAULT_WIKI) -
     return ledger.stale_tables(read_table(spark, data_dir, "dump_index"), read_table(spark, data_dir, LEDGER), wiki)
 
 
+def dump_inventory(spark: SparkSession, data_dir: str, wiki: str = DEFAULT_WIKI) -> DataFrame:
+    """Reconcile the dumps that were listed, have landed and were loaded, to see what holds up a refresh."""
+    polls, lines, loads = (read_table(spark, data_dir, name) for name in ("dump_index", "dump_lines", LEDGER))
+    own_lines = lines.where(F.col("file_name").isin([dump_file_name(wiki, table) for table in BASE_TABLES]))
+    return ledger.dump_inventory(polls, verdicts(outline(own_lines).distinct()), loads, wiki)
+
+
 def update_ledger(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, wiki: str = DEFAULT_WIKI
 ) -> DataFrame:

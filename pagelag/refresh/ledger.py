@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagelag.dumps.listing import latest_poll, polls_of, tracked_dumps
 from pagelag.functions.dates import iso_date
+from pagelag.functions.file_names import tracked_table
 from pagelag.schemas import BASE_TABLES, INPUT_TABLES, LEDGER
 from pagelag.sources.tables import small_table
 from pagelag.sources.warehouse import Snapshot, Transaction
@@ -68,6 +69,25 @@ def latest_offer(polls: DataFrame, ledger: DataFrame, wiki: str) -> dict[str, tu
     return {table: found.get(table, (None, UNLISTED)) for table in BASE_TABLES}
 
 
+def dump_inventory(polls: DataFrame, verdicts: DataFrame, ledger: DataFrame, wiki: str) -> DataFrame:
+    """Every dump of a wiki's base tables that was listed or has landed, with its condition.
+
+    ``n_polls`` counts the fetches that listed it. ``condition`` is its validation status, or ``absent``.
+    ``is_pending`` says whether it is newer than the dump that its table was loaded from.
+    """
+    key = ["table_name", "dump_date"]
+    offers = tracked_dumps(polls_of(polls, wiki)).withColumnRenamed("listed_date", "dump_date")
+    listed = offers.groupBy(*key).agg(F.count("*").alias("n_polls"))
+    landed = verdicts.withColumn("table_name", tracked_table(F.lit(wiki), F.col("file_name")))
+    dumps = listed.join(landed.where(F.col("table_name").isNotNull()), key, "full")
+    return dumps.join(F.broadcast(_tracked(ledger)), "table_name", "left").select(
+        *key,
+        F.coalesce("n_polls", F.lit(0)).alias("n_polls"),
+        F.coalesce("status", F.lit("absent")).alias("condition"),
+        F.coalesce(F.col("dump_date") > F.col("ledger_date"), F.lit(True)).alias("is_pending"),
+    )
+
+
 def record_sightings(transaction: Transaction, polls: DataFrame) -> None:
     """Add to ``dump_sightings`` the first fetch that showed each dump date. Stored rows never change."""
     sightings = _first_sightings(tracked_dumps(polls).withColumnRenamed("listed_date", "dump_date"))

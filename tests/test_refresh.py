@@ -22,6 +22,7 @@ MUSIC_GROWS = [(*row[:2], 900, *row[3:]) if row[1] == "Music" else row for row i
 CASES = [
     (jobs.read_ledger, sql.LEDGER_DATES),
     (jobs.stale_tables, sql.STALE_TABLES),
+    (jobs.dump_inventory, sql.DUMP_INVENTORY),
     (jobs.update_ledger, sql.UPDATED_LEDGER),
     (jobs.ledger_history, sql.LEDGER_HISTORY),
     (jobs.page_merge, sql.PAGE_MERGE),
