@@ -1,13 +1,13 @@
 """Suggesting links: a page should link to what the other pages of its topic link to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.graph.communities import community_labels
 from pagelag.graph.edges import Graph, degrees
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.operators.numbering import count_up, number_rows
-from pagelag.operators.ranking import top_per_group
+from pagelag.operators.ranking import descending, top_per_group
 from pagelag.sources.scratch import pin, pin_counted
 
 # One level only: merged communities score higher in modularity but mix topics.
@@ -24,24 +24,42 @@ def suggest_links(graph: Graph, k: int = 10) -> DataFrame:
     first, and after them all pages by their incoming links. A page with d links can rule out at most d + 1
     entries of a ranking, so reading the first d + 1 + k gives exactly its best k of all pages.
     """
-    pages = pin(
-        graph.nodes.join(degrees(graph.edges), "node", "left")
-        .fillna(0)
-        .join(community_labels(graph.edges, TOPIC_SWEEPS), "node", "left")
-    )
-    # A ranking is named by its topic's community, and the wiki-wide one by no community.
-    of_topic, wiki_wide = F.struct("community"), F.struct(F.lit(None).cast("bigint").alias("community"))
-    topic_links = salted_join(graph.edges, pages.select(F.col("node").alias("source"), "community"), "source")
-    typical = topic_links.groupBy(of_topic.alias("ranking"), "target").count().where(F.col("count") >= MIN_SUPPORT)
-    entries, n_entries = pin_counted(typical.union(pages.select(wiki_wide, "node", "n_in")))
-    ranked = number_rows(entries, ["ranking"], [-F.col("count"), F.col("target")], "place", n_entries)
+    topics = community_labels(graph.edges, TOPIC_SWEEPS)
+    pages = pin(graph.nodes.join(degrees(graph.edges), "node", "left").fillna(0).join(topics, "node", "left"))
+    entries, n_entries = pin_counted(_ranking_entries(graph.edges, pages))
+    ranked = number_rows(entries, ["ranking"], [descending("count"), F.col("target")], "place", n_entries)
 
-    readers = pages.where("n_out > 0").select(
-        F.col("node").alias("source"), "n_out", F.explode(F.array(of_topic, wiki_wide)).alias("ranking")
-    )
-    offers = skew_join(count_up(readers, F.col("n_out") + 1 + k, "place"), ranked, ["ranking", "place"])
+    # Spark sizes exploded rows by their input and might broadcast them, hence the hint.
+    offers = salted_join(_places_to_read(pages, entries, k).hint("merge"), ranked, ["ranking", "place"])
     new = offers.where("source <> target").join(graph.edges, ["source", "target"], "left_anti")
-    priority = F.col("place") + F.when(F.col("ranking.community").isNull(), n_entries).otherwise(0)
+    priority = F.col("place") + F.when(F.col("ranking") == _wiki_wide(), n_entries).otherwise(0)
     candidates = new.groupBy("source", "target").agg(F.min(priority).alias("priority"))
     best = top_per_group(candidates, ["source"], ["priority"], k, "position")
     return best.selectExpr("source AS page_id", "int(position) AS position", "target AS suggested_page_id")
+
+
+def _ranking_entries(edges: DataFrame, pages: DataFrame) -> DataFrame:
+    """``ranking``, ``target`` and link ``count``: each topic's typical targets, and all pages wiki-wide."""
+    topic_links = salted_join(edges, pages.select(F.col("node").alias("source"), _of_topic()), "source")
+    typical = topic_links.groupBy("ranking", "target").count().where(F.col("count") >= MIN_SUPPORT)
+    return typical.union(pages.select(_wiki_wide(), "node", "n_in"))
+
+
+def _places_to_read(pages: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """Which places of which ``ranking`` each ``source`` needs; the wiki-wide one only if its topic's is short."""
+    readers = pages.where("n_out > 0").select(
+        F.col("node").alias("source"), _of_topic(), (F.col("n_out") + 1 + k).alias("depth")
+    )
+    sized = salted_join(readers, entries.groupBy("ranking").count(), "ranking", "left")
+    own, both = F.array("ranking"), F.array("ranking", _wiki_wide())
+    rankings = F.explode(F.when(F.col("count") >= F.col("depth"), own).otherwise(both))
+    return count_up(sized.select("source", "depth", rankings.alias("ranking")), F.col("depth"), "place")
+
+
+def _of_topic() -> Column:
+    return F.struct("community").alias("ranking")
+
+
+def _wiki_wide() -> Column:
+    """The name of the ranking that belongs to no community. Inside a struct, the null can be joined on."""
+    return F.struct(F.lit(None).cast("bigint").alias("community"))

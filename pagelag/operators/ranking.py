@@ -14,13 +14,20 @@ BOUND_SAMPLE_ROWS = 2000
 _POSITION = "_position"
 
 
+def descending(name: str) -> Column:
+    """A value that ascends as the integer column ``name`` descends, with nulls last."""
+    return F.coalesce(F.bitwise_not(name), F.lit(2**63 - 1))
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int, position: str) -> DataFrame:
-    """The first ``n`` rows in ``order``, numbered from 1 in the column ``position``.
+    """The first ``n`` rows in ascending ``order``, numbered from 1 in the column ``position``.
 
-    Every task keeps only its own best ``n``, and the window sees ``n`` rows.
+    Every task keeps only its own best ``n``, and only the final ``n`` are gathered to be numbered.
     """
-    number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(n).withColumn(position, number)
+    entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
+    best = rows.orderBy(*order).limit(n).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    numbered = best.select(F.posexplode("entries").alias("index", "entry"))
+    return numbered.select("entry.row.*", (F.col("index") + 1).cast("bigint").alias(position))
 
 
 def first_distinct_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:

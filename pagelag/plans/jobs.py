@@ -7,9 +7,8 @@ back. Without a root it uses a new warehouse in scratch space.
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pagelag.operators.ranking import top_rows
+from pagelag.operators.ranking import descending, top_rows
 from pagelag.plans import links, pages, rebuild, report, staleness
 from pagelag.plans.rules import ALL_CATEGORIES, AS_WRITTEN, STANDARD
 from pagelag.schemas import DERIVED_TABLES
@@ -23,7 +22,7 @@ PREVIEW_ROWS = 10
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest categories by stored page count, ranked. They set the scope of the report."""
     category = read_table(spark, data_dir, "category").select("cat_id", "cat_title", "cat_pages")
-    return top_rows(category, [F.desc("cat_pages"), "cat_id"], STANDARD.top_n, "size_rank")
+    return top_rows(category, [descending("cat_pages"), "cat_id"], STANDARD.top_n, "size_rank")
 
 
 def page_metadata(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -50,7 +49,7 @@ def page_staleness(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
 def preview_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most outdated pages of the staleness table, for a first look."""
-    worst_first = [F.desc("days_outdated"), F.desc("source_page_id")]
+    worst_first = [descending("days_outdated"), descending("source_page_id")]
     worst = top_rows(report.staleness_of(read_wiki(spark, data_dir)), worst_first, PREVIEW_ROWS, "position")
     return worst.select("position", *staleness.STALENESS_COLUMNS)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagelag.functions.dates import touched_date
 from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.ranking import descending
 from pagelag.plans.rules import STANDARD, Rules
 from pagelag.sources.tables import Wiki
 
@@ -27,7 +28,7 @@ def dated_pages(page: DataFrame) -> DataFrame:
 
 def by_size() -> list[Column]:
     """The order of categories: largest stored page count first, then lowest id."""
-    return [F.desc("category_num_pages"), F.asc("category_id")]
+    return [descending("category_num_pages"), F.col("category_id")]
 
 
 def largest_categories(category: DataFrame, top_n: int | None = STANDARD.top_n) -> DataFrame:

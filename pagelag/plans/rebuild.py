@@ -48,10 +48,10 @@ def rebuild_derived(transaction: Transaction, rules: Rules = STANDARD) -> None:
 
 def adopt_tables(transaction: Transaction, data_dir: str) -> None:
     """Attach, without copying, those base tables and the ledger of a data folder that the warehouse lacks."""
-    has_ledger = Folder(transaction.warehouse.spark, data_dir).contains(f"{LEDGER}.parquet")
-    for table in [*BASE_TABLES, LEDGER] if has_ledger else BASE_TABLES:
-        if table not in transaction:
-            transaction.attach(table, table_path(data_dir, table), table_schema(table))
+    for table in (*BASE_TABLES, LEDGER):
+        path = table_path(data_dir, table)
+        if table not in transaction and Folder(transaction.warehouse.spark, path).exists():
+            transaction.attach(table, path, table_schema(table))
 
 
 def bootstrap(warehouse: Warehouse, data_dir: str, rules: Rules = STANDARD) -> Warehouse:

@@ -1,11 +1,11 @@
 """From outdated pages to the report: the most outdated page of each category in scope."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.operators.joins import skew_join
-from pagelag.operators.numbering import number_rows
-from pagelag.operators.ranking import top_per_group
+from pagelag.operators.numbering import count_up, number_rows
+from pagelag.operators.ranking import top_per_group, top_rows
 from pagelag.plans.links import link_list, page_links
 from pagelag.plans.pages import CATEGORY_COLUMNS, by_size, is_bounded, join_categories, memberships, pages_in_scope
 from pagelag.plans.rules import STANDARD, Rules
@@ -39,10 +39,12 @@ def category_report(candidates: DataFrame, rules: Rules = STANDARD) -> DataFrame
     """
     if rules.repeat_ties:
         counted = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("copies"))
+        repeated = count_up(most_outdated_per_category(counted), F.col("copies"), "copy")
+        ranked = _rank_many(repeated, [*by_size(), F.col("copy")])
+    elif is_bounded(rules.top_n):
+        ranked = top_rows(most_outdated_per_category(candidates), by_size(), rules.top_n, "category_rank")
     else:
-        counted = candidates.withColumn("copies", F.lit(1))
-    winners = most_outdated_per_category(counted)
-    ranked = _rank_few(winners, rules.top_n) if is_bounded(rules.top_n) else _rank_many(winners)
+        ranked = _rank_many(most_outdated_per_category(candidates), by_size())
     return ranked.select(
         *CATEGORY_COLUMNS,
         "category_rank",
@@ -68,13 +70,9 @@ def report_of(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
     return category_report(candidates_of(wiki, rules), rules)
 
 
-def _rank_few(winners: DataFrame, top_n: int) -> DataFrame:
-    last_rank = F.sum("copies").over(Window.orderBy(*by_size()))
-    ordered = winners.orderBy(*by_size()).limit(top_n).withColumn("last_rank", last_rank)
-    return ordered.withColumn("category_rank", F.expr("explode(sequence(last_rank - copies + 1, last_rank))"))
-
-
-def _rank_many(winners: DataFrame) -> DataFrame:
-    rows, n_rows = pin_counted(winners.withColumn("copy", F.expr("explode(sequence(1, copies))")))
-    largest_first = [F.bitwise_not("category_num_pages"), F.col("category_id"), F.col("copy")]
-    return number_rows(rows, [], largest_first, "category_rank", n_rows)
+def _rank_many(winners: DataFrame, order: list[Column]) -> DataFrame:
+    """Rank rows whose number is not known beforehand."""
+    rows, n_rows = pin_counted(winners)
+    if is_bounded(n_rows):
+        return top_rows(rows, order, n_rows, "category_rank")
+    return number_rows(rows, [], order, "category_rank", n_rows)

@@ -20,6 +20,9 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._location)
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -31,6 +31,10 @@ MAX_CHANGE_FOLDERS = 8
 _SEQUENCE = "_sequence"
 
 
+class MissingTableError(LookupError):
+    """A warehouse was asked for a table that it does not hold."""
+
+
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
     """The folders of one table version: plain ``rows``, then ``changes`` to apply to them by ``key``."""
@@ -122,7 +126,7 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
-            raise LookupError(f"The warehouse at {self.warehouse.root} has no table {name}.")
+            raise MissingTableError(f"The warehouse at {self.warehouse.root} has no table {name}.")
         table = self.tables[name]
         rows = self._scan(table.rows, table.schema)
         if not table.changes:

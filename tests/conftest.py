@@ -5,6 +5,7 @@ import os
 import pytest
 
 from pagelag.operators import joins, numbering
+from pagelag.plans import pages
 from pagelag.session import build_session
 from tests import support, wikis
 
@@ -16,6 +17,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # In one JVM, this lets planning and tasks share their generated classes.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -29,6 +34,7 @@ def as_if_large(spark, monkeypatch):
     """Makes the library and Spark treat a few kilobytes the way they treat terabytes on a cluster."""
     monkeypatch.setattr(joins, "MIN_BYTES_TO_SALT", 0)
     monkeypatch.setattr(numbering, "MIN_ROWS_TO_CUT", 0)
+    monkeypatch.setattr(pages, "MAX_BROADCAST_CATEGORIES", 10)
     overrides = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
