@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagelag.dumps.headers import DUMP_KEY, gather_header, may_be_header, parse_header
 from pagelag.functions.dump_syntax import line_shape
-from pagelag.operators.joins import salted_join
+from pagelag.operators.joins import dimension_join
 from pagelag.schemas import NEEDED_COLUMNS
 
 SOUND = "sound"
@@ -57,7 +57,7 @@ def verdicts(outlined: DataFrame) -> DataFrame:
 def bad_lines(outlined: DataFrame, headers: DataFrame) -> DataFrame:
     """Dump, line number and reason of each data line that does not fit its dump's ``columns``."""
     widths = headers.select(*DUMP_KEY, F.size("columns").alias("n_columns"))
-    data_lines = salted_join(outlined.where(_is_data()), widths, DUMP_KEY, "left").fillna(0, "n_columns")
+    data_lines = dimension_join(outlined.where(_is_data()), widths, DUMP_KEY, "left").fillna(0, "n_columns")
     headless = F.when(F.col("n_columns") == 0, "no_header")
     bad = data_lines.where(~F.col("width").eqNullSafe(F.col("n_columns")))
     return bad.select(*DUMP_KEY, "line_no", _reason(F.coalesce("fault", headless)).alias("reason"))

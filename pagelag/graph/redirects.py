@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.dates import calendar_gap
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import dimension_join, salted_join, skew_join
 from pagelag.plans.links import as_sources, link_list
 from pagelag.plans.pages import dated_pages, page_day
 from pagelag.plans.rules import STANDARD
@@ -55,7 +55,7 @@ def staleness_through_redirects(wiki: Wiki) -> DataFrame:
         followed.select(*name, "day", "final_page_id", F.lit(False))
     )
     landings = landings.toDF(*STANDARD.target_key, "day", "landing_id", "is_direct")
-    by_source = salted_join(link_list(wiki.pagelinks), landings, STANDARD.target_key).groupBy("source_page_id")
+    by_source = dimension_join(link_list(wiki.pagelinks), landings, STANDARD.target_key).groupBy("source_page_id")
     newest = by_source.agg(
         F.max(F.struct("day", "landing_id")).alias("newest"),
         F.max(F.when(F.col("is_direct"), F.col("day"))).alias("direct_day"),
@@ -74,7 +74,7 @@ def _first_hop(wiki: Wiki) -> DataFrame:
     """Where each redirect is ``at`` after one link. The status stays null if that is another redirect."""
     redirects = wiki.page.where(_IS_REDIRECT).select("page_id")
     target = F.struct("pl_namespace", "pl_title")
-    links = salted_join(wiki.pagelinks.withColumnRenamed("pl_from", "page_id"), redirects, "page_id", "left_semi")
+    links = dimension_join(wiki.pagelinks.withColumnRenamed("pl_from", "page_id"), redirects, "page_id", "left_semi")
     single = links.groupBy("page_id").agg(F.when(F.min(target) == F.max(target), F.min(target)).alias("target"))
     pages = wiki.page.selectExpr("page_namespace", "page_title", "page_id", _IS_REDIRECT)
     pages = pages.toDF("pl_namespace", "pl_title", "at", "goes_on")

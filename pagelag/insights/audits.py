@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import dimension_join, skew_join
 from pagelag.plans.links import distinct_links, join_link_source, join_link_target, link_list
 from pagelag.plans.pages import dated_pages, largest_categories, member_list
 from pagelag.plans.rules import STANDARD
@@ -67,7 +67,7 @@ def _member_checks(wiki: Wiki) -> DataFrame:
     members = member_list(wiki.categorylinks)
     with_pages = skew_join(_with_copies(members), _page_ids(wiki), "page_id", "left")
     return _checks(
-        salted_join(with_pages, largest_categories(wiki.category, None), "category_title", "left", like=members),
+        dimension_join(with_pages, largest_categories(wiki.category, None), "category_title", "left", like=members),
         member_no_page=_failing("has_page IS NULL"),
         member_no_category=_failing("category_id IS NULL"),
         member_repeated=_repeats(),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.dates import calendar_gap
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import dimension_join, skew_join
 from pagelag.operators.ranking import top_per_group
 from pagelag.plans.links import distinct_links, link_list
 from pagelag.plans.pages import dated_pages, largest_categories, memberships
@@ -50,8 +50,8 @@ def link_flow(wiki: Wiki) -> DataFrame:
     sources = sources.toDF("source_page_id", "source_day", "source_set")
     targets = targets.toDF(*STANDARD.target_key, "target_page_id", "target_day", "target_set")
     links = link_list(wiki.pagelinks)
-    targeted = salted_join(distinct_links(links), targets, STANDARD.target_key, like=links)
-    edges = salted_join(targeted, sources, "source_page_id", like=links).where("source_page_id <> target_page_id")
+    targeted = dimension_join(distinct_links(links), targets, STANDARD.target_key, like=links)
+    edges = dimension_join(targeted, sources, "source_page_id", like=links).where("source_page_id <> target_page_id")
 
     # Edges are summed per pair of category sets first, so only the sums fan out to the pairs of categories.
     gap = calendar_gap(F.col("target_day"), F.col("source_day"))

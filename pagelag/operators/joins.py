@@ -1,7 +1,7 @@
 """Equi-joins in which one key of the left side, such as the most linked page, may hold a third of the rows.
 
-Both joins return what ``rows.join(lookup, on, how)`` returns for ``inner``, ``left``, ``left_semi`` and
-``left_anti``. Neither forces a broadcast; Spark still chooses one where it finds a side small enough.
+All return what ``rows.join(lookup, on, how)`` returns for ``inner``, ``left``, ``left_semi`` and
+``left_anti``. Each falls back on the next: ``dimension_join`` on ``salted_join``, and that on ``skew_join``.
 """
 
 import math
@@ -30,6 +30,20 @@ _ROUTE = "_route"
 _hot_keys_found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
 
 
+def dimension_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Join a ``lookup`` that is no larger than the files it is derived from, such as a selection of pages.
+
+    It is broadcast if those files are within the session's broadcast threshold. Left to its estimates, Spark
+    would often broadcast ``rows`` instead, since many links compress into fewer bytes than their pages.
+    """
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _scanned_bytes(lookup) <= threshold:
+        return rows.join(F.broadcast(lookup), on if isinstance(on, str) else list(on), how)
+    return salted_join(rows, lookup, on, how, like)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:

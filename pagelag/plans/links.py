@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelag.operators.joins import salted_join
+from pagelag.operators.joins import dimension_join
 from pagelag.operators.numbering import number_rows
 from pagelag.operators.ranking import first_distinct_rows
 from pagelag.plans.pages import PAGE_COLUMNS, dated_pages
@@ -41,7 +41,7 @@ def join_link_source(
 
     If ``links`` is more than a scan, pass the plain link list as ``like``, to find the hot sources in.
     """
-    return salted_join(links, as_sources(pages), "source_page_id", how, _ends_only(like or links))
+    return dimension_join(links, as_sources(pages), "source_page_id", how, _ends_only(like or links))
 
 
 def join_link_target(
@@ -57,7 +57,7 @@ def join_link_target(
         "target_namespace" if rules.match_namespace else "found_namespace",
         "target_last_modified",
     )
-    return salted_join(links, targets, rules.target_key, how, _ends_only(like or links))
+    return dimension_join(links, targets, rules.target_key, how, _ends_only(like or links))
 
 
 def join_both_ends(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD) -> DataFrame:

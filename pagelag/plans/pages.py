@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.dates import touched_date
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import dimension_join, skew_join
 from pagelag.operators.ranking import descending
 from pagelag.plans.rules import STANDARD, Rules
 from pagelag.sources.tables import Wiki
@@ -46,10 +46,14 @@ def is_bounded(top_n: int | None) -> bool:
     return top_n is not None and top_n <= MAX_BROADCAST_CATEGORIES
 
 
-def join_categories(rows: DataFrame, category: DataFrame, on: list[str], top_n: int | None) -> DataFrame:
+def join_categories(
+    rows: DataFrame, category: DataFrame, on: list[str], top_n: int | None, how: str = "inner"
+) -> DataFrame:
     """Keep the ``rows`` of the ``top_n`` largest categories and add what they lack of id, title and size."""
     categories = largest_categories(category, top_n)
-    return rows.join(F.broadcast(categories), on) if is_bounded(top_n) else salted_join(rows, categories, on)
+    if is_bounded(top_n):
+        return rows.join(F.broadcast(categories), on, how)
+    return dimension_join(rows, categories, on, how)
 
 
 def member_list(categorylinks: DataFrame) -> DataFrame:
@@ -76,5 +80,6 @@ def distinct_pages(metadata: DataFrame) -> DataFrame:
 
 def pages_in_scope(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
     """The same rows as :func:`distinct_pages`, with one shuffle less when no metadata table is at hand."""
-    members = join_categories(member_list(wiki.categorylinks), wiki.category, ["category_title"], rules.top_n)
+    members = member_list(wiki.categorylinks)
+    members = join_categories(members, wiki.category, ["category_title"], rules.top_n, "left_semi")
     return dated_pages(wiki.page).join(members.select("page_id").distinct(), "page_id", "left_semi")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.operators.changes import change_rows, compare_by_key, set_difference
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import dimension_join
 from pagelag.plans.links import join_link_target, link_list
 from pagelag.plans.pages import dated_pages
 from pagelag.plans.staleness import wiki_staleness
@@ -36,7 +36,7 @@ def affected_pages(old: Wiki, new: Wiki) -> DataFrame:
 def update_staleness(transaction: Transaction, old: Wiki, new: Wiki) -> None:
     """Move the stored ``wiki_staleness`` from one state to the next, recomputing only the affected pages."""
     affected = pin(affected_pages(old, new))
-    their_links = skew_join(new.pagelinks, affected.toDF("pl_from"), "pl_from", "left_semi")
+    their_links = dimension_join(new.pagelinks, affected.toDF("pl_from"), "pl_from", "left_semi")
     stored = transaction.read(WIKI_STALENESS).join(affected, "page_id", "left_semi")
     comparison = compare_by_key(stored, wiki_staleness(new.page, their_links), ["page_id"])
     transaction.merge(WIKI_STALENESS, change_rows(comparison, ["page_id"]), ["page_id"])

@@ -16,7 +16,7 @@ from pagelag.dumps.validation import bad_lines
 from pagelag.functions.dump_syntax import line_shape, typed_value
 from pagelag.functions.file_names import dump_file_name
 from pagelag.operators.changes import set_difference
-from pagelag.operators.joins import salted_join
+from pagelag.operators.joins import dimension_join
 from pagelag.schemas import BASE_TABLES, NEEDED_COLUMNS
 from pagelag.session import in_parallel, shuffle_partitions
 from pagelag.sources.warehouse import Transaction, Warehouse
@@ -84,7 +84,7 @@ def _pages(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The pages on the good lines of all dumps that declare the needed columns, each by its own header."""
     places = (F.array_position("columns.column_name", name).cast("int") for name in _PAGE_COLUMNS)
     layouts = headers.select(*DUMP_KEY, F.size("columns").alias("width"), F.array(*places).alias("places"))
-    good_lines = salted_join(lines, layouts.where(F.array_min("places") > 0), [*DUMP_KEY, "width"])
+    good_lines = dimension_join(lines, layouts.where(F.array_min("places") > 0), [*DUMP_KEY, "width"])
     typed = (
         typed_value(F.element_at("values", F.col("places")[i]), data_type).alias(name)
         for i, (name, data_type) in enumerate(_PAGE_COLUMNS.items())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagelag.operators import cooccurrence, numbering
 from pagelag.operators.changes import apply_changes, change_rows, compare_by_key, set_difference
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import dimension_join, salted_join, skew_join
 from pagelag.operators.ranking import first_distinct_rows, keep_group_best, top_per_group
 from pagelag.sources.tables import small_table
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
@@ -69,13 +69,20 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, as_if_large
         assert largest_task_share(salted_join(skewed.select(columns), skewed.groupBy("key").count(), "key")) < 0.12
 
 
-@pytest.mark.parametrize("join", [skew_join, salted_join])
+@pytest.mark.parametrize("join", [skew_join, salted_join, dimension_join])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_joins_equal_a_plain_join(as_if_large, skewed, join, how):
     lookup = skewed.where("(key IS NULL OR length(key) < 4) AND score < 2").selectExpr("key", "score AS n").distinct()
     assert_same_rows(join(skewed, lookup, "key", how).collect(), skewed.join(lookup, "key", how).collect())
 
 
+@pytest.mark.parametrize(("n_keys", "is_broadcast"), [(100, True), (50_000, False)])
+def test_a_dimension_is_broadcast_only_within_the_threshold(spark, n_keys, is_broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = executed_plan(dimension_join(spark.range(60_000), spark.range(n_keys), "id"))
+    assert ("Broadcast" in plan) == is_broadcast
+
+
 def test_skew_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         skew_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
