@@ -11,7 +11,7 @@ from datetime import date
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelag.dumps.rows import DumpColumn, dump_columns, parse_rows
@@ -32,6 +32,15 @@ DUMPS_CHECKED_AT_ONCE = 2
 # scratch table and parsed from there.
 MAX_GZIP_BYTES_PER_TASK = 4 << 20
 
+_ABSENT = "absent: no lines have landed"
+
+# How the decompressors report a corrupt file. Any other read error may be an outage, and must fail the run
+# instead of passing for a damaged dump.
+_CORRUPT_GZIP = re.compile(
+    r"Exception: (Unexpected end of input stream|not a gzip file|gzip stream CRC failure|stored gzip size.*"
+    r"|incorrect \w+ check|invalid (?:bit|block|code|distance|literal|stored).*|too many length.*)"
+)
+
 
 @dataclass(frozen=True)
 class Dump:
@@ -59,8 +68,8 @@ class DumpSource(ABC):
         """The dates for which a dump of ``table`` has landed, in ascending order."""
 
     @abstractmethod
-    def _verdict(self, table: str, day: date) -> Row | None:
-        """The dump's row of :func:`verdicts`, or ``None`` if it has no lines."""
+    def _inspect(self, table: str, day: date) -> Dump:
+        """Read the whole dump and judge it."""
 
     @abstractmethod
     def _data_lines(self, table: str, day: date) -> DataFrame:
@@ -68,12 +77,7 @@ class DumpSource(ABC):
 
     def check(self, table: str, day: date) -> Dump:
         """Validate one dump in full. A damaged or absent one is logged with the reason."""
-        try:
-            dump = _judge(table, day, self._verdict(table, day))
-        except Py4JJavaError as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
-            dump = Dump(table, day, f"unreadable: {error.java_exception.getCause()}")
+        dump = self._inspect(table, day)
         if not dump.is_sound:
             log.warning("Refusing the %s dump of %s: %s", table, day, dump.problem)
         return dump
@@ -82,7 +86,7 @@ class DumpSource(ABC):
         return in_parallel(self.spark, [partial(self.check, table, day) for table, day in wanted])
 
     def newest_sound(self, table: str, among: Iterable[date] | None = None) -> tuple[Dump | None, list[Dump]]:
-        """The newest sound dump, if any, and the newer ones that were refused. Older ones are not read."""
+        """The newest sound dump, if any, and the newer ones that were refused. The search goes back in time."""
         days = sorted(self.dates(table) if among is None else among, reverse=True)
         refused = []
         for start in range(0, len(days), DUMPS_CHECKED_AT_ONCE):
@@ -109,8 +113,8 @@ class LineArchive(DumpSource):
     def dates(self, table: str) -> list[date]:
         return sorted(row.dump_date for row in self._of_table(table).select("dump_date").distinct().collect())
 
-    def _verdict(self, table: str, day: date) -> Row | None:
-        return _only_row(verdicts(outline(self._lines(table, day)).distinct()))
+    def _inspect(self, table: str, day: date) -> Dump:
+        return _judge(table, day, outline(self._lines(table, day)).distinct())
 
     def _data_lines(self, table: str, day: date) -> DataFrame:
         data_lines = self._lines(table, day).where(is_data_line(F.col("line_text")))
@@ -139,14 +143,19 @@ class LandingFolder(DumpSource):
     def dates(self, table: str) -> list[date]:
         return sorted(self._paths(table))
 
-    def _verdict(self, table: str, day: date) -> Row | None:
+    def _inspect(self, table: str, day: date) -> Dump:
         path = self._paths(table).get(day)
         if path is None:
-            return None
-        # Every check opens the files anew, in case they were downloaded again. Reading uses what was checked.
-        lines = self._opened[path] = self._read_lines(path)
-        named = lines.withColumns({"file_name": F.lit(dump_file_name(self.wiki, table)), "dump_date": F.lit(day)})
-        return _only_row(verdicts(outline(named)))
+            return Dump(table, day, _ABSENT)
+        name = {"file_name": F.lit(dump_file_name(self.wiki, table)), "dump_date": F.lit(day)}
+        try:
+            # Every check opens the files anew, in case they were downloaded again. Reading uses what was checked.
+            self._opened[path] = self._read_lines(path)
+            return _judge(table, day, outline(self._opened[path].withColumns(name)))
+        except Py4JJavaError as error:
+            if corruption := _CORRUPT_GZIP.search(str(error)):
+                return Dump(table, day, f"unreadable: {corruption[1]}")
+            raise
 
     def _data_lines(self, table: str, day: date) -> DataFrame:
         path = self._paths(table)[day]
@@ -174,13 +183,10 @@ class LandingFolder(DumpSource):
         return pin(lines.repartition(n_tasks, "line_no"))
 
 
-def _only_row(rows: DataFrame) -> Row | None:
-    return next(iter(rows.collect()), None)
-
-
-def _judge(table: str, day: date, verdict: Row | None) -> Dump:
+def _judge(table: str, day: date, outlined: DataFrame) -> Dump:
+    verdict = next(iter(verdicts(outlined).collect()), None)
     if verdict is None:
-        return Dump(table, day, "absent: no lines have landed")
+        return Dump(table, day, _ABSENT)
     columns = dump_columns(table, verdict.columns)
     missing = sorted(set(NEEDED_COLUMNS.get(table, ())) - {column.name for column in columns})
     if not columns:

@@ -5,10 +5,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.graph.edges import Graph, spread
+from pagelag.graph.edges import Graph, link_graph, spread
 from pagelag.graph.propagation import walk
 from pagelag.operators.joins import salted_join
+from pagelag.plans.links import link_list
+from pagelag.plans.pages import dated_pages
+from pagelag.plans.staleness import staleness_with_cause
 from pagelag.sources.scratch import pin, pin_measured, release
+from pagelag.sources.tables import Wiki
 
 # Steps that are planned as one query. They share one shuffle of the edges and one write of the scores.
 STEPS_PER_PASS = 8
@@ -40,3 +44,14 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) ->
         error, total = (measured["change"] or 0.0) * shrinkage / (1 - shrinkage), measured["total"]
     release(edges)
     return scores.select(F.col("node").alias("page_id"), (F.col("value") / total).alias("score"))
+
+
+def update_priorities(wiki: Wiki) -> DataFrame:
+    """Every outdated page with its PageRank ``score``, and as ``priority`` that score times its gap.
+
+    The score is the share of a random reader's visits, so the priority is what updating the page takes off
+    the lag that such a reader meets on average.
+    """
+    outdated = staleness_with_cause(link_list(wiki.pagelinks), dated_pages(wiki.page))
+    scored = outdated.join(page_rank(link_graph(wiki)), "page_id")
+    return scored.withColumn("priority", F.col("score") * F.col("days_outdated"))

@@ -1,5 +1,6 @@
 """Reading, checking and loading dumps. All damaged dumps here are corrupted on purpose."""
 
+import gzip
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -119,7 +120,7 @@ def test_parts_are_read_in_name_order(spark, tmp_path):
     folder = tmp_path / "landing" / f"dump_date={DAY}" / "file_name=demowiki-latest-category.sql.gz"
     folder.mkdir(parents=True)
     for number, line in enumerate(wikis.dump_text("category", rows)):
-        (folder / f"part-{number:03}.gz").write_bytes(wikis.gzip.compress(f"{line}\n".encode()))
+        (folder / f"part-{number:03}.gz").write_bytes(gzip.compress(f"{line}\n".encode()))
     assert rows_of(read_landed(spark, tmp_path / "landing", "category")) == rows
 
 
@@ -189,6 +190,24 @@ def test_damaged_dumps_are_refused_whole_with_the_reason(spark, tmp_path):
         source.read(refused[-1])
 
 
+@pytest.mark.parametrize("offset", [0, 20, 2000, -6, -2])
+def test_a_flipped_byte_makes_a_file_unreadable(spark, tmp_path, offset):
+    rows = [wikis.category(i, f"C{i}", i) for i in range(2000)]
+    path = Path(wikis.land(tmp_path, "category", DAY, wikis.dump_text("category", rows)))
+    content = bytearray(path.read_bytes())
+    content[offset] ^= 0xFF
+    path.write_bytes(content)
+    assert LandingFolder(spark, str(tmp_path)).check("category", DAY).problem.startswith("unreadable")
+
+
+def test_a_storage_failure_does_not_pass_for_a_damaged_dump(spark, tmp_path):
+    folder = wikis.write_folder(tmp_path, dump_lines=wikis.archived("category", DAY, CATEGORY_HEADER))
+    archive = LineArchive(read_table(spark, folder, "dump_lines"))
+    (tmp_path / "dump_lines.parquet").write_bytes(b"")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        archive.check("category", DAY)
+
+
 def test_loading_replaces_the_table_and_keeps_extra_columns(spark, tmp_path):
     landing, root = tmp_path / "landing", str(tmp_path / "warehouse")
     wikis.land(landing, "category", DAY, wikis.dump_text("category", [wikis.category(1, "Old", 1)]))

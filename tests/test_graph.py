@@ -95,6 +95,16 @@ def test_page_rank_solves_its_equations(spark, graph_dir):
     assert sum(scores.values()) == pytest.approx(min(n, 1), abs=1e-9)
 
 
+def test_a_much_linked_page_takes_priority_over_a_staler_orphan(spark, tmp_path):
+    pages = [wikis.page(1, "Hub", "20200110"), wikis.page(2, "Orphan", "20200101"), wikis.page(3, "New", "20200120")]
+    readers = [wikis.page(i, f"P{i}", "20200301") for i in range(10, 20)]
+    links = [wikis.link(1, "New"), wikis.link(2, "New"), *(wikis.link(i, "Hub") for i in range(10, 20))]
+    folder = wikis.write_folder(tmp_path, wiki_page=pages + readers, wiki_pagelinks=links)
+    hub, orphan = jobs.update_priorities(spark, folder).orderBy("page_id").collect()
+    assert (hub[:4], orphan[:4]) == ((1, "Hub", 10, 3), (2, "Orphan", 19, 3))
+    assert hub.priority / orphan.priority == pytest.approx((1 + 10 * 0.85) * 10 / 19)
+
+
 def test_islands(spark, graph_dir):
     nodes, edges = nodes_and_edges(graph_dir)
     expected = mutual_groups(nodes, edges + [edge[::-1] for edge in edges])
