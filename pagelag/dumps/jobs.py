@@ -35,11 +35,13 @@ def dump_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_validation(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Check every archived dump, and list its bad lines with the reason in the table ``dump_quarantine``."""
-    outlined = pin(validation.outline(read_table(spark, data_dir, "dump_lines")).distinct())
+    """Check every archived dump, and copy its bad lines with the reason to the table ``dump_quarantine``."""
+    lines = read_table(spark, data_dir, "dump_lines")
+    outlined = pin(validation.outline(lines).distinct())
     verdicts = pin(validation.verdicts(outlined))
-    Warehouse(spark, warehouse).store(QUARANTINE, validation.bad_lines(outlined, verdicts))
-    release(outlined)
+    bad = pin(validation.bad_lines(outlined, verdicts))
+    Warehouse(spark, warehouse).store(QUARANTINE, validation.with_text(bad, lines))
+    release(outlined, bad)
     return verdicts.drop("columns", "reasons")
 
 

@@ -1,6 +1,6 @@
 """Checking dumps before they are loaded.
 
-The text is read once, where it lies: each line shrinks to a few numbers that do not depend on the header.
+The text is checked where it lies: each line shrinks to a few numbers that do not depend on the header.
 Only those are shuffled and then held against the header.
 """
 
@@ -63,6 +63,11 @@ def bad_lines(outlined: DataFrame, headers: DataFrame) -> DataFrame:
     return bad.select(*DUMP_KEY, "line_no", _reason(F.coalesce("fault", headless)).alias("reason"))
 
 
+def with_text(bad: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fetch the ``line_text`` of :func:`bad_lines`. Only the bad lines are shuffled, to remove repeats."""
+    return dimension_join(lines, bad, [*DUMP_KEY, "line_no"]).select(*bad.columns, "line_text").distinct()
+
+
 def _is_data() -> Column:
     return F.col("width").isNotNull() | F.col("fault").isNotNull()
 

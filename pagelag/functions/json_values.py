@@ -26,7 +26,9 @@ def json_value(value: Column, data_type: T.DataType) -> Column:
         named = F.transform_keys(value, lambda key, _: key.cast("string"))
         return F.transform_values(named, lambda _, entry: json_value(entry, data_type.valueType))
     if isinstance(data_type, T.StructType):
-        members = (json_value(value[field.name], field.dataType).alias(field.name) for field in data_type)
+        # Field names may repeat, so the fields are addressed by position.
+        numbered = value.cast(T.StructType([T.StructField(f"_{i}", f.dataType) for i, f in enumerate(data_type)]))
+        members = (json_value(numbered[f"_{i}"], f.dataType).alias(f.name) for i, f in enumerate(data_type))
         return F.when(value.isNotNull(), F.struct(*members))
     return value.cast("string")
 

@@ -63,7 +63,9 @@ class ReadOnlySql:
         for key, value in spark.conf.getAll.items():
             if spark.conf.isModifiable(key):
                 self._session.conf.set(key, value)
+        # Otherwise a text could read any file by its path, or the environment through ${env:NAME}.
         self._session.conf.set("spark.sql.runSQLOnFiles", "false")
+        self._session.conf.set("spark.sql.variable.substitute", "false")
 
     @classmethod
     def over_warehouse(cls, warehouse: Warehouse, aliases: Mapping[str, str] | None = None) -> "ReadOnlySql":

@@ -162,7 +162,8 @@ def test_only_the_first_closed_header_counts(spark, tmp_path):
 def test_bad_lines_are_quarantined_with_their_reason(spark, awkward_dir, tmp_path):
     jobs.dump_validation(spark, awkward_dir, str(tmp_path))
     quarantine = Warehouse(spark, str(tmp_path)).read(jobs.QUARANTINE)
-    assert quarantine.columns == ["file_name", "dump_date", "line_no", "reason"]
+    assert quarantine.columns == ["file_name", "dump_date", "line_no", "reason", "line_text"]
+    assert ("INSERT INTO `category` VALUES (1,'a');",) in rows_of(quarantine.select("line_text"))
     assert rows_of(quarantine.groupBy("file_name", "dump_date", "reason").count()) == [
         ("demowiki-latest-category.sql.gz", LATER, "wrong_field_count", 2),
         ("demowiki-latest-page.sql.gz", LATER, "cut_short", 1),

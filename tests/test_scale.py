@@ -10,6 +10,7 @@ from pagelag.plans import duckdb_sql as plan_sql
 from pagelag.plans import jobs as plans
 from pagelag.plans.report import report_of
 from pagelag.sources.tables import read_wiki
+from tests import test_graph
 from tests.support import assert_matches_sql, executed_plan, job_name
 
 CASES = [
@@ -37,6 +38,13 @@ def test_results_are_the_same(spark, as_if_large, awkward_dir, job, statement):
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoop", "Python"))
 
 
+@pytest.mark.parametrize(
+    "check", [test_graph.test_islands, test_graph.test_distances_from_the_most_linked_page], ids=job_name
+)
+def test_iterations_give_the_same_results(spark, as_if_large, awkward_dir, check):
+    check(spark, awkward_dir)
+
+
 def test_the_report_broadcasts_only_the_top_categories(spark, as_if_large, sample_dir):
     lines = executed_plan(report_of(read_wiki(spark, sample_dir))).splitlines()
     plan = [line for line in lines if ") Filter " not in line]

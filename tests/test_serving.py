@@ -73,6 +73,7 @@ def test_a_single_lookup_is_capped(spark):
         ("SELECT page_namespace FROM wiki_page EXCEPT SELECT pl_from_namespace FROM wiki_pagelinks", 1),
         ("SELECT * FROM wiki_page p WHERE NOT EXISTS (SELECT 1 FROM page_links WHERE source_page_id = page_id)", 4),
         ("TABLE table_dates", 0),
+        ("SELECT named_struct('a', 1, 'a', DATE '2020-02-01')", 1),
     ],
 )
 def test_queries_are_answered(reader, text, n_rows):
@@ -120,6 +121,10 @@ def test_files_and_the_callers_views_are_out_of_reach(spark, reader, golden_dir)
     assert reader.query("SELECT 1").sparkSession is spark
 
 
+def test_the_environment_is_out_of_reach(reader):
+    assert json.loads(reader.answer("SELECT '${env:PATH}' AS text").response) == [{"text": "${env:PATH}"}]
+
+
 def test_values_take_the_response_format(reader):
     text = """SELECT NULL AS n, X'41' AS b, X'FF' AS bad, DATE '2020-02-01' AS d, 1.50 AS `a.b`, 2.5D AS n,
               TIMESTAMP_NTZ '2020-02-01 10:11:12' AS t, array(struct(1.0 AS x)) AS list, map(1, X'42') AS m"""

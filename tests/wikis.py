@@ -173,9 +173,9 @@ def golden_wiki():
     }
 
 
-ODD_TITLES = ["Hub", "hub", "é", "é", "a),(b", "x');", "NULL", "", "it's", "b\\", "c\\n", "東京", "𐍈", "～"]
+ODD_TITLES = ["Hub", "hub", "é", "e\u0301", "a),(b", "x');", "NULL", "", "it's", "b\\", "c\\n", "東京", "𐍈", "～"]
 ODD_DAYS = [None, "", "202306", "00000000000000", "00000101000000", "20230230120000", "2023-05-01 10:"]
-ODD_SORT_KEYS = [None, b"", b"A\x00\n\t\x1a'\"\\", b"\xc0\xaf", b"\xed\xa0\x80", " é𐍈".encode(), b"NULL"]
+ODD_SORT_KEYS = [None, b"", b"A\x00\n\t\x1a'\"\\", b"\xc0\xaf", b"\xed\xa0\x80", "\u2028é𐍈".encode(), b"NULL"]
 ODD_NUMBERS = ["", " 2 ", "03", "+1", "-1", "2abc", "3.4", "3.0", "9" * 25, "0" * 30 + "2", "1\n", "\t1", "٣"]
 
 
