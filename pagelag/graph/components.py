@@ -10,7 +10,7 @@ from pagelag.graph.edges import Graph, both_ways, degrees, label_ends, name_grou
 from pagelag.graph.propagation import gather, hops_from, propagate, walk
 from pagelag.operators.joins import salted_join
 from pagelag.session import in_parallel
-from pagelag.sources.scratch import pin, pin_counted
+from pagelag.sources.scratch import pin, pin_counted, release
 
 # How many links far a label travels before the graph is contracted.
 CONTRACTION_RADIUS = 4
@@ -20,18 +20,24 @@ TRIM_STEPS = 6
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """The islands of the wiki, by repeated contraction.
+    """The islands of the wiki."""
+    return name_groups(graph.nodes, component_labels(graph.edges), "component")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """A scratch table of each ``node`` that has an edge, with a ``label`` that exactly its component shares.
 
     Every node takes the smallest hash found nearby, and nodes with the same one merge. The graph shrinks
     geometrically, so even a very long chain takes few passes, and only the first pass is large. The hash of
     a 64-bit integer is one-to-one, so it serves as the merged node's id.
     """
-    levels, edges, n_edges = [], graph.edges, None
+    levels, scratch, n_edges = [], [], None
     while n_edges != 0:
         levels.append(pin(_smallest_hash_nearby(both_ways(edges))))
         across = label_ends(edges, levels[-1]).where("source_label <> target_label")
         ends = F.least("source_label", "target_label"), F.greatest("source_label", "target_label")
         edges, n_edges = pin_counted(across.select(*ends).toDF("source", "target").distinct())
+        scratch.append(edges)
 
     # Ids of different levels are unrelated, so a component is known by its last id and the level it had it on.
     final = None
@@ -41,7 +47,9 @@ def connected_components(graph: Graph) -> DataFrame:
             merged = salted_join(merged, final.toDF("value", "label"), "value", "left")
             label = F.coalesce("label", label)
         final = merged.select("node", label.alias("label"))
-    return name_groups(graph.nodes, pin(final), "component")
+    labels = pin(final)
+    release(*levels, *scratch)
+    return labels
 
 
 def strong_components(graph: Graph) -> DataFrame:
