@@ -27,8 +27,9 @@ BLOCKS_PER_SHARD = 1024
 
 # Unless it is given, the block size is halved until the smallest target is this many blocks ...
 MIN_BLOCKS_PER_SOURCE = 128
-# ... or until there would be more blocks than this for each document.
-MAX_BLOCKS_PER_DOCUMENT = 32
+# ... or until the blocks would outnumber the documents by more than this factor, in a corpus of some size.
+MAX_BLOCKS_PER_DOCUMENT = 8
+ALWAYS_AFFORDABLE_BLOCKS = 1 << 16
 
 _SLICES_PER_TASK = 8
 
@@ -88,8 +89,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     documents = pin(_total_before(shuffled, ["source_no"], DOC, F.col("size"), "offset"))
     release(sized)
 
-    blocks = _blocks(sources, recipe.max_epochs, block_tokens)
-    quotas = pin(_apportion(blocks, round((totals["tokens"] or 0) / block_tokens), recipe.blocks_per_shard))
+    supply = F.floor(F.col("source_size") * recipe.max_epochs / block_tokens)
+    in_blocks = sources.withColumns({"ideal_blocks": F.col("target") / block_tokens, "n_blocks": supply})
+    # A source at its limit cannot supply its last part of a block, and the others must not make up for that.
+    (n_seats,) = in_blocks.agg(F.expr("sum(cast(least(ideal_blocks, n_blocks) AS decimal(28, 9)))")).first()
+    blocks = _blocks(in_blocks)
+    quotas = pin(_apportion(blocks, round(n_seats or 0), recipe.blocks_per_shard))
     chosen = _draw_blocks(blocks, quotas, block_tokens, recipe)
     pieces = _cut_into_blocks(documents, sources, recipe.max_epochs, block_tokens).join(chosen, ["source_no", "block"])
     return Mix(block_tokens, sources.drop("n_docs"), documents, quotas, pieces)
@@ -149,22 +154,20 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
 def _block_tokens(tokens: int | None, smallest: float | None, n_docs: int | None) -> int:
     size = MAX_BLOCK_TOKENS
     while smallest and size > 1 and size * MIN_BLOCKS_PER_SOURCE > smallest:
-        if 2 * tokens > size * MAX_BLOCKS_PER_DOCUMENT * n_docs:
+        if 2 * tokens > size * max(MAX_BLOCKS_PER_DOCUMENT * n_docs, ALWAYS_AFFORDABLE_BLOCKS):
             break
         size //= 2
     return size
 
 
-def _blocks(sources: DataFrame, max_epochs: float, block_tokens: int) -> DataFrame:
+def _blocks(sources: DataFrame) -> DataFrame:
     """Every whole ``block`` that a source can supply. Ranges of them are dealt out before they are expanded."""
     n_tasks = shuffle_partitions(sources.sparkSession)
-    n_blocks = F.floor(F.col("source_size") * max_epochs / block_tokens)
-    supplying = sources.withColumn("n_blocks", n_blocks).where("target > 0 AND n_blocks > 0")
+    supplying = sources.where("target > 0 AND n_blocks > 0")
     step = F.least(F.ceil(F.col("n_blocks") / (_SLICES_PER_TASK * n_tasks)), F.lit(100_000))
     runs = supplying.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1, step)))
     block = F.explode(F.sequence("first", F.least(F.col("first") + step, "n_blocks") - 1)).alias("block")
-    ideal = (F.col("target") / block_tokens).alias("ideal_blocks")
-    return runs.repartition(n_tasks, "source_no", "first").select("source_no", "source_size", ideal, block)
+    return runs.repartition(n_tasks, "source_no", "first").select("source_no", "source_size", "ideal_blocks", block)
 
 
 def _apportion(blocks: DataFrame, n_seats: int, blocks_per_shard: int) -> DataFrame:
