@@ -24,7 +24,9 @@ MIN_WORDS = 20
 REPEAT_WINDOW_WORDS = 8
 MAX_REPEAT_PERCENT = 30
 
-COMMON_WORDS = 16
+# Common words are pooled in bands that begin at these ranks. Single words would be too noisy in short texts.
+WORD_BANDS = (0, 1, 3, 7, 15)
+COMMON_WORDS = 31
 
 # The references are sent to every task, so there is one for at most this many languages, the largest.
 MAX_LANGUAGES = 512
@@ -59,7 +61,7 @@ class Limits(NamedTuple):
     """
 
     max_class_distance: float = 0.16
-    max_word_distance: float = 0.27
+    max_word_distance: float = 0.2
     min_words_for_classes: int = 10
     min_words_for_words: int = 40
     noise_factor: float = 1.5
@@ -191,9 +193,10 @@ def _nearest_references(texts: list[str], references: Sequence[Reference], limit
     sizes, distances, strains = words[:, -1], [], []
     for reference in references:
         common = words[:, [vocabulary[word] for word in reference.words]]
-        histogram = np.column_stack([common, sizes - common.sum(axis=1)])
+        bands = [*(rank for rank in WORD_BANDS if rank < len(reference.words)), len(reference.words)]
+        histogram = np.add.reduceat(np.column_stack([common, sizes - common.sum(axis=1)]), bands, axis=1)
         by_class = jensen_shannon(classes, reference.class_shares)
-        by_word = jensen_shannon(histogram, reference.word_shares)
+        by_word = jensen_shannon(histogram, np.add.reduceat(reference.word_shares, bands))
         class_limit = limits.allowed(classes, sizes, limits.max_class_distance, limits.min_words_for_classes)
         word_limit = limits.allowed(histogram, sizes, limits.max_word_distance, limits.min_words_for_words)
         distances.append(np.sqrt([by_class, by_word]).T.tolist())
