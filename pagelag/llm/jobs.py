@@ -32,12 +32,11 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
         F.col("headers")[PAGE_ID_HEADER.lower()].cast("bigint").alias("page_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
-        *("record_id", "record_type", "refers_to", "url"),
+        *("record_id", "record_type", "refers_to"),
     )
     return resolve_revisits(pin(records), "page_id", "payload_bytes", "payload_digest").select(
         *("page_id", "original.payload_bytes", "original.payload_digest", "record_type"),
         F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
-        "url",
     )
 
 
