@@ -5,6 +5,7 @@ All return what ``rows.join(lookup, on, how)`` returns for ``inner``, ``left``,
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
@@ -20,14 +21,17 @@ MIN_BYTES_TO_SALT = 16 << 20
 SAMPLED_BYTES_PER_TASK = 16 << 10
 MIN_SAMPLED_ROWS = 20
 
-MAX_HOT_KEYS = 500
+# With this many keys salted for each shuffle partition, no other key holds half an average partition.
+HOT_KEYS_PER_TASK = 2
 
 # A hot key is cut into slices of this fraction of an average partition.
 SLICE_OF_PARTITION = 1 / 16
 
 _ROUTE = "_route"
 
-_hot_keys_found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
+_hot_keys_found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, list[int]]]] = WeakKeyDictionary()
+_samples: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
+_expected_keys: WeakKeyDictionary[DataFrame, list[tuple[str, ...]]] = WeakKeyDictionary()
 
 
 def dimension_join(
@@ -57,8 +61,8 @@ def salted_join(
     if not hot:
         return skew_join(rows, lookup, keys, how)
     key_hash = f"xxhash64({', '.join(keys)})"
-    slices = f"map({', '.join(f'{value}L, {n}' for value, n in hot.items())})[{key_hash}]"
-    n_slices = F.expr(f"if({key_hash} IN ({', '.join(f'{value}L' for value in hot)}), {slices}, 1)")
+    cases = (f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in values)}) THEN {n}" for n, values in hot.items())
+    n_slices = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
     # The partition number parts even identical rows. Like their values, it is the same when a task is retried.
     varying = [column for column in like.columns if column in rows.columns and column not in keys]
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *varying), n_slices)
@@ -82,6 +86,15 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return left.join(right, [_ROUTE, *keys], how).drop(_ROUTE)
 
 
+def shared_sample(table: DataFrame, *key_lists: Sequence[str]) -> DataFrame:
+    """What to pass as ``like`` to several joins of ``table``, so that one pass finds the hot keys of them all."""
+    if table not in _samples:
+        sample = table.select(*dict.fromkeys(key for keys in key_lists for key in keys))
+        _expected_keys[sample] = [tuple(keys) for keys in key_lists]
+        _samples[table] = sample
+    return _samples[table]
+
+
 def _key_list(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> list[str]:
     keys = [on] if isinstance(on, str) else list(on)
     left_types, right_types = dict(rows.dtypes), dict(lookup.dtypes)
@@ -90,23 +103,31 @@ def _key_list(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> li
     return keys
 
 
-def _hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The number of slices for each hot key, by key hash. A table that is joined repeatedly is sampled once."""
+def _hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys by their number of slices. A table that is joined repeatedly is sampled once."""
     found = _hot_keys_found.setdefault(table, {})
-    if tuple(keys) not in found:
-        n_bytes = _scanned_bytes(table)
-        found[tuple(keys)] = _sample_hot_keys(table, keys, n_bytes) if n_bytes > MIN_BYTES_TO_SALT else {}
-    return found[tuple(keys)]
+    if tuple(keys) not in found and (n_bytes := _scanned_bytes(table)) > MIN_BYTES_TO_SALT:
+        wanted = sorted({tuple(keys), *_expected_keys.get(table, ())} - found.keys())
+        found.update(zip(wanted, _sample_hot_keys(table, wanted, n_bytes), strict=True))
+    return found.get(tuple(keys), {})
 
 
-def _sample_hot_keys(table: DataFrame, keys: Sequence[str], n_bytes: int) -> dict[int, int]:
+def _sample_hot_keys(table: DataFrame, key_lists: list[tuple[str, ...]], n_bytes: int) -> list[dict[int, list[int]]]:
     n_tasks = shuffle_partitions(table.sparkSession)
-    sample = table.select(*keys).sample(min(1.0, SAMPLED_BYTES_PER_TASK * n_tasks / n_bytes), seed=0)
-    counts = sample.rollup(F.xxhash64(*keys).alias("key")).count()
-    commonest = dict(counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1).collect())
-    rows_per_slice = commonest.pop(None, 0) / n_tasks * SLICE_OF_PARTITION
-    threshold = max(rows_per_slice, MIN_SAMPLED_ROWS)
-    return {key: math.ceil(n / rows_per_slice) for key, n in commonest.items() if n > threshold}
+    hashes = table.select(F.array(*(F.xxhash64(*keys) for keys in key_lists)).alias("hashes"))
+    sample = hashes.sample(min(1.0, SAMPLED_BYTES_PER_TASK * n_tasks / n_bytes), seed=0)
+    keyed = sample.select(F.posexplode("hashes").alias("list", "key"))
+    # Each list's row without a key holds the size of the sample.
+    counts = keyed.groupingSets([["list", "key"], ["list"]], "list", "key").count()
+    commonest = counts.where(F.col("count") > MIN_SAMPLED_ROWS).orderBy(F.desc("count"), "list", "key")
+    rows = commonest.take((HOT_KEYS_PER_TASK * n_tasks + 1) * len(key_lists))
+    rows_per_slice = max((n for _, _, n in rows), default=0) / n_tasks * SLICE_OF_PARTITION
+    hot = [defaultdict(list) for _ in key_lists]
+    for number, key, n in rows:
+        if key is not None and n > rows_per_slice:
+            # Rounding to powers of two leaves few sets to look a key up in, however many keys are hot.
+            hot[number][2 ** math.ceil(math.log2(n / rows_per_slice))].append(key)
+    return hot
 
 
 def _scanned_bytes(table: DataFrame) -> int:

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pagelag.operators import joins, numbering
 from pagelag.plans import pages
@@ -17,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # The tests run many tiny jobs, which never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         # In one JVM, this lets planning and tasks share their generated classes.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
@@ -47,6 +49,19 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Collects every DataFrame that is written as Parquet, to look at the plans behind stored and scratch tables."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        tables.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The shared sample wiki of about 2,800 pages."""

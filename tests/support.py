@@ -1,10 +1,12 @@
 """Helpers for comparing Spark results with DuckDB and for looking at plans."""
 
 import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 
 import duckdb
+from pyspark.sql import functions as F
 
 from pagelag.schemas import INPUT_TABLES
 
@@ -61,6 +63,45 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def planned(tables):
+    """The physical plans of several DataFrames, without running them."""
+    return "\n".join(table._jdf.queryExecution().executedPlan().toString() for table in tables)
+
+
+def scans_of(column, plan):
+    """How many file scans of a plan read ``column``."""
+    return len(re.findall(rf"FileScan \w+ \[[^\]]*\b{column}#", plan))
+
+
+def largest_task_share(rows):
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def spy(monkeypatch, module, name, measure=lambda result: result):
+    """A list that gains the ``measure`` of the result of each further call of a module's function."""
+    measured, function = [], getattr(module, name)
+
+    def observed(*arguments, **options):
+        result = function(*arguments, **options)
+        measured.append(measure(result))
+        return result
+
+    monkeypatch.setattr(module, name, observed)
+    return measured
+
+
+def edits(a, b, limit):
+    """The edit distance of two texts, or some greater number than ``limit``."""
+    same = len(os.path.commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    if not (a and b and limit):
+        return max(len(a), len(b))
+    if abs(len(a) - len(b)) > limit:
+        return limit + 1
+    return 1 + min(edits(a[1:], b, limit - 1), edits(a, b[1:], limit - 1), edits(a[1:], b[1:], limit - 1))
+
+
 @contextmanager
 def settings(spark, overrides):
     previous = {key: spark.conf.get(key, None) for key in overrides}
