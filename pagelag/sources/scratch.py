@@ -8,6 +8,9 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -22,6 +25,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _lock = threading.Lock()
 _roots: WeakKeyDictionary[SparkContext, dict[str, Folder]] = WeakKeyDictionary()
 _pinned: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_intermediates: ContextVar[list[DataFrame]] = ContextVar("intermediates")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -43,6 +47,7 @@ def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _pinned[table] = folder
+    _intermediates.get([]).append(table)
     return table
 
 
@@ -66,13 +71,37 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+def releasing_others(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function pin its result and release every other table that it pinned in its own thread."""
+
+    @wraps(compute)
+    def tidily(*arguments, **options) -> DataFrame:
+        made = []
+        outer = _intermediates.set(made)
+        try:
+            pin(compute(*arguments, **options))
+            result = made.pop()
+        finally:
+            _intermediates.reset(outer)
+            release(*made)
+        _intermediates.get([]).append(result)
+        return result
+
+    return tidily
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    """Scratch space for a session that runs on this machine alone and names none."""
     temporary = tempfile.mkdtemp(prefix="pagelag-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(f"file://{temporary}")
-    return context.getCheckpointDir()
+    return f"file://{temporary}"
