@@ -4,14 +4,14 @@ A job that stores a table takes the root of a warehouse, replaces the table ther
 back. Without a root it uses a new warehouse in scratch space.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pagelag.operators.ranking import descending, top_rows
 from pagelag.plans import links, pages, rebuild, report, staleness
 from pagelag.plans.rules import ALL_CATEGORIES, AS_WRITTEN, STANDARD
 from pagelag.schemas import DERIVED_TABLES
+from pagelag.session import in_parallel
+from pagelag.sources.scratch import pin, release
 from pagelag.sources.tables import read_table, read_wiki
 from pagelag.sources.warehouse import Warehouse
 
@@ -92,8 +92,7 @@ def page_links_as_written(spark: SparkSession, data_dir: str, warehouse: str | N
 
 def cap_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100,000 links by title, source and namespace: a cut for quick runs that is repeatable."""
-    rules = replace(AS_WRITTEN, link_cap=QUICK_RUN_LINKS)
-    return links.page_links(read_table(spark, data_dir, "pagelinks"), rules)
+    return links.first_links(read_table(spark, data_dir, "pagelinks"), QUICK_RUN_LINKS, AS_WRITTEN)
 
 
 def outdated_links_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +114,12 @@ def category_candidates_as_written(spark: SparkSession, data_dir: str) -> DataFr
 
 def category_report_as_written(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store candidates and report with title-only matches, numeric gaps and ties kept; return the report."""
-    candidates = report.candidates_of(read_wiki(spark, data_dir), AS_WRITTEN)
+    counted = pin(report.counted_candidates_of(read_wiki(spark, data_dir), AS_WRITTEN))
     with Warehouse(spark, warehouse).transaction() as transaction:
-        stored = transaction.replace("category_candidates_as_written", candidates)
-        return transaction.replace("category_report_as_written", report.category_report(stored, AS_WRITTEN))
+        writes = [
+            lambda: transaction.replace("category_candidates_as_written", staleness.expand_ties(counted)),
+            lambda: transaction.replace("category_report_as_written", report.category_report(counted, AS_WRITTEN)),
+        ]
+        _, stored = in_parallel(spark, writes)
+    release(counted)
+    return stored

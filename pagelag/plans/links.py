@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelag.operators.joins import dimension_join
+from pagelag.operators.joins import dimension_join, shared_sample
 from pagelag.operators.numbering import number_rows
 from pagelag.operators.ranking import first_distinct_rows
 from pagelag.plans.pages import PAGE_COLUMNS, dated_pages
-from pagelag.plans.rules import STANDARD, Rules
+from pagelag.plans.rules import AS_WRITTEN, STANDARD, Rules
 
 _LINK_NAMES = {
     "pl_from": "source_page_id",
@@ -60,9 +60,11 @@ def join_link_target(
     return dimension_join(links, targets, rules.target_key, how, _ends_only(like or links))
 
 
-def join_both_ends(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def join_both_ends(
+    links: DataFrame, pages: DataFrame, rules: Rules = STANDARD, like: DataFrame | None = None
+) -> DataFrame:
     """The links that start and end at one of ``pages``, with what is known of both ends."""
-    return join_link_source(join_link_target(links, pages, rules), pages, like=links)
+    return join_link_source(join_link_target(links, pages, rules, like=like), pages, like=like or links)
 
 
 def page_to_page(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
@@ -73,20 +75,17 @@ def page_to_page(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
 
 def page_links(pagelinks: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The distinct links, with ``link_position`` numbering the links *into* each target by source id."""
-    links = link_list(pagelinks)
-    if rules.link_cap is not None:
-        return _first_links(links, rules)
-    order = [F.col(column) for column in _ORDER_WITHIN_TARGET]
-    return number_rows(links.distinct(), rules.target_key, order, "link_position", max_rows=pagelinks.count())
-
-
-def _ends_only(links: DataFrame) -> DataFrame:
-    return links.select("source_page_id", *STANDARD.target_key)
+    links, order = link_list(pagelinks).distinct(), [F.col(column) for column in _ORDER_WITHIN_TARGET]
+    return number_rows(links, rules.target_key, order, "link_position", max_rows=pagelinks.count())
 
 
-def _first_links(links: DataFrame, rules: Rules) -> DataFrame:
-    # The cut keeps a prefix of every target's links, so numbering after it gives the uncut positions,
-    # and the window sees no more rows than the cap.
-    kept = first_distinct_rows(links, ["target_page_title", *_ORDER_WITHIN_TARGET], rules.link_cap)
+def first_links(pagelinks: DataFrame, n: int, rules: Rules = STANDARD) -> DataFrame:
+    """The first ``n`` :func:`page_links` by title, source and namespace. No stored table is built from such a cut."""
+    # The cut keeps a prefix of every target's links, so numbering after it gives the uncut positions.
+    kept = first_distinct_rows(link_list(pagelinks), ["target_page_title", *_ORDER_WITHIN_TARGET], n)
     into_target = Window.partitionBy(*rules.target_key).orderBy(*_ORDER_WITHIN_TARGET)
     return kept.withColumn("link_position", F.row_number().over(into_target).cast("bigint"))
+
+
+def _ends_only(links: DataFrame) -> DataFrame:
+    return shared_sample(links, ["source_page_id"], STANDARD.target_key, AS_WRITTEN.target_key)

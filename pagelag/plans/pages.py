@@ -67,10 +67,14 @@ def memberships(wiki: Wiki, top_n: int | None) -> DataFrame:
     return members.select("page_id", *CATEGORY_COLUMNS).distinct()
 
 
+def dated_memberships(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
+    """The memberships in scope whose page exists, with the ``PAGE_COLUMNS`` and the ``CATEGORY_COLUMNS``."""
+    return skew_join(memberships(wiki, rules.top_n), dated_pages(wiki.page), "page_id")
+
+
 def page_metadata(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
     """One row per existing page and category in scope that it belongs to."""
-    members = skew_join(memberships(wiki, rules.top_n), dated_pages(wiki.page), "page_id")
-    return members.select(*PAGE_COLUMNS, "category_id", "category_title")
+    return dated_memberships(wiki, rules).select(*PAGE_COLUMNS, "category_id", "category_title")
 
 
 def distinct_pages(metadata: DataFrame) -> DataFrame:

@@ -29,21 +29,19 @@ def rebuild_derived(transaction: Transaction, rules: Rules = STANDARD) -> None:
     """Replace all five derived tables. They become visible together, when the transaction ends."""
     wiki = Wiki(transaction.read)
 
-    def store_links() -> DataFrame:
-        return transaction.replace("page_links", page_links(wiki.pagelinks, rules))
+    def store_links() -> None:
+        transaction.replace("page_links", page_links(wiki.pagelinks, rules))
 
-    def store_report(links: DataFrame) -> None:
+    def store_report() -> None:
+        links = link_list(wiki.pagelinks)
         metadata = transaction.replace("page_metadata", page_metadata(wiki, rules))
         staleness = transaction.replace("page_staleness", page_staleness(links, distinct_pages(metadata), rules))
         candidates = category_candidates(join_category_size(metadata, wiki.category, rules), staleness)
         candidates = transaction.replace("category_candidates", candidates)
         transaction.replace("category_report", category_report(candidates, rules))
 
-    if rules.link_cap is None:
-        # The report needs no link positions, so it does not wait for the links to be sorted.
-        in_parallel(transaction.warehouse.spark, [store_links, lambda: store_report(link_list(wiki.pagelinks))])
-    else:
-        store_report(store_links())
+    # The report needs no link positions, so it does not wait for the links to be sorted.
+    in_parallel(transaction.warehouse.spark, [store_links, store_report])
 
 
 def adopt_tables(transaction: Transaction, data_dir: str) -> None:

@@ -6,11 +6,19 @@ from pyspark.sql import functions as F
 from pagelag.operators.joins import skew_join
 from pagelag.operators.numbering import count_up, number_rows
 from pagelag.operators.ranking import top_per_group, top_rows
-from pagelag.plans.links import link_list, page_links
-from pagelag.plans.pages import CATEGORY_COLUMNS, by_size, is_bounded, join_categories, memberships, pages_in_scope
+from pagelag.plans.links import link_list
+from pagelag.plans.pages import (
+    CATEGORY_COLUMNS,
+    by_size,
+    dated_memberships,
+    distinct_pages,
+    is_bounded,
+    join_categories,
+    pages_in_scope,
+)
 from pagelag.plans.rules import STANDARD, Rules
-from pagelag.plans.staleness import STALENESS_COLUMNS, page_staleness
-from pagelag.sources.scratch import pin_counted
+from pagelag.plans.staleness import counted_staleness, expand_ties, page_staleness
+from pagelag.sources.scratch import pin, pin_counted
 from pagelag.sources.tables import Wiki
 
 
@@ -21,7 +29,7 @@ def join_category_size(metadata: DataFrame, category: DataFrame, rules: Rules =
 
 def category_candidates(members: DataFrame, staleness: DataFrame) -> DataFrame:
     """The memberships, given with their category's size, whose page is outdated, with its title and gap."""
-    outdated = staleness.select(*STALENESS_COLUMNS).toDF("page_id", "page_title", "days_outdated")
+    outdated = staleness.withColumnsRenamed({"source_page_id": "page_id", "source_page_title": "page_title"})
     candidates = skew_join(members.select("page_id", *CATEGORY_COLUMNS), outdated, "page_id")
     return candidates.select(*CATEGORY_COLUMNS, *outdated.columns)
 
@@ -35,11 +43,12 @@ def category_report(candidates: DataFrame, rules: Rules = STANDARD) -> DataFrame
     """Each category's most outdated page, ranked from 1 by category size.
 
     Ranks are given last, so a category without an outdated member leaves no gap. If the rules repeat
-    ties, a category takes as many consecutive ranks as its winner has rows.
+    ties, a category takes as many consecutive ranks as its winner has rows, or ``n_tied``.
     """
     if rules.repeat_ties:
-        counted = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("copies"))
-        repeated = count_up(most_outdated_per_category(counted), F.col("copies"), "copy")
+        if "n_tied" not in candidates.columns:
+            candidates = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("n_tied"))
+        repeated = count_up(most_outdated_per_category(candidates), F.col("n_tied"), "copy")
         ranked = _rank_many(repeated, [*by_size(), F.col("copy")])
     elif is_bounded(rules.top_n):
         ranked = top_rows(most_outdated_per_category(candidates), by_size(), rules.top_n, "category_rank")
@@ -56,18 +65,23 @@ def category_report(candidates: DataFrame, rules: Rules = STANDARD) -> DataFrame
 
 def staleness_of(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
     """The staleness of the pages in scope, straight from the base tables."""
-    links = link_list(wiki.pagelinks) if rules.link_cap is None else page_links(wiki.pagelinks, rules)
-    return page_staleness(links, pages_in_scope(wiki, rules), rules)
+    return page_staleness(link_list(wiki.pagelinks), pin(pages_in_scope(wiki, rules)), rules)
+
+
+def counted_candidates_of(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
+    """The candidates straight from the base tables, with ties as ``n_tied``. Each base table is scanned once."""
+    members = pin(dated_memberships(wiki, rules))
+    return category_candidates(members, counted_staleness(link_list(wiki.pagelinks), distinct_pages(members), rules))
 
 
 def candidates_of(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
     """:func:`category_candidates` straight from the base tables."""
-    return category_candidates(memberships(wiki, rules.top_n), staleness_of(wiki, rules))
+    return expand_ties(counted_candidates_of(wiki, rules))
 
 
 def report_of(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
     """:func:`category_report` straight from the base tables."""
-    return category_report(candidates_of(wiki, rules), rules)
+    return category_report(counted_candidates_of(wiki, rules), rules)
 
 
 def _rank_many(winners: DataFrame, order: list[Column]) -> DataFrame:

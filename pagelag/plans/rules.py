@@ -17,14 +17,12 @@ class Rules:
             every page with its title.
         calendar_days: Gaps are calendar days. If false, days are subtracted as ``yyyyMMdd`` integers.
         repeat_ties: A page gets one staleness row per target that reaches its largest gap, instead of one.
-        link_cap: Analyse only this many links, for a quick and incomplete run.
     """
 
     top_n: int | None = 10
     match_namespace: bool = True
     calendar_days: bool = True
     repeat_ties: bool = False
-    link_cap: int | None = None
 
     @property
     def target_key(self) -> list[str]:

@@ -38,20 +38,29 @@ def link_gaps(links: DataFrame, pages: DataFrame, *extra: str, rules: Rules = ST
 
 
 def page_staleness(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Each outdated page with its largest gap.
+    """Each outdated page with its largest gap, once for each target that gives it if the rules repeat ties."""
+    return expand_ties(counted_staleness(links, pages, rules))
+
+
+def counted_staleness(links: DataFrame, pages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """One row per outdated page. If the rules repeat ties, ``n_tied`` says how many rows it stands for.
 
     The largest gap is the gap to the newest target. So the links are shuffled only once, to meet their
     targets, and shrink to one row per source before the source's own day is looked up.
     """
     if rules.repeat_ties:
         gaps = link_gaps(links, pages, "source_page_title", rules=rules)
-        worst = group_best(gaps, ["source_page_id", "source_page_title"], "days_outdated")
-        return count_up(worst, F.col("n_tied"), "copy").select(*STALENESS_COLUMNS)
+        return group_best(gaps, ["source_page_id", "source_page_title"], "days_outdated")
     by_source = join_link_target(links, pages, rules).groupBy("source_page_id")
     newest = by_source.agg(F.max("target_last_modified").alias("target_last_modified"))
     return keep_newer_targets(newest.join(as_sources(pages), "source_page_id"), rules).select(*STALENESS_COLUMNS)
 
 
+def expand_ties(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``n_tied`` times in place of that column, if there is one."""
+    return count_up(rows, F.col("n_tied"), "copy").drop("n_tied", "copy") if "n_tied" in rows.columns else rows
+
+
 def wiki_staleness(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """``page_id`` and ``days_outdated`` of every outdated page of the base tables, categorised or not."""
     staleness = page_staleness(link_list(pagelinks), dated_pages(page))

@@ -1,11 +1,11 @@
 """The report and its derived tables."""
 
-from dataclasses import replace
 
 import pytest
 
 from pagelag.plans import duckdb_sql as sql
 from pagelag.plans import jobs, links, pages, rebuild, report, stages, staleness
+from pagelag.plans.rebuild import bootstrap
 from pagelag.plans.rules import AS_WRITTEN, STANDARD, Rules
 from pagelag.schemas import DERIVED_TABLES
 from pagelag.sources.tables import read_wiki
@@ -94,7 +94,6 @@ def test_golden_wiki(spark, golden_dir, rules, expected, counts, n_outdated_link
         (Rules(repeat_ties=True), [(1, 2, 60), (2, 4, 10), (3, 4, 10), (4, 8, 5), (5, 10, 2)]),
         (Rules(top_n=1), [(1, 2, 60)]),
         (Rules(top_n=None, repeat_ties=True), [(1, 1, 183), (2, 4, 10), (3, 4, 10), (4, 8, 5), (5, 10, 2)]),
-        (Rules(link_cap=3), [(1, 1, 1)]),
     ],
 )
 def test_each_rule_on_its_own(spark, golden_dir, rules, winners):
@@ -103,10 +102,17 @@ def test_each_rule_on_its_own(spark, golden_dir, rules, winners):
 
 
 def test_cap_may_fall_within_a_title(spark, awkward_dir):
-    capped = links.page_links(read_wiki(spark, awkward_dir).pagelinks, replace(AS_WRITTEN, link_cap=30))
+    capped = links.first_links(read_wiki(spark, awkward_dir).pagelinks, 30, AS_WRITTEN)
     assert_matches_sql(capped, awkward_dir, sql.CAPPED_LINKS.replace("100000", "30"))
 
 
+@pytest.mark.parametrize(
+    ("rules", "statement"), [(Rules(), sql.PAGE_LINKS), (AS_WRITTEN, sql.PAGE_LINKS_AS_WRITTEN)], ids=job_name
+)
+def test_a_rebuild_stores_every_distinct_link(spark, awkward_dir, rules, statement):
+    assert_matches_sql(bootstrap(Warehouse(spark), awkward_dir, rules).read("page_links"), awkward_dir, statement)
+
+
 def test_rebuilding_replaces_instead_of_appending(spark, golden_dir, tmp_path):
     first = rows_of(jobs.rebuild_derived(spark, golden_dir, str(tmp_path)))
     assert rows_of(jobs.rebuild_derived(spark, golden_dir, str(tmp_path))) == first
