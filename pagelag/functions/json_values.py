@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_NATIVE_TYPES = (T.BooleanType, T.IntegralType, T.FloatType, T.DoubleType, T.StringType)
+_NATIVE_TYPES = (T.BooleanType, T.IntegralType, T.FloatType, T.DoubleType)
 
 
 def decode_bytes(value: Column) -> Column:
@@ -15,15 +15,18 @@ def decode_bytes(value: Column) -> Column:
 
 
 def json_value(value: Column, data_type: T.DataType) -> Column:
-    """Turn whatever JSON has no type for into text, at any depth. Undecodable bytes show as U+FFFD."""
+    """Turn whatever JSON has no type for into text, at any depth.
+
+    Bytes that are not valid UTF-8 become null. As the key of a map, which cannot be null, they fail the query.
+    """
     if isinstance(data_type, _NATIVE_TYPES):
         return value
-    if isinstance(data_type, T.BinaryType):
-        return F.make_valid_utf8(value.cast("string"))
+    if isinstance(data_type, T.BinaryType | T.StringType):
+        return decode_bytes(value)
     if isinstance(data_type, T.ArrayType):
         return F.transform(value, lambda element: json_value(element, data_type.elementType))
     if isinstance(data_type, T.MapType):
-        named = F.transform_keys(value, lambda key, _: key.cast("string"))
+        named = F.transform_keys(value, lambda key, _: F.validate_utf8(key.cast("string")))
         return F.transform_values(named, lambda _, entry: json_value(entry, data_type.valueType))
     if isinstance(data_type, T.StructType):
         # Field names may repeat, so the fields are addressed by position.

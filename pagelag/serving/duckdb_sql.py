@@ -1,6 +1,8 @@
 """What the serving jobs compute, stated independently in plain DuckDB SQL over the tables of a data folder."""
 
+from pagelag.plans import duckdb_sql as derived
 from pagelag.plans.duckdb_sql import CATEGORY_REPORT, WIKI_CTES
+from pagelag.schemas import BASE_TABLES, DERIVED_TABLES, LEDGER, public_name
 
 
 def _number_matches(name: str) -> str:
@@ -37,3 +39,21 @@ SELECT page_namespace, page_day, n_pages, (sum(n_pages) OVER by_day)::BIGINT AS
        date_diff('day', lag(page_day) OVER by_day, page_day) AS days_since_previous
 FROM (SELECT page_namespace, page_day, count(*) AS n_pages FROM pages WHERE page_day IS NOT NULL GROUP BY ALL)
 WINDOW by_day AS (PARTITION BY page_namespace ORDER BY page_day)"""
+
+DERIVED_CTES = ", ".join(f"{table} AS ({getattr(derived, table.upper())})" for table in DERIVED_TABLES)
+
+
+def _profile(table: str) -> str:
+    rows = getattr(derived, table.upper()) if table in DERIVED_TABLES else f"FROM {table}"
+    return f"""
+SELECT '{table}' AS table_name, column_name, position::INTEGER AS position,
+       coalesce(MAP {{'INTEGER': 'int', 'VARCHAR': 'string', 'BLOB': 'binary', 'TIMESTAMP': 'timestamp_ntz'}}[column_type],
+                lower(column_type)) AS data_type,
+       n_rows, n_rows - filled[position] AS n_nulls, different[position] AS n_distinct
+FROM (SELECT *, row_number() OVER () AS position FROM (DESCRIBE {rows})),
+     (SELECT count(*) AS n_rows FROM ({rows})),
+     (SELECT [*COLUMNS(*)] AS filled FROM (SELECT count(COLUMNS(*)) FROM ({rows}))),
+     (SELECT [*COLUMNS(*)] AS different FROM (SELECT count(DISTINCT COLUMNS(*)) FROM ({rows})))"""
+
+
+SERVED_CATALOG = " UNION ALL ".join(_profile(public_name(table)) for table in (*BASE_TABLES, LEDGER, *DERIVED_TABLES))

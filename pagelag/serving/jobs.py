@@ -34,6 +34,11 @@ def sql_request_batch(spark: SparkSession, data_dir: str, warehouse: str | None
     return reader.answer_all(read_table(spark, data_dir, "sql_requests"))
 
 
+def served_catalog(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every column that read-only SQL can use, with its type and how many rows, nulls and distinct values it has."""
+    return ReadOnlySql.over_warehouse(bootstrap(Warehouse(spark, warehouse), data_dir)).profile()
+
+
 def sql_namespace_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page counts, bytes and freshness by namespace and redirect flag, with subtotals."""
     return ReadOnlySql.over_folder(spark, data_dir, "page").query(saved_queries.NAMESPACE_ROLLUP, max_rows=None)
@@ -42,13 +47,13 @@ def sql_namespace_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_maintenance_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans, dead ends and uncategorised pages: the pages that the report sees poorly or never."""
     reader = ReadOnlySql.over_folder(spark, data_dir, "page", "pagelinks", "categorylinks")
-    return reader.query(saved_queries.MAINTENANCE_LISTS, max_rows=None)
+    return reader.query(saved_queries.maintenance_lists(), max_rows=None)
 
 
 def sql_older_than_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that were last changed before their category's average day, and by how much."""
     reader = ReadOnlySql.over_folder(spark, data_dir, "page", "categorylinks")
-    return reader.query(saved_queries.OLDER_THAN_CATEGORY, max_rows=None)
+    return reader.query(saved_queries.older_than_category(), max_rows=None)
 
 
 def sql_touch_trend(spark: SparkSession, data_dir: str) -> DataFrame:

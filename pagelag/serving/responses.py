@@ -10,6 +10,7 @@ from pagelag.functions.json_values import decode_bytes, json_object, json_value
 from pagelag.operators.joins import skew_join
 from pagelag.plans.pages import page_day
 from pagelag.session import in_parallel
+from pagelag.sources.scratch import pin, release
 
 MAX_RESPONSE_ROWS = 100
 
@@ -43,15 +44,17 @@ def export_json(rows: DataFrame, folder: str) -> None:
     Rows with bytes that are not valid UTF-8 go unchanged to the Parquet table ``<folder>/set_aside``
     instead. An earlier export in the same folder is an error and is never overwritten.
     """
-    decodable = F.lit(True)
-    for name, data_type in rows.dtypes:
-        if data_type == "binary":
-            decodable &= F.col(name).isNull() | decode_bytes(F.col(name)).isNotNull()
+    decodable, binary = F.lit(True), [name for name, data_type in rows.dtypes if data_type == "binary"]
+    for name in binary:
+        decodable &= F.col(name).isNull() | decode_bytes(F.col(name)).isNotNull()
+    # Without bytes nothing can be set aside, and Spark writes the empty table without running the plan.
+    computed = pin(rows) if binary else rows.select("*")
     writes = [
-        lambda: json_records(rows.where(decodable)).write.text(f"{folder}/{RECORDS}"),
-        lambda: rows.where(~decodable).write.parquet(f"{folder}/{SET_ASIDE}"),
+        lambda: json_records(computed.where(decodable)).write.text(f"{folder}/{RECORDS}"),
+        lambda: computed.where(~decodable).write.parquet(f"{folder}/{SET_ASIDE}"),
     ]
     in_parallel(rows.sparkSession, writes)
+    release(computed)
 
 
 def membership_records(categorylinks: DataFrame, page: DataFrame) -> DataFrame:

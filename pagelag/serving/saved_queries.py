@@ -1,5 +1,12 @@
 """Spark SQL that analysts run often. It goes through the same read-only entry point as any caller's text."""
 
+# A join key with more rows than this is dealt out over several tasks.
+ROWS_PER_SLICE = 1_000_000
+
+# The list of such keys is broadcast, so it holds only the largest ones. It is found in a sample.
+MAX_HOT_KEYS = 100_000
+SAMPLED_ROWS_PER_SLICE = 100
+
 _PAGE_DAY = """CASE WHEN page_touched RLIKE '^(?!0000)[0-9]{8}'
                     THEN try_to_date(left(page_touched, 8), 'yyyyMMdd') END"""
 
@@ -16,41 +23,6 @@ GROUP BY ROLLUP (page_namespace, page_is_redirect)
 UNION ALL SELECT NULL, NULL, 0, 0, NULL, 0, NULL WHERE NOT EXISTS (SELECT 1 FROM wiki_page)
 """
 
-MAINTENANCE_LISTS = """
-WITH edges AS (
-    SELECT pl_from AS source_id, target.page_id AS target_id
-    FROM wiki_pagelinks
-    JOIN wiki_page target ON pl_title = target.page_title AND pl_namespace = target.page_namespace
-    JOIN wiki_page source ON pl_from = source.page_id
-    WHERE pl_from <> target.page_id),
--- Each fact clears a page of one list. Both ends of an edge come from a single pass over the links.
-cleared AS (
-    SELECT stack(2, 'dead_end', source_id, 'orphan', target_id) AS (list_name, page_id) FROM edges
-    UNION
-    SELECT 'uncategorised', cl_from FROM wiki_categorylinks),
-suspects AS (
-    SELECT explode(array('orphan', 'dead_end', 'uncategorised')) AS list_name,
-           page_id, page_namespace, page_title
-    FROM wiki_page)
-SELECT * FROM suspects LEFT ANTI JOIN cleared USING (list_name, page_id)
-"""
-
-OLDER_THAN_CATEGORY = f"""
-WITH dated_members AS (
-    SELECT DISTINCT cl_to AS category_title, page_id, page_day
-    FROM wiki_categorylinks JOIN (SELECT page_id, {_PAGE_DAY} AS page_day FROM wiki_page) ON cl_from = page_id
-    WHERE page_day IS NOT NULL),
-totals AS (
-    SELECT category_title, count(*) AS n, sum(unix_date(page_day)) AS total
-    FROM dated_members GROUP BY category_title)
--- Whole numbers keep the comparison with the mean exact.
-SELECT m.category_title, page_id, page_day, (total - n * unix_date(page_day)) / n AS days_behind
--- The hash gives the join shuffles of its own, so that a huge category can be split over many tasks.
-FROM dated_members m JOIN totals t
-    ON xxhash64(m.category_title) = xxhash64(t.category_title) AND m.category_title <=> t.category_title
-WHERE n * unix_date(page_day) < total
-"""
-
 TOUCH_TREND = f"""
 WITH daily AS (
     SELECT page_namespace, {_PAGE_DAY} AS page_day, count(*) AS n_pages FROM wiki_page GROUP BY ALL)
@@ -72,3 +44,57 @@ FROM category_report JOIN (
     FROM category_candidates GROUP BY category_id) USING (category_id)
 ORDER BY category_rank
 """
+
+
+def maintenance_lists(rows_per_slice: int = ROWS_PER_SLICE) -> str:
+    """Orphans, dead ends and uncategorised pages."""
+    return f"""
+WITH targets AS (SELECT page_title AS pl_title, page_namespace AS pl_namespace, page_id AS target_id FROM wiki_page),
+sources AS (SELECT page_id AS pl_from FROM wiki_page),
+to_pages AS ({_salted_join("wiki_pagelinks", "targets", "pl_title, pl_namespace", "pl_from", rows_per_slice)}),
+edges AS ({_salted_join("to_pages", "sources", "pl_from", "target_id", rows_per_slice, like="wiki_pagelinks")}),
+-- Each fact clears a page of one list. Both ends of an edge come from a single pass over the links.
+cleared AS (
+    SELECT stack(2, 'dead_end', pl_from, 'orphan', target_id) AS (list_name, page_id)
+    FROM edges WHERE pl_from <> target_id
+    UNION
+    SELECT 'uncategorised', cl_from FROM wiki_categorylinks),
+suspects AS (
+    SELECT explode(array('orphan', 'dead_end', 'uncategorised')) AS list_name,
+           page_id, page_namespace, page_title
+    FROM wiki_page)
+SELECT * FROM suspects LEFT ANTI JOIN cleared USING (list_name, page_id)
+"""
+
+
+def older_than_category(rows_per_slice: int = ROWS_PER_SLICE) -> str:
+    """The members whose day lies before the mean day of their category."""
+    return f"""
+WITH dated_members AS (
+    SELECT DISTINCT cl_to, page_id, page_day
+    FROM wiki_categorylinks JOIN (SELECT page_id, {_PAGE_DAY} AS page_day FROM wiki_page) ON cl_from = page_id
+    WHERE page_day IS NOT NULL),
+totals AS (SELECT cl_to, count(*) AS n, sum(unix_date(page_day)) AS total FROM dated_members GROUP BY cl_to),
+compared AS ({_salted_join("dated_members", "totals", "cl_to", "page_id", rows_per_slice, like="wiki_categorylinks")})
+-- Whole numbers keep the comparison with the mean exact.
+SELECT cl_to AS category_title, page_id, page_day, (total - n * unix_date(page_day)) / n AS days_behind
+FROM compared WHERE n * unix_date(page_day) < total
+"""
+
+
+def _salted_join(rows: str, lookup: str, keys: str, varying: str, rows_per_slice: int, like: str | None = None) -> str:
+    """``rows JOIN lookup USING (keys)``, with the rows of each hot key of the table ``like`` cut into slices."""
+    percent = min(100, 100 * SAMPLED_ROWS_PER_SLICE / rows_per_slice)
+    return f"""
+    WITH hot AS (
+        SELECT xxhash64({keys}) AS hot_key, ceil(count(*) / {rows_per_slice * percent / 100:f}D) AS n_slices
+        FROM {like or rows} TABLESAMPLE ({percent:f} PERCENT) REPEATABLE (0)
+        GROUP BY ALL HAVING n_slices > 1 ORDER BY n_slices DESC, hot_key LIMIT {MAX_HOT_KEYS}),
+    dealt AS (
+        SELECT /*+ BROADCAST(hot) */ {rows}.*,
+               pmod(xxhash64(spark_partition_id(), {varying}), coalesce(n_slices, 1)) AS slice
+        FROM {rows} LEFT JOIN hot ON xxhash64({keys}) = hot_key),
+    copied AS (
+        SELECT /*+ BROADCAST(hot) */ {lookup}.*, explode(sequence(0, coalesce(n_slices, 1) - 1)) AS slice
+        FROM {lookup} LEFT JOIN hot ON xxhash64({keys}) = hot_key)
+    SELECT * EXCEPT (slice) FROM dealt JOIN copied USING ({keys}, slice)"""

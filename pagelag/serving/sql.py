@@ -3,16 +3,18 @@
 import logging
 import re
 import uuid
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 from itertools import islice
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagelag.schemas import BASE_TABLES, LEDGER, public_name
+from pagelag.schemas import BASE_TABLES, DERIVED_TABLES, LEDGER, public_name
 from pagelag.serving.responses import MAX_RESPONSE_ROWS, cap_result, json_response
 from pagelag.session import in_parallel
 from pagelag.sources.scratch import pin
@@ -23,6 +25,8 @@ log = logging.getLogger(__name__)
 
 REQUESTS_PER_PAGE = 1000
 
+SERVED_TABLES = (*BASE_TABLES, LEDGER, *DERIVED_TABLES)
+
 ANSWER_COLUMNS = {
     "request_id": "bigint",
     "status": "string",
@@ -31,7 +35,10 @@ ANSWER_COLUMNS = {
     "response": "string",
 }
 
-_LITERAL_OR_COMMENT = re.compile(r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`|--[^\n]*+|/\*.*?\*/""", re.S)
+CATALOG_COLUMNS = {"table_name": "string", "column_name": "string", "position": "int", "data_type": "string"}
+
+# The leaves of a plan that read no stored table: literals, range() and references to the query's own CTEs.
+_SELF_CONTAINED = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef", "UnionLoopRef"}
 
 # A query can still act on the world through these: TRANSFORM ... USING, reflect() and its aliases.
 _RUNS_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
@@ -41,7 +48,8 @@ class QueryError(Exception):
     """A text was refused or failed. The message quotes it."""
 
     def __init__(self, text: str | None, reason: object):
-        summary = str(getattr(reason, "java_exception", reason)).strip().partition("\n")[0]
+        # Spark's suggestions could name the columns of a table that is not served.
+        summary = re.split(r"\n| Did you mean", str(getattr(reason, "java_exception", reason)).strip())[0]
         super().__init__(f"Cannot answer \"{text or ''}\": {summary}")
 
 
@@ -55,11 +63,12 @@ class Answer(NamedTuple):
 
 
 class ReadOnlySql:
-    """Answers queries over named tables, in a session of its own that sees none of the caller's views."""
+    """Answers queries over the tables that it serves, and over no other table or view of the session or catalog."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._session = spark.newSession()
+        self._served: dict[str, DataFrame] = {}
         for key, value in spark.conf.getAll.items():
             if spark.conf.isModifiable(key):
                 self._session.conf.set(key, value)
@@ -69,13 +78,15 @@ class ReadOnlySql:
 
     @classmethod
     def over_warehouse(cls, warehouse: Warehouse, aliases: Mapping[str, str] | None = None) -> "ReadOnlySql":
-        """Serve every table of the warehouse's latest commit. Base tables carry the prefix ``wiki_``.
+        """Serve the base tables, with the prefix ``wiki_``, the ledger and the derived tables of the latest commit.
 
         ``aliases`` maps further names to served ones, so that queries written for other names keep working.
         """
         reader = cls(warehouse.spark)
         snapshot = Warehouse(reader._session, warehouse.root).snapshot()
-        snapshot.register_views(snapshot.tables)
+        for table in SERVED_TABLES:
+            if table in snapshot:
+                reader._serve(table, snapshot.read(table))
         for alias, name in (aliases or {}).items():
             reader._session.table(name).createTempView(alias)
         return reader
@@ -85,9 +96,40 @@ class ReadOnlySql:
         """Serve tables straight from a data folder: the named ones, or the base tables and the ledger."""
         reader = cls(spark)
         for table in tables or (*BASE_TABLES, LEDGER):
-            read_table(reader._session, data_dir, table).createTempView(public_name(table))
+            reader._serve(table, read_table(reader._session, data_dir, table))
         return reader
 
+    def tables(self) -> list[str]:
+        """The names of the served tables, without aliases."""
+        return list(self._served)
+
+    def columns(self, table: str | None = None) -> DataFrame:
+        """The ``position`` and ``data_type`` of each column of one served table, or of all. No data is read."""
+        if table is not None and table not in self._served:
+            raise QueryError(table, "no such table is served")
+        rows = [
+            (name, column, position, data_type)
+            for name in (self._served if table is None else [table])
+            for position, (column, data_type) in enumerate(self._served[name].dtypes, 1)
+        ]
+        return small_table(self._spark, rows, CATALOG_COLUMNS)
+
+    def profile(self) -> DataFrame:
+        """:meth:`columns` with the exact ``n_rows``, ``n_nulls`` and ``n_distinct``, from one scan of each table."""
+
+        def figures(table: str) -> DataFrame:
+            positions = range(1, len(self._served[table].columns) + 1)
+            rows = self.query(f"TABLE {table}", max_rows=None).toDF(*(f"_{i}" for i in positions))
+            each = (
+                F.expr(f"({i} AS position, count(*) - count(_{i}) AS n_nulls, count(DISTINCT _{i}) AS n_distinct)")
+                for i in positions
+            )
+            totals = rows.agg(F.count("*").alias("n_rows"), F.array(*each).alias("columns"))
+            return totals.select(F.lit(table).alias("table_name"), "n_rows", F.inline("columns"))
+
+        counted = self.columns().join(reduce(DataFrame.union, map(figures, self._served)), ["table_name", "position"])
+        return counted.select(*CATALOG_COLUMNS, "n_rows", "n_nulls", "n_distinct")
+
     def query(self, text: str | None, max_rows: int | None = MAX_RESPONSE_ROWS) -> DataFrame:
         """The lazy result of one query, cut to ``max_rows`` unless that is ``None``.
 
@@ -127,11 +169,13 @@ class ReadOnlySql:
             answered = answered.union(pin(small_table(self._spark, rows, ANSWER_COLUMNS)))
         return answered
 
+    def _serve(self, table: str, rows: DataFrame) -> None:
+        rows.createTempView(public_name(table))
+        self._served[public_name(table)] = rows
+
     def _plan(self, text: str | None) -> DataFrame:
         if not text or text.isspace():
             raise QueryError(text, "the text is empty")
-        if _LITERAL_OR_COMMENT.sub("", text).count(";") > 1:
-            raise QueryError(text, "only one statement is allowed")
         try:
             # Spark runs a command as soon as it sees it. Its grammar lets only a single query follow
             # DESCRIBE QUERY, so writes, definitions and stacked statements fail here, unexecuted.
@@ -139,6 +183,27 @@ class ReadOnlySql:
             rows = self._session.sql(text)
         except (PySparkException, Py4JJavaError) as error:
             raise QueryError(text, error) from error
-        if _RUNS_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
+        if text.count(";") > 1 and list(islice(self._tokens_from_the_end(text), 2)) == [";", ";"]:
+            raise QueryError(text, "only one statement is allowed")
+        plan = rows._jdf.queryExecution().analyzed()
+        if _reads_other_tables(plan):
+            raise QueryError(text, "it reads a table that is not served")
+        if _RUNS_CODE.search(plan.toJSON()):
             raise QueryError(text, "scripts and Java calls are not allowed")
         return rows
+
+    def _tokens_from_the_end(self, text: str) -> Iterator[str]:
+        """Spark's own lexer knows every kind of literal and comment. It expects upper case."""
+        apache, antlr = self._spark._jvm.org.apache, self._spark._jvm.org.antlr
+        lexer = apache.spark.sql.catalyst.parser.SqlBaseLexer(antlr.v4.runtime.CharStreams.fromString(text.upper()))
+        return (token.getText() for token in reversed(lexer.getAllTokens()) if token.getChannel() == 0)
+
+
+def _reads_other_tables(plan: JavaObject) -> bool:
+    """Whether a resolved plan, subqueries included, reads anything but the session's own temporary views."""
+    if plan.nodeName() == "View":
+        return not plan.isTempView() or plan.desc().identifier().database().isDefined()
+    if plan.children().isEmpty() and plan.nodeName() not in _SELF_CONTAINED:
+        return True
+    below = (plans.apply(i) for plans in (plan.children(), plan.subqueries()) for i in range(plans.size()))
+    return any(map(_reads_other_tables, below))

@@ -9,16 +9,26 @@ from pagelag.plans.duckdb_sql import CATEGORY_REPORT, WIKI_CTES
 from pagelag.plans.rebuild import bootstrap
 from pagelag.schemas import INPUT_TABLES
 from pagelag.serving import duckdb_sql as sql
-from pagelag.serving import jobs, responses
+from pagelag.serving import jobs, responses, saved_queries
 from pagelag.serving import sql as read_only
 from pagelag.serving.lookup import lookup_category
 from pagelag.serving.sql import QueryError, ReadOnlySql
 from pagelag.sources.tables import small_table
 from pagelag.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_rows, job_name, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    duckdb_rows,
+    job_name,
+    largest_task_share,
+    rows_of,
+    run_duckdb,
+    settings,
+)
 
 CASES = [
     (jobs.category_lookup, sql.CATEGORY_LOOKUP),
+    (jobs.served_catalog, sql.SERVED_CATALOG),
     (jobs.sql_namespace_rollup, sql.NAMESPACE_ROLLUP),
     (jobs.sql_maintenance_lists, sql.MAINTENANCE_LISTS),
     (jobs.sql_older_than_category, sql.OLDER_THAN_CATEGORY),
@@ -73,6 +83,10 @@ def test_a_single_lookup_is_capped(spark):
         ("SELECT page_namespace FROM wiki_page EXCEPT SELECT pl_from_namespace FROM wiki_pagelinks", 1),
         ("SELECT * FROM wiki_page p WHERE NOT EXISTS (SELECT 1 FROM page_links WHERE source_page_id = page_id)", 4),
         ("TABLE table_dates", 0),
+        ("SELECT 1 /* a /* b */ ; */;", 1),
+        (r"SELECT r'\' AS a, ';' AS b;", 1),
+        ("SELECT * FROM range(2), VALUES (1), (2) AS t(n), LATERAL explode(array(n, 0)) -- ;\n;", 8),
+        ("WITH RECURSIVE t(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM t WHERE n < 3) TABLE t", 3),
         ("SELECT named_struct('a', 1, 'a', DATE '2020-02-01')", 1),
     ],
 )
@@ -90,6 +104,7 @@ def test_queries_are_answered(reader, text, n_rows):
         "SELEKT 1",
         "SELECT colour FROM wiki_page",
         "SELECT 1;;",
+        "SELECT 1; /* a /* b */ */ ; -- c",
         "SELECT 1; DROP VIEW page_links",
         "SELECT 1) UNION ALL (SELECT 2",
         "DROP VIEW page_links",
@@ -121,6 +136,66 @@ def test_files_and_the_callers_views_are_out_of_reach(spark, reader, golden_dir)
     assert reader.query("SELECT 1").sparkSession is spark
 
 
+@pytest.fixture(scope="module")
+def foreign_tables(spark):
+    spark.range(1).toDF("salary").write.saveAsTable("payroll")
+    spark.sql("CREATE VIEW payroll_view AS SELECT 1 AS salary")
+    spark.range(1).createGlobalTempView("wiki_page")
+    yield
+    for statement in ("DROP TABLE payroll", "DROP VIEW payroll_view", "DROP VIEW global_temp.wiki_page"):
+        spark.sql(statement)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "TABLE payroll",
+        "TABLE payroll_view",
+        "TABLE global_temp.wiki_page",
+        "SELECT wage FROM spark_catalog.default.payroll",
+        "SELECT * FROM IDENTIFIER('pay' || 'roll')",
+        "SELECT (SELECT (SELECT count(*) FROM payroll)) FROM wiki_page",
+        "WITH wiki_page AS (TABLE payroll) TABLE wiki_page",
+    ],
+)
+def test_tables_that_are_not_served_are_out_of_reach(reader, foreign_tables, text):
+    answer = reader.answer(text)
+    assert answer.status == "error" and "salary" not in answer.response
+
+
+def test_only_the_ten_tables_are_served_and_listed(spark, warehouse):
+    warehouse.store("dump_quarantine", spark.range(1))
+    reader = ReadOnlySql.over_warehouse(warehouse, {"page": "wiki_page"})
+    assert len(reader.tables()) == 10 and "page" not in reader.tables()
+    assert [reader.answer(f"TABLE {name}").status for name in ("page", "dump_quarantine")] == ["ok", "error"]
+
+
+def test_bad_bytes_never_pass_for_text(reader):
+    answer = reader.answer("SELECT X'C0AF' AS a, CAST(X'C0AF' AS STRING) AS b, array(X'C0AF') AS c")
+    assert json.loads(answer.response) == [{"a": None, "b": None, "c": [None]}]
+    assert reader.answer("SELECT map(X'C0AF', 1)").status == "error"
+
+
+@pytest.mark.parametrize(
+    ("text", "statement"),
+    [
+        (saved_queries.maintenance_lists, sql.MAINTENANCE_LISTS),
+        (saved_queries.older_than_category, sql.OLDER_THAN_CATEGORY),
+    ],
+    ids=job_name,
+)
+def test_saved_queries_give_the_same_when_their_hot_keys_are_sliced(spark, as_if_large, awkward_dir, text, statement):
+    result = ReadOnlySql.over_folder(spark, awkward_dir).query(text(rows_per_slice=10), max_rows=None)
+    assert_matches_sql(result, awkward_dir, statement)
+
+
+def test_the_join_of_the_saved_queries_spreads_a_hot_key(spark, as_if_large):
+    tables = "links AS (SELECT if(id % 3 = 0, 0, id) AS key, id FROM range(30000)), pages(key) AS (FROM range(30000))"
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = spark.sql(f"WITH {tables} FROM ({saved_queries._salted_join('links', 'pages', 'key', 'id', 200)})")
+        assert largest_task_share(joined) < 0.05
+
+
 def test_the_environment_is_out_of_reach(reader):
     assert json.loads(reader.answer("SELECT '${env:PATH}' AS text").response) == [{"text": "${env:PATH}"}]
 
@@ -129,7 +204,7 @@ def test_values_take_the_response_format(reader):
     text = """SELECT NULL AS n, X'41' AS b, X'FF' AS bad, DATE '2020-02-01' AS d, 1.50 AS `a.b`, 2.5D AS n,
               TIMESTAMP_NTZ '2020-02-01 10:11:12' AS t, array(struct(1.0 AS x)) AS list, map(1, X'42') AS m"""
     assert json.loads(reader.answer(text).response) == [
-        {"n": None, "b": "A", "bad": "�", "d": "2020-02-01", "a.b": "1.50", "n_2": 2.5}
+        {"n": None, "b": "A", "bad": None, "d": "2020-02-01", "a.b": "1.50", "n_2": 2.5}
         | {"t": "2020-02-01 10:11:12", "list": [{"x": "1.0"}], "m": {"1": "B"}}
     ]
 
@@ -150,7 +225,14 @@ def test_the_request_log_is_answered_in_query_order(spark, sample_dir):
     served = json.loads(by_text["SELECT * FROM category_report ORDER BY category_rank;"].response)
     report = duckdb_rows(sample_dir, f"{CATEGORY_REPORT} ORDER BY category_rank")
     assert [tuple(record.values()) for record in served] == report
-    assert by_text["DROP TABLE category_report"].status == "error"
+    queries = {2, 7, 8, 9, 10, 11, 14, 15, 18, 19, 23, 26}
+    for answer in answers:
+        text = texts[answer.request_id]
+        if answer.request_id in queries:
+            columns, rows = run_duckdb(sample_dir, f"WITH {sql.DERIVED_CTES} FROM ({text.strip('; ')}\n) LIMIT 100")
+            assert answer[1:4] == ("ok", len(rows), len(columns)) and len(json.loads(answer.response)) == len(rows)
+        else:
+            assert answer[1:4] == ("error", None, None) and (text or "") in answer.response
 
 
 def test_one_query_comes_back_as_json_records(spark, golden_dir):
