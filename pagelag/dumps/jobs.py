@@ -62,7 +62,8 @@ def load_dump(dumps: DumpSource, table: str, warehouse: str | None = None) -> Da
     The stored table keeps every declared column. Damaged dumps are refused whole and logged with the
     reason. Without a sound one, the stored table stays as it is and no rows are returned.
     """
-    dump, _ = dumps.newest_sound(table)
+    with Warehouse(dumps.spark, warehouse).transaction() as transaction:
+        dump, _ = dumps.load_newest(transaction, table)
     if dump is None:
         return small_table(dumps.spark, [], BASE_TABLES[table])
-    return conform(Warehouse(dumps.spark, warehouse).store(table, dumps.read(dump)), BASE_TABLES[table])
+    return conform(transaction.read(table), BASE_TABLES[table])

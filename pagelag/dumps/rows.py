@@ -42,20 +42,20 @@ def dump_columns(table: str, declared: Iterable[Row]) -> tuple[DumpColumn, ...]:
 
 def split_tuples(good_lines: DataFrame, *keep: str) -> DataFrame:
     """One row per tuple of well-formed lines of known ``width``: the columns to ``keep``, and its ``values``."""
-    rows = good_lines.select(*keep, "width", fields(F.col("line_text")).alias("values"))
-    # Cutting in two stages means that no tuple's row ever carries the values of a whole long line.
-    for length in (f"{TUPLES_PER_RUN} * width", "width"):
-        starts = rows.withColumn("start", F.expr(f"explode(sequence(1, size(values), {length}))"))
-        rows = starts.selectExpr(*keep, "width", f"slice(values, start, {length}) AS values")
-    return rows
+    return _cut_into_tuples(good_lines.select(*keep, "width", fields(F.col("line_text")).alias("values")), keep)
 
 
 def parse_rows(good_lines: DataFrame, columns: Sequence[DumpColumn]) -> DataFrame:
-    """The typed rows of one dump's well-formed data lines. Of a name declared twice, the first counts."""
+    """The typed rows of one dump's well-formed data lines."""
+    return typed_rows(good_lines.select(fields(F.col("line_text")).alias("values")), columns)
+
+
+def typed_rows(lines: DataFrame, columns: Sequence[DumpColumn]) -> DataFrame:
+    """The typed rows in the written ``values`` of whole lines. Of a name declared twice, the first counts."""
     typed = {}
     for offset, (name, data_type) in enumerate(columns):
         typed.setdefault(name, typed_value(F.get("values", offset), data_type).alias(name))
-    return split_tuples(good_lines.withColumn("width", F.lit(len(columns)))).select(*typed.values())
+    return _cut_into_tuples(lines.withColumn("width", F.lit(len(columns)))).select(*typed.values())
 
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -66,6 +66,14 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _cut_into_tuples(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    # Cutting in two stages means that no tuple's row ever carries the values of a whole long line.
+    for length in (f"{TUPLES_PER_RUN} * width", "width"):
+        starts = rows.withColumn("start", F.expr(f"explode(sequence(1, size(values), {length}))"))
+        rows = starts.selectExpr(*keep, "width", f"slice(values, start, {length}) AS values")
+    return rows
+
+
 def _spark_type(column: Row) -> str:
     name, precision, scale = re.match(r"(\w*)(?:\((\d+)(?:,(\d+))?)?", column.declared_type.lower()).groups()
     if name in ("decimal", "numeric") and int(precision or 10) <= MAX_DECIMAL_DIGITS:

@@ -4,34 +4,34 @@ import logging
 import math
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pagelag.dumps.rows import DumpColumn, dump_columns, parse_rows
-from pagelag.dumps.validation import SOUND, outline, verdicts
-from pagelag.functions.dump_syntax import is_data_line
+from pagelag.dumps.headers import gather_header, parse_header
+from pagelag.dumps.rows import DumpColumn, dump_columns, parse_rows, typed_rows
+from pagelag.dumps.validation import outline, verdicts
+from pagelag.functions.dump_syntax import checked_fields, is_data_line
 from pagelag.functions.file_names import dump_file_name
 from pagelag.schemas import DEFAULT_WIKI, NEEDED_COLUMNS
-from pagelag.session import in_parallel, shuffle_partitions
+from pagelag.session import in_parallel
 from pagelag.sources.files import Folder
-from pagelag.sources.scratch import pin
+from pagelag.sources.warehouse import Transaction
 
 log = logging.getLogger(__name__)
 
-# The newest dump is often still incomplete, so the one before it is checked at the same time.
-DUMPS_CHECKED_AT_ONCE = 2
-
-# Gzip cannot be split. Files that are larger, and too few to keep the cluster busy, are inflated once into a
-# scratch table and parsed from there.
+# Gzip cannot be split. The lines of a larger part are dealt out over the cluster as soon as they are inflated.
 MAX_GZIP_BYTES_PER_TASK = 4 << 20
 
+# A header is first looked for in this many lines. Only a dump that has none there is searched to its end.
+LINES_BEFORE_DATA = 100
+
 _ABSENT = "absent: no lines have landed"
 
 # How the decompressors report a corrupt file. Any other read error may be an outage, and must fail the run
@@ -75,26 +75,45 @@ class DumpSource(ABC):
     def _data_lines(self, table: str, day: date) -> DataFrame:
         """The dump's data lines, each once."""
 
+    def _open(self, table: str, day: date) -> Dump:
+        """Judge a dump as far as is needed before :meth:`_store` can take over."""
+        return self._inspect(table, day)
+
+    def _store(self, transaction: Transaction, dump: Dump) -> Dump:
+        """Replace the dump's table, unless the dump turns out to be damaged."""
+        transaction.replace(dump.table, self.read(dump))
+        return dump
+
     def check(self, table: str, day: date) -> Dump:
         """Validate one dump in full. A damaged or absent one is logged with the reason."""
-        dump = self._inspect(table, day)
-        if not dump.is_sound:
-            log.warning("Refusing the %s dump of %s: %s", table, day, dump.problem)
-        return dump
+        return _logged(self._inspect(table, day))
 
     def check_all(self, wanted: Iterable[tuple[str, date]]) -> list[Dump]:
         return in_parallel(self.spark, [partial(self.check, table, day) for table, day in wanted])
 
-    def newest_sound(self, table: str, among: Iterable[date] | None = None) -> tuple[Dump | None, list[Dump]]:
-        """The newest sound dump, if any, and the newer ones that were refused. The search goes back in time."""
-        days = sorted(self.dates(table) if among is None else among, reverse=True)
-        refused = []
-        for start in range(0, len(days), DUMPS_CHECKED_AT_ONCE):
-            for dump in self.check_all((table, day) for day in days[start : start + DUMPS_CHECKED_AT_ONCE]):
-                if dump.is_sound:
-                    return dump, refused
-                refused.append(dump)
-        return None, refused
+    def newest_sound(self, table: str) -> tuple[Dump | None, list[Dump]]:
+        """The newest sound dump, if any, and the newer ones that were refused."""
+        return _search_back(partial(self.check, table), self.dates(table))
+
+    def load_newest(
+        self, transaction: Transaction, table: str, among: Iterable[date] | None = None
+    ) -> tuple[Dump | None, list[Dump]]:
+        """Replace a table with its newest sound dump. Returns that dump, if any, and those that were refused."""
+
+        def load(day: date) -> Dump:
+            dump = self._open(table, day)
+            return _logged(self._store(transaction, dump) if dump.is_sound else dump)
+
+        return _search_back(load, self.dates(table) if among is None else among)
+
+    def load_all(self, transaction: Transaction, wanted: Iterable[tuple[str, date]]) -> list[Dump]:
+        """Replace several tables with their dumps. If any is refused, the whole transaction is discarded."""
+        dumps = in_parallel(self.spark, [partial(self._open, table, day) for table, day in wanted])
+        if all(dump.is_sound for dump in dumps):
+            dumps = in_parallel(self.spark, [partial(self._store, transaction, dump) for dump in dumps])
+        if not all(dump.is_sound for dump in dumps):
+            transaction.discard()
+        return [_logged(dump) for dump in dumps]
 
     def read(self, dump: Dump) -> DataFrame:
         """The typed rows of a sound dump, with every column that it declares."""
@@ -133,34 +152,53 @@ class LandingFolder(DumpSource):
     A dump is one gzipped file, or a folder of gzipped parts that are in line order when sorted by name.
     Parts are read in parallel. The two path segments may be written as ``dump_date=...`` and
     ``file_name=...``, as a partitioned Spark write leaves them.
+
+    Loading inflates and matches each byte once. The rows go to a folder that no reader knows yet while the bad
+    lines are counted, and that folder becomes the table only if there were none.
     """
 
     def __init__(self, spark: SparkSession, root: str, wiki: str = DEFAULT_WIKI):
         super().__init__(spark, wiki)
         self._folder = Folder(spark, root)
-        self._opened: dict[str, DataFrame] = {}
 
     def dates(self, table: str) -> list[date]:
         return sorted(self._paths(table))
 
     def _inspect(self, table: str, day: date) -> Dump:
-        path = self._paths(table).get(day)
-        if path is None:
+        if not (parts := self._parts(table, day)):
             return Dump(table, day, _ABSENT)
         name = {"file_name": F.lit(dump_file_name(self.wiki, table)), "dump_date": F.lit(day)}
-        try:
-            # Every check opens the files anew, in case they were downloaded again. Reading uses what was checked.
-            self._opened[path] = self._read_lines(path)
-            return _judge(table, day, outline(self._opened[path].withColumns(name)))
-        except Py4JJavaError as error:
-            if corruption := _CORRUPT_GZIP.search(str(error)):
-                return Dump(table, day, f"unreadable: {corruption[1]}")
-            raise
+        return _unless_corrupt(table, day, lambda: _judge(table, day, outline(self._lines(parts).withColumns(name))))
 
     def _data_lines(self, table: str, day: date) -> DataFrame:
-        path = self._paths(table)[day]
-        lines = self._opened[path] if path in self._opened else self._read_lines(path)
-        return lines.where(is_data_line(F.col("line_text")))
+        return self._lines(self._parts(table, day)).where(is_data_line(F.col("line_text")))
+
+    def _open(self, table: str, day: date) -> Dump:
+        if not (parts := self._parts(table, day)):
+            return Dump(table, day, _ABSENT)
+
+        def read_header() -> Dump:
+            start = self._read_text([min(parts)]).coalesce(1).limit(LINES_BEFORE_DATA)
+            header = parse_header(start.agg(gather_header(F.col("line_text")).alias("header_lines"))).collect()[0]
+            return _judge_header(table, day, header.columns) if header.columns else self._inspect(table, day)
+
+        return _unless_corrupt(table, day, read_header)
+
+    def _store(self, transaction: Transaction, dump: Dump) -> Dump:
+        checked, seen = checked_fields(F.col("line_text"), len(dump.columns)), Observation()
+        counts = F.count("*").alias("n_lines"), F.count("fault").alias("n_bad"), F.collect_set("fault").alias("faults")
+        lines = self._data_lines(dump.table, dump.dump_date).select(checked).observe(seen, *counts)
+
+        def write() -> Dump:
+            rows = typed_rows(lines.where("fault IS NULL"), dump.columns)
+            transaction.replace_if(dump.table, rows, lambda: not seen.get["n_bad"])
+            return replace(dump, problem=_bad_lines(**seen.get)) if seen.get["n_bad"] else dump
+
+        return _unless_corrupt(dump.table, dump.dump_date, write)
+
+    def _parts(self, table: str, day: date) -> dict[str, int]:
+        path = self._paths(table).get(day)
+        return Folder(self.spark, path).file_sizes() if path else {}
 
     def _paths(self, table: str) -> dict[date, str]:
         name = dump_file_name(self.wiki, table)
@@ -171,29 +209,65 @@ class LandingFolder(DumpSource):
                 paths[date.fromisoformat(match[1])] = f"{self._folder.path}/{match[0]}"
         return paths
 
-    def _read_lines(self, path: str) -> DataFrame:
+    def _lines(self, parts: dict[str, int]) -> DataFrame:
+        small = [path for path, n_bytes in parts.items() if n_bytes <= MAX_GZIP_BYTES_PER_TASK]
+        large = {path: n_bytes for path, n_bytes in parts.items() if n_bytes > MAX_GZIP_BYTES_PER_TASK}
+        lines = [self._read_text(small)] if small else []
+        if large:
+            n_tasks = math.ceil(2 * sum(large.values()) / MAX_GZIP_BYTES_PER_TASK)
+            lines.append(self._read_text(list(large)).repartition(n_tasks, "line_no"))
+        return reduce(DataFrame.union, lines)
+
+    def _read_text(self, paths: list[str]) -> DataFrame:
         # One task reads a gzipped part from start to end, so the ids rise in line order within each part.
         place = F.struct(F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("id"))
-        lines = self.spark.read.text(path, lineSep="\n")
-        lines = lines.select(place.alias("line_no"), F.col("value").alias("line_text"))
-        n_files, n_bytes = Folder(self.spark, path).size()
-        if n_bytes <= n_files * MAX_GZIP_BYTES_PER_TASK or n_files >= self.spark.sparkContext.defaultParallelism:
-            return lines
-        n_tasks = max(shuffle_partitions(self.spark), math.ceil(n_bytes / MAX_GZIP_BYTES_PER_TASK))
-        return pin(lines.repartition(n_tasks, "line_no"))
+        return self.spark.read.text(paths, lineSep="\n").select(place, "value").toDF("line_no", "line_text")
+
+
+def _search_back(attempt: Callable[[date], Dump], days: Iterable[date]) -> tuple[Dump | None, list[Dump]]:
+    """An older dump is opened only after the newer one was refused."""
+    refused = []
+    for dump in map(attempt, sorted(days, reverse=True)):
+        if dump.is_sound:
+            return dump, refused
+        refused.append(dump)
+    return None, refused
+
+
+def _logged(dump: Dump) -> Dump:
+    if not dump.is_sound:
+        log.warning("Refusing the %s dump of %s: %s", dump.table, dump.dump_date, dump.problem)
+    return dump
+
+
+def _unless_corrupt(table: str, day: date, read: Callable[[], Dump]) -> Dump:
+    try:
+        return read()
+    except Py4JJavaError as error:
+        if corruption := _CORRUPT_GZIP.search(str(error)):
+            return Dump(table, day, f"unreadable: {corruption[1]}")
+        raise
 
 
 def _judge(table: str, day: date, outlined: DataFrame) -> Dump:
     verdict = next(iter(verdicts(outlined).collect()), None)
     if verdict is None:
         return Dump(table, day, _ABSENT)
-    columns = dump_columns(table, verdict.columns)
+    dump = _judge_header(table, day, verdict.columns)
+    if dump.is_sound and verdict.n_bad_lines:
+        return replace(dump, problem=_bad_lines(verdict.n_insert_lines, verdict.n_bad_lines, verdict.reasons))
+    return dump
+
+
+def _judge_header(table: str, day: date, declared: list[Row]) -> Dump:
+    columns = dump_columns(table, declared)
     missing = sorted(set(NEEDED_COLUMNS.get(table, ())) - {column.name for column in columns})
     if not columns:
         return Dump(table, day, "no_header: it declares no columns")
     if missing:
         return Dump(table, day, f"missing_column: it lacks {', '.join(missing)}")
-    if verdict.status != SOUND:
-        counts = f"{verdict.n_bad_lines} of {verdict.n_insert_lines} data lines"
-        return Dump(table, day, f"{verdict.status}: {counts} are bad ({', '.join(verdict.reasons)})")
     return Dump(table, day, columns=columns)
+
+
+def _bad_lines(n_lines: int, n_bad: int, faults: Iterable[str]) -> str:
+    return f"bad_lines: {n_bad} of {n_lines} data lines are bad ({', '.join(sorted(faults))})"

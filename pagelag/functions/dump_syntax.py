@@ -56,6 +56,24 @@ def fields(line: Column) -> Column:
     return F.regexp_extract_all(F.decode(line.cast("binary"), _BYTE_CHARSET), F.lit(_NEXT_FIELD), 1)
 
 
+def checked_fields(line: Column, width: int) -> Column:
+    """Generate a data line's ``values``, as :func:`fields`, if all its tuples have ``width`` values, else its ``fault``.
+
+    One match per tuple both checks and splits it, where :func:`line_shape` and :func:`fields` take a pass each.
+    The line must not hold a line feed, which is used to part the values.
+    """
+    next_tuple = rf"(?:{_STATEMENT_START}|\G,)\({','.join([f'({_VALUE})'] * width)}\)(?:;\z)?+"
+    one_per_line = "".join(f"${group}\n" for group in range(1, width + 1))
+
+    def values_or_fault(parted: Column) -> Column:
+        regular = line.endswith(";") & parted.endswith("\n")
+        values = F.split(F.btrim(parted, F.lit("\n")), "\n")
+        return F.struct(F.when(regular, values).alias("values"), F.when(~regular, _fault(line)).alias("fault"))
+
+    parted = F.regexp_replace(F.decode(line.cast("binary"), _BYTE_CHARSET), next_tuple, one_per_line)
+    return F.inline(F.array(_let(parted, values_or_fault)))
+
+
 def typed_value(field: Column, data_type: str) -> Column:
     """Convert a written value. Bare ``NULL`` and values that do not fit ``data_type`` become null."""
     if data_type == "binary":
@@ -75,14 +93,16 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _shape(line: Column, width: Column, marked: Column) -> Column:
     regular = line.endswith(";") & ~marked.endswith(";")
-    fault = (
-        F.when(regular, None)
-        .when(line.rlike(rf"{_STATEMENT_START}{_TUPLE}(?:,{_TUPLE})*+;\z"), "wrong_field_count")
+    counts = F.when(regular, width).alias("width"), F.when(regular, F.octet_length(marked)).alias("n_tuples")
+    return F.struct(*counts, F.when(~regular, _fault(line)).alias("fault"))
+
+
+def _fault(line: Column) -> Column:
+    return (
+        F.when(line.rlike(rf"{_STATEMENT_START}{_TUPLE}(?:,{_TUPLE})*+;\z"), "wrong_field_count")
         .when(line.rlike(rf"^(?:[^';]++|{_TEXT}|;(?!\z))*+;\z"), "malformed")
         .otherwise("cut_short")
     )
-    counts = F.when(regular, width).alias("width"), F.when(regular, F.octet_length(marked)).alias("n_tuples")
-    return F.struct(*counts, fault.alias("fault"))
 
 
 def _between_quotes(field: Column) -> Column:

@@ -7,7 +7,7 @@ leaves readers with the old state, and the next run finds the same tables stale
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -46,10 +46,10 @@ def refresh(warehouse: Warehouse, polls: DataFrame, dumps: DumpSource, rules: Ru
     with warehouse.transaction() as transaction:
         offer = latest_offer(polls, stored_ledger(transaction), dumps.wiki)
         outcomes = {table: Outcome(table, day, status) for table, (day, status) in offer.items()}
-        stale = dumps.check_all((table, day) for table, (day, status) in offer.items() if status == STALE)
+        stale = dumps.load_all(transaction, [(table, day) for table, (day, status) in offer.items() if status == STALE])
         all_sound = all(dump.is_sound for dump in stale)
         if all_sound:
-            load_dumps(transaction, dumps, stale, rules)
+            finish_loads(transaction, stale, rules)
     for dump in stale:
         reason = None if all_sound else dump.problem or "called off: another dump was refused"
         outcomes[dump.table] = Outcome(dump.table, dump.dump_date, LOADED if all_sound else FAILED, reason)
@@ -58,13 +58,8 @@ def refresh(warehouse: Warehouse, polls: DataFrame, dumps: DumpSource, rules: Ru
     return list(outcomes.values())
 
 
-def load_dumps(transaction: Transaction, source: DumpSource, dumps: Sequence[Dump], rules: Rules) -> None:
-    """Replace base tables with sound dumps, rebuild once if all four tables exist, and log the loads."""
-
-    def load(dump: Dump) -> None:
-        transaction.replace(dump.table, source.read(dump))
-
-    in_parallel(source.spark, [partial(load, dump) for dump in dumps])
+def finish_loads(transaction: Transaction, dumps: Sequence[Dump], rules: Rules) -> None:
+    """After ``dumps`` were loaded, rebuild once if all four base tables exist, and log the loads."""
     if dumps and all(table in transaction for table in BASE_TABLES):
         rebuild_derived(transaction, rules)
     record_loads(transaction, {dump.table: dump.dump_date for dump in dumps})

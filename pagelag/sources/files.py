@@ -31,6 +31,11 @@ class Folder:
         summary = self._fs.getContentSummary(self._location)
         return summary.getFileCount(), summary.getLength()
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of this file, or of each file in this folder that is not hidden, by path and in its order."""
+        files = ((status.getPath().toString(), status.getLen()) for status in self._fs.listStatus(self._location))
+        return {path: size for path, size in sorted(files) if not path.rpartition("/")[2].startswith(("_", "."))}
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

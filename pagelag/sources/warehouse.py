@@ -12,7 +12,7 @@ earlier keeps working. A warehouse has one writer at a time.
 
 import dataclasses
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +78,7 @@ class Warehouse:
     def transaction(self) -> Iterator["Transaction"]:
         """Publish all writes of the block at its end. If it fails, or changes nothing, nothing is."""
         start = self.snapshot()
-        transaction = Transaction(self, start.version + 1, dict(start.tables), dict(start.marks))
+        transaction = Transaction(self, start.version + 1, dict(start.tables), dict(start.marks), start)
         try:
             yield transaction
         except Exception:
@@ -92,7 +92,11 @@ class Warehouse:
     def write_files(self, name: str, rows: DataFrame) -> OwnFolder:
         """Write rows of table ``name`` to a new folder, which no reader sees before a commit names it."""
         folder = self.folder.new_subfolder(f"tables/{name}")
-        rows.write.parquet(folder.path)
+        try:
+            rows.write.parquet(folder.path)
+        except Exception:
+            folder.remove()
+            raise
         return folder
 
     def superseded_folders(self) -> list[str]:
@@ -155,6 +159,7 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next version of a warehouse while it is written. It reads its own writes."""
 
+    start: Snapshot
     _written: list[OwnFolder] = dataclasses.field(default_factory=list)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -162,6 +167,15 @@ class Transaction(Snapshot):
         self.tables[name] = StoredTable(rows.schema.toNullable().toDDL(), [self._write(name, rows)])
         return self.read(name)
 
+    def replace_if(self, name: str, rows: DataFrame, is_acceptable: Callable[[], bool]) -> None:
+        """Write ``rows``, and only then ask whether they are to replace the table. If not, they are removed."""
+        folder = self.warehouse.write_files(name, rows)
+        self._written.append(folder)
+        if is_acceptable():
+            self.tables[name] = StoredTable(rows.schema.toNullable().toDDL(), [folder.name])
+        else:
+            folder.remove()
+
     def attach(self, name: str, path: str, schema: str) -> None:
         """Make existing Parquet files a table without copying them. They are never changed."""
         self.tables[name] = StoredTable(schema, [Folder(self.warehouse.spark, path).path])
@@ -194,7 +208,8 @@ class Transaction(Snapshot):
             self.replace(name, self.read(name))
 
     def discard(self) -> None:
-        """Remove the folders that this transaction wrote."""
+        """Undo everything that this transaction did so far, and remove the folders that it wrote."""
+        self.tables, self.marks = dict(self.start.tables), dict(self.start.marks)
         while self._written:
             self._written.pop().remove()
 

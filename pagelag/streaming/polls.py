@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pagelag.dumps.listing import polls_of, tracked_dumps
 from pagelag.dumps.sources import Dump, DumpSource
 from pagelag.plans.rules import STANDARD, Rules
-from pagelag.refresh.daily import load_dumps
+from pagelag.refresh.daily import finish_loads
 from pagelag.refresh.ledger import ledger_dates
 from pagelag.schemas import BASE_TABLES
 from pagelag.session import in_parallel
@@ -33,12 +33,12 @@ def refresh_from_polls(polls: DataFrame, dumps: DumpSource, warehouse: Warehouse
         listed = tracked_dumps(batch).select("table_name", "listed_date").distinct().collect()
         loaded = ledger_dates(transaction)
 
-        def choose(table: str) -> tuple[Dump | None, list[Dump]]:
+        def load(table: str) -> tuple[Dump | None, list[Dump]]:
             days = [day for name, day in listed if name == table and (table not in loaded or day > loaded[table])]
-            return dumps.newest_sound(table, days)
+            return dumps.load_newest(transaction, table, days)
 
-        choices = in_parallel(warehouse.spark, [partial(choose, table) for table in BASE_TABLES])
-        load_dumps(transaction, dumps, [dump for dump, _ in choices if dump], rules)
+        choices = in_parallel(warehouse.spark, [partial(load, table) for table in BASE_TABLES])
+        finish_loads(transaction, [dump for dump, _ in choices if dump], rules)
         if skipped := [(dump.table, dump.dump_date, dump.problem) for _, refused in choices for dump in refused]:
             rows = small_table(warehouse.spark, skipped, _SKIPPED_COLUMNS)
             transaction.merge(SKIPPED, rows, ["table_name", "dump_date"])

@@ -8,15 +8,17 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pagelag.dumps import duckdb_sql as sql
 from pagelag.dumps import jobs, sources, validation
 from pagelag.dumps.sources import LandingFolder, LineArchive
+from pagelag.functions.dump_syntax import checked_fields
 from pagelag.schemas import BASE_TABLES, INPUT_TABLES
 from pagelag.sources.tables import read_table, small_table
 from pagelag.sources.warehouse import Warehouse
 from tests import wikis
-from tests.support import assert_matches_sql, assert_same_rows, executed_plan, job_name, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, job_name, planned, rows_of
 
 DAY, LATER = date(2024, 4, 1), date(2024, 4, 20)
 
@@ -33,8 +35,9 @@ CATEGORY_HEADER = wikis.dump_text("category", [], ["cat_id", "cat_title", "cat_p
 
 
 def read_landed(spark, landing, table):
-    source = LandingFolder(spark, str(landing))
-    return source.read(source.check(table, DAY))
+    with Warehouse(spark).transaction() as transaction:
+        LandingFolder(spark, str(landing)).load_all(transaction, [(table, DAY)])
+    return transaction.read(table)
 
 
 @pytest.mark.parametrize(("job", "statement"), CASES, ids=job_name)
@@ -111,10 +114,22 @@ def test_a_large_file_with_long_lines_is_spread_before_it_is_parsed(spark, tmp_p
     wikis.land(tmp_path, "pagelinks", DAY, wikis.dump_text("pagelinks", rows, per_line=20_000))
     loaded = read_landed(spark, tmp_path, "pagelinks")
     assert len(loaded.inputFiles()) > 1
-    assert "Python" not in executed_plan(loaded)
     assert_same_rows(loaded.collect(), rows)
 
 
+def test_a_load_takes_one_pass_and_spreads_a_large_part_among_small_ones(spark, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(sources, "MAX_GZIP_BYTES_PER_TASK", 2000)
+    monkeypatch.setattr(LandingFolder, "_inspect", lambda *_: pytest.fail("a second pass was made"))
+    rows = [wikis.category(i, f"C{i}", i) for i in range(3000)]
+    lines, folder = wikis.dump_text("category", rows), tmp_path / str(LATER) / "demowiki-latest-category.sql.gz"
+    folder.mkdir(parents=True)
+    for number, part in enumerate([lines[:-100], *([line] for line in lines[-100:])]):
+        (folder / f"part-{number:03}.gz").write_bytes(gzip.compress("\n".join(part).encode()))
+    wikis.land(tmp_path, "category", DAY, lines)
+    assert rows_of(jobs.load_dump(LandingFolder(spark, str(tmp_path)), "category")) == rows
+    assert len(written) == 1 and planned(written).count("Exchange") == 1 and "Python" not in planned(written)
+
+
 def test_parts_are_read_in_name_order(spark, tmp_path):
     rows = [wikis.category(i, f"C{i}", i) for i in range(30)]
     folder = tmp_path / "landing" / f"dump_date={DAY}" / "file_name=demowiki-latest-category.sql.gz"
@@ -147,8 +162,11 @@ def test_faults_of_data_lines(spark):
         "(1,'a',2); DROP TABLE `page`;": "malformed",
     }
     archive = wikis.archived("category", DAY, [f"INSERT INTO `category` VALUES {text}" for text in faults])
-    outlined = validation.outline(small_table(spark, archive, INPUT_TABLES["dump_lines"]))
+    lines = small_table(spark, archive, INPUT_TABLES["dump_lines"])
+    outlined = validation.outline(lines)
     assert [fault for _, fault in rows_of(outlined.select("line_no", "fault"))] == list(faults.values())
+    checked = lines.select("line_no", checked_fields(F.col("line_text"), 3))
+    assert [fault for _, fault in rows_of(checked.select("line_no", "fault"))] == list(faults.values())
 
 
 def test_only_the_first_closed_header_counts(spark, tmp_path):
@@ -185,6 +203,9 @@ def test_damaged_dumps_are_refused_whole_with_the_reason(spark, tmp_path):
     source = LandingFolder(spark, str(tmp_path))
     sound, refused = source.newest_sound("category")
     assert rows_of(source.read(sound)) == rows[:3]
+    with Warehouse(spark).transaction() as transaction:
+        assert source.load_newest(transaction, "category") == (sound, refused)
+    assert rows_of(transaction.read("category")) == rows[:3] and not transaction.warehouse.superseded_folders()
     kinds = [dump.problem.split(":")[0] for dump in refused]
     assert kinds == ["unreadable", "absent", "missing_column", "no_header", "bad_lines"]
     with pytest.raises(ValueError, match=r"1 of 286 data lines are bad \(cut_short\)"):
