@@ -4,11 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.operators.changes import change_rows, compare_by_key, set_difference
-from pagelag.operators.joins import dimension_join
-from pagelag.plans.links import join_link_target, link_list
-from pagelag.plans.pages import dated_pages
 from pagelag.plans.staleness import wiki_staleness
-from pagelag.sources.scratch import pin, release
 from pagelag.sources.tables import Wiki
 from pagelag.sources.warehouse import Transaction
 
@@ -21,26 +17,14 @@ def link_changes(old_pagelinks: DataFrame, new_pagelinks: DataFrame) -> DataFram
     return set_difference(old_pagelinks.select(*link), new_pagelinks.select(*link))
 
 
-def affected_pages(old: Wiki, new: Wiki) -> DataFrame:
-    """The ids of all pages whose staleness may differ between two states.
+def update_staleness(transaction: Transaction, new: Wiki) -> None:
+    """Bring the stored ``wiki_staleness`` in line with a new state, upserting and deleting only the rows that differ.
 
-    These are the pages that came, went, moved or got another day, the pages that link to the old or new
-    name of one of those, and the pages whose links changed.
+    Dumps are full snapshots, so finding the links that changed would take a shuffle of both link tables. Working
+    out every page's gap takes one scan of the new links and none of the old.
     """
-    changed = set_difference(dated_pages(old.page), dated_pages(new.page))
-    linking = join_link_target(link_list(new.pagelinks), changed).select("source_page_id")
-    relinked = link_changes(old.pagelinks, new.pagelinks).select("pl_from")
-    return changed.select("page_id").union(linking).union(relinked).distinct()
-
-
-def update_staleness(transaction: Transaction, old: Wiki, new: Wiki) -> None:
-    """Move the stored ``wiki_staleness`` from one state to the next, recomputing only the affected pages."""
-    affected = pin(affected_pages(old, new))
-    their_links = dimension_join(new.pagelinks, affected.toDF("pl_from"), "pl_from", "left_semi")
-    stored = transaction.read(WIKI_STALENESS).join(affected, "page_id", "left_semi")
-    comparison = compare_by_key(stored, wiki_staleness(new.page, their_links), ["page_id"])
+    comparison = compare_by_key(transaction.read(WIKI_STALENESS), wiki_staleness(new.page, new.pagelinks), ["page_id"])
     transaction.merge(WIKI_STALENESS, change_rows(comparison, ["page_id"]), ["page_id"])
-    release(affected)
 
 
 def report_changes(old_report: DataFrame, new_report: DataFrame) -> DataFrame:

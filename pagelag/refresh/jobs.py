@@ -112,8 +112,9 @@ def page_history(
             adopt_tables(transaction, data_dir)
             loaded_on = ledger.ledger_dates(transaction).get("page", UNDATED_SNAPSHOT)
             page_versions.record_snapshot(transaction, transaction.read("page"), loaded_on)
-        latest = page_versions.last_snapshot_date(transaction)
-        for dump in archive.check_all(("page", day) for day in archive.dates("page") if day > latest):
+        first, *applied = page_versions.snapshot_dates(transaction)
+        unseen = [day for day in archive.dates("page") if day > first and day not in applied]
+        for dump in archive.check_all(("page", day) for day in unseen):
             if dump.is_sound:
                 page_versions.record_snapshot(transaction, archive.read(dump), dump.dump_date)
     return transaction.read(page_versions.HISTORY)
@@ -139,7 +140,7 @@ def staleness_incremental(
     parse_new = partial(_with_newest_dumps, old, _archive(spark, data_dir, wiki), ["page", "pagelinks"])
     before, new = in_parallel(spark, [store_old, parse_new])
     with target.transaction() as transaction:
-        incremental.update_staleness(transaction, old, new)
+        incremental.update_staleness(transaction, new)
     return compare_by_key(before, target.read(incremental.WIKI_STALENESS), ["page_id"]).select(
         "page_id",
         F.col("old.days_outdated").alias("old_days"),

@@ -37,30 +37,47 @@ def merge_pages(transaction: Transaction, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def last_snapshot_date(transaction: Transaction) -> date | None:
-    """The date of the newest snapshot that the stored history has taken in."""
-    return date.fromisoformat(transaction.marks[HISTORY]) if HISTORY in transaction.marks else None
+def snapshot_dates(transaction: Transaction) -> list[date]:
+    """The dates of the snapshots that the stored history has taken in, in ascending order."""
+    return [date.fromisoformat(day) for day in transaction.marks.get(HISTORY, "").split()]
 
 
 def record_snapshot(transaction: Transaction, snapshot: DataFrame, day: date) -> None:
-    """Extend ``page_history``: close the versions that changed or vanished on ``day`` and open new ones.
+    """Take the pages of ``day`` into ``page_history``. The order in which snapshots arrive does not matter.
 
-    A snapshot that is no newer than the last one taken in is ignored, so a rerun adds nothing.
+    A day that was taken in before is ignored, so a rerun adds nothing. For a late one, the history is wound back
+    to that day, and the later snapshots, which the history itself spells out, are applied again.
     """
-    if day <= (last_snapshot_date(transaction) or date.min):
+    applied = snapshot_dates(transaction)
+    if day in applied:
         return
-    pages = snapshot.select("page_id", *TRACKED_COLUMNS)
+    snapshots, later_days = {day: snapshot}, [other for other in applied if other > day]
+    if later_days:
+        history = transaction.read(HISTORY)
+        snapshots |= {other: _valid_on(history, other) for other in later_days}
+        reopened = history.withColumn("valid_to", F.when(F.col("valid_to") < day, F.col("valid_to")))
+        transaction.replace(HISTORY, reopened.where(F.col("valid_from") < day))
+    for snapshot_day, pages in snapshots.items():
+        _extend_history(transaction, pages.select("page_id", *TRACKED_COLUMNS), snapshot_day)
+    transaction.marks[HISTORY] = " ".join(each.isoformat() for each in sorted([*applied, day]))
+
+
+def _extend_history(transaction: Transaction, pages: DataFrame, day: date) -> None:
+    """Close the versions that changed or vanished on ``day``, and open new ones."""
     if HISTORY not in transaction:
         transaction.replace(HISTORY, _open_on(pages, day))
-    else:
-        open_versions = transaction.read(HISTORY).where(F.col("valid_to").isNull())
-        comparison = compare_by_key(open_versions.select(*pages.columns), pages, ["page_id"])
-        changed = pin(comparison.where(F.col("action") != "keep").drop("old"))
-        closed = open_versions.join(changed, "page_id", "left_semi").withColumn("valid_to", F.lit(day))
-        opened = _open_on(changed.where(F.col("action") != "delete").select("page_id", "new.*"), day)
-        transaction.merge(HISTORY, closed.unionByName(opened), ["page_id", "valid_from"])
-        release(changed)
-    transaction.marks[HISTORY] = day.isoformat()
+        return
+    open_versions = transaction.read(HISTORY).where(F.col("valid_to").isNull())
+    comparison = compare_by_key(open_versions.select(*pages.columns), pages, ["page_id"])
+    changed = pin(comparison.where(F.col("action") != "keep").drop("old"))
+    closed = open_versions.join(changed, "page_id", "left_semi").withColumn("valid_to", F.lit(day))
+    opened = _open_on(changed.where(F.col("action") != "delete").select("page_id", "new.*"), day)
+    transaction.merge(HISTORY, closed.unionByName(opened), ["page_id", "valid_from"])
+    release(changed)
+
+
+def _valid_on(history: DataFrame, day: date) -> DataFrame:
+    return history.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
 
 
 def _open_on(pages: DataFrame, day: date) -> DataFrame:

@@ -7,13 +7,14 @@ import pytest
 
 from pagelag.dumps.sources import LandingFolder
 from pagelag.plans.rebuild import bootstrap
+from pagelag.plans.staleness import wiki_staleness
 from pagelag.refresh import daily, incremental, jobs, ledger
 from pagelag.refresh import duckdb_sql as sql
 from pagelag.schemas import BASE_TABLES, DERIVED_TABLES, INPUT_TABLES, LEDGER
 from pagelag.sources.tables import read_wiki, small_table
 from pagelag.sources.warehouse import Warehouse
 from tests import wikis
-from tests.support import assert_matches_sql, job_name, rows_of
+from tests.support import assert_matches_sql, job_name, planned, rows_of, scans_of
 
 FEBRUARY, JULY = date(2020, 2, 1), date(2020, 7, 1)
 GOLDEN = wikis.golden_wiki()
@@ -170,7 +171,34 @@ def test_merging_makes_the_stored_table_equal_to_the_dump(spark, awkward_dir, tm
     assert rows_of(jobs.page_merge(spark, awkward_dir, str(tmp_path)).select("action").distinct()) == [("keep",)]
 
 
-def test_a_moved_target_affects_only_itself_and_the_pages_that_link_to_its_names(spark, golden_dir, tmp_path):
+def test_an_update_scans_the_new_links_once_and_writes_only_what_changed(spark, golden_dir, tmp_path, written):
     moved = [(*row[:2], "Missing", *row[3:]) if row[2] == "Ink" else row for row in GOLDEN["wiki_page"]]
+    old = read_wiki(spark, golden_dir)
     new = read_wiki(spark, wikis.write_folder(tmp_path, **GOLDEN | {"wiki_page": moved}))
-    assert rows_of(incremental.affected_pages(read_wiki(spark, golden_dir), new)) == [(1,), (7,), (8,), (9,)]
+    before, after = (dict(wiki_staleness(wiki.page, wiki.pagelinks).collect()) for wiki in (old, new))
+    with Warehouse(spark).transaction() as transaction:
+        transaction.replace(incremental.WIKI_STALENESS, wiki_staleness(old.page, old.pagelinks))
+        written.clear()
+        incremental.update_staleness(transaction, new)
+    assert dict(transaction.read(incremental.WIKI_STALENESS).collect()) == after != before
+    (changes,) = written
+    assert {row.page_id for row in changes.collect()} == {page for page, _ in before.items() ^ after.items()}
+    assert scans_of("pl_from", planned(written)) == 1
+
+
+def test_a_dump_that_lands_late_takes_its_place_in_the_page_history(spark, tmp_path):
+    april, may, june = (date(2020, month, 1) for month in (4, 5, 6))
+    titles = {april: ["B"], may: ["C", "Stays"], june: ["C", "Stays"]}
+    loaded = {"wiki_page": [wikis.page(0, "A"), wikis.page(1, "Stays")], "table_dates": [("page", FEBRUARY)]}
+    for day in (june, april, may):
+        pages = [wikis.page(page_id, title) for page_id, title in enumerate(titles[day])]
+        lines = wikis.archived("page", day, wikis.dump_text("page", pages))
+        folder = wikis.write_folder(tmp_path / str(day), dump_lines=lines, **loaded)
+        history = jobs.page_history(spark, folder, str(tmp_path / "warehouse"))
+    assert rows_of(history.select("page_title", "valid_from", "valid_to")) == [
+        ("A", FEBRUARY, april),
+        ("B", april, may),
+        ("C", may, None),
+        ("Stays", FEBRUARY, april),
+        ("Stays", may, None),
+    ]
