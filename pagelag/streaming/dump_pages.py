@@ -2,7 +2,8 @@
 
 A data line can only be read with its dump's header, and no header is ever known to be final, because a
 late line may still fall into a gap in it. So all lines are kept, and whenever a dump's header changes,
-that dump is read again.
+that dump alone is parsed again. The parsed pages of every dump are kept too, since a page that was read with
+a wrong header may have displaced the right one of any older dump.
 """
 
 from datetime import date
@@ -26,6 +27,7 @@ from pagelag.streaming.totals import Totals
 LINES = "page_dump_lines"
 HEADER_LINES = "page_dump_header_lines"
 HEADERS = "page_dump_headers"
+VERSIONS = "page_dump_versions"
 QUARANTINE = "page_dump_quarantine"
 
 _PAGE_COLUMNS = {name: BASE_TABLES["page"][name] for name in NEEDED_COLUMNS["page"]}
@@ -49,21 +51,27 @@ def _ingest(transaction: Transaction, batch: DataFrame) -> None:
     # The page dumps may lie in just a few of the batch's files, and parsing is the costly part.
     spread = batch.repartition(shuffle_partitions(batch.sparkSession))
     arrived = transaction.append(LINES, spread.select("*", line_shape(F.col("line_text"))))
-    reread = F.col("dump_date").isin(_update_headers(transaction, arrived))
-    headers, all_lines = transaction.read(HEADERS), transaction.read(LINES)
-    pending = arrived.where(~reread).unionByName(all_lines.where(reread))
+    changed_dumps = _update_headers(transaction, arrived)
+    reread, headers = F.col("dump_date").isin(changed_dumps), transaction.read(HEADERS)
+    pending = arrived.where(~reread).unionByName(transaction.read(LINES).where(reread))
+
+    def has_misread_rows(table: str) -> bool:
+        return bool(changed_dumps) and not transaction.read(table).where(reread).isEmpty()
 
     def store_pages() -> None:
-        if LATEST_PAGES.table in transaction and not transaction.read(LATEST_PAGES.table).where(reread).isEmpty():
-            # Pages that were read with a wrong header may have displaced right ones of any older dump.
-            transaction.replace(LATEST_PAGES.table, LATEST_PAGES.reduce(_pages(all_lines, headers)))
+        pages = _pages(pending, headers)
+        if has_misread_rows(VERSIONS):
+            versions = transaction.replace(VERSIONS, transaction.read(VERSIONS).where(~reread).unionByName(pages))
+            transaction.replace(LATEST_PAGES.table, LATEST_PAGES.reduce(versions))
         else:
-            LATEST_PAGES.add(transaction, _pages(pending, headers))
+            LATEST_PAGES.add(transaction, transaction.append(VERSIONS, pages))
 
     def store_quarantine() -> None:
-        bad = bad_lines(pending, headers)
-        still_bad = transaction.read_or_empty(QUARANTINE, dict(bad.dtypes)).where(~reread)
-        transaction.replace(QUARANTINE, still_bad.unionByName(bad).distinct())
+        bad = bad_lines(pending, headers).distinct()
+        if has_misread_rows(QUARANTINE):
+            transaction.replace(QUARANTINE, transaction.read(QUARANTINE).where(~reread).unionByName(bad))
+        else:
+            transaction.merge(QUARANTINE, bad, [*DUMP_KEY, "line_no"])
 
     in_parallel(transaction.warehouse.spark, [store_pages, store_quarantine])
 

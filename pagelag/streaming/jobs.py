@@ -11,7 +11,7 @@ from pagelag.plans.pages import dated_pages
 from pagelag.plans.rebuild import adopt_tables, stored_report
 from pagelag.refresh.daily import table_states
 from pagelag.schemas import BASE_TABLES, DEFAULT_WIKI
-from pagelag.sources.tables import read_table, stream_table
+from pagelag.sources.tables import read_wiki, stream_table
 from pagelag.sources.warehouse import Warehouse
 from pagelag.streaming import dump_pages, polls, totals
 
@@ -38,8 +38,8 @@ def stream_dump_pages(
 
 def stream_page_staleness(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Keep every page's staleness current while links stream in against the loaded page table."""
-    pages = dated_pages(read_table(spark, data_dir, "page"))
-    return totals.track_staleness(stream_table(spark, data_dir, "pagelinks"), pages, Warehouse(spark, warehouse))
+    links, wiki = stream_table(spark, data_dir, "pagelinks"), read_wiki(spark, data_dir)
+    return totals.track_staleness(links, dated_pages(wiki.page), Warehouse(spark, warehouse), like=wiki.pagelinks)
 
 
 def stream_category_growth(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -24,11 +25,16 @@ def drain(
 
     A batch's writes and its number are published in one commit. If the job dies between that commit and
     Spark's own, the batch is delivered again, recognised by its number, and not applied twice. The
-    checkpoint lives inside the warehouse, so the two are kept, moved and restored together.
+    checkpoint lives inside the warehouse, so the two are kept, moved and restored together. Tables
+    that meet another checkpoint than the one they were built with fail the stream, since its numbers mean
+    other batches.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with warehouse.transaction() as transaction:
+            query_id = json.loads(warehouse.folder.read_text(f"streams/{name}/metadata"))["id"]
+            if transaction.marks.setdefault(f"{name}.query_id", query_id) != query_id:
+                raise RuntimeError(f"The tables in {warehouse.root} were built with another checkpoint of {name}.")
             last_applied = transaction.marks.get(name, -1)
             if number < last_applied:
                 raise RuntimeError(f"The checkpoint of {name} is older than the tables in {warehouse.root}.")

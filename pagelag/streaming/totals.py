@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.plans.links import link_list
-from pagelag.plans.staleness import link_gaps
+from pagelag.plans.links import join_both_ends, link_list
+from pagelag.plans.staleness import keep_newer_targets
 from pagelag.serving.lookup import answer_sizes, parse_requests
 from pagelag.sources.scratch import pin, release
 from pagelag.sources.warehouse import Transaction, Warehouse
@@ -117,14 +117,15 @@ def track_lookup_traffic(requests: DataFrame, report: DataFrame, warehouse: Ware
     return _track(LOOKUP_TRAFFIC, parse_requests(requests), warehouse, contributions)
 
 
-def track_staleness(pagelinks: DataFrame, pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep each page's largest gap, its cause and its number of outdated links, from a stream of links."""
+def track_staleness(pagelinks: DataFrame, pages: DataFrame, warehouse: Warehouse, like: DataFrame) -> DataFrame:
+    """Keep each page's largest gap, its cause and its number of outdated links, from a stream of links.
 
-    def contributions(links: DataFrame) -> DataFrame:
-        gaps = link_gaps(links, pages).withColumn("n_outdated_links", F.lit(1))
-        return gaps.withColumnsRenamed({"source_page_id": "page_id", "target_page_id": "newer_page_id"})
-
-    return _track(LIVE_STALENESS, link_list(pagelinks).drop("source_namespace"), warehouse, contributions)
+    Links meet the pages first, so the state holds only the outdated ones, as ids. A stream cannot be sampled, so
+    hot keys are looked for in ``like``, a table of the same or similar links.
+    """
+    outdated = keep_newer_targets(join_both_ends(link_list(pagelinks), pages, like=link_list(like)))
+    pairs = outdated.selectExpr("source_page_id AS page_id", "target_page_id AS newer_page_id", "days_outdated")
+    return _track(LIVE_STALENESS, pairs, warehouse, lambda rows: rows.withColumn("n_outdated_links", F.lit(1)))
 
 
 def _track(

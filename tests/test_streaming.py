@@ -1,5 +1,6 @@
 """The streaming jobs: their results must not depend on arrival order, batch sizes or restarts."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from pagelag.sources.warehouse import Warehouse
 from pagelag.streaming import duckdb_sql as sql
 from pagelag.streaming import dump_pages, jobs, polls, totals
 from tests import wikis
-from tests.support import assert_matches_sql, job_name, rows_of
+from tests.support import assert_matches_sql, job_name, rows_of, settings
 
 CASES = [
     (jobs.stream_dump_pages, sql.LATEST_PAGES, "dump_lines"),
@@ -67,7 +68,33 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles_rows(spark, tmp_pat
     assert_matches_sql(resumed, folder, sql.CATEGORY_GROWTH)
 
 
-def test_pages_read_with_an_incomplete_header_are_taken_back(spark, tmp_path):
+def test_tables_restored_without_their_checkpoint_are_refused(spark, tmp_path):
+    rows = wikis.awkward_wiki(seed=3)["wiki_categorylinks"]
+    deliver(tmp_path, "wiki_categorylinks", rows[::2])
+    before = rows_of(jobs.stream_category_growth(spark, str(tmp_path), str(tmp_path / "original")))
+    shutil.copytree(tmp_path / "original", tmp_path / "restored", ignore=shutil.ignore_patterns("streams"))
+    deliver(tmp_path, "wiki_categorylinks", rows[1::2])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        jobs.stream_category_growth(spark, str(tmp_path), str(tmp_path / "restored"))
+    assert rows_of(totals.CATEGORY_GROWTH.read(Warehouse(spark, str(tmp_path / "restored")))) == before
+
+
+def test_only_the_ids_of_outdated_links_are_remembered(spark, as_if_large, awkward_dir, monkeypatch):
+    remembered, first_arrivals = [], totals.first_arrivals
+    monkeypatch.setattr(totals, "first_arrivals", lambda stream: remembered.append(stream) or first_arrivals(stream))
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        assert_matches_sql(jobs.stream_page_staleness(spark, awkward_dir), awkward_dir, sql.LIVE_STALENESS)
+    assert remembered[0].columns == ["page_id", "newer_page_id", "days_outdated"]
+
+
+def test_pages_read_with_an_incomplete_header_are_taken_back(spark, tmp_path, monkeypatch):
+    parsed_dumps, parse = [], dump_pages._pages
+
+    def note_and_parse(lines, headers):
+        parsed_dumps.append({line.dump_date for line in lines.collect()})
+        return parse(lines, headers)
+
+    monkeypatch.setattr(dump_pages, "_pages", note_and_parse)
     columns = ["page_id", "page_namespace", "page_title", "page_touched", "page_len"]
     older = wikis.archived("page", MARCH, wikis.dump_text("page", [wikis.page(1, "Old")], columns))
     # Corrupted on purpose: this line is one value short, so it fits until the last header line arrives.
@@ -85,6 +112,7 @@ def test_pages_read_with_an_incomplete_header_are_taken_back(spark, tmp_path):
     early = older + [line for line in newer if line not in late]
     assert titles_and_quarantine_after(early) == (["Wrong"], [(newer[-2][2], "wrong_field_count")])
     assert titles_and_quarantine_after(late) == (["Old", "New"], [(newer[-1][2], "wrong_field_count")])
+    assert parsed_dumps == [{MARCH, APRIL}, {APRIL}]
 
 
 def test_polls_move_each_table_to_its_newest_sound_dump(spark, tmp_path):
