@@ -1,6 +1,7 @@
 """Densely linked groups of pages, found by a parallel form of the Louvain method (Blondel et al., 2008)."""
 
-from collections.abc import Sequence
+import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,38 +9,46 @@ from pyspark.sql import functions as F
 from pagelag.functions.hashing import uniform
 from pagelag.graph.edges import Graph, both_ways, label_ends, name_groups, spread
 from pagelag.operators.joins import salted_join
-from pagelag.sources.scratch import pin, pin_counted, pin_measured, release
+from pagelag.sources.scratch import pin, pin_measured, release
 
-# Sweeps per level. Each level merges the communities of the one before into single nodes.
-SWEEPS = (6, 3, 2)
+log = logging.getLogger(__name__)
+
+# Sweeps, and levels of sweeps, end when each raises the modularity by less than this share of it.
+TOLERANCE = 0.02
 
 # The share of nodes that may move in a sweep. If all did, neighbours would swap places for ever.
 MOVING_SHARE = 0.8
 
 
-def communities(graph: Graph, sweeps: Sequence[int] = SWEEPS) -> DataFrame:
+def communities(graph: Graph, tolerance: float = TOLERANCE) -> DataFrame:
     """Each page with the smallest page id and the size of its community. The same graph gives the same result."""
-    return name_groups(graph.nodes, community_labels(graph.edges, sweeps), "community")
+    return name_groups(graph.nodes, community_labels(graph.edges, tolerance), "community")
 
 
-def community_labels(edges: DataFrame, sweeps: Sequence[int] = SWEEPS) -> DataFrame:
+def community_labels(edges: DataFrame, tolerance: float = TOLERANCE, merge: bool = True) -> DataFrame:
     """``node`` and ``community`` of every node with an edge.
 
     In a sweep, nodes move to the neighbouring community that raises modularity most. Modularity discounts
-    an edge by the degrees of its ends, so a hub that most pages link to does not pull them together.
+    an edge by the degrees of its ends, so a hub that most pages link to does not pull them together. With
+    ``merge``, the communities then become the nodes of a further level, for as long as that pays.
     """
     weighted, labels = both_ways(edges).distinct().withColumn("weight", F.lit(1).cast("bigint")), None
-    for level, n_sweeps in enumerate(sweeps):
-        weighted, total_weight = _with_degrees(weighted)
-        moved = _settle(weighted, total_weight, level, n_sweeps)
+    weighted, total_weight = _with_degrees(weighted)
+    for level in count():
+        moved, at_start, at_end = _settle(weighted, total_weight, level, tolerance)
+        spent = [weighted]
         if labels is None:
             labels = moved
         else:
+            spent += [labels, moved]
             followed = salted_join(labels.toDF("node", "merged"), moved.toDF("merged", "community"), "merged")
             labels = pin(followed.drop("merged"))
+        if not merge or at_end - at_start <= tolerance * abs(at_end):
+            release(*spent)
+            return labels
         between = label_ends(weighted, moved).groupBy("source_label", "target_label").sum("weight")
-        weighted = between.toDF("source", "target", "weight")
-    return labels
+        weighted, _ = _with_degrees(between.toDF("source", "target", "weight"))
+        release(*spent)
 
 
 def _with_degrees(weighted: DataFrame) -> tuple[DataFrame, int]:
@@ -51,32 +60,51 @@ def _with_degrees(weighted: DataFrame) -> tuple[DataFrame, int]:
     return edges, measured["total"] or 0
 
 
-def _settle(edges: DataFrame, total_weight: int, level: int, n_sweeps: int) -> DataFrame:
-    """Start with every node alone, and sweep until none wants to move or the sweeps are used up."""
-    state = edges.selectExpr("source AS node", "source AS community", "degree").distinct()
-    for sweep in range(n_sweeps):
+def _settle(edges: DataFrame, total_weight: int, level: int, tolerance: float) -> tuple[DataFrame, float, float]:
+    """Start with every node alone and sweep to convergence. Returns the best grouping, and modularity before and after.
+
+    Nodes move at once and may undo each other's gain for a sweep, so progress is judged over two.
+    """
+    state, history = edges.selectExpr("source AS node", "source AS community", "degree").distinct(), []
+    for sweep in count():
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
         placed = pin(salted_join(state, volumes, "community").select("node", "degree", "community", "volume"))
         release(state)
         may_move = uniform("node", F.lit(level), seed=sweep) < MOVING_SHARE
         chosen = F.when(may_move, F.col("best")).otherwise(F.col("own"))
-        moved = _best_moves(edges, placed, total_weight).withColumn("community", chosen)
-        state, n_restless = pin_counted(moved, F.col("best") != F.col("own"))
-        release(placed)
-        if not n_restless:
+        state, sums = pin_measured(
+            _best_moves(edges, placed, total_weight).withColumn("community", chosen),
+            restless=F.expr("count_if(best <> own)"),
+            surplus=F.expr(f"double(sum(inside * {total_weight}BD - cast(degree AS decimal(19)) * own_volume))"),
+        )
+        modularity = (sums["surplus"] or 0) / max(total_weight, 1) ** 2
+        history.append((modularity, placed))
+        if not sums["restless"] or (sweep >= 2 and modularity - history[-3][0] <= 2 * tolerance * abs(modularity)):
             break
-    return state.select("node", "community")
+    highest, best = max(history, key=lambda entry: entry[0])
+    scores = [score for score, _ in history]
+    log.info("Level %s ends with %s restless nodes; modularity by sweep: %s", level, sums["restless"], scores)
+    grouping = pin(best.select("node", "community"))
+    release(state, *(table for _, table in history))
+    return grouping, scores[0], highest
 
 
 def _best_moves(edges: DataFrame, placed: DataFrame, total_weight: int) -> DataFrame:
-    """Each node's ``own`` community and the ``best`` one for it. All sums are integers, so runs agree."""
+    """Each node's ``own`` community, its weight ``inside`` that, and the ``best`` community for it.
+
+    All sums are integers, so runs agree.
+    """
     neighbours = salted_join(edges, placed.selectExpr("node AS target", "community", "volume"), "target")
-    ties = neighbours.where("source <> target").select("source", "degree", "community", "volume", "weight", F.lit(0))
-    staying = placed.selectExpr("*", "0L AS weight", "1 AS is_own")
+    # A loop lies inside whichever community its node is in, so it has no say in the choice.
+    weights = "if(source = target, 0, weight)", "weight"
+    ties = neighbours.selectExpr("source", "degree", "community", "volume", *weights, "0")
+    staying = placed.selectExpr("*", "0L AS weight", "0L AS inside", "1 AS is_own")
     by_option = staying.union(ties).groupBy("node", "degree", "community", "volume")
-    options = by_option.agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
+    options = by_option.agg(*(F.sum(column).alias(column) for column in ("weight", "inside", "is_own")))
     gain = f"weight - double(degree) * (volume - is_own * degree) / {total_weight}"
     return options.groupBy("node", "degree").agg(
         F.expr(f"max(struct({gain}, is_own, community)).community AS best"),
         F.expr("max(if(is_own = 1, community, NULL)) AS own"),
+        F.expr("sum(is_own * inside) AS inside"),
+        F.expr("sum(is_own * volume) AS own_volume"),
     )

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from pagelag.functions.dates import calendar_gap
 from pagelag.graph.edges import Graph, label_ends, link_graph, reverse
-from pagelag.graph.propagation import hops_from, propagate, walk
-from pagelag.operators.joins import skew_join
+from pagelag.graph.propagation import hops_from, longest_paths, propagate, walk
+from pagelag.operators.joins import salted_join, skew_join
 from pagelag.operators.ranking import top_rows
+from pagelag.plans.links import link_list
 from pagelag.plans.pages import by_size, dated_pages, largest_categories, member_list
 from pagelag.plans.rules import STANDARD
-from pagelag.plans.staleness import wiki_staleness
+from pagelag.plans.staleness import link_gaps, wiki_staleness
 from pagelag.schemas import CATEGORY_NAMESPACE
-from pagelag.sources.scratch import pin
+from pagelag.sources.scratch import pin, releasing_others
 from pagelag.sources.tables import Wiki
 
 
@@ -46,6 +47,29 @@ def indirect_staleness(wiki: Wiki, max_links: int = 3) -> DataFrame:
     return seen.groupBy(F.col("node").alias("page_id")).agg(*lags).dropna()
 
 
+@releasing_others
+def update_order(wiki: Wiki) -> DataFrame:
+    """The ``wave`` in which to revise each outdated page: one after all its newer targets that are outdated too.
+
+    Such links always lead to a later day, so they form no cycle, and a wave is the length of a longest path.
+    ``after_page_id`` is the prerequisite in the latest wave, the highest id on ties.
+    """
+    gaps = link_gaps(link_list(wiki.pagelinks), dated_pages(wiki.page))
+    awaited = pin(gaps.selectExpr("target_page_id AS source", "source_page_id AS target"))
+    outdated = pin(awaited.selectExpr("target AS node").distinct())
+    edges = pin(salted_join(awaited, outdated.toDF("source"), "source", "left_semi"))
+    first_wave = outdated.join(edges.selectExpr("target AS node").distinct(), "node", "left_anti")
+    waves = longest_paths(edges, pin(first_wave)).selectExpr("node AS source", "value + 1 AS wave")
+    by_page = salted_join(edges, waves, "source").groupBy(F.col("target").alias("node"))
+    waiting = by_page.agg(F.count("*").alias("n"), F.max(F.struct("wave", "source")).alias("last"))
+    return outdated.join(waiting, "node", "left").selectExpr(
+        "node AS page_id",
+        "coalesce(last.wave, 0) + 1 AS wave",
+        "coalesce(n, 0) AS n_prerequisites",
+        "last.source AS after_page_id",
+    )
+
+
 def category_tree_report(wiki: Wiki) -> DataFrame:
     """Size and most outdated page of each of the ten largest categories, with subcategories at any depth.
 

@@ -6,9 +6,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.graph.edges import degrees
 from pagelag.operators.joins import salted_join
-from pagelag.sources.scratch import pin_counted, pin_measured, release
+from pagelag.sources.scratch import pin, pin_counted, pin_measured, release
 
 Aggregate = Callable[[Column], Column]
 
@@ -18,8 +17,8 @@ STEPS_PER_PASS = 9
 # Edges into finished nodes are dropped once a pass has finished one node per this many edges.
 EDGES_PER_FINISHED_NODE = 50
 
-# Shortcuts are added only if the join that finds them gives no more rows than this.
-MAX_SHORTCUT_ROWS = 5_000_000
+# A node is thin, and can be bypassed, if no more edges than this lead into it. Two covers a two-way chain.
+THIN_IN_DEGREE = 2
 
 
 def send(edges: DataFrame, values: DataFrame, message: Column | str = "value") -> DataFrame:
@@ -46,22 +45,34 @@ def walk(
 
 def propagate(edges: DataFrame, seeds: DataFrame, combine: Aggregate) -> DataFrame:
     """Each node's ``combine``, such as ``min`` or ``bit_or``, of all ``seeds`` that reach it at any distance."""
-    return _until_stable(edges, seeds, combine, F.col("value"), first_wins=False)
+    return _until_stable(edges, seeds, combine, F.col("value"))
 
 
 def hops_from(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Each node's fewest edges from a node of ``start``. Unreached nodes have no row."""
     seeds = start.select("node", F.lit(0).alias("value"))
-    return _until_stable(edges, seeds, F.min, F.col("value") + F.col("length"), first_wins=True)
+    return _until_stable(edges, seeds, F.min, F.col("value") + F.col("length"), nearest_first=True)
+
+
+def longest_paths(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """Each node's most edges from a node of ``start``. The graph must have no cycle."""
+    seeds = start.select("node", F.lit(0).alias("value"))
+    return _until_stable(edges, seeds, F.max, F.col("value") + F.col("length"), of_parallel_edges=F.max)
 
 
 def _until_stable(
-    edges: DataFrame, seeds: DataFrame, combine: Aggregate, message: Column, first_wins: bool
+    edges: DataFrame,
+    seeds: DataFrame,
+    combine: Aggregate,
+    message: Column,
+    of_parallel_edges: Aggregate = F.min,
+    nearest_first: bool = False,
 ) -> DataFrame:
     """Run passes until no value changes. Only the nodes whose value is news start the next pass.
 
-    Two things keep a long thin tail cheap. If ``first_wins``, edges into reached nodes are dropped, so the
-    tail does not rescan the whole graph. And while the edges are few, each pass doubles their reach.
+    Two things keep a long thin tail cheap, in a graph of any size. Each pass doubles the reach of the edges along
+    it. And if ``nearest_first``, edges into nodes that no news can undercut are dropped, so the tail does not
+    rescan the whole graph.
     """
     # A loop of length 0 lets a node keep its value from step to step.
     loops = edges.selectExpr("target AS source", "target", "0 AS length").distinct()
@@ -69,18 +80,21 @@ def _until_stable(
     state = seeds.withColumn("active", F.lit(True))
     for n_passes in count(1):
         previous = state
-        advanced = _one_pass(edges, previous, combine, message)
-        state, counts = pin_measured(advanced, active=F.count_if("active"), new=F.count_if("is_new"))
+        state, news = pin_measured(
+            _one_pass(edges, previous, combine, message),
+            n_active=F.count_if("active"),
+            n_new=F.count_if("is_new"),
+            lowest=F.expr("min(if(active, value, NULL))"),
+        )
         release(previous)
-        if not counts["active"]:
-            break
-        if first_wins and counts["new"] * EDGES_PER_FINISHED_NODE >= n_edges:
-            reached = state.select(F.col("node").alias("target"))
-            edges, n_edges = _swap(edges, salted_join(edges, reached, "target", "left_anti"))
-        if n_passes > 1 and n_edges <= MAX_SHORTCUT_ROWS and _two_step_walks(edges) <= MAX_SHORTCUT_ROWS:
-            edges, n_edges = _swap(edges, _with_shortcuts(edges))
-    release(edges)
-    return state.select("node", "value")
+        if not news["n_active"]:
+            release(edges)
+            return state.select("node", "value")
+        if nearest_first and news["n_new"] * EDGES_PER_FINISHED_NODE >= n_edges:
+            finished = state.where(F.col("value") <= news["lowest"]).select(F.col("node").alias("target"))
+            edges, n_edges = _swap(edges, salted_join(edges, finished, "target", "left_anti"))
+        if n_passes > 1:
+            edges, n_edges = _bypass_thin_nodes(edges, state.where("active"), of_parallel_edges)
 
 
 def _one_pass(edges: DataFrame, state: DataFrame, combine: Aggregate, message: Column) -> DataFrame:
@@ -96,14 +110,26 @@ def _one_pass(edges: DataFrame, state: DataFrame, combine: Aggregate, message: C
     )
 
 
-def _two_step_walks(edges: DataFrame) -> int:
-    return degrees(edges).agg(F.sum(F.col("n_in") * F.col("n_out"))).first()[0] or 0
+def _bypass_thin_nodes(edges: DataFrame, active: DataFrame, of_parallel_edges: Aggregate) -> tuple[DataFrame, int]:
+    """Let each edge between two thin nodes start at the predecessors of its source instead.
 
-
-def _with_shortcuts(edges: DataFrame) -> DataFrame:
-    """One edge for every walk of two. Thanks to the loops, the given edges are among them."""
-    walks = edges.toDF("source", "middle", "first").join(edges.toDF("middle", "target", "second"), "middle")
-    return walks.groupBy("source", "target").agg(F.min(F.col("first") + F.col("second")).alias("length"))
+    A source that is not ``active`` has passed on all it knows, and whatever it learns later comes from those
+    predecessors. No node gets more than the square of ``THIN_IN_DEGREE`` edges this way.
+    """
+    proper = edges.where("source <> target")
+    thin = proper.groupBy("target").count().where(F.col("count") <= THIN_IN_DEGREE)
+    marked = pin(salted_join(edges, thin, "target", "left"))
+    is_thin = F.expr("count IS NOT NULL AND source <> target")
+    into_thin = marked.where(is_thin)
+
+    ways_in = into_thin.selectExpr("source AS origin", "target AS source", "length AS approach")
+    resting = ways_in.join(active.selectExpr("node AS source"), "source", "left_anti")
+    extended = salted_join(into_thin, resting, "source", "left")
+    length = of_parallel_edges(F.col("length") + F.zeroifnull("approach")).alias("length")
+    bypasses = extended.groupBy(F.coalesce("origin", "source").alias("source"), "target").agg(length)
+    swapped = _swap(edges, bypasses.unionByName(marked.where(~is_thin).drop("count")))
+    release(marked)
+    return swapped
 
 
 def _swap(old_edges: DataFrame, new_edges: DataFrame) -> tuple[DataFrame, int]:

@@ -6,17 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.hashing import set_fingerprint
+from pagelag.graph.edges import link_graph
 from pagelag.operators.cooccurrence import shared_counts, top_partners
 from pagelag.operators.joins import salted_join, skew_join
 from pagelag.operators.numbering import number_rows
 from pagelag.plans.pages import memberships
-from pagelag.sources.scratch import pin, pin_counted
+from pagelag.sources.scratch import pin, pin_counted, releasing_others
 from pagelag.sources.tables import Wiki
 
+# Similar sets get one class of targets for this many that they must share.
+TARGETS_PER_CLASS = 6
 
-def related_pages(edges: DataFrame, k: int = 5) -> DataFrame:
+
+@releasing_others
+def related_pages(wiki: Wiki, k: int = 5) -> DataFrame:
     """For every page, the ``k`` pages that the most sources link to together with it."""
-    related = top_partners(edges.select("source", "target").toDF("group", "item"), k)
+    related = top_partners(link_graph(wiki).edges.toDF("group", "item"), k)
     return related.selectExpr("item AS page_id", "position", "other AS related_page_id", "n_shared")
 
 
@@ -31,6 +36,7 @@ def category_overlap(wiki: Wiki) -> DataFrame:
     return overlap.withColumnsRenamed({"item": "category_id", "other": "other_category_id"})
 
 
+@releasing_others
 def similar_pages(pagelinks: DataFrame, threshold: Fraction = Fraction(4, 5), min_targets: int = 5) -> DataFrame:
     """All pairs of sources whose sets of link targets have a Jaccard similarity of at least ``threshold``.
 
@@ -38,6 +44,8 @@ def similar_pages(pagelinks: DataFrame, threshold: Fraction = Fraction(4, 5), mi
     2007), which loses no pair and keeps popular targets out of the search. Their overlap is then counted
     by joins, so no source's targets are ever gathered in one row.
     """
+    if threshold * min_targets <= 1:
+        raise ValueError("The threshold and min_targets must together demand at least two shared targets.")
     target = F.xxhash64("pl_namespace", "pl_title").alias("target")
     links = pin(pagelinks.select(F.col("pl_from").alias("page"), target).distinct())
     sets = pin(_target_sets(links, min_targets))
@@ -72,20 +80,39 @@ def _target_sets(links: DataFrame, min_targets: int) -> DataFrame:
 
 
 def _candidates(links: DataFrame, n_links: int, threshold: Fraction) -> DataFrame:
-    """Pairs of sets that share one of their rarest targets and whose sizes and digests fit; the smaller first.
+    """Pairs of sets that share a block and whose sizes and digests fit; the smaller first."""
+    needed, whole = threshold.numerator, threshold.denominator
+    pairs = shared_counts(pin(_blocks(links, n_links, threshold)))
+    fewest_differences = "greatest(other.size - item.size, bit_count(item.parity ^ other.parity))"
+    fitting = pairs.where(f"{fewest_differences} * {whole + needed} <= (item.size + other.size) * {whole - needed}")
+    return fitting.selectExpr("item.page", "item.size", "other.page AS other", "other.size AS other_size")
+
 
-    A set of n targets shares at least ``threshold * n`` with a similar one. In a common order, the first
-    shared target therefore comes within the first ``(1 - threshold) * n + 1`` of both.
+def _blocks(links: DataFrame, n_links: int, threshold: Fraction) -> DataFrame:
+    """Put each set, as ``item``, in one ``group`` for each two of its rarest targets and each size band it fits.
+
+    A set of n targets shares at least ``threshold * n`` with a similar one. In a common order, the first m + 1
+    shared targets therefore come within the first ``(1 - threshold) * n + m + 1`` of both. If targets are hashed
+    into m classes, two of those fall in one class, so only pairs within a class are needed. The number of
+    classes grows with the band, which keeps the groups of a set in proportion to its size.
     """
     popularity = links.groupBy("target").agg(F.count("*").alias("popularity"))
     rated = pin(salted_join(links, popularity, "target"))
     ordered = number_rows(rated, ["page"], [F.col("popularity"), F.col("target")], "place", n_links)
     needed, whole = threshold.numerator, threshold.denominator
-    rarest = ordered.where(f"(size - place + 1) * {whole} >= size * {needed} AND popularity > 1")
-    pairs = shared_counts(pin(rarest.select("target", F.struct("size", "page", "parity")).toDF("group", "item")))
-    fewest_differences = "greatest(other.size - item.size, bit_count(item.parity ^ other.parity))"
-    fitting = pairs.where(f"{fewest_differences} * {whole + needed} <= (item.size + other.size) * {whole - needed}")
-    return fitting.selectExpr("item.page", "item.size", "other.page AS other", "other.size AS other_size")
+    fewest_shared = f"(size * {needed} + {whole - 1}) div {whole}"
+    # A pair is looked for in the band of its smaller set: the number of binary digits of that set's size.
+    bands = F.expr(f"explode(sequence(length(bin({fewest_shared})), length(bin(size))))")
+    n_classes = f"greatest(1, shiftleft(1L, band - 1) * {needed} div {whole * TARGETS_PER_CLASS})"
+    banded = ordered.where("popularity > 1").withColumn("band", bands)
+    rarest = banded.where(f"place <= size - {fewest_shared} + {n_classes} + 1")
+    item = F.struct("size", "page", "parity").alias("item")
+    classes = rarest.groupBy(item, "band", F.expr(f"pmod(target, {n_classes})")).agg(
+        F.sort_array(F.collect_list("target")).alias("targets")
+    )
+    firsts = classes.select("item", "band", "targets", F.posexplode("targets").alias("i", "first"))
+    both = firsts.withColumn("second", F.explode(F.slice("targets", F.col("i") + 2, F.size("targets"))))
+    return both.select(F.xxhash64("band", "first", "second").alias("group"), "item")
 
 
 def _verified(candidates: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:

@@ -10,9 +10,6 @@ from pagelag.operators.numbering import count_up, number_rows
 from pagelag.operators.ranking import descending, top_per_group
 from pagelag.sources.scratch import pin, pin_counted
 
-# One level only: merged communities score higher in modularity but mix topics.
-TOPIC_SWEEPS = (8,)
-
 # A target is typical of a topic once this many of its pages link to it.
 MIN_SUPPORT = 2
 
@@ -24,7 +21,8 @@ def suggest_links(graph: Graph, k: int = 10) -> DataFrame:
     first, and after them all pages by their incoming links. A page with d links can rule out at most d + 1
     entries of a ranking, so reading the first d + 1 + k gives exactly its best k of all pages.
     """
-    topics = community_labels(graph.edges, TOPIC_SWEEPS)
+    # Merged communities score higher in modularity but mix topics.
+    topics = community_labels(graph.edges, merge=False)
     pages = pin(graph.nodes.join(degrees(graph.edges), "node", "left").fillna(0).join(topics, "node", "left"))
     entries, n_entries = pin_counted(_ranking_entries(graph.edges, pages))
     ranked = number_rows(entries, ["ranking"], [descending("count"), F.col("target")], "place", n_entries)

@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RIDGE = 0.001
-MAX_ITERATIONS = 20
+
+# The optimiser runs until its gradient or its progress, relative to the loss, is below this.
+TOLERANCE = 1e-4
+_UNLIMITED_ITERATIONS = 2**31 - 1
 
 # Partial sums meet in no fixed order, which moves the last bits of a fit. Dropping them makes runs agree.
 KEPT_DECIMALS = 5
@@ -32,11 +35,16 @@ class LogisticModel:
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> LogisticModel:
-    """Learn the boolean ``label`` from numeric feature columns without nulls."""
+    """Learn the boolean ``label`` from numeric feature columns without nulls, to convergence."""
     if examples.isEmpty():
         return LogisticModel({})
     training = examples.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
-    fitted = LogisticRegression(family="binomial", regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(training)
+    learner = LogisticRegression(family="binomial", regParam=RIDGE, tol=TOLERANCE, maxIter=_UNLIMITED_ITERATIONS)
+    fitted = learner.fit(training)
+    *earlier, loss = fitted.summary.objectiveHistory
+    # The optimiser also stops, without saying so, when its line search fails.
+    if earlier and not earlier[-1] - loss <= math.sqrt(TOLERANCE) * loss:
+        raise ArithmeticError(f"The fit stopped while its loss was still falling, from {earlier[-1]} to {loss}.")
     if math.isinf(fitted.intercept):
         return LogisticModel({}, math.copysign(CERTAIN_LOG_ODDS, fitted.intercept))
     weights = (round(float(weight), KEPT_DECIMALS) for weight in fitted.coefficients.toArray())

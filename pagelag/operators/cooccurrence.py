@@ -23,13 +23,20 @@ def shared_counts(members: DataFrame) -> DataFrame:
     """``n_shared`` for each ``item`` < ``other`` that share a group. Use it only if all of these are needed.
 
     A group is cut into blocks, and each pair of blocks is a unit of work of bounded size that may run
-    anywhere. The counts are summed in the task that finds them, before they are shuffled.
+    anywhere. The counts are summed in the task that finds them, before they are shuffled. If ``members`` has the
+    column ``asks``, the same for all rows of an item, only pairs with at least one asking item are made.
     """
-    sizes = members.groupBy("group").count().where("count > 1")
-    sized = salted_join(members, sizes.select("group", F.ceil(F.col("count") / BLOCK_SIZE).alias("n")), "group")
-    blocks = sized.groupBy("group", "n", F.pmod(F.xxhash64("item"), "n").alias("block")).agg(
-        F.collect_list("item").alias("items")
+    asking = members if "asks" in members.columns else members.withColumn("asks", F.lit(True))
+    # The blocks of asking items come first, and two of the later blocks never meet.
+    sizes = asking.groupBy("group").agg(
+        F.count("*").alias("count"),
+        F.ceil(F.count_if("asks") / BLOCK_SIZE).alias("n_asking"),
+        F.ceil(F.count_if(~F.col("asks")) / BLOCK_SIZE).alias("n_silent"),
     )
+    sized = salted_join(asking, sizes.where("count > 1 AND n_asking > 0"), "group", like=members)
+    block = F.expr("if(asks, pmod(xxhash64(item), n_asking), n_asking + pmod(xxhash64(item), n_silent)) AS block")
+    n_partners = F.expr("n_asking + if(asks, n_silent, 0) AS n")
+    blocks = sized.groupBy("group", n_partners, block).agg(F.collect_list("item").alias("items"))
     offers = blocks.withColumn("to", F.expr("explode(sequence(0, n - 1))")).select(
         "group", F.least("block", "to").alias("low"), F.greatest("block", "to").alias("high"), "items"
     )
@@ -51,27 +58,39 @@ def top_partners(members: DataFrame, k: int, small_group: int = SMALL_GROUP) ->
     as far as those groups go, so only the ``k + 1`` lowest of each kind can win a place through large
     groups alone. Those few are searched in the same way again. Every other winner shares a small group.
 
-    The work is quadratic only in the number of kinds within a group, which stays small unless very many
-    large groups overlap.
+    A partner through large groups alone shares at most all of an item's large groups. If the item's ``k``-th
+    best from the small groups already has more, it needs no further search. So within a large group only one item
+    of each kind that is still in doubt is paired, and only with the stand-ins.
     """
+    asking = members if "asks" in members.columns else members.withColumn("asks", F.lit(True))
     large_groups, n_large = pin_counted(members.groupBy("group").count().where(F.col("count") > small_group))
     if not n_large:
         return _best(_in_both_orders(shared_counts(members)), k)
 
-    large = pin(salted_join(members, large_groups, "group", "left_semi"))
-    kinds = pin(large.groupBy("item").agg(F.struct(F.count("*").alias("n"), set_fingerprint("group")).alias("kind")))
+    large = pin(salted_join(asking, large_groups, "group", "left_semi", like=members))
+    kind = F.struct(F.count("*").alias("n"), set_fingerprint("group")).alias("kind")
+    items = pin(large.groupBy("item").agg(kind, F.max("asks").alias("asks")))
+    kinds = items.drop("asks")
     standing_in = pin(top_per_group(kinds, ["kind"], ["item"], k + 1, "place"))
     leaders = standing_in.where("place = 1").drop("place")
 
-    thinned = pin(salted_join(large, standing_in, "item", "left_semi"))
+    in_small_groups = shared_counts(salted_join(members, large_groups, "group", "left_anti"))
+    groups_of_kind = salted_join(large, leaders, "item").select("kind", "group")
+    by_small_groups = pin(_best(_in_both_orders(_add_large_groups(in_small_groups, kinds, groups_of_kind)), k))
+
+    bounds = by_small_groups.where(F.col("position") == k).select("item", "n_shared")
+    bounded = items.where("asks").join(bounds, "item", "left")
+    in_doubt, n_in_doubt = pin_counted(bounded.where("kind.n >= coalesce(n_shared, 0)").select("item", "kind"))
+    if not n_in_doubt:
+        return by_small_groups
+
+    doubted = in_doubt.select("kind", F.lit(1).alias("place"), F.lit(True).alias("asks")).distinct()
+    roles = standing_in.join(doubted, ["kind", "place"], "left").fillna(False, "asks").select("item", "asks")
+    thinned = pin(salted_join(large.drop("asks"), roles, "item"))
     leaders_best = top_partners(thinned, k, small_group * 4).join(leaders, "item").select("kind", "other", "n_shared")
     best_of_kind = leaders_best.union(leaders.select("kind", "item", "kind.n"))
-    by_large_groups = salted_join(kinds, best_of_kind, "kind").where("item <> other").drop("kind")
-
-    by_small_groups = shared_counts(salted_join(members, large_groups, "group", "left_anti"))
-    groups_of_kind = salted_join(large, leaders, "item").select("kind", "group")
-    totals = _add_large_groups(by_small_groups, kinds, groups_of_kind)
-    finalists = _best(_in_both_orders(totals), k).drop("position").unionByName(by_large_groups)
+    by_large_groups = salted_join(in_doubt, best_of_kind, "kind").where("item <> other").drop("kind")
+    finalists = by_small_groups.drop("position").unionByName(by_large_groups)
     return _best(finalists.groupBy("item", "other").agg(F.max("n_shared").alias("n_shared")), k)
 
 

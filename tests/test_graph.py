@@ -7,13 +7,15 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from pagelag.graph import communities, jobs, propagation, similarity
 from pagelag.graph import duckdb_sql as sql
-from pagelag.graph import jobs
+from pagelag.sources.tables import small_table
 from tests import wikis
-from tests.support import assert_matches_sql, duckdb_rows, job_name, rows_of, settings
+from tests.support import assert_matches_sql, duckdb_rows, job_name, rows_of, settings, spy
 
 CASES = [
     (jobs.indirect_staleness, sql.INDIRECT_STALENESS),
+    (jobs.update_order, sql.UPDATE_ORDER),
     (jobs.category_tree_report, sql.CATEGORY_TREE_REPORT),
     (jobs.redirect_resolution, sql.REDIRECT_RESOLUTION),
     (jobs.staleness_through_redirects, sql.STALENESS_THROUGH_REDIRECTS),
@@ -130,10 +132,29 @@ def test_distances_from_the_most_linked_page(spark, graph_dir):
     assert all((via, node) in steps if distance else via is None for node, distance, via in result)
 
 
-def test_distances_along_a_very_long_two_way_chain(spark, tmp_path):
+def test_distances_along_a_very_long_two_way_chain(spark, tmp_path, monkeypatch):
+    passes = spy(monkeypatch, propagation, "_one_pass")
     chain = [edge for pair in pairwise(range(600)) for edge in (pair, pair[::-1])]
     folder = wikis.write_folder(tmp_path, **wikis.graph_wiki([*chain, (599, 0)]))
     assert rows_of(jobs.link_distance(spark, folder))[1:] == [(node, node, node - 1) for node in range(1, 600)]
+    assert len(passes) <= 10
+
+
+def test_bypasses_keep_distances_where_chains_and_thick_paths_compete(spark):
+    """A chain is soon crossed in leaps, so it reaches the goal earlier than the shorter path that stays slow."""
+    layers = [[0], *([1000 + 3 * i + j for j in range(3)] for i in range(45)), [60]]
+    edges = [*pairwise(range(90)), *((a, b) for near, far in pairwise(layers) for a in near for b in far)]
+    table = small_table(spark, edges, {"source": "bigint", "target": "bigint"})
+    assert dict(propagation.hops_from(table, spark.range(1).toDF("node")).collect()) == distances(adjacency(edges), 0)
+
+
+def test_a_long_chain_of_updates_takes_few_passes(spark, tmp_path, monkeypatch):
+    passes = spy(monkeypatch, propagation, "_one_pass")
+    pages = [wikis.page(i, f"P{i}", f"{2024 - i}0101") for i in range(301)]
+    links = [wikis.link(i + 1, f"P{i}") for i in range(300)] + [wikis.link(200, "P150")]
+    folder = wikis.write_folder(tmp_path, wiki_page=pages, wiki_pagelinks=links)
+    assert_matches_sql(jobs.update_order(spark, folder), folder, sql.UPDATE_ORDER)
+    assert len(passes) <= 10
 
 
 def test_without_links_the_lowest_page_is_the_start(spark, tmp_path):
@@ -159,6 +180,13 @@ def test_similar_pages_among_copies_and_popular_targets(spark, tmp_path):
     assert_matches_sql(jobs.similar_pages(spark, folder), folder, sql.SIMILAR_PAGES)
 
 
+def test_sources_that_share_one_target_are_not_all_paired(spark, tmp_path, monkeypatch):
+    chance, n_pairs = random.Random(6), spy(monkeypatch, similarity, "shared_counts", lambda pairs: pairs.count())
+    links = [wikis.link(page, f"T{target}") for page in range(4000) for target in chance.sample(range(200), 6)]
+    assert jobs.similar_pages(spark, wikis.write_folder(tmp_path, wiki_pagelinks=links)).collect() == []
+    assert sum(n_pairs) < 4 * 4000
+
+
 def test_communities_stay_within_islands(spark, graph_dir):
     nodes, edges = nodes_and_edges(graph_dir)
     island = {node: first for node, first, _ in mutual_groups(nodes, edges + [edge[::-1] for edge in edges])}
@@ -169,9 +197,14 @@ def test_communities_stay_within_islands(spark, graph_dir):
         assert (community, size, island[node]) == (members[community][0], len(members[community]), island[community])
 
 
-def test_communities_are_dense_and_do_not_depend_on_partitioning(spark, sample_dir):
-    result = rows_of(jobs.link_communities(spark, sample_dir))
-    assert modularity(nodes_and_edges(sample_dir)[1], {row[0]: row[1] for row in result}) > 0.45
+def test_communities_converge_are_dense_and_do_not_depend_on_partitioning(spark, sample_dir, caplog):
+    with caplog.at_level("INFO", communities.__name__):
+        result = rows_of(jobs.link_communities(spark, sample_dir))
+    reached = modularity(nodes_and_edges(sample_dir)[1], {row[0]: row[1] for row in result})
+    assert reached > 0.45
+    for _, n_restless, scores in (record.args for record in caplog.records if record.name == communities.__name__):
+        assert not n_restless or scores[-1] - scores[-3] <= 2 * communities.TOLERANCE * scores[-1]
+    assert max(scores) == pytest.approx(reached) and reached - scores[0] <= communities.TOLERANCE * reached
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows_of(jobs.link_communities(spark, sample_dir)) == result
 
