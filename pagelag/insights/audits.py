@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagelag.operators.edit_distance import close_texts
 from pagelag.operators.joins import dimension_join, skew_join
 from pagelag.plans.links import distinct_links, join_link_source, join_link_target, link_list
 from pagelag.plans.pages import dated_pages, largest_categories, member_list
 from pagelag.plans.rules import STANDARD
-from pagelag.sources.scratch import pin
+from pagelag.sources.scratch import pin, releasing_others
 from pagelag.sources.tables import Wiki
 
 
@@ -41,6 +42,29 @@ def wanted_pages(wiki: Wiki) -> DataFrame:
     return counted.select("target_namespace", "target_page_title", "n_sources", "n_namesakes")
 
 
+@releasing_others
+def link_repairs(wiki: Wiki) -> DataFrame:
+    """For each wanted page, the page of its namespace with the nearest title, if one is within two edits.
+
+    ``n_tied`` counts the pages at that distance, of which the highest id is given.
+    """
+    wanted = pin(wanted_pages(wiki).drop("n_namesakes").toDF("scope", "query", "n_sources"))
+    titles = wiki.page.select("page_namespace", "page_title", "page_id").toDF("scope", "text", "page_id")
+    matches = dimension_join(close_texts(wanted.withColumnRenamed("query", "text"), titles), titles, ["scope", "text"])
+    highest = F.max(F.struct("page_id", "text")).alias("page")
+    by_distance = matches.groupBy("scope", "query", "distance").agg(highest, F.count("*").alias("n_tied"))
+    nearest = by_distance.groupBy("scope", "query").agg(F.min(F.struct("distance", "page", "n_tied")).alias("best"))
+    return nearest.join(wanted, ["scope", "query"]).selectExpr(
+        "scope AS target_namespace",
+        "query AS target_page_title",
+        "best.page.page_id",
+        "best.page.text AS page_title",
+        "best.distance",
+        "best.n_tied",
+        "n_sources",
+    )
+
+
 def _page_checks(wiki: Wiki) -> DataFrame:
     undated = F.count_if(F.col("page_last_modified").isNull())
     titles = dated_pages(wiki.page).groupBy("page_title").agg(F.count("*").alias("n"), undated.alias("undated"))

@@ -22,6 +22,11 @@ def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.wanted_pages(read_wiki(spark, data_dir))
 
 
+def link_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match broken link targets to the existing pages that they probably mean."""
+    return audits.link_repairs(read_wiki(spark, data_dir))
+
+
 def page_catalog(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store day, categories and link counts for every page of the wiki."""
     return Warehouse(spark, warehouse).store("page_catalog", pages.page_catalog(read_wiki(spark, data_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagelag.insights import duckdb_sql as sql
 from pagelag.insights import estimates, jobs
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_rows, job_name, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_rows, edits, job_name, rows_of
 
 CASES = [
     (jobs.integrity_audit, sql.INTEGRITY_AUDIT),
@@ -82,3 +82,15 @@ def test_a_sampled_source_keeps_all_its_links(spark, data_dir):
 def test_the_sample_does_not_follow_patterns_in_the_ids(spark):
     links = spark.range(20_000).select((F.col("id") * 10).alias("pl_from"))
     assert estimates.sample_sources(links).count() == pytest.approx(2000, abs=150)
+
+
+def test_broken_links_are_matched_to_their_nearest_titles(spark, data_dir):
+    pages, expected = duckdb_rows(data_dir, "SELECT page_namespace, page_id, page_title FROM wiki_page"), []
+    for namespace, target, n_sources, _ in duckdb_rows(data_dir, sql.WANTED_PAGES):
+        near = [page for page in pages if page[0] == namespace and abs(len(page[2]) - len(target)) <= 2]
+        matches = sorted((n, -page_id, title) for _, page_id, title in near if (n := edits(target, title, 2)) <= 2)
+        if matches:
+            distance, negated_id, title = matches[0]
+            n_tied = sum(match[0] == distance for match in matches)
+            expected.append((namespace, target, -negated_id, title, distance, n_tied, n_sources))
+    assert_same_rows(jobs.link_repairs(spark, data_dir).collect(), expected)

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pagelag.operators import cooccurrence, numbering
+from pagelag.operators import cooccurrence, edit_distance, joins, numbering
 from pagelag.operators.changes import apply_changes, change_rows, compare_by_key, set_difference
 from pagelag.operators.joins import dimension_join, salted_join, skew_join
 from pagelag.operators.ranking import first_distinct_rows, keep_group_best, top_per_group
 from pagelag.sources.tables import small_table
-from tests.support import assert_same_rows, executed_plan, rows_of, settings
+from tests.support import assert_same_rows, edits, executed_plan, largest_task_share, rows_of, settings, spy
 
 
 @pytest.fixture
@@ -22,11 +22,6 @@ def skewed(spark):
     return spark.range(0, 60_000, numPartitions=16).selectExpr(key, "xxhash64(id) AS value", "id % 7 AS score")
 
 
-def largest_task_share(rows):
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("max_rows", [1, 60_000, 10**12])
 def test_row_numbers_equal_a_window_whatever_the_sample(as_if_large, skewed, keys, max_rows):
@@ -120,7 +115,7 @@ def test_shared_counts_cover_groups_of_many_blocks(spark, monkeypatch):
     assert_same_rows(cooccurrence.shared_counts(members).collect(), [(*pair, n) for pair, n in shared.items()])
 
 
-@pytest.mark.parametrize("sizes", [[400, 300, 90, 30, 30, 9, *[4] * 40, 1], [500]], ids=["mixed", "one_giant"])
+@pytest.mark.parametrize("sizes", [[400, 300, 90, 30, 30, 9, *[4] * 40, 1], [500], [20] * 5 + [6] * 90], ids=len)
 def test_top_partners_are_exact_although_large_groups_are_not_paired(spark, sizes):
     members, shared = random_groups(spark, 1, sizes)
     partners = defaultdict(list)
@@ -135,6 +130,45 @@ def test_top_partners_are_exact_although_large_groups_are_not_paired(spark, size
     assert_same_rows(cooccurrence.top_partners(members, 3, small_group=8).collect(), expected)
 
 
+def test_items_that_do_not_ask_are_not_paired_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "BLOCK_SIZE", 3)
+    members, shared = random_groups(spark, 0, [150, 40, 4, 2, 1])
+    expected = [(a, b, n) for (a, b), n in shared.items() if a % 10 == 0 or b % 10 == 0]
+    assert_same_rows(cooccurrence.shared_counts(members.selectExpr("*", "item % 10 = 0 AS asks")).collect(), expected)
+
+
+def test_large_groups_are_not_paired_when_small_ones_settle_the_ranking(spark, monkeypatch):
+    """Every item is in five cliques of four, and in two large groups that overlap irregularly."""
+    chance = random.Random(2)
+    members = [(100 + item // 4 * 5 + copy, item) for item in range(400) for copy in range(5)]
+    members += [(group, item) for item in range(400) for group in chance.sample(range(12), 2)]
+    n_pairs = spy(monkeypatch, cooccurrence, "shared_counts", lambda pairs: pairs.count())
+    best = cooccurrence.top_partners(small_table(spark, members, {"group": "int", "item": "int"}), 3, 8).collect()
+    assert len(best) == 1200 and all(row.item // 4 == row.other // 4 for row in best)
+    assert n_pairs == [600]
+
+
+def test_hundreds_of_hot_keys_are_all_salted_on_a_large_cluster(spark, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        hot = joins._hot_keys(spark.range(80_000).selectExpr("id % 800 AS key"), ["key"])
+    assert {n_slices: len(keys) for n_slices, keys in hot.items()} == {512: 800}
+
+
+@pytest.mark.parametrize("pairs_per_text", [1000, 2])
+def test_close_texts_equal_comparing_all_pairs(spark, monkeypatch, pairs_per_text):
+    monkeypatch.setattr(edit_distance, "PAIRS_PER_TEXT", pairs_per_text)
+    chance = random.Random(3)
+
+    def title():
+        letters = "".join(chance.choices("aAé😀", k=chance.randrange(6)))
+        return chance.choice(["{}", "List_of_{}", "{}_in_art"]).format(letters)
+
+    queries, texts = ({(chance.randrange(2), title()) for _ in range(250)} for _ in range(2))
+    tables = (small_table(spark, rows, {"scope": "int", "text": "string"}) for rows in (queries, texts))
+    expected = [(s, a, b, n) for s, a in queries for scope, b in texts if s == scope and (n := edits(a, b, 2)) <= 2]
+    assert_same_rows(edit_distance.close_texts(*tables).collect(), expected)
+
+
 def test_applying_a_comparison_gives_the_new_state(spark):
     columns = {"id": "int", "text": "string"}
     old = small_table(spark, [(1, "same"), (2, None), (3, None), (4, "a"), (5, None)], columns)

@@ -1,17 +1,20 @@
 """The paths that only large inputs take: sampling, salting and slicing, with no automatic broadcasts."""
 
+from pathlib import Path
+
 import pytest
 
 from pagelag.graph import duckdb_sql as graph_sql
 from pagelag.graph import jobs as graph
 from pagelag.insights import duckdb_sql as insight_sql
 from pagelag.insights import jobs as insights
+from pagelag.operators import joins
 from pagelag.plans import duckdb_sql as plan_sql
 from pagelag.plans import jobs as plans
-from pagelag.plans.report import report_of
-from pagelag.sources.tables import read_wiki
-from tests import test_graph
-from tests.support import assert_matches_sql, executed_plan, job_name
+from pagelag.refresh import duckdb_sql as refresh_sql
+from pagelag.refresh import jobs as refresh
+from tests import test_graph, test_insights, test_learning
+from tests.support import assert_matches_sql, job_name, planned, scans_of, settings, spy
 
 CASES = [
     (plans.category_report, plan_sql.CATEGORY_REPORT),
@@ -27,26 +30,62 @@ CASES = [
     (graph.indirect_staleness, graph_sql.INDIRECT_STALENESS),
     (graph.staleness_through_redirects, graph_sql.STALENESS_THROUGH_REDIRECTS),
     (graph.related_pages, graph_sql.RELATED_PAGES),
+    (graph.similar_pages, graph_sql.SIMILAR_PAGES),
+    (graph.update_order, graph_sql.UPDATE_ORDER),
+    (refresh.staleness_incremental, refresh_sql.STALENESS_CHANGES),
 ]
 
 
+@pytest.fixture
+def few_tasks(spark, as_if_large):
+    """The large paths with few partitions, for jobs that shuffle hundreds of times."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.mark.parametrize(("job", "statement"), CASES, ids=job_name)
-def test_results_are_the_same(spark, as_if_large, awkward_dir, job, statement):
+def test_results_are_the_same(spark, as_if_large, awkward_dir, written, job, statement):
     result = job(spark, awkward_dir)
     assert_matches_sql(result, awkward_dir, statement)
-    plan = executed_plan(result)
+    plan = planned([*written, result])
+    assert "Exchange" in plan
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoop", "Python"))
 
 
 @pytest.mark.parametrize(
-    "check", [test_graph.test_islands, test_graph.test_distances_from_the_most_linked_page], ids=job_name
+    "check",
+    [
+        test_graph.test_islands,
+        test_graph.test_distances_from_the_most_linked_page,
+        test_graph.test_page_rank_solves_its_equations,
+        test_graph.test_strong_components,
+        test_graph.test_communities_stay_within_islands,
+        test_insights.test_broken_links_are_matched_to_their_nearest_titles,
+        test_learning.test_suggested_links_are_new_and_as_many_as_possible,
+    ],
+    ids=job_name,
 )
-def test_iterations_give_the_same_results(spark, as_if_large, awkward_dir, check):
+def test_iterations_give_the_same_results(spark, few_tasks, awkward_dir, check):
     check(spark, awkward_dir)
 
 
-def test_the_report_broadcasts_only_the_top_categories(spark, as_if_large, sample_dir):
-    lines = executed_plan(report_of(read_wiki(spark, sample_dir))).splitlines()
-    plan = [line for line in lines if ") Filter " not in line]
-    broadcast = [plan[i + 1] for i, line in enumerate(plan) if "+- BroadcastExchange" in line]
+@pytest.mark.parametrize("job", [plans.category_report, plans.category_report_as_written], ids=job_name)
+def test_a_report_scans_each_table_once_and_broadcasts_only_the_top_categories(
+    spark, as_if_large, sample_dir, written, monkeypatch, job
+):
+    samples = spy(monkeypatch, joins, "_sample_hot_keys")
+    job(spark, sample_dir)
+    plan = planned(written)
+    assert [scans_of(column, plan) for column in ("pl_from", "page_touched", "cl_to", "cat_title")] == [1] * 4
+    assert len(samples) == 1
+    lines = [line for line in plan.splitlines() if "- Filter " not in line]
+    broadcast = [lines[i + 1] for i, line in enumerate(lines) if "+- BroadcastExchange" in line]
     assert broadcast and all("TakeOrderedAndProject(limit=10," in line for line in broadcast)
+
+
+@pytest.mark.parametrize("job", [graph.similar_pages, graph.related_pages], ids=job_name)
+def test_pair_searches_leave_only_their_result_in_scratch_space(spark, golden_dir, job):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/table-*"))
+    job(spark, golden_dir)
+    assert len(set(scratch.glob("*/table-*")) - before) == 1
