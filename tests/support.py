@@ -60,12 +60,13 @@ def rows_of(result):
 def executed_plan(result):
     """The physical plan that adaptive execution settled on."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned([result])
 
 
 def planned(tables):
     """The physical plans of several DataFrames, without running them."""
-    return "\n".join(table._jdf.queryExecution().executedPlan().toString() for table in tables)
+    plans = (table._jdf.queryExecution().executedPlan().toString() for table in tables)
+    return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
 
 
 def scans_of(column, plan):

@@ -70,7 +70,7 @@ def test_iterations_give_the_same_results(spark, few_tasks, awkward_dir, check):
 
 
 @pytest.mark.parametrize("job", [plans.category_report, plans.category_report_as_written], ids=job_name)
-def test_a_report_scans_each_table_once_and_broadcasts_only_the_top_categories(
+def test_a_report_scans_each_table_once_and_broadcasts_only_bounded_tables(
     spark, as_if_large, sample_dir, written, monkeypatch, job
 ):
     samples = spy(monkeypatch, joins, "_sample_hot_keys")
@@ -80,7 +80,9 @@ def test_a_report_scans_each_table_once_and_broadcasts_only_the_top_categories(
     assert len(samples) == 1
     lines = [line for line in plan.splitlines() if "- Filter " not in line]
     broadcast = [lines[i + 1] for i, line in enumerate(lines) if "+- BroadcastExchange" in line]
-    assert broadcast and all("TakeOrderedAndProject(limit=10," in line for line in broadcast)
+    # Ranking any number of tied winners also broadcasts its slice offsets, whose number has a fixed bound.
+    bounded = ["TakeOrderedAndProject(limit=10,", *([" _offset#"] if job is plans.category_report_as_written else [])]
+    assert broadcast and all(any(mark in line for mark in bounded) for line in broadcast)
 
 
 @pytest.mark.parametrize("job", [graph.similar_pages, graph.related_pages], ids=job_name)
