@@ -5,12 +5,12 @@ awarded like seats under Sainte-Laguë: the next goes to the source with the hig
 twice its blocks so far plus one. Every prefix of that sequence is a fair apportionment, so cutting it into shards
 gives each shard whole quotas close to the weights. A seeded draw then decides which blocks fill the quotas.
 
-Tokens are words. Everything here is built from Spark's own functions, and no step sorts a whole source in one
-task. Only the table of sources, with a row for each, passes through a single task.
+Tokens are words. Everything here is built from Spark's own functions, and no step sorts a whole source, or all
+sources, in one task.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pagelag.functions.hashing import uniform
 from pagelag.llm.documents import DOC, document_key, let, pick_documents, word_count
 from pagelag.operators.joins import dimension_join
+from pagelag.operators.numbering import number_rows
 from pagelag.session import shuffle_partitions
-from pagelag.sources.scratch import pin, pin_measured, release
+from pagelag.sources.scratch import pin, pin_counted, pin_measured, release
 
 MAX_BLOCK_TOKENS = 2048
 BLOCKS_PER_SHARD = 1024
@@ -37,12 +38,12 @@ _SLICES_PER_TASK = 8
 class Recipe(NamedTuple):
     """What to mix.
 
-    Sources are ordered by name, null last, and take ``weights`` in turn, from the start again if there are more.
-    They share ``total_epochs`` times the corpus size by weight, but none gets more than ``max_epochs`` times its
-    own size; the excess is shared again among the others.
+    ``weights`` maps sources to their weights, with 0 for any other. Or it is a list, which the sources take in turn
+    and over again, in the order of their names with null last. They share ``total_epochs`` times the corpus size by
+    weight, but none gets more than ``max_epochs`` times its own size; the excess is shared among the others.
     """
 
-    weights: Sequence[float]
+    weights: Mapping[str | None, float] | Sequence[float]
     total_epochs: float = 1.0
     max_epochs: float = 1.0
     seed: int = 0
@@ -53,7 +54,7 @@ class Recipe(NamedTuple):
 class Mix(NamedTuple):
     """A planned mix. None of its tables holds text.
 
-    ``sources``: ``source_no``, ``source``, ``source_size`` and ``target``.
+    ``sources``: ``source_no``, ``source``, ``source_size``, ``weight`` and ``target``.
     ``documents``: each input row's ``doc``, ``source_no``, ``size`` and ``offset`` among its source's words.
     ``quotas``: ``n_blocks`` for each ``shard`` and ``source_no``.
     ``pieces``: the ``n_words`` from ``first_word`` of a ``doc`` that go, in an ``epoch``, to a ``shard`` and ``block``.
@@ -73,11 +74,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     of weight 0 gives nothing, and if the others cannot fill the total within their limits, the mix is smaller.
     Equal quotients favour the earlier source.
     """
-    if not recipe.weights or min(recipe.weights) < 0:
-        raise ValueError("A recipe needs weights, and none may be negative.")
+    weight = _weight(recipe.weights)
     sized = pin(docs.select(_key(), F.struct("source").alias("of"), word_count("text").alias("size")))
+    weighted = _weighted_sources(sized, weight)
+    limit = F.col("source_size") * float(recipe.max_epochs)
     sources, totals = pin_measured(
-        _targets(sized, recipe),
+        weighted.withColumn("target", F.least(limit, F.col("weight") * _level(weighted, recipe))),
         tokens=F.sum(F.round("target").cast("bigint")),
         smallest=F.min(F.nullif(F.col("target"), F.lit(0.0))),
         n_docs=F.sum("n_docs"),
@@ -87,7 +89,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     numbered = dimension_join(sized, sources.select(F.struct("source").alias("of"), "source_no"), "of").drop("of")
     shuffled = numbered.withColumn("position", uniform(DOC, seed=recipe.seed))
     documents = pin(_total_before(shuffled, ["source_no"], DOC, F.col("size"), "offset"))
-    release(sized)
+    release(sized, weighted)
 
     supply = F.floor(F.col("source_size") * recipe.max_epochs / block_tokens)
     in_blocks = sources.withColumns({"ideal_blocks": F.col("target") / block_tokens, "n_blocks": supply})
@@ -131,24 +133,38 @@ def _key() -> Column:
     return document_key("source")
 
 
-def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Fill all sources to a common level of words per weight, as far as their limits allow.
+def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+    values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
+    if not values or min(values) < 0:
+        raise ValueError("A recipe needs weights, and none may be negative.")
+    if not isinstance(weights, Mapping):
+        return F.lit(values)[F.col("source_no") % len(values)]
+    named = (F.when(F.col("source").eqNullSafe(name), weight) for name, weight in zip(weights, values))
+    return F.coalesce(*named, F.lit(0.0))
 
-    With the sources in the order in which they run full, each gives the level that would hold if exactly those
-    before it were full. The true level is the highest of these.
-    """
-    sizes = sized.groupBy("of.source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    numbered = sizes.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-    weight = F.lit([float(each) for each in recipe.weights])[F.col("source_no") % len(recipe.weights)]
-    limit = F.when(weight > 0, F.col("source_size") * float(recipe.max_epochs)).otherwise(0.0)
-
-    filling = Window.orderBy(F.try_divide(limit, weight), "source_no")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    every = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(every) * float(recipe.total_epochs) - F.zeroifnull(F.sum(limit).over(before))
-    weight_left = F.sum(weight).over(every) - F.zeroifnull(F.sum(weight).over(before))
-    levelled = numbered.withColumn("level", F.try_divide(words_left, weight_left))
-    return levelled.withColumn("target", F.least(limit, weight * F.max("level").over(every))).drop("level")
+
+def _weighted_sources(sized: DataFrame, weight: Column) -> DataFrame:
+    sizes, n_sources = pin_counted(
+        sized.groupBy("of.source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    )
+    numbered = number_rows(sizes, [], [F.isnull("source"), F.col("source")], "source_no", n_sources)
+    weighted = pin(numbered.withColumn("source_no", F.col("source_no") - 1).withColumn("weight", weight))
+    release(sizes)
+    return weighted
+
+
+def _level(sources: DataFrame, recipe: Recipe) -> float:
+    """The words per unit of weight. It is raised until the sources that are not yet full take up all the rest."""
+    level = 0.0
+    while True:
+        is_full = (F.col("source_size") * float(recipe.max_epochs) <= F.col("weight") * level).alias("is_full")
+        groups = sources.groupBy("weight", is_full).agg(F.count("*"), F.sum("source_size")).collect()
+        open_weight = math.fsum(weight * n for weight, full, n, _ in groups if not full)
+        words_left = recipe.total_epochs * sum(size for *_, size in groups)
+        words_left -= recipe.max_epochs * sum(size for weight, full, _, size in groups if full and weight)
+        if not open_weight or words_left / open_weight <= level:
+            return level
+        level = words_left / open_weight
 
 
 def _block_tokens(tokens: int | None, smallest: float | None, n_docs: int | None) -> int:

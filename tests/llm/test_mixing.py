@@ -8,7 +8,7 @@ import pytest
 from pagelag.llm import jobs
 from pagelag.llm.mixing import Recipe, mixed_texts, plan_mix, words_taken
 from tests.llm.corpora import corpus, document, prose, read_rows, words_of
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, largest_task_share, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("without_python")
 
@@ -70,9 +70,19 @@ def test_quotas_follow_the_highest_quotients_and_blocks_are_equal(spark):
 
 
 def test_only_the_seed_changes_the_draw(spark):
-    docs, recipe = three_sources(spark), Recipe((1, 0, 1), total_epochs=0.3, block_tokens=8)
+    docs, recipe = three_sources(spark), Recipe({"a": 1, "c": 1, None: 5}, total_epochs=0.3, block_tokens=8)
     first = rows_of(words_taken(plan_mix(docs, recipe)))
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows_of(words_taken(plan_mix(docs.repartition(5), recipe))) == first
     assert rows_of(words_taken(plan_mix(docs, recipe._replace(seed=1)))) != first
     assert not any(taken for *_, taken, source in first if source == "b")
+
+
+def test_a_dominant_source_is_laid_out_by_many_tasks(spark, as_if_large, written, monkeypatch):
+    monkeypatch.setattr("pagelag.llm.mixing.release", lambda *_: None)
+    source = "if(id % 3 = 0, 'hot', string(id)) AS source"
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'a b c' AS text", source)
+    mix = plan_mix(docs, Recipe((3, 1, 2), block_tokens=3))
+    offsets = [row.offset for row in mix.documents.where("doc.source = 'hot'").collect()]
+    assert sorted(offsets) == list(range(0, 6000, 3))
+    assert largest_task_share(next(table for table in written if "offset" in table.columns)) < 0.1
