@@ -30,7 +30,7 @@ from pagelag.sources.scratch import pin
 
 MANIFEST = "manifest.parquet"
 
-# Records that start in the same stretch of this many bytes go to the same task.
+# Records, and lines of a plain index, that start in the same stretch of this many bytes go to the same task.
 SPLIT_BYTES = 4 << 20
 
 _MEMBER = ("package", *Member._fields)
@@ -54,9 +54,13 @@ def read_members(packages: DataFrame) -> DataFrame:
 
 
 def read_index(members: DataFrame) -> DataFrame:
-    """The entries of all CDXJ members, with ``url``, ``timestamp``, ``mime``, ``status``, ``digest`` and their place."""
-    indexes = _spread(members.where(F.col("name").rlike(r"\.cdxj?(\.gz)?$")).select(*_MEMBER), "package", "name")
-    lines = stream_rows(indexes, _index_lines, "package string, line string")
+    """The entries of all CDXJ members: ``url``, ``timestamp``, ``mime``, ``status``, ``digest`` and the place."""
+    indexes = members.where(F.col("name").rlike(r"\.cdxj?(\.gz)?$") & (F.col("stored_bytes") > 0))
+    is_plain = (F.col("method") == STORED) & ~F.col("name").endswith(".gz")
+    step = F.when(is_plain, SPLIT_BYTES).otherwise(F.col("stored_bytes"))
+    start = F.explode(F.sequence(F.lit(0), F.col("stored_bytes") - 1, step)).alias("start")
+    splits = indexes.select(*_MEMBER, start, F.when(is_plain, SPLIT_BYTES).alias("length"))
+    lines = stream_rows(_spread(splits, "package", "name", "start"), _index_lines, "package string, line string")
     parts = F.split("line", " ", 3)
     entry = F.from_json(F.get(parts, 2), _INDEX_FIELDS, {"mode": "FAILFAST"})
     entries = lines.select("package", F.get(parts, 1).alias("timestamp"), F.inline(F.array(entry)))
@@ -128,11 +132,23 @@ def _members(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def _index_lines(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Lines of metadata, and those of the older CDX format without JSON, are no entries."""
-    for package, *member in rows:
+    for package, *fields, start, length in rows:
         with _opened(package) as file:
-            for line in unzipped(open_member(file, Member(*member))):
-                if b" {" in line and not line.startswith(b"!"):
-                    yield package, line.decode(errors="replace").rstrip()
+            member = Member(*fields)
+            lines = _lines_from(file, member, start, length) if length else unzipped(open_member(file, member))
+            entries = (line for line in lines if b" {" in line and not line.startswith(b"!"))
+            yield from ((package, line.decode(errors="replace").rstrip()) for line in entries)
+
+
+def _lines_from(file: pa.NativeFile, member: Member, start: int, length: int) -> Iterator[bytes]:
+    """The lines of a stored member that begin within ``length`` bytes from ``start``."""
+    position = max(0, start - 1)
+    stream = open_member(file, member, position, member.stored_bytes - position)
+    if start:
+        position += len(stream.readline())
+    while position < start + length and (line := stream.readline()):
+        position += len(line)
+        yield line
 
 
 def _records(rows: Iterator[tuple]) -> Iterator[tuple]:

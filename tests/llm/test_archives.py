@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pagelag.llm import duckdb_sql, jobs
+from pagelag.llm import archive_reader, duckdb_sql, jobs
 from pagelag.llm.archive_reader import list_packages, read_index, read_members, read_records
 from pagelag.llm.archive_writer import write_packages
 from pagelag.llm.warc import format_record, payload_of
@@ -96,7 +96,9 @@ def test_foreign_packages_with_and_without_indexes(spark, tmp_path, monkeypatch)
     assert sorted(map(tuple, records)) == [(f"http://x/{i}", b"body %d" % i) for i in range(6)]
 
 
-def test_only_the_wanted_ranges_are_read(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [1, 150])
+def test_only_the_wanted_ranges_are_read(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(archive_reader, "SPLIT_BYTES", split_bytes)
     records = [b"?" * 100, record(1), b"?" * 100]
     with zipfile.ZipFile(tmp_path / "p.wacz", "w") as package:
         package.writestr("archive/one.warc", b"".join(records))
