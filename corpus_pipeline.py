@@ -1,9 +1,11 @@
-"""From raw documents to a training mix.
+"""From raw documents to a training mix: ``spark-submit corpus_pipeline.py DATA_FOLDER OUT_FOLDER``.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. The operators' docstrings say how they treat nulls, ties and repeats.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from pagelag.llm.jobs import TRAINING_RECIPE
 from pagelag.llm.mixing import mixed_texts, plan_mix
 from pagelag.llm.quality import drop_low_quality
 from pagelag.llm.simhash import drop_near_duplicates
-from pagelag.sources.scratch import pin, release
+from pagelag.session import build_session
+from pagelag.sources.scratch import release, releasing_others
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,6 +67,19 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder. Each is written as Parquet and read by the next."""
     docs = read_corpus(spark, data_dir)
     for _, stage in STAGES:
-        previous, docs = docs, pin(stage(spark, docs, data_dir))
+        previous, docs = docs, releasing_others(stage)(spark, docs, data_dir)
         release(previous)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and mix a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the mix")
+    arguments = parser.parse_args()
+    mix = run(build_session(), arguments.data)
+    mix.repartition("shard").sortWithinPartitions("shard", "source", "block").write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
