@@ -79,7 +79,8 @@ GROUP BY a.cat_id, b.cat_id, a.size, b.size"""
 
 UPDATE_ORDER = f"""WITH RECURSIVE {WIKI_CTES},
 waits AS (SELECT source_id, target_id FROM edges WHERE gap > 0 AND target_id IN (SELECT page_id FROM staleness)),
-paths(id, n) AS (SELECT page_id, 1 FROM staleness UNION SELECT source_id, n + 1 FROM paths JOIN waits ON target_id = id),
+paths(id, n) AS (
+    SELECT page_id, 1 FROM staleness UNION SELECT source_id, n + 1 FROM paths JOIN waits ON target_id = id),
 waves AS (SELECT id, max(n) AS wave FROM paths GROUP BY id)
 SELECT own.id AS page_id, own.wave, count(target_id) AS n_prerequisites,
        first(target_id ORDER BY other.wave DESC, target_id DESC) AS after_page_id

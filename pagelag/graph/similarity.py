@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagelag.functions.hashing import set_fingerprint
 from pagelag.graph.edges import link_graph
 from pagelag.operators.cooccurrence import shared_counts, top_partners
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.operators.numbering import number_rows
 from pagelag.plans.pages import memberships
 from pagelag.sources.scratch import pin, pin_counted, releasing_others
@@ -25,13 +25,14 @@ def related_pages(wiki: Wiki, k: int = 5) -> DataFrame:
     return related.selectExpr("item AS page_id", "position", "other AS related_page_id", "n_shared")
 
 
+@releasing_others
 def category_overlap(wiki: Wiki) -> DataFrame:
     """For each two categories with a common member: how many they share, and their Jaccard similarity."""
     members = pin(memberships(wiki, None).select("page_id", "category_id").toDF("group", "item"))
     sizes = members.groupBy("item").count()
-    pairs = shared_counts(members)
+    pairs = counted = pin(shared_counts(members))
     for end in ("item", "other"):
-        pairs = skew_join(pairs, sizes.toDF(end, f"{end}_size"), end)
+        pairs = salted_join(pairs, sizes.toDF(end, f"{end}_size"), end, like=counted)
     overlap = pairs.select("item", "other", "n_shared", _jaccard("item_size", "other_size"))
     return overlap.withColumnsRenamed({"item": "category_id", "other": "other_category_id"})
 
@@ -50,10 +51,10 @@ def similar_pages(pagelinks: DataFrame, threshold: Fraction = Fraction(4, 5), mi
     links = pin(pagelinks.select(F.col("pl_from").alias("page"), target).distinct())
     sets = pin(_target_sets(links, min_targets))
     leaders_links, n_links = pin_counted(salted_join(links, sets.where("page = leader").drop("leader"), "page"))
-    similar = _verified(_candidates(leaders_links, n_links, threshold), leaders_links, threshold)
+    similar = verified = pin(_verified(_candidates(leaders_links, n_links, threshold), leaders_links, threshold))
 
     for end in ("page", "other"):
-        similar = skew_join(similar, sets.select("leader", "page").toDF(end, f"{end}_copy"), end)
+        similar = salted_join(similar, sets.select("leader", "page").toDF(end, f"{end}_copy"), end, like=verified)
     near = similar.select(
         F.least("page_copy", "other_copy").alias("page_id"),
         F.greatest("page_copy", "other_copy").alias("other_page_id"),
@@ -119,7 +120,7 @@ def _verified(candidates: DataFrame, links: DataFrame, threshold: Fraction) -> D
     """The candidates that reach the threshold, with their exact ``n_shared``."""
     links = links.select("page", "target")
     smaller_side = salted_join(links, candidates, "page")
-    common = smaller_side.join(links.toDF("other", "target"), ["other", "target"])
+    common = salted_join(pin(smaller_side), links.toDF("other", "target"), ["other", "target"])
     overlaps = common.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))
     in_either = F.col("size") + F.col("other_size") - F.col("n_shared")
     return overlaps.where(F.col("n_shared") * threshold.denominator >= in_either * threshold.numerator)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.hashing import set_fingerprint
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.operators.ranking import top_per_group
 from pagelag.session import shuffle_partitions
 from pagelag.sources.scratch import pin, pin_counted
@@ -76,7 +76,8 @@ def top_partners(members: DataFrame, k: int, small_group: int = SMALL_GROUP) ->
 
     in_small_groups = shared_counts(salted_join(members, large_groups, "group", "left_anti"))
     groups_of_kind = salted_join(large, leaders, "item").select("kind", "group")
-    by_small_groups = pin(_best(_in_both_orders(_add_large_groups(in_small_groups, kinds, groups_of_kind)), k))
+    totals = _add_large_groups(in_small_groups, members, kinds, groups_of_kind)
+    by_small_groups = pin(_best(_in_both_orders(totals), k))
 
     bounds = by_small_groups.where(F.col("position") == k).select("item", "n_shared")
     bounded = items.where("asks").join(bounds, "item", "left")
@@ -94,18 +95,19 @@ def top_partners(members: DataFrame, k: int, small_group: int = SMALL_GROUP) ->
     return _best(finalists.groupBy("item", "other").agg(F.max("n_shared").alias("n_shared")), k)
 
 
-def _add_large_groups(pairs: DataFrame, kinds: DataFrame, groups_of_kind: DataFrame) -> DataFrame:
+def _add_large_groups(pairs: DataFrame, members: DataFrame, kinds: DataFrame, groups_of_kind: DataFrame) -> DataFrame:
     """Add to each pair's count the large groups that its two items share, worked out once per pair of kinds."""
     for end in ("item", "other"):
-        pairs = skew_join(pairs, kinds.toDF(end, f"{end}_kind"), end, "left")
+        # An item in many pairs is in many groups, and these are cheaper to sample.
+        pairs = salted_join(pairs, kinds.toDF(end, f"{end}_kind"), end, "left", like=members.select("item").toDF(end))
     # Kinds sort by their number of groups, so the side with fewer groups is the one that is expanded.
     ordered = "struct(least(item_kind, other_kind) AS fewer, greatest(item_kind, other_kind) AS more)"
     both_kinds = f"if(item_kind IS NULL OR other_kind IS NULL, NULL, {ordered}) AS kinds"
     pairs = pin(pairs.selectExpr("item", "other", "n_shared", both_kinds))
     affected, unaffected = pairs.dropna(), pairs.where("kinds IS NULL").drop("kinds")
-    needed = affected.select("kinds").distinct()
-    expanded = skew_join(needed.withColumn("kind", F.col("kinds.fewer")), groups_of_kind, "kind")
-    common = skew_join(expanded.withColumn("kind", F.col("kinds.more")), groups_of_kind, ["kind", "group"])
+    needed = pin(affected.select("kinds").distinct().withColumn("kind", F.col("kinds.fewer")))
+    expanded = pin(salted_join(needed, groups_of_kind, "kind").withColumn("kind", F.col("kinds.more")))
+    common = salted_join(expanded, groups_of_kind, ["kind", "group"])
     counted = salted_join(affected, common.groupBy("kinds").count(), "kinds", "left")
     return unaffected.union(counted.selectExpr("item", "other", "n_shared + coalesce(count, 0)"))
 
