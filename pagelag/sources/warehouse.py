@@ -25,8 +25,9 @@ from pagelag.sources.files import Folder, OwnFolder
 from pagelag.sources.scratch import scratch_folder
 from pagelag.sources.tables import small_table
 
-# After this many merges a table is rewritten, so that reading it stays cheap.
+# After this many merges, or appends, a table is rewritten, so that reading it stays cheap.
 MAX_CHANGE_FOLDERS = 8
+MAX_ROW_FOLDERS = 64
 
 _SEQUENCE = "_sequence"
 
@@ -189,6 +190,8 @@ class Transaction(Snapshot):
             raise ValueError(f"Table {name} is keyed by {table.key}: merge into it instead of appending.")
         folder = self._write(name, rows)
         self.tables[name] = dataclasses.replace(table, rows=[*table.rows, folder])
+        if len(table.rows) >= MAX_ROW_FOLDERS:
+            self.replace(name, self.read(name))
         return self._scan([folder], table.schema)
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:

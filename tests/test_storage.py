@@ -55,6 +55,14 @@ def test_the_latest_of_many_commits_is_found(spark):
         assert warehouse.snapshot().version == version
 
 
+def test_appends_are_compacted(spark, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_ROW_FOLDERS", 2)
+    with Warehouse(spark).transaction() as transaction:
+        for i in range(3):
+            assert rows_of(transaction.append("t", spark.range(i, i + 1))) == [(i,)]
+    assert rows_of(transaction.read("t")) == [(0,), (1,), (2,)] and len(transaction.tables["t"].rows) == 1
+
+
 def test_merges_apply_in_order_and_are_compacted(spark, monkeypatch):
     monkeypatch.setattr(storage, "MAX_CHANGE_FOLDERS", 3)
     warehouse, expected = Warehouse(spark), {}
