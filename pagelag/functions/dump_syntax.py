@@ -57,7 +57,7 @@ def fields(line: Column) -> Column:
 
 
 def checked_fields(line: Column, width: int) -> Column:
-    """Generate a data line's ``values``, as :func:`fields`, if all its tuples have ``width`` values, else its ``fault``.
+    """Generate a data line's ``values`` if all its tuples have ``width`` of them, or else its ``fault``.
 
     One match per tuple both checks and splits it, where :func:`line_shape` and :func:`fields` take a pass each.
     The line must not hold a line feed, which is used to part the values.

@@ -18,7 +18,6 @@ from pagelag.plans.rebuild import rebuild_derived
 from pagelag.plans.rules import STANDARD, Rules
 from pagelag.refresh.ledger import STALE, UNLISTED, latest_offer, read_ledger, record_loads, stored_ledger
 from pagelag.schemas import BASE_TABLES
-from pagelag.session import in_parallel
 from pagelag.sources.tables import small_table
 from pagelag.sources.warehouse import Snapshot, Transaction, Warehouse
 

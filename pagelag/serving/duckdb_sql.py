@@ -47,8 +47,8 @@ def _profile(table: str) -> str:
     rows = getattr(derived, table.upper()) if table in DERIVED_TABLES else f"FROM {table}"
     return f"""
 SELECT '{table}' AS table_name, column_name, position::INTEGER AS position,
-       coalesce(MAP {{'INTEGER': 'int', 'VARCHAR': 'string', 'BLOB': 'binary', 'TIMESTAMP': 'timestamp_ntz'}}[column_type],
-                lower(column_type)) AS data_type,
+       CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' WHEN 'BLOB' THEN 'binary'
+                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS data_type,
        n_rows, n_rows - filled[position] AS n_nulls, different[position] AS n_distinct
 FROM (SELECT *, row_number() OVER () AS position FROM (DESCRIBE {rows})),
      (SELECT count(*) AS n_rows FROM ({rows})),

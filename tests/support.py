@@ -4,12 +4,11 @@ import os
 import re
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import functions as F
 
-from pagelag.schemas import INPUT_TABLES
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -26,10 +25,9 @@ _SPARK_TYPES = {
 def run_duckdb(data_dir, sql):
     """The ``(name, Spark type)`` pairs and the rows of ``sql`` over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = os.path.join(data_dir, f"{name}.parquet")
-            files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
