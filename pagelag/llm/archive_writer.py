@@ -29,6 +29,7 @@ PAGE_ID_HEADER = "Page-ID"
 MAX_PACKAGE_BYTES = 1 << 30
 MAX_PACKAGE_RECORDS = 100_000
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
@@ -145,7 +146,7 @@ def _record(capture: _Capture, url: str, digest: str, date: str) -> bytes:
         PAGE_ID_HEADER: capture.page_id,
         "Content-Type": "application/http;msgtype=response",
     }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(capture.payload)
+    head = _HTTP_HEAD % len(capture.payload)
     if not capture.original:
         return format_record(headers, head + capture.payload)
     reference = {

@@ -37,7 +37,8 @@ FROM docs LEFT JOIN hits USING (row_no)
 )
 
 WITHOUT_BOILERPLATE = r"""
-WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS row_no, *, string_split(text, chr(10)) AS parts FROM documents),
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, *, string_split(text, chr(10)) AS parts FROM documents),
 lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
     FROM (SELECT row_no, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM docs)),
@@ -56,8 +57,8 @@ WITH docs AS MATERIALIZED (
     FROM documents),
 words AS (SELECT row_no, doc_id, len(parts) AS n, unnest(parts) AS word, generate_subscripts(parts, 1) AS i FROM docs),
 windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY row_no ORDER BY i ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING) AS phrase
-    FROM words),
+    SELECT *, string_agg(word, ' ') OVER fifty AS phrase FROM words
+    WINDOW fifty AS (PARTITION BY row_no ORDER BY i ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING)),
 judged AS (
     SELECT row_no, i, word, (i + 49 <= n AND min(doc_id) OVER (PARTITION BY phrase) < doc_id) IS TRUE AS repeats
     FROM windows),

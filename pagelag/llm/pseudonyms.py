@@ -192,8 +192,10 @@ FORMATS = (
     Format("date", r"\d{4}[/-]\d\d[/-]\d\d|\d\d[./-]\d\d[./-]\d{4}", _date),
 )
 
-# A value stands alone: it is no part of a word, a decimal number or a longer dotted sequence.
-_CANDIDATE = rf"(?<![\p{{L}}\d_])(?<!\d\.)(?:{'|'.join(each.pattern for each in FORMATS)})(?![\p{{L}}\d_&&[^T]]|T(?!\d\d:)|\.\d)"
+# A value is no part of a word, a decimal number or a longer dotted sequence. Only a time may follow it directly.
+_STARTS_ALONE = r"(?<![\p{L}\d_])(?<!\d\.)"
+_ENDS_ALONE = r"(?:(?![\p{L}\d_]|\.\d)|(?=T\d\d:))"
+_CANDIDATE = f"{_STARTS_ALONE}(?:{'|'.join(each.pattern for each in FORMATS)}){_ENDS_ALONE}"
 
 
 def _rewrite(text: Column, key: Column, inverse: bool) -> Column:

@@ -4,12 +4,10 @@ import os
 import random
 import re
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pagelag.sources.tables import small_table
-from tests.support import assert_same_rows
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 BENCHMARK = {"item_id": "bigint", "text": "string"}
@@ -71,7 +69,7 @@ def odd_tables():
 
 def write_tables(folder, **tables):
     for name, columns in TABLES.items():
-        schema = pa.schema((column, pa.int64() if kind == "bigint" else pa.string()) for column, kind in columns.items())
+        schema = pa.schema((column, "int64" if kind == "bigint" else kind) for column, kind in columns.items())
         rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(folder, f"{name}.parquet"))
     return str(folder)
@@ -79,16 +77,3 @@ def write_tables(folder, **tables):
 
 def read_rows(folder, table="documents"):
     return pq.read_table(os.path.join(folder, f"{table}.parquet")).to_pylist()
-
-
-def assert_matches_sql(result, folder, sql):
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        expected = connection.sql(sql)
-        assert result.columns == expected.columns
-        assert_same_rows(result.collect(), expected.fetchall())
-
-
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()

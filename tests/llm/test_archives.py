@@ -15,7 +15,8 @@ from pagelag.llm.archive_writer import write_packages
 from pagelag.llm.warc import format_record, payload_of
 from pagelag.llm.zip_directory import DamagedArchive, open_member, read_directory
 from pagelag.sources.tables import small_table
-from tests.llm.corpora import PAGES, assert_matches_sql, prose
+from tests.llm.corpora import PAGES, prose
+from tests.support import assert_matches_sql
 
 
 def record(number):

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pagelag.llm import duckdb_sql, jobs
 from pagelag.llm.boilerplate import line_occurrences, remove_boilerplate, widespread_lines
-from tests.llm.corpora import assert_matches_sql, by_id, corpus, document
+from tests.llm.corpora import by_id, corpus, document
+from tests.support import assert_matches_sql
 
 pytestmark = pytest.mark.usefixtures("without_python")
 

@@ -8,7 +8,8 @@ from pagelag.llm.decontamination import drop_contaminated, find_contamination
 from pagelag.llm.documents import read_corpus
 from pagelag.llm.wu_manber import WindowSearch, WordStream
 from pagelag.sources.tables import small_table
-from tests.llm.corpora import BENCHMARK, assert_matches_sql, by_id, corpus, plan_of, prose
+from tests.llm.corpora import BENCHMARK, by_id, corpus, prose
+from tests.support import assert_matches_sql, planned
 
 # The two long words have the same length and ends, and so the same hash.
 WORDS = st.lists(st.sampled_from(["a", "b", "é", "12345678x12345678", "12345678y12345678"]), max_size=14)
@@ -48,7 +49,7 @@ def test_spans_items_and_dropping(spark):
     docs = corpus(spark, [f"Zero one: {item.upper().replace('É', 'é')}!", " ".join(item.split()[:9]), None])
     benchmark = small_table(spark, [(9, item), (10, item)], BENCHMARK)
     result = find_contamination(docs, benchmark)
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in planned([result])
     found = by_id(result)
     assert (found[0].hit_spans, found[0].item_ids, found[1].n_hit) == ([(2, 14)], ["10", "9"], 0)
     assert drop_contaminated(docs, benchmark).collect() == docs.where("doc_id > 0").collect()
@@ -57,5 +58,5 @@ def test_spans_items_and_dropping(spark):
 def test_a_benchmark_in_several_blocks_finds_the_same(spark, odd_corpus_dir):
     docs, benchmark = read_corpus(spark, odd_corpus_dir), read_corpus(spark, odd_corpus_dir, "benchmark")
     whole, in_blocks = find_contamination(docs, benchmark), find_contamination(docs, benchmark, max_block_bytes=300)
-    assert "Join" in plan_of(in_blocks)
+    assert "Join" in planned([in_blocks])
     assert sorted(map(repr, whole.collect())) == sorted(map(repr, in_blocks.collect()))

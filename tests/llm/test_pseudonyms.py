@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pagelag.llm import feistel, jobs
 from pagelag.llm.pseudonyms import pseudonymise, restore
-from tests.llm.corpora import by_id, corpus, plan_of, read_rows
-from tests.support import assert_same_rows
+from tests.llm.corpora import by_id, corpus, read_rows
+from tests.support import assert_same_rows, planned
 
 pytestmark = pytest.mark.usefixtures("without_python")
 
@@ -47,7 +47,7 @@ def layout(value):
 def test_valid_values_change_within_their_format_and_stay_linked(spark):
     texts = [f"See {value}, or ({value})." for value in VALID]
     result = pseudonymise(corpus(spark, texts), "key")
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in planned([result])
     new, rows = {}, by_id(result)
     for i, (value, kind) in enumerate(VALID.items()):
         new[value] = rows[i].pseudonyms[0].value

@@ -6,7 +6,8 @@ import pytest
 
 from pagelag.llm import duckdb_sql, jobs, suffix_tree
 from pagelag.llm.substrings import find_repeats, remove_repeats
-from tests.llm.corpora import assert_matches_sql, by_id, corpus, prose, words_of
+from tests.llm.corpora import by_id, corpus, prose, words_of
+from tests.support import assert_matches_sql
 
 
 def kept_by_brute_force(texts, window):
