@@ -52,7 +52,9 @@ def write_packages(
 
     Of the pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id gets a
     response record, and the others revisit records that only refer to it. Null html is an empty payload, a null
-    URL becomes the record's own URN, and a null id is the smallest. Repeated rows give repeated records.
+    URL becomes the record's own URN, and a null id is the smallest. Repeated rows give repeated records, and
+    rows that tie for the largest id are all responses. Pages of any length are kept whole. No rows give no
+    packages, and other columns are ignored whatever their names.
 
     Every task attempt writes files of its own, and the folder's manifest lists those of the attempts that
     Spark accepted. Files left by a lost executor are therefore never read.

@@ -32,7 +32,8 @@ def remove_boilerplate(
     many sites copied is not lost altogether. Adds ``n_lines`` and ``n_removed_lines``.
 
     A null text stays null and has no lines; a text that loses all lines becomes empty. All null sites together
-    count as one. Repeated rows add no site and get the same result. A null id is never the smallest.
+    count as one. Repeated rows add no site and get the same result. A null id is never the smallest. Long
+    texts count whole, no rows give no rows, and columns named like the added ones are replaced.
     """
     lines = pin(line_occurrences(docs, site))
     widespread = widespread_lines(lines, min_sites)

@@ -31,7 +31,8 @@ def find_contamination(
     ``item_ids`` (distinct, sorted as strings).
 
     A null or empty text has no words, on either side, and an empty benchmark hits nothing. Items that share an
-    ``item_id`` count as one. An item without an id hits words but is not listed.
+    ``item_id`` count as one. An item without an id hits words but is not listed. Long texts are searched whole.
+    Repeated rows agree, no rows give no rows, and columns named like the added ones are replaced.
 
     The search tables are broadcast, so the corpus is scanned once and not shuffled. A benchmark of more than
     ``max_block_bytes`` takes one more scan for each further block, and one join to bring their hits together.

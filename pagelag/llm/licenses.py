@@ -35,7 +35,8 @@ def find_licenses(
     ``license_coverage`` (the highest, or 0).
 
     Of overlapping matches, that with the most aligned words less missing ones stays, and on a tie the earlier
-    template. A null or empty text has no match. A template without words matches nothing.
+    template. A null or empty text has no match. A template without words matches nothing. Long texts are searched
+    whole. Repeated rows agree, no rows give no rows, and columns named like the added ones are replaced.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1.")

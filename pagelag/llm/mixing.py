@@ -72,7 +72,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
     A null text has size 0 and gives nothing. Null is a source like any other. Repeated rows each count. A source
     of weight 0 gives nothing, and if the others cannot fill the total within their limits, the mix is smaller.
-    Equal quotients favour the earlier source.
+    Equal quotients favour the earlier source. A long text spans many blocks. No rows give an empty plan, and
+    columns other than ``doc_id``, ``text`` and ``source`` are ignored whatever their names.
     """
     weight = _weight(recipe.weights)
     sized = pin(docs.select(_key(), F.struct("source").alias("of"), word_count("text").alias("size")))

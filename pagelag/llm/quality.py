@@ -83,7 +83,8 @@ def assess_quality(
     best, so a wrong or null ``lang`` does a document no harm. It is ``divergent`` if even that one is too far.
 
     A null or empty text has counts of zero, no distances and is not kept. Without any reference, nothing is
-    divergent. The first reference wins a tie.
+    divergent. The first reference wins a tie. Long texts are measured whole. Repeated rows agree, no rows give no
+    rows, and columns named like the added ones are replaced.
     """
     references = fit_references(docs) if references is None else references
     measure = partial(_measure, references=references, limits=limits)
@@ -181,7 +182,7 @@ def _repeated_words(words: list[bytes]) -> int:
 
 
 def _nearest_references(texts: list[str], references: Sequence[Reference], limits: Limits) -> list[tuple]:
-    """For each text: the language whose limits it strains least, its two distances, and whether it breaks them."""
+    """For each text: the nearest language, if possible one within limits; its two distances; whether none is."""
     vocabulary = {word: i for i, word in enumerate({word for reference in references for word in reference.words})}
     classes, words = _class_counts(texts), np.zeros((len(texts), len(vocabulary) + 1), np.int32)
     for row, text in zip(words, texts):

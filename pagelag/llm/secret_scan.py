@@ -54,7 +54,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     documents that the trigram index gives for it, unless its pattern has no trigram that it cannot do without.
     Pass a stored ``index`` of these same documents to save the pass that builds one.
 
-    A null or empty text has no secrets. Bytes that are not UTF-8 count as replacement characters.
+    A null or empty text has no secrets. Bytes that are not UTF-8 count as replacement characters. Long texts are
+    searched whole. Repeated rows agree, no rows give no rows, and a column named ``secrets`` is replaced.
     """
     queries = {rule.pattern: query for rule in rules if (query := trigram_query(rule.pattern)) != EVERY_DOCUMENT}
     trigrams = set().union(*(query.trigrams() for query in queries.values()))

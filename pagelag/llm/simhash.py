@@ -43,7 +43,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the smallest
     id that links lead to. Null and empty texts have fingerprint 0, which links like any other. Repeated rows are
-    returned and counted each time. A null id is never the smallest, unless the group has no other.
+    returned and counted each time. A null id is never the smallest, unless the group has no other. Long texts
+    are hashed whole, no rows give no rows, and other columns are ignored whatever their names.
     """
     prints, groups = _grouped_fingerprints(docs, shingle_words, max_distance)
     members = dimension_join(prints, groups, "fingerprint")

@@ -32,7 +32,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, max_subtree_byte
     ``n_words``, ``n_removed`` and ``removed_spans``, the maximal repeated passages as word positions from 0.
 
     A null text stays null and has no words. Repeats within a document, or among rows with the same id, stay.
-    A row without an id neither loses words nor makes others lose them.
+    A row without an id neither loses words nor makes others lose them. Long texts count whole, no rows give no
+    rows, and columns named like the added ones are replaced.
     """
     repeats = find_repeats(docs, window, max_subtree_bytes)
     span = F.array("start", F.col("start") + F.col("n_words"))
