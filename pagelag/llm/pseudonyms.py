@@ -6,7 +6,7 @@ equal pseudonyms in all documents and different values different ones, without a
 Everything here is built from Spark's own functions.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,28 +22,38 @@ Permute = Callable[[Column, Column], Column]
 # The days of the years 1900 to 2099 number exactly 17 * 4297.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
-# A day that could be read in two layouts is read in the first, so a slashed date is month first.
-_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd.MM.yyyy", "dd-MM-yyyy")
+# A date is read in the first layout that spells it. Conventions differ only in the dates with slashes.
+_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy", "dd.MM.yyyy", "d.M.yyyy", "d MMMM yyyy", "MMMM d, yyyy")
+_MONTH_FIRST, _DAY_FIRST = ("MM/dd/yyyy", "M/d/yyyy"), ("dd/MM/yyyy", "d/M/yyyy")
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
 # Each character of a mailbox name is exchanged within its own alphabet.
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïñòóôõöøùúûüý")
 
+# A value is no part of a word, a decimal number or a longer dotted sequence. Only a time may follow it directly.
+_STARTS_ALONE = r"(?<![\p{L}\d_])(?<!\d\.)"
+_ENDS_ALONE = r"(?:(?![\p{L}\d_]|\.\d)|(?=T\d\d:))"
+
 
-def pseudonymise(docs: DataFrame, key: Column | str) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: Column | str, day_first: bool = False) -> DataFrame:
     """Replace in ``text`` the mailbox names, IBANs, cards, phones, US social security numbers, IPs and dates.
 
     Adds ``pseudonyms``, the ``kind`` and new ``value`` of each replacement in order, and ``n_replaced``. What
-    fails its validation, such as sixteen digits with a wrong check digit, is left alone. A null text stays null
-    and, like an empty one, has no replacements. A null key fails the job at the first value.
+    fails its validation, such as sixteen digits with a wrong check digit, is left alone. ``day_first`` says how
+    to read ``03/04/2020``.
+
+    A null text stays null and, like an empty one, has no replacements. Long texts are searched whole. A value that
+    fits two formats takes the first. Repeated rows agree, no rows give no rows, and columns named like the added
+    ones are replaced. A null key fails the job at the first value.
 
     A key given as a string shows in query plans. To keep it out of logs, pass a column that reads it.
     """
-    return add_columns(docs, _rewrite(F.col("text"), F.lit(key), inverse=False))
+    return add_columns(docs, _rewrite(F.col("text"), F.lit(key), _formats(day_first), inverse=False))
 
 
-def restore(docs: DataFrame, key: Column | str) -> DataFrame:
-    """Undo :func:`pseudonymise` for the holder of the key."""
-    return docs.withColumn("text", _rewrite(F.col("text"), F.lit(key), inverse=True)["text"])
+def restore(docs: DataFrame, key: Column | str, day_first: bool = False) -> DataFrame:
+    """Undo :func:`pseudonymise` for the holder of the key. A date may come back with leading zeros that it lacked."""
+    return docs.withColumn("text", _rewrite(F.col("text"), F.lit(key), _formats(day_first), inverse=True)["text"])
 
 
 def _mailbox(value: Column, permute: Permute) -> Column:
@@ -126,34 +136,21 @@ def _ip_address(value: Column, permute: Permute) -> Column:
     return F.when(is_valid, F.concat_ws(".", permute(octets, F.lit([256] * 4))))
 
 
-def _date(value: Column, permute: Permute) -> Column:
+def _date(value: Column, permute: Permute, layouts: Sequence[str]) -> Column:
     """A real day of the years 1900 to 2099 becomes another, the same one in every layout."""
     n_high, n_low = _DAY_RADICES
 
-    def rewrite(days: Column) -> Column:
-        number = F.datediff(F.array_max(days), F.lit(_FIRST_DAY))
-        ranks = permute(F.array(F.floor(number / n_low), number % n_low), F.lit([n_high, n_low]))
-
-        def spell(new: Column) -> Column:
-            day = F.date_add(F.lit(_FIRST_DAY), new[0] * n_low + new[1])
-            layouts = enumerate(_DATE_LAYOUTS)
-            return F.coalesce(*(F.when(days[i].isNotNull(), _format_day(day, layout)) for i, layout in layouts))
-
-        return F.when(number.between(0, n_high * n_low - 1), let(ranks, spell))
-
-    return let(F.array(*(_parse_day(value, layout) for layout in _DATE_LAYOUTS)), rewrite)
-
-
-def _parse_day(value: Column, layout: str) -> Column:
-    """Moving the fields by hand keeps the session's time zone and parser settings out of the result."""
-    fields = (value.substr(layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-    has_layout = F.translate(value, "123456789", "0" * 9) == layout.translate(str.maketrans("yMd", "000"))
-    return F.when(has_layout, F.concat_ws("-", *fields).try_cast("date"))
+    def read_as(layout: str) -> Column:
+        day = F.try_to_date(value, layout)
+        return F.when(F.date_format(day, layout) == value, F.struct(day.alias("day"), F.lit(layout).alias("layout")))
 
+    def rewrite(read: Column) -> Column:
+        number = F.datediff(read["day"], F.lit(_FIRST_DAY))
+        ranks = permute(F.array(F.floor(number / n_low), number % n_low), F.lit([n_high, n_low]))
+        day = F.date_add(F.lit(_FIRST_DAY), let(ranks, lambda new: new[0] * n_low + new[1]))
+        return F.when(number.between(0, n_high * n_low - 1), F.call_function("date_format", day, read["layout"]))
 
-def _format_day(day: Column, layout: str) -> Column:
-    groups = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-    return F.regexp_replace(day.cast("string"), "(.*)-(.*)-(.*)", groups)
+    return let(F.coalesce(*map(read_as, layouts)), rewrite)
 
 
 def _digits(value: Column) -> Column:
@@ -181,24 +178,22 @@ class Format(NamedTuple):
     rewrite: Callable[[Column, Permute], Column]
 
 
-FORMATS = (
-    Format("email", r"(?<![.%+-])[\p{L}\d_.%+-]++@(?:[A-Za-z\d-]++\.){1,8}[A-Za-z]{2,}+", _mailbox),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-    Format("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
-    Format("phone", r"\+[1-9](?:[ -]?\d){7,14}", _phone),
-    Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    Format("date", r"\d{4}[/-]\d\d[/-]\d\d|\d\d[./-]\d\d[./-]\d{4}", _date),
-)
-
-# A value is no part of a word, a decimal number or a longer dotted sequence. Only a time may follow it directly.
-_STARTS_ALONE = r"(?<![\p{L}\d_])(?<!\d\.)"
-_ENDS_ALONE = r"(?:(?![\p{L}\d_]|\.\d)|(?=T\d\d:))"
-_CANDIDATE = f"{_STARTS_ALONE}(?:{'|'.join(each.pattern for each in FORMATS)}){_ENDS_ALONE}"
+def _formats(day_first: bool) -> tuple[Format, ...]:
+    dates = rf"\d{{4}}[/-]\d\d[/-]\d\d|(?:\d\d?[./-]\d\d?[./-]|\d\d? {_MONTH} |{_MONTH} \d\d?, )\d{{4}}"
+    return (
+        Format("email", r"(?<![.%+-])[\p{L}\d_.%+-]++@(?:[A-Za-z\d-]++\.){1,8}[A-Za-z]{2,}+", _mailbox),
+        Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
+        Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+        Format("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
+        Format("phone", r"\+[1-9](?:[ -]?\d){7,14}", _phone),
+        Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
+        Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
+        Format("date", dates, partial(_date, layouts=_DATE_LAYOUTS + (_DAY_FIRST if day_first else _MONTH_FIRST))),
+    )
 
 
-def _rewrite(text: Column, key: Column, inverse: bool) -> Column:
+def _rewrite(text: Column, key: Column, formats: Sequence[Format], inverse: bool) -> Column:
+    candidate = f"{_STARTS_ALONE}(?:{'|'.join(form.pattern for form in formats)}){_ENDS_ALONE}"
     secret = F.coalesce(F.sha2(key, 256), F.raise_error("The pseudonym key is null."))
 
     def replace(value: Column) -> Column:
@@ -207,16 +202,16 @@ def _rewrite(text: Column, key: Column, inverse: bool) -> Column:
             result = F.struct(F.lit(form.kind).alias("kind"), form.rewrite(value, permute).alias("value"))
             return F.when(value.rlike(f"^(?:{form.pattern})$"), result).otherwise(otherwise)
 
-        return reduce(attempt, reversed(FORMATS), F.lit(None)).withField("original", value)
+        return reduce(attempt, reversed(formats), F.lit(None)).withField("original", value)
 
     def assemble(found: Column) -> Column:
         values = F.transform(found, lambda each: F.coalesce(each["value"], each["original"]))
         valid = F.filter(found, lambda each: each["value"].isNotNull())
         return F.struct(
-            F.when(F.size(valid) > 0, _interleave(F.split(text, _CANDIDATE), values)).otherwise(text).alias("text"),
+            F.when(F.size(valid) > 0, _interleave(F.split(text, candidate), values)).otherwise(text).alias("text"),
             F.transform(valid, lambda each: each.dropFields("original")).alias("pseudonyms"),
             F.size(valid).cast("bigint").alias("n_replaced"),
         )
 
-    candidates = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)).otherwise(F.array())
+    candidates = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(candidate), 0)).otherwise(F.array())
     return let(F.transform(candidates, replace), assemble)

@@ -63,6 +63,15 @@ def test_valid_values_change_within_their_format_and_stay_linked(spark):
     assert (new["29.02.2020"], new["02/29/2020"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
+def test_a_day_gets_one_pseudonym_in_every_layout(spark):
+    def spellings(day):
+        d, m, y = day.day, day.month, day.year
+        return f"{day}; {d} {day:%B} {y}; {day:%B} {d}, {y}; {d}.{m}.{y}; {d}/{m}/{y}; {day:%d/%m/%Y}"
+
+    text = pseudonymise(corpus(spark, [spellings(date(1987, 3, 4))]), "key", day_first=True).first().text
+    assert text == spellings(date.fromisoformat(text[:10])) != spellings(date(1987, 3, 4))
+
+
 def test_look_alikes_nulls_and_empty_texts_are_left_alone(spark):
     texts = [*INVALID, None, ""]
     rows = by_id(pseudonymise(corpus(spark, texts), "key"))
