@@ -78,10 +78,12 @@ def _prefix(n_words: Column) -> Column:
 
 
 def _depth_on_guide() -> Column:
-    own, guide = (F.split(F.col(name).cast("string"), " ") for name in ("words", "guide"))
+    # A guide may be a whole book, of which a short suffix needs only the beginning.
+    words, beginning = F.col("words"), F.expr("substring(guide, 1, length(words))")
+    own, guide = (F.split(text.cast("string"), " ") for text in (words, beginning))
     first_difference = F.array_position(F.zip_with(own, guide, lambda a, b: a.eqNullSafe(b)), False)
     # The closing space gives each array an empty last element.
-    return (F.when(F.expr("words = guide"), F.size(own)).otherwise(first_difference) - 1).cast("int").alias("depth")
+    return (F.when(words == beginning, F.size(own)).otherwise(first_difference) - 1).cast("int").alias("depth")
 
 
 def _repeats_on_trunks(trunk: DataFrame, min_words: int) -> DataFrame:
