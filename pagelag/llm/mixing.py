@@ -204,7 +204,9 @@ def _draw_blocks(blocks: DataFrame, quotas: DataFrame, block_tokens: int, recipe
     lots = blocks.select("source_no", "block", position.alias("position"))
     turn = F.explode(F.sequence("n_earlier", F.col("n_earlier") + F.col("n_blocks") - 1)).alias("turn")
     drawn = _total_before(lots, ["source_no"], "block", F.lit(1), "turn")
-    return drawn.join(quotas.select("shard", "source_no", turn), ["source_no", "turn"]).drop("turn")
+    # Spark sizes exploded rows by their input and might broadcast them, hence the hints.
+    turns = quotas.select("shard", "source_no", turn).hint("merge")
+    return drawn.join(turns, ["source_no", "turn"]).drop("turn").hint("merge")
 
 
 def _cut_into_blocks(documents: DataFrame, sources: DataFrame, max_epochs: float, block_tokens: int) -> DataFrame:
@@ -233,5 +235,5 @@ def _total_before(rows: DataFrame, keys: list[str], tie_break: str, value: Colum
     totals = sliced.groupBy(*keys, "slice").agg(F.sum(value).alias("total"))
     shifts = totals.select(*keys, "slice", before(F.col("total"), keys, "slice").alias("shift"))
     summed = sliced.withColumn(name, before(value, [*keys, "slice"], "position", tie_break))
-    shifted = summed.join(shifts, [*keys, "slice"]).withColumn(name, F.col(name) + F.col("shift"))
+    shifted = summed.join(shifts.hint("merge"), [*keys, "slice"]).withColumn(name, F.col(name) + F.col("shift"))
     return shifted.drop("position", "slice", "shift")
