@@ -15,7 +15,7 @@ from pagelag.sources.scratch import pin, release
 WINDOW_WORDS = 50
 
 # Suffix text in one subtree. Between these bounds it is half a task's share, which also evens out the tasks.
-MIN_SUBTREE_BYTES, MAX_SUBTREE_BYTES = 1 << 20, 64 << 20
+MIN_SUBTREE_BYTES, MAX_SUBTREE_BYTES = 1 << 20, 32 << 20
 
 # Every step ends in a scratch table, after which its shuffle files only take up room.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -24,7 +24,9 @@ _WORD = re.compile(rb"\S+\s*")
 _CUT = "text binary, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, max_subtree_bytes: int = MAX_SUBTREE_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_WORDS, max_subtree_bytes: int = MAX_SUBTREE_BYTES
+) -> DataFrame:
     """Cut from ``text`` each word that lies in ``window`` consecutive words which a smaller ``doc_id`` also has.
 
     Words are parted by ASCII white space and compare exactly. All passages are judged on the input, not on what
@@ -52,8 +54,9 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS, max_subtree_bytes:
     spark = docs.sparkSession
     with default_settings(spark, _FREE_SHUFFLES):
         suffixes, n_bytes = branching_suffixes(docs, window)
-        half_a_task = max(n_bytes // (2 * shuffle_partitions(spark)), MIN_SUBTREE_BYTES)
-        repeats = repeats_of_earlier_documents(suffixes, window, min(half_a_task, max_subtree_bytes))
+        n_tasks = max(shuffle_partitions(spark), n_bytes // (2 * MAX_SUBTREE_BYTES))
+        half_a_task = max(n_bytes // (2 * n_tasks), MIN_SUBTREE_BYTES)
+        repeats = repeats_of_earlier_documents(suffixes, window, min(half_a_task, max_subtree_bytes), n_tasks)
     release(suffixes)
     return repeats
 

@@ -16,56 +16,53 @@ from pyspark.sql import functions as F
 
 from pagelag.llm.tasks import stream_rows
 from pagelag.operators.joins import dimension_join
-from pagelag.sources.scratch import pin, pin_counted, release
+from pagelag.sources.scratch import pin, pin_counted, releasing_others
 
 _SUFFIX = ("doc_id", "content", "start", "words")
 _REPEATS = "doc_id bigint, content bigint, start int, n_words int, first_doc_id bigint"
 
 
-def repeats_of_earlier_documents(suffixes: DataFrame, min_words: int, max_subtree_bytes: int) -> DataFrame:
+@releasing_others
+def repeats_of_earlier_documents(
+    suffixes: DataFrame, min_words: int, max_subtree_bytes: int, n_tasks: int
+) -> DataFrame:
     """For each suffix, the deepest node of at least ``min_words`` above it that has a leaf with a smaller id.
 
     Returns a scratch table with the suffix's ``doc_id``, ``content`` and ``start``, the node's depth as
     ``n_words``, and the smallest id below it as ``first_doc_id``.
     """
     pending = suffixes.withColumn("prefix", _prefix(F.lit(1)))
-    fitting, repeats, scratch = [], [], []
+    fitting, repeats = [], []
     while True:
-        guides, n_oversized = _guides(pending, max_subtree_bytes)
-        scratch.append(guides)
+        sizes = pending.groupBy("prefix").agg(F.sum(F.length("words")).alias("n_bytes"), F.min(_draw()).alias("draw"))
+        oversized, n_oversized = pin_counted(sizes.where(F.col("n_bytes") > max_subtree_bytes).drop("n_bytes"))
         if not n_oversized:
             break
-        fitting.append(dimension_join(pending, guides.select("prefix"), "prefix", "left_anti"))
-        trunk = pin(dimension_join(pending, guides, "prefix").select(*_SUFFIX, "prefix", _depth_on_guide()))
-        scratch.append(trunk)
+        fitting.append(dimension_join(pending, oversized, "prefix", "left_anti"))
+        trunk = _along_trunks(dimension_join(pending, oversized, "prefix"))
         repeats.append(_repeats_on_trunks(trunk, min_words))
         branching_off = trunk.where(_first_words(F.col("depth")) != F.rtrim(F.col("words").cast("string")))
         pending = branching_off.select(*_SUFFIX, _prefix(F.col("depth") + 1).alias("prefix"))
 
-    grouped = reduce(DataFrame.unionByName, [*fitting, pending]).select("prefix", *_SUFFIX).repartition("prefix")
+    grouped = reduce(DataFrame.unionByName, fitting, pending).select("prefix", *_SUFFIX).repartition(n_tasks, "prefix")
     search = partial(_search_subtrees, min_words=min_words)
     repeats.append(stream_rows(grouped.sortWithinPartitions("prefix", "words"), search, _REPEATS))
-    found = pin(reduce(DataFrame.unionByName, repeats))
-    release(*scratch)
-    return found
+    return reduce(DataFrame.unionByName, repeats)
 
 
-def _guides(pending: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
-    """One suffix, drawn by hash, for each prefix whose subtree is too large.
+def _along_trunks(oversized: DataFrame) -> DataFrame:
+    """Add to the suffixes of oversized subtrees the ``depth`` at which each leaves its subtree's *trunk*.
 
-    The subtree is cut along that suffix's path, the *trunk*: each other suffix gets as its new prefix the words
-    up to where it branches off. A passage on a third of all pages most likely becomes the trunk, so its copies
-    are settled by an aggregate and never meet in one task. As in quicksort, few steps are expected.
+    The trunk is the path of one suffix, drawn by hash. Every other suffix gets as its new prefix the words up to
+    where it branches off. A passage on a third of all pages most likely becomes the trunk, so its copies are
+    settled by an aggregate and never meet in one task. As in quicksort, few steps are expected.
     """
-    draw = F.xxhash64("doc_id", "content", "start", "prefix")
-    sizes = pending.groupBy("prefix").agg(F.sum(F.length("words")).alias("n_bytes"), F.min(draw).alias("draw"))
-    oversized, n_oversized = pin_counted(sizes.where(F.col("n_bytes") > max_bytes).drop("n_bytes"))
-    if not n_oversized:
-        return oversized, 0
-    drawn = dimension_join(pending, oversized, "prefix").where(F.col("draw") == draw)
-    guides = pin(drawn.groupBy("prefix").agg(F.min("words").alias("guide")))
-    release(oversized)
-    return guides, n_oversized
+    guides = pin(oversized.where(F.col("draw") == _draw()).groupBy("prefix").agg(F.min("words").alias("guide")))
+    return pin(dimension_join(oversized, guides, "prefix").select(*_SUFFIX, "prefix", _depth_on_guide()))
+
+
+def _draw() -> Column:
+    return F.xxhash64("doc_id", "content", "start", "prefix")
 
 
 def _first_words(n: Column) -> Column:
@@ -94,7 +91,7 @@ def _repeats_on_trunks(trunk: DataFrame, min_words: int) -> DataFrame:
     nodes = forks.select("prefix", F.col("depth").alias("n_words"), first_below.alias("first_doc_id"))
     paths = nodes.groupBy("prefix").agg(F.collect_list(F.struct("n_words", "first_doc_id")).alias("nodes"))
     deepest = F.expr("array_max(filter(nodes, node -> node.n_words <= depth AND node.first_doc_id < doc_id)) AS node")
-    matched = dimension_join(deep, paths, "prefix").select("doc_id", "content", "start", deepest)
+    matched = dimension_join(deep, pin(paths), "prefix").select("doc_id", "content", "start", deepest)
     return matched.where("node IS NOT NULL").select("doc_id", "content", "start", "node.*")
 
 
