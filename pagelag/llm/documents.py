@@ -56,7 +56,9 @@ def apply_facts(
 def pick_documents(docs: DataFrame, chosen: DataFrame, key: Column | None = None) -> DataFrame:
     """One row of ``docs`` for each ``doc`` of ``chosen``, even if it is repeated, with the other chosen columns."""
     name = _unused_name(docs, DOC)
-    single = docs.withColumn(name, document_key() if key is None else key).dropDuplicates([name])
+    # If the join had to cast the key, even just its nullability, it would shuffle the texts a second time.
+    exact_key = (document_key() if key is None else key).cast(chosen.schema[DOC].dataType)
+    single = docs.withColumn(name, exact_key).dropDuplicates([name])
     return single.drop(*chosen.drop(DOC).columns).join(chosen.withColumnRenamed(DOC, name), name).drop(name)
 
 

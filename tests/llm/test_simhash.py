@@ -9,7 +9,7 @@ from pagelag.llm import jobs
 from pagelag.llm.simhash import drop_near_duplicates, spanning_links
 from pagelag.sources.tables import small_table
 from tests.llm.corpora import corpus, document, prose, read_rows, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, planned
 
 
 def plain_fingerprint(text):
@@ -72,4 +72,6 @@ def test_one_row_of_each_group_stays(spark, as_if_large):
     kept = [document(1, long), document(2, other), document(2, prose(3, 100)), document(7, None), document(None, "x")]
     dropped = [document(3, f"{long} postscript"), document(None, other), kept[1], document(8, "")]
     dropped += [document(i, other.replace("the", "THE")) for i in range(10, 300)]
-    assert_same_rows(drop_near_duplicates(corpus(spark, dropped + kept)).collect(), kept)
+    result = drop_near_duplicates(corpus(spark, dropped + kept))
+    assert planned([result]).count("Exchange") == 2
+    assert_same_rows(result.collect(), kept)
