@@ -31,7 +31,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     A line stays in the first document that has it, so that a widely copied article survives once. A document
     goes only if the cut leaves it without a word.
     """
-    wrapped = docs.select("doc_id", "source", "text", F.struct("*").alias("original"))
+    wrapped = docs.select("doc_id", "source", "text", F.struct("*").withField("text", F.lit("")).alias("original"))
     stripped = remove_boilerplate(wrapped, keep_first=True)
     was_cut = F.col("n_removed_lines") > 0
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("original.n_chars"))
