@@ -8,7 +8,8 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 from typing import Any
@@ -71,19 +72,26 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+@contextmanager
+def temporary_tables() -> Iterator[list[DataFrame]]:
+    """List the tables that this thread pins during the block, and release those still listed at its end."""
+    made = []
+    outer = _intermediates.set(made)
+    try:
+        yield made
+    finally:
+        _intermediates.reset(outer)
+        release(*made)
+
+
 def releasing_others(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function pin its result and release every other table that it pinned in its own thread."""
 
     @wraps(compute)
     def tidily(*arguments, **options) -> DataFrame:
-        made = []
-        outer = _intermediates.set(made)
-        try:
+        with temporary_tables() as made:
             pin(compute(*arguments, **options))
             result = made.pop()
-        finally:
-            _intermediates.reset(outer)
-            release(*made)
         _intermediates.get([]).append(result)
         return result
 
