@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagelag.functions.dates import calendar_gap
 from pagelag.graph.edges import Graph, label_ends, link_graph, reverse
 from pagelag.graph.propagation import hops_from, longest_paths, propagate, walk
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.operators.ranking import top_rows
 from pagelag.plans.links import link_list
 from pagelag.plans.pages import by_size, dated_pages, largest_categories, member_list
@@ -79,7 +79,7 @@ def category_tree_report(wiki: Wiki) -> DataFrame:
     roots = pin(top_rows(largest_categories(wiki.category), by_size(), STANDARD.top_n, "bit"))
     members = member_list(wiki.categorylinks).withColumnRenamed("category_title", "source")
     category_pages = wiki.page.where(F.col("page_namespace") == CATEGORY_NAMESPACE)
-    subcategories = skew_join(members, category_pages.selectExpr("page_id", "page_title AS target"), "page_id")
+    subcategories = salted_join(members, category_pages.selectExpr("page_id", "page_title AS target"), "page_id")
     seeds = roots.selectExpr("category_title AS node", "shiftleft(1L, int(bit)) AS value")
     trees = propagate(pin(subcategories.select("source", "target").distinct()), seeds, F.bit_or)
 

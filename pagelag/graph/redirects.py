@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.dates import calendar_gap
-from pagelag.operators.joins import dimension_join, salted_join, skew_join
+from pagelag.operators.joins import dimension_join, salted_join
 from pagelag.plans.links import as_sources, link_list
 from pagelag.plans.pages import dated_pages, page_day
 from pagelag.plans.rules import STANDARD
-from pagelag.sources.scratch import pin_counted, release
+from pagelag.sources.scratch import pin, pin_counted, release
 from pagelag.sources.tables import Wiki
 
 RESOLVED, UNCLEAR, BROKEN, LOOP = "resolved", "unclear", "broken", "loop"
@@ -26,7 +26,9 @@ def resolve_redirects(wiki: Wiki) -> DataFrame:
     redirects takes about log2(n) passes. When a pass ends no further chain, only loops are left.
     """
     underway = F.col("status").isNull()
-    state, n_underway = pin_counted(_first_hop(wiki), underway)
+    destinations = pin(_destinations(wiki))
+    state, n_underway = pin_counted(_first_hop(wiki, destinations), underway)
+    release(destinations)
     n_before = math.inf
     while 0 < n_underway < n_before:
         previous, n_before = state, n_underway
@@ -47,7 +49,7 @@ def staleness_through_redirects(wiki: Wiki) -> DataFrame:
     """Each page's largest gap when links pass through redirects, the page that gives it, and the direct gap."""
     content = wiki.page.where(f"NOT {_IS_REDIRECT}")
     days = content.select(F.col("page_id").alias("final_page_id"), page_day().alias("day"))
-    followed = skew_join(resolve_redirects(wiki), days, "final_page_id").join(wiki.page, "page_id")
+    followed = salted_join(resolve_redirects(wiki), days, "final_page_id").join(wiki.page, "page_id")
 
     # Every title is mapped to where it lands first, so the links are still joined only once.
     name = ["page_title", "page_namespace"]
@@ -70,17 +72,25 @@ def staleness_through_redirects(wiki: Wiki) -> DataFrame:
     )
 
 
-def _first_hop(wiki: Wiki) -> DataFrame:
-    """Where each redirect is ``at`` after one link. The status stays null if that is another redirect."""
-    redirects = wiki.page.where(_IS_REDIRECT).select("page_id")
-    target = F.struct("pl_namespace", "pl_title")
-    links = dimension_join(wiki.pagelinks.withColumnRenamed("pl_from", "page_id"), redirects, "page_id", "left_semi")
+def _redirect_ids(wiki: Wiki) -> DataFrame:
+    return wiki.page.where(_IS_REDIRECT).select("page_id")
+
+
+def _destinations(wiki: Wiki) -> DataFrame:
+    """The redirects whose links all have the same target, with its namespace and title."""
+    target, every_link = F.struct("pl_namespace", "pl_title"), wiki.pagelinks.withColumnRenamed("pl_from", "page_id")
+    links = dimension_join(every_link, _redirect_ids(wiki), "page_id", "left_semi")
     single = links.groupBy("page_id").agg(F.when(F.min(target) == F.max(target), F.min(target)).alias("target"))
+    return single.dropna().select("page_id", "target.*")
+
+
+def _first_hop(wiki: Wiki, destinations: DataFrame) -> DataFrame:
+    """Where each redirect is ``at`` after one link. The status stays null if that is another redirect."""
     pages = wiki.page.selectExpr("page_namespace", "page_title", "page_id", _IS_REDIRECT)
     pages = pages.toDF("pl_namespace", "pl_title", "at", "goes_on")
-    arrived = skew_join(single.dropna().select("page_id", "target.*"), pages, ["pl_title", "pl_namespace"], "left")
+    arrived = salted_join(destinations, pages, ["pl_title", "pl_namespace"], "left")
     status = (
         F.when(F.col("pl_title").isNull(), UNCLEAR).when(F.col("at").isNull(), BROKEN).when(~F.col("goes_on"), RESOLVED)
     )
-    hops = redirects.join(arrived, "page_id", "left")
+    hops = _redirect_ids(wiki).join(arrived, "page_id", "left")
     return hops.select("page_id", status.alias("status"), "at", F.lit(1).alias("hops"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.operators.edit_distance import close_texts
-from pagelag.operators.joins import dimension_join, skew_join
+from pagelag.operators.joins import dimension_join, salted_join
 from pagelag.plans.links import distinct_links, join_link_source, join_link_target, link_list
 from pagelag.plans.pages import dated_pages, largest_categories, member_list
 from pagelag.plans.rules import STANDARD
@@ -19,7 +19,8 @@ def integrity_audit(wiki: Wiki) -> DataFrame:
 
 def category_size_audit(wiki: Wiki) -> DataFrame:
     """Each category's stored page count against its existing members, and which top ten each count gives."""
-    members = skew_join(member_list(wiki.categorylinks).distinct(), _page_ids(wiki), "page_id", "left")
+    listed = member_list(wiki.categorylinks)
+    members = salted_join(listed.distinct(), _page_ids(wiki), "page_id", "left", like=listed)
     actual = members.groupBy("category_title").agg(F.count("has_page").alias("actual_pages"))
     stored = largest_categories(wiki.category, None).withColumnRenamed("category_num_pages", "stored_pages")
     sizes = pin(stored.join(actual, "category_title", "full").fillna(0, "actual_pages"))
@@ -89,7 +90,7 @@ def _link_checks(wiki: Wiki) -> DataFrame:
 
 def _member_checks(wiki: Wiki) -> DataFrame:
     members = member_list(wiki.categorylinks)
-    with_pages = skew_join(_with_copies(members), _page_ids(wiki), "page_id", "left")
+    with_pages = salted_join(_with_copies(members), _page_ids(wiki), "page_id", "left", like=members)
     return _checks(
         dimension_join(with_pages, largest_categories(wiki.category, None), "category_title", "left", like=members),
         member_no_page=_failing("has_page IS NULL"),

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.dates import calendar_gap
-from pagelag.operators.joins import dimension_join, skew_join
+from pagelag.operators.joins import dimension_join
 from pagelag.operators.ranking import top_per_group
 from pagelag.plans.links import distinct_links, link_list
-from pagelag.plans.pages import dated_pages, largest_categories, memberships
+from pagelag.plans.pages import dated_pages, join_member_pages, largest_categories, memberships
 from pagelag.plans.rules import STANDARD
 from pagelag.plans.staleness import staleness_with_cause, wiki_staleness
 from pagelag.sources.tables import Wiki
@@ -16,7 +16,7 @@ from pagelag.sources.tables import Wiki
 def worklist(wiki: Wiki, pages_per_category: int = 5) -> DataFrame:
     """The most outdated pages of every category, each with the newer page to read first."""
     outdated = staleness_with_cause(link_list(wiki.pagelinks), dated_pages(wiki.page))
-    members = skew_join(memberships(wiki, None), outdated, "page_id")
+    members = join_member_pages(memberships(wiki, None), outdated, wiki.categorylinks)
     worst_first = [F.desc("days_outdated"), F.desc("page_id")]
     kept = top_per_group(members, ["category_id"], worst_first, pages_per_category, "position")
     return kept.select("category_id", "position", *outdated.columns)
@@ -25,7 +25,7 @@ def worklist(wiki: Wiki, pages_per_category: int = 5) -> DataFrame:
 def staleness_summary(wiki: Wiki) -> DataFrame:
     """Every category's share of outdated members, and the mean, exact median and maximum of their gaps."""
     pages = wiki.page.select("page_id").join(wiki_staleness(wiki.page, wiki.pagelinks), "page_id", "left")
-    by_category = skew_join(memberships(wiki, None), pages, "page_id").groupBy("category_id")
+    by_category = join_member_pages(memberships(wiki, None), pages, wiki.categorylinks).groupBy("category_id")
     figures = by_category.agg(
         F.count("*").alias("n_pages"),
         F.count("days_outdated").alias("n_outdated"),

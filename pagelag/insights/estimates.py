@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.hashing import uniform
-from pagelag.operators.joins import skew_join
 from pagelag.plans.links import link_list, page_to_page
-from pagelag.plans.pages import dated_pages, memberships
+from pagelag.plans.pages import dated_pages, join_member_pages, memberships
 from pagelag.plans.staleness import link_gaps
 from pagelag.sources.tables import Wiki
 
@@ -31,7 +30,8 @@ def category_reach(wiki: Wiki) -> DataFrame:
     """
     by_target = page_to_page(wiki.page, wiki.pagelinks).groupBy(F.col("target").alias("page_id"))
     sketches = by_target.agg(F.hll_sketch_agg("source", REACH_PRECISION).alias("sources"))
-    by_category = skew_join(memberships(wiki, None), sketches, "page_id").groupBy("category_id", "category_title")
+    members = join_member_pages(memberships(wiki, None), sketches, wiki.categorylinks)
+    by_category = members.groupBy("category_id", "category_title")
     return by_category.agg(F.hll_sketch_estimate(F.hll_union_agg("sources")).alias("approx_reach"))
 
 

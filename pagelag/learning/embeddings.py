@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.graph.edges import both_ways, label_ends, spread
-from pagelag.operators.joins import salted_join, skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.plans.links import page_to_page
 from pagelag.plans.pages import member_list
 from pagelag.sources.scratch import pin, release
@@ -28,7 +28,8 @@ def page_embeddings(wiki: Wiki, dimensions: int = 32, steps: int = 4) -> DataFra
     # Hashing puts page ids and category titles into one id space.
     pages = wiki.page.select("page_id", F.xxhash64("page_id").alias("node"))
     links = page_to_page(wiki.page, wiki.pagelinks).select(F.xxhash64("source"), F.xxhash64("target"))
-    members = skew_join(member_list(wiki.categorylinks), pages, "page_id").select("node", F.xxhash64("category_title"))
+    existing = salted_join(member_list(wiki.categorylinks), pages, "page_id")
+    members = existing.select("node", F.xxhash64("category_title"))
     edges = pin(both_ways(links.union(members).toDF("source", "target")).distinct())
     loops = pages.select("node", "node")
     degree = pin(edges.union(loops).groupBy("source").agg((F.count("*") + DEGREE_SMOOTHING).alias("degree")))

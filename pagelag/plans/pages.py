@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.dates import touched_date
-from pagelag.operators.joins import dimension_join, skew_join
+from pagelag.operators.joins import dimension_join, salted_join, skew_join
 from pagelag.operators.ranking import descending
 from pagelag.plans.rules import STANDARD, Rules
 from pagelag.sources.tables import Wiki
@@ -67,9 +67,18 @@ def memberships(wiki: Wiki, top_n: int | None) -> DataFrame:
     return members.select("page_id", *CATEGORY_COLUMNS).distinct()
 
 
+def join_member_pages(members: DataFrame, pages: DataFrame, categorylinks: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``members``, which stem from ``categorylinks``, by ``page_id``. A page with very many of them is salted."""
+    return salted_join(members, pages, "page_id", how, like=member_list(categorylinks))
+
+
 def dated_memberships(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:
     """The memberships in scope whose page exists, with the ``PAGE_COLUMNS`` and the ``CATEGORY_COLUMNS``."""
-    return skew_join(memberships(wiki, rules.top_n), dated_pages(wiki.page), "page_id")
+    members, pages = memberships(wiki, rules.top_n), dated_pages(wiki.page)
+    if is_bounded(rules.top_n):
+        # A page has at most one row per category, so there is no hot key to sample for.
+        return skew_join(members, pages, "page_id")
+    return join_member_pages(members, pages, wiki.categorylinks)
 
 
 def page_metadata(wiki: Wiki, rules: Rules = STANDARD) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelag.operators import ranking
-from pagelag.operators.joins import skew_join
 from pagelag.plans import links, pages, report, staleness
 from pagelag.plans.rules import AS_WRITTEN, STANDARD
 from pagelag.sources.tables import read_table, read_wiki
@@ -17,8 +16,9 @@ def page_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorised_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page once per category title that it carries, before the scope is narrowed."""
-    members = pages.member_list(read_table(spark, data_dir, "categorylinks")).distinct()
-    return skew_join(members, page_days(spark, data_dir), "page_id")
+    categorylinks = read_table(spark, data_dir, "categorylinks")
+    members = pages.member_list(categorylinks).distinct()
+    return pages.join_member_pages(members, page_days(spark, data_dir), categorylinks)
 
 
 def top_memberships(spark: SparkSession, data_dir: str) -> DataFrame:

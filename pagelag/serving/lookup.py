@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.parameters import whole_number
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join, skew_join
 from pagelag.serving.responses import MAX_RESPONSE_ROWS, cap_result
 
 # The report columns that a caller may filter on. Other parameters are ignored.
@@ -48,8 +48,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def answer_requests(parsed: DataFrame, report: DataFrame) -> DataFrame:
-    """One row per request of :func:`parse_requests` and report row that answers it."""
-    return skew_join(parsed, _by_matching_filters(report), "filters").drop("filters")
+    """One row per request of :func:`parse_requests` and report row that answers it. Popular filters are salted."""
+    return salted_join(parsed, _by_matching_filters(report), "filters").drop("filters")
 
 
 def answer_sizes(parsed: DataFrame, report: DataFrame) -> DataFrame:

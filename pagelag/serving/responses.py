@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.json_values import decode_bytes, json_object, json_value
-from pagelag.operators.joins import skew_join
+from pagelag.operators.joins import salted_join
 from pagelag.plans.pages import page_day
 from pagelag.session import in_parallel
 from pagelag.sources.scratch import pin, release
@@ -66,7 +66,7 @@ def membership_records(categorylinks: DataFrame, page: DataFrame) -> DataFrame:
     members = categorylinks.select(
         "cl_from", "cl_to", F.col("cl_sortkey").alias("sort_key"), to_the_second.alias("added")
     )
-    return skew_join(members.distinct(), pages, "cl_from", "left")
+    return salted_join(members.distinct(), pages, "cl_from", "left", like=members)
 
 
 def _unique_names(names: Sequence[str]) -> list[str]:

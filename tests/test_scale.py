@@ -11,10 +11,13 @@ from pagelag.insights import jobs as insights
 from pagelag.operators import joins
 from pagelag.plans import duckdb_sql as plan_sql
 from pagelag.plans import jobs as plans
+from pagelag.plans.pages import join_member_pages, member_list
 from pagelag.refresh import duckdb_sql as refresh_sql
 from pagelag.refresh import jobs as refresh
+from pagelag.serving import duckdb_sql as serving_sql
+from pagelag.serving import jobs as serving
 from tests import test_graph, test_insights, test_learning
-from tests.support import assert_matches_sql, job_name, planned, scans_of, settings, spy
+from tests.support import assert_matches_sql, job_name, largest_task_share, planned, scans_of, settings, spy
 
 CASES = [
     (plans.category_report, plan_sql.CATEGORY_REPORT),
@@ -23,6 +26,8 @@ CASES = [
     (plans.page_links, plan_sql.PAGE_LINKS),
     (plans.outdated_links, plan_sql.OUTDATED_LINKS),
     (insights.integrity_audit, insight_sql.INTEGRITY_AUDIT),
+    (insights.category_size_audit, insight_sql.CATEGORY_SIZE_AUDIT),
+    (insights.category_worklist, insight_sql.CATEGORY_WORKLIST),
     (insights.wanted_pages, insight_sql.WANTED_PAGES),
     (insights.page_catalog, insight_sql.PAGE_CATALOG),
     (insights.worst_links_per_page, insight_sql.WORST_LINKS),
@@ -33,6 +38,7 @@ CASES = [
     (graph.similar_pages, graph_sql.SIMILAR_PAGES),
     (graph.update_order, graph_sql.UPDATE_ORDER),
     (refresh.staleness_incremental, refresh_sql.STALENESS_CHANGES),
+    (serving.category_lookup, serving_sql.CATEGORY_LOOKUP),
 ]
 
 
@@ -91,3 +97,12 @@ def test_pair_searches_leave_only_their_result_in_scratch_space(spark, golden_di
     before = set(scratch.glob("*/table-*"))
     job(spark, golden_dir)
     assert len(set(scratch.glob("*/table-*")) - before) == 1
+
+
+def test_a_page_with_a_third_of_all_memberships_is_split_without_adaptive_execution(spark, as_if_large):
+    categorylinks = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS cl_from", "string(id) AS cl_to")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pages = spark.range(30_000).toDF("page_id")
+        joined = join_member_pages(member_list(categorylinks).distinct(), pages, categorylinks)
+        assert joined.count() == 30_000
+        assert largest_task_share(joined) < 0.05
