@@ -62,9 +62,14 @@ def pick_documents(docs: DataFrame, chosen: DataFrame, key: Column | None = None
     return single.drop(*chosen.drop(DOC).columns).join(chosen.withColumnRenamed(DOC, name), name).drop(name)
 
 
-def keep_where(docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
-    """The rows that meet ``condition`` once annotated, with their own columns only, even where names clash."""
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("original"))
+def keep_where(
+    docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column, *needed: Column
+) -> DataFrame:
+    """The rows that meet ``condition`` once annotated, with their own columns only, even where names clash.
+
+    ``annotate`` sees ``doc_id``, ``text`` and the ``needed`` columns.
+    """
+    wrapped = docs.select("doc_id", "text", *needed, F.struct("*").alias("original"))
     return annotate(wrapped).where(condition).select("original.*")
 
 

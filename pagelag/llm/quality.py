@@ -13,7 +13,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pagelag.llm.documents import add_columns, keep_where
@@ -29,6 +29,7 @@ WORD_BANDS = (0, 1, 3, 7, 15)
 COMMON_WORDS = 31
 
 # The references are sent to every task, so there is one for at most this many languages, the largest.
+# Documents in the others are not lost by it: see :func:`assess_quality`.
 MAX_LANGUAGES = 512
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "control")
@@ -81,6 +82,8 @@ def assess_quality(
     earlier one) and ``n_repeat_words`` (words in a window that occurs twice); ``base_failed`` applies the fixed
     rules to them. ``class_distance`` and ``word_distance`` are those to ``nearest_lang``, the reference that fits
     best, so a wrong or null ``lang`` does a document no harm. It is ``divergent`` if even that one is too far.
+    A document whose ``lang`` has no reference cannot be expected to use another language's common words, so only
+    its character classes are held against it. A null or missing ``lang`` earns no such pardon.
 
     A null or empty text has counts of zero, no distances and is not kept. Without any reference, nothing is
     divergent. The first reference wins a tie. Long texts are measured whole. Repeated rows agree, no rows give no
@@ -88,7 +91,7 @@ def assess_quality(
     """
     references = fit_references(docs) if references is None else references
     measure = partial(_measure, references=references, limits=limits)
-    measured = add_columns(docs, analyse_texts(measure, _MEASURES, "text"))
+    measured = add_columns(docs, analyse_texts(measure, _MEASURES, "text", _stated_language(docs)))
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     ruled = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
     return ruled.withColumn("kept", ~F.col("base_failed") & ~F.col("divergent"))
@@ -99,7 +102,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, unchanged, that :func:`assess_quality` keeps."""
     references = fit_references(docs) if references is None else references
-    return keep_where(docs, lambda rows: assess_quality(rows, references, limits), F.col("kept"))
+    assess = partial(assess_quality, references=references, limits=limits)
+    return keep_where(docs, assess, F.col("kept"), _stated_language(docs))
 
 
 def fit_references(docs: DataFrame, n_words: int = COMMON_WORDS, min_corpus_words: int = 2000) -> list[Reference]:
@@ -109,7 +113,7 @@ def fit_references(docs: DataFrame, n_words: int = COMMON_WORDS, min_corpus_word
     A language with fewer than ``min_corpus_words`` has no reference, since its few documents would vouch for
     themselves. Documents without a language count as one more. Equally common words are taken in byte order.
     """
-    rows = docs.select(F.col("lang").cast("string"), utf8("text").alias("text"))
+    rows = docs.select(_stated_language(docs), utf8("text").alias("text"))
     tallies = stream_rows(rows, _tally_partition, "lang string, class int, share double, n bigint, word binary")
     counts = pin(tallies.groupBy(F.struct("lang").alias("of"), "class", "share", "word").agg(F.sum("n").alias("n")))
 
@@ -138,6 +142,10 @@ def jensen_shannon(counts: np.ndarray, shares: Sequence[float]) -> np.ndarray:
     return np.maximum(entropy((own + usual) / 2) - (entropy(own) + entropy(usual)) / 2, 0)
 
 
+def _stated_language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
+
+
 def _reference(language: Row) -> Reference:
     class_shares = [share / (sum(language.shares) or 1) for share in language.shares]
     counts = [entry.n for entry in language.words]
@@ -158,10 +166,12 @@ def _tally_partition(rows: Iterator[tuple]) -> Iterator[tuple]:
         yield from ((lang, None, None, n, word) for lang in words for word, n in words[lang].items())
 
 
-def _measure(texts: list[bytes], references: Sequence[Reference], limits: Limits) -> list[tuple]:
+def _measure(
+    texts: list[bytes], langs: list[str | None], references: Sequence[Reference], limits: Limits
+) -> list[tuple]:
     decoded = [text.decode(errors="replace") for text in texts]
     unjudged = None, None, None, False
-    nearest = _nearest_references(decoded, references, limits) if references else [unjudged] * len(texts)
+    nearest = _nearest_references(decoded, langs, references, limits) if references else [unjudged] * len(texts)
     return [(*counts, *(fit if counts[0] else unjudged)) for counts, fit in zip(map(_counts, texts, decoded), nearest)]
 
 
@@ -181,7 +191,9 @@ def _repeated_words(words: list[bytes]) -> int:
     return sum(end - start for start, end in merge_spans(spans))
 
 
-def _nearest_references(texts: list[str], references: Sequence[Reference], limits: Limits) -> list[tuple]:
+def _nearest_references(
+    texts: list[str], langs: list[str | None], references: Sequence[Reference], limits: Limits
+) -> list[tuple]:
     """For each text: the nearest language, if possible one within limits; its two distances; whether none is."""
     vocabulary = {word: i for i, word in enumerate({word for reference in references for word in reference.words})}
     classes, words = _class_counts(texts), np.zeros((len(texts), len(vocabulary) + 1), np.int32)
@@ -191,6 +203,8 @@ def _nearest_references(texts: list[str], references: Sequence[Reference], limit
         row[:] = np.bincount(np.array(known, np.int64), minlength=len(row))
         row[-1] = len(found)
 
+    covered = {None, *(reference.lang for reference in references)}
+    words_matter = np.array([lang in covered for lang in langs])
     sizes, distances, strains = words[:, -1], [], []
     for reference in references:
         common = words[:, [vocabulary[word] for word in reference.words]]
@@ -201,7 +215,7 @@ def _nearest_references(texts: list[str], references: Sequence[Reference], limit
         class_limit = limits.allowed(classes, sizes, limits.max_class_distance, limits.min_words_for_classes)
         word_limit = limits.allowed(histogram, sizes, limits.max_word_distance, limits.min_words_for_words)
         distances.append(np.sqrt([by_class, by_word]).T.tolist())
-        strains.append([by_class / class_limit, by_word / word_limit])
+        strains.append([by_class / class_limit, words_matter * by_word / word_limit])
 
     divergent = np.max(strains, axis=1) > 1
     nearest = np.lexsort((np.sum(distances, axis=2), divergent), axis=0)[0].tolist()

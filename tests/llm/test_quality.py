@@ -57,6 +57,18 @@ def test_each_histogram_catches_its_junk_and_short_texts_get_room(spark):
     assert judged[51].word_distance < 0.2 < 0.5 < judged[51].class_distance
 
 
+def test_a_language_too_rare_for_a_reference_keeps_its_prose(spark):
+    shifted = str.maketrans("aeiouhtn", "eiouakrl")
+    common, rare = [document(i, prose(i, 300)) for i in range(20)], prose(30, 300).translate(shifted)
+    clean = [*common, document(30, rare, lang="rare")]
+    junk = [document(31, rare.upper(), lang="rare"), document(32, rare, lang="en"), document(33, rare, lang=None)]
+    docs = corpus(spark, [*clean, *junk])
+    references = fit_references(docs)
+    assert [reference.lang for reference in references] == ["en"]
+    assert_same_rows(drop_low_quality(docs, references).collect(), clean)
+    assert sorted(by_id(drop_low_quality(docs.drop("lang"), references))) == list(range(20))
+
+
 def test_without_references_only_the_fixed_rules_apply(spark):
     judged = by_id(assess_quality(corpus(spark, [prose(1, 20).upper(), prose(2, 19), None])))
     assert [(row.kept, row.class_distance) for _, row in sorted(judged.items())] == [(True, None), *[(False, None)] * 2]
