@@ -117,7 +117,9 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     Adds ``shard``, ``block`` (numbered within the source), ``epoch``, ``first_word`` and ``n_words``.
     """
     piece = F.struct("shard", "block", "epoch", "first_word", "n_words")
-    picked = pick_documents(docs, mix.pieces.groupBy(DOC).agg(F.collect_list(piece).alias("shard")), _key())
+    # Each copy of a repeated row has an offset of its own, so no list outgrows the pieces of one text.
+    by_row = mix.pieces.groupBy(DOC, "offset").agg(F.collect_list(piece).alias("shard")).drop("offset")
+    picked = pick_documents(docs, by_row, _key())
 
     def with_texts(words: Column) -> Column:
         def text_of(each: Column) -> Column:

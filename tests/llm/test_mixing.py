@@ -69,6 +69,12 @@ def test_quotas_follow_the_highest_quotients_and_blocks_are_equal(spark):
     assert {(key[0], n) for key, n in times.items()} == {("a", 1), ("a", 2), ("b", 1), ("c", 1), ("c", 2)}
 
 
+def test_every_copy_of_a_repeated_row_gives_its_own_pieces(spark):
+    docs = corpus(spark, [document(None, "a b c d e")] * 40)
+    pieces = mixed_texts(docs, plan_mix(docs, Recipe((1,), block_tokens=4))).collect()
+    assert Counter(word for piece in pieces for word in words_of(piece.text)) == dict.fromkeys("abcde", 40)
+
+
 def test_only_the_seed_changes_the_draw(spark):
     docs, recipe = three_sources(spark), Recipe({"a": 1, "c": 1, None: 5}, total_epochs=0.3, block_tokens=8)
     first = rows_of(words_taken(plan_mix(docs, recipe)))
