@@ -62,7 +62,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
 
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", _MIT),
     Template("MIT", "Released under the MIT License", "MIT License"),
     Template("ISC", _ISC),
@@ -86,3 +86,8 @@ TEMPLATES = (
         for version in ("3.0", "4.0")
     ),
 )
+
+# Source files often carry nothing but a tag with the license's name.
+_TAGS = {each.license: f"SPDX-License-Identifier: {each.license}" for each in _WORDINGS}
+
+TEMPLATES = (*_WORDINGS, *(Template(name, tag, required=tag) for name, tag in _TAGS.items()))

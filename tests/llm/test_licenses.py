@@ -47,6 +47,12 @@ def test_edits_copies_and_shuffled_words(spark):
     assert [texts[4][each.start : each.end] for each in found[4].license_matches] == ["All rights reserved"] * 3
 
 
+def test_tags_in_source_files_name_their_license(spark):
+    tags = {"MIT": ["MIT"], "GPL-2.0-or-later": ["GPL-2.0"], "CC-BY-NC-SA-4.0": ["CC-BY-NC-SA-4.0"], "Zlib": []}
+    found = by_id(find_licenses(corpus(spark, [f"// SPDX-License-Identifier: {tag}\nint main();" for tag in tags])))
+    assert [found[i].licenses for i in sorted(found)] == list(tags.values())
+
+
 def test_own_templates_and_ties(spark):
     templates = [Template("empty", "?"), Template("first", "use at will"), Template("second", "Use at will")]
     assert find_licenses(corpus(spark, ["USE, AT WILL"]), templates).first().licenses == ["first"]
