@@ -1,23 +1,29 @@
-"""From raw documents to a training mix: ``spark-submit corpus_pipeline.py DATA_FOLDER OUT_FOLDER``.
+"""From raw documents to a training mix: ``spark-submit corpus_pipeline.py DATA_FOLDER OUT_FOLDER [--work FOLDER]``.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. The operators' docstrings say how they treat nulls, ties and repeats.
 """
 
 import argparse
+import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelag.llm.boilerplate import remove_boilerplate
 from pagelag.llm.decontamination import drop_contaminated
-from pagelag.llm.documents import read_corpus
+from pagelag.llm.documents import read_corpus, word_count
 from pagelag.llm.jobs import TRAINING_RECIPE
 from pagelag.llm.mixing import mixed_texts, plan_mix
 from pagelag.llm.quality import drop_low_quality
 from pagelag.llm.simhash import drop_near_duplicates
 from pagelag.session import build_session
-from pagelag.sources.scratch import release, releasing_others
+from pagelag.sources.files import Folder
+from pagelag.sources.scratch import release, releasing_others, temporary_tables
+from pagelag.sources.warehouse import Warehouse
+
+_INPUT_MARK = "corpus_input"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,13 +78,62 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def resume(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result in ``work_dir`` and skip the stages that finished there.
+
+    A stage is published whole or not at all, so an application that dies loses only the stage it was in. The folder
+    belongs to one input: it is refused if the input's paths, number of files or bytes have changed.
+    """
+    work, inputs = Warehouse(spark, work_dir), _describe_inputs(spark, data_dir)
+    finished = work.snapshot()
+    if finished.marks.get(_INPUT_MARK, inputs) != inputs:
+        raise ValueError(f"{work.root} holds the stages of another input. Name a new work folder.")
+    docs = read_corpus(spark, data_dir)
+    for name, stage in STAGES:
+        if name not in finished:
+            with temporary_tables(), work.transaction() as transaction:
+                transaction.replace(name, stage(spark, docs, data_dir))
+                transaction.marks[_INPUT_MARK] = inputs
+        docs = work.read(name)
+    return docs
+
+
+def funnel(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """The ``n_rows`` and ``n_words`` of each ``source`` in the input, as ``step`` 0, and after each finished stage.
+
+    It shows which stage a source lost its words in. A source that has nothing left has no row.
+    """
+    finished = Warehouse(spark, work_dir).snapshot()
+    tables = {"input": read_corpus(spark, data_dir)}
+    tables |= {name: finished.read(name) for name, _ in STAGES if name in finished}
+    sized = (
+        docs.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source", word_count("text").alias("size"))
+        for step, (name, docs) in enumerate(tables.items())
+    )
+    by_source = reduce(DataFrame.union, sized).groupBy("step", "stage", "source")
+    return by_source.agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_words"))
+
+
+def _describe_inputs(spark: SparkSession, data_dir: str) -> str:
+    tables = (Folder(spark, f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return json.dumps({table.path: table.size() for table in tables})
+
+
+def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and mix a corpus.")
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("out", help="new folder for the mix")
-    arguments = parser.parse_args()
-    mix = run(build_session(), arguments.data)
-    mix.repartition("shard").sortWithinPartitions("shard", "source", "block").write.parquet(arguments.out)
+    parser.add_argument("--work", help="folder that keeps each stage's result, so that a rerun continues from there")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    if Folder(spark, arguments.out).exists():
+        parser.error(f"{arguments.out} exists already")
+    mix = resume(spark, arguments.data, arguments.work) if arguments.work else run(spark, arguments.data)
+    order = "shard", "source", "block", "epoch", "doc_id", "first_word"
+    mix.repartition("shard").sortWithinPartitions(*order).write.parquet(arguments.out)
+    if arguments.work:
+        by_stage = funnel(spark, arguments.data, arguments.work).groupBy("step", "stage")
+        by_stage.agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_words"))).orderBy("step").show(truncate=False)
 
 
 if __name__ == "__main__":
