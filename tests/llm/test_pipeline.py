@@ -14,6 +14,7 @@ from pagelag.llm.secret_scan import find_secrets
 from pagelag.llm.substrings import remove_repeats
 from pagelag.sources.scratch import pin
 from tests.llm.corpora import by_id, corpus, prose, read_rows, words_of
+from tests.support import rows_of
 
 # Names that the operators use for columns of their own, and names that need quoting.
 CLASHING = ["doc", "_doc", "_DOC_", "_fact", "_fields", "_route", "original", "size", "line", "position", "a.b", "a b"]
@@ -52,6 +53,31 @@ def test_the_sample_loses_its_junk_and_keeps_its_prose(spark, sample_dir):
     assert len(good & mixed) > 0.7 * len(good) and len(bad & mixed) < 0.1 * len(bad)
 
 
+def test_a_stopped_run_continues_where_it_stopped(spark, odd_corpus_dir, sample_dir, tmp_path, monkeypatch):
+    def outage(spark, docs, data_dir):
+        return docs.withColumn("text", F.raise_error("made-up outage").cast("string"))
+
+    def use_stages(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("quality", first), ("mixing", second)])
+
+    work, out = str(tmp_path / "work"), str(tmp_path / "mix")
+    use_stages(corpus_pipeline.filter_quality, outage)
+    with pytest.raises(Exception, match="made-up outage"):
+        corpus_pipeline.main([odd_corpus_dir, out, "--work", work])
+    use_stages(outage, corpus_pipeline.mix_sources)
+    corpus_pipeline.main([odd_corpus_dir, out, "--work", work])
+
+    by_step = corpus_pipeline.funnel(spark, odd_corpus_dir, work).groupBy("step", "stage").sum("n_rows", "n_words")
+    given, filtered, mixed = rows_of(by_step)
+    sizes = [len(words_of(row["text"])) for row in read_rows(odd_corpus_dir)]
+    assert (given, filtered[:3]) == ((0, "input", len(sizes), sum(sizes)), (1, "quality", 22))
+    assert mixed[2:] == (spark.read.parquet(out).count(), pytest.approx(1.5 * filtered[3], rel=0.01))
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.resume(spark, sample_dir, work)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([odd_corpus_dir, out])
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
 
