@@ -73,7 +73,10 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets, as ``kind:start:end``, with counts and a digest of the generic kinds."""
+    """Where each document has secrets, as ``kind:start:end``, with counts and a digest of the generic kinds.
+
+    ``spans`` are whole matches, and ``value_spans`` only the secrets in them.
+    """
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -84,6 +87,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(_listed(of_kinds(*kinds), "kind"), 256).alias("base_sha256"),
         _listed(F.col("secrets"), "kind").alias("spans"),
+        _listed(F.col("secrets"), "kind", "value_start", "value_end").alias("value_spans"),
     )
 
 
@@ -117,5 +121,5 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
-def _listed(spans: Column, label: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")
+def _listed(spans: Column, label: str, start: str = "start", end: str = "end") -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span[start], span[end])), ",")

@@ -44,11 +44,14 @@ SERVICE_RULES = (
 
 RULES = BASE_RULES + SERVICE_RULES
 
-_SECRETS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_SECRETS = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint, value_end: bigint>>"
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points, by start and then rule order.
+    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each match, in code points, by start and rule order.
+
+    A match includes what gave the secret away, such as ``password =``. The secret itself, which is the part to
+    mask, runs from ``value_start`` to ``value_end``.
 
     Each rule finds its leftmost matches that do not overlap; different rules may overlap. A rule runs only on the
     documents that the trigram index gives for it, unless its pattern has no trigram that it cannot do without.
@@ -80,7 +83,7 @@ def _verify(texts: list[bytes], satisfied: list[list[str] | None], rules: list[t
     for data, names in zip(texts, satisfied):
         text = data.decode(errors="replace")
         found = [
-            (rule.kind, *match.span(rule.group))
+            (rule.kind, *match.span(), *match.span(rule.group))
             for rule, query, pattern in compiled
             if query is None or query in (names or ())
             for match in pattern.finditer(text)

@@ -48,14 +48,14 @@ def satisfies(text, query):
 
 def plain_findings(text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, *(f"{kind}:{match.start(part)}:{match.end(part)}" for part in (0, group)))
         for order, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
     )
-    listed = ",".join(span for _, _, span in spans)
-    counts = [sum(order == wanted for _, order, _ in spans) for wanted in range(3)]
-    return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+    listed, values = ",".join(whole for *_, whole, _ in spans), ",".join(value for *_, value in spans)
+    counts = [sum(order == wanted for _, order, *_ in spans) for wanted in range(3)]
+    return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, values
 
 
 def test_findings_equal_a_plain_scan(spark, corpus_dir):
@@ -85,9 +85,10 @@ def test_each_kind_is_found_at_its_code_points(spark, stored):
     texts = ["😀 PassWD' : 'madeup", "token=token :madeup", "ſecret=madeup", "secret=short", *EXAMPLES.values()]
     docs = corpus(spark, texts)
     found = by_id(find_secrets(docs, index=pin(build_index(docs)) if stored else None))
-    assert [found[i].secrets for i in range(4)] == [[("assign", 13, 19)], [], [], []]
+    assert [found[i].secrets for i in range(4)] == [[("assign", 2, 19, 13, 19)], [], [], []]
     assert [[each.kind for each in found[i].secrets] for i in range(4, len(texts))] == [[kind] for kind in EXAMPLES]
 
 
 def test_rules_without_any_trigram(spark):
-    assert find_secrets(corpus(spark, ["pin 1234"]), [Rule("pin", r"\d{4}")]).first().secrets == [("pin", 4, 8)]
+    found = find_secrets(corpus(spark, ["pin 1234"]), [Rule("pin", r"\d{4}")])
+    assert found.first().secrets == [("pin", 4, 8, 4, 8)]
