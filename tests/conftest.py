@@ -1,13 +1,17 @@
 """Fixtures shared by all tests: one Spark session and a few data folders."""
 
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pagelag.graph.edges import Graph
 from pagelag.operators import joins, numbering
 from pagelag.plans import pages
 from pagelag.session import build_session
+from pagelag.sources.scratch import pin
 from tests import support, wikis
 
 
@@ -61,6 +65,36 @@ def written(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def shuffle_bytes(spark, monkeypatch):
+    """Turns broadcasts off, and gives a function for the size of all shuffle files that the test's writes left."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    sizes, write = {}, DataFrameWriter.parquet
+
+    def total():
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sum(list(sizes.values()))
+
+    def record(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        total()
+
+    at_start = total()
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield lambda: total() - at_start
+
+
+@pytest.fixture(scope="session")
+def dense_graph(spark):
+    """A thousand nodes in two topics, each with about a hundred edges inside its topic."""
+    ends = "id % 1000 AS source", "pmod(xxhash64(id), 500) * 2 + id % 2 AS target"
+    edges = spark.range(110_000).selectExpr(*ends).where("source <> target").distinct()
+    return Graph(spark.range(1000).toDF("node"), pin(edges))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The shared sample wiki of about 2,800 pages."""
