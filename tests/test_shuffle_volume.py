@@ -1,10 +1,12 @@
 """How much the jobs that cross all links shuffle, and that the ways of saving it change no result."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from pagelag.graph.components import strong_components
 from pagelag.learning import embeddings
 from pagelag.sources.tables import read_wiki
 from tests import support, wikis
@@ -34,3 +36,10 @@ def test_embeddings_equal_the_matrix_product(spark, tmp_path, small_blocks, monk
     wiki = read_wiki(spark, wikis.write_folder(tmp_path, **wikis.graph_wiki(edges, extra_pages=[30, 31])))
     vectors = [vector for _, vector in support.rows_of(embeddings.page_embeddings(wiki, dimensions=10))]
     assert np.array(vectors) == pytest.approx(expected / np.linalg.norm(expected, axis=1, keepdims=True), abs=1e-6)
+
+
+def test_finding_the_giant_component_shuffles_little_per_edge(dense_graph, shuffle_bytes):
+    topic = replace(dense_graph, edges=dense_graph.edges.where("source % 2 = 0"))
+    expected = [(node, node, 1) if node % 2 else (node, 0, 500) for node in range(1000)]
+    assert support.rows_of(strong_components(topic)) == expected
+    assert shuffle_bytes() / topic.edges.count() < 30
