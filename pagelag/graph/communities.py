@@ -1,13 +1,16 @@
 """Densely linked groups of pages, found by a parallel form of the Louvain method (Blondel et al., 2008)."""
 
 import logging
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelag.functions.hashing import uniform
-from pagelag.graph.edges import Graph, both_ways, label_ends, name_groups, spread
+from pagelag.graph.blocks import Arrays, Blocks, cut_into_blocks, map_blocks, share_labels
+from pagelag.graph.edges import Graph, name_groups, symmetric
 from pagelag.operators.joins import salted_join
 from pagelag.sources.scratch import pin, pin_measured, release
 
@@ -19,6 +22,9 @@ TOLERANCE = 0.02
 # The share of nodes that may move in a sweep. If all did, neighbours would swap places for ever.
 MOVING_SHARE = 0.8
 
+_MOVES = "node bigint, degree bigint, best bigint, own bigint, inside bigint, own_volume bigint"
+_TIES = "node bigint, degree bigint, community bigint, volume bigint, weight bigint, inside bigint"
+
 
 def communities(graph: Graph, tolerance: float = TOLERANCE) -> DataFrame:
     """Each page with the smallest page id and the size of its community. The same graph gives the same result."""
@@ -32,11 +38,11 @@ def community_labels(edges: DataFrame, tolerance: float = TOLERANCE, merge: bool
     an edge by the degrees of its ends, so a hub that most pages link to does not pull them together. With
     ``merge``, the communities then become the nodes of a further level, for as long as that pays.
     """
-    weighted, labels = both_ways(edges).distinct().withColumn("weight", F.lit(1).cast("bigint")), None
-    weighted, total_weight = _with_degrees(weighted)
+    weighted, labels = symmetric(edges).withColumn("weight", F.lit(1).cast("bigint")), None
+    blocks, degrees, total_weight = _with_degrees(weighted)
     for level in count():
-        moved, at_start, at_end = _settle(weighted, total_weight, level, tolerance)
-        spent = [weighted]
+        moved, at_start, at_end = _settle(blocks, degrees, total_weight, level, tolerance)
+        spent = [degrees]
         if labels is None:
             labels = moved
         else:
@@ -44,41 +50,47 @@ def community_labels(edges: DataFrame, tolerance: float = TOLERANCE, merge: bool
             followed = salted_join(labels.toDF("node", "merged"), moved.toDF("merged", "community"), "merged")
             labels = pin(followed.drop("merged"))
         if not merge or at_end - at_start <= tolerance * abs(at_end):
+            blocks.release()
             release(*spent)
             return labels
-        between = label_ends(weighted, moved).groupBy("source_label", "target_label").sum("weight")
-        weighted, _ = _with_degrees(between.toDF("source", "target", "weight"))
+        between = map_blocks(blocks, share_labels(blocks, moved), _merge, "source bigint, target bigint, weight bigint")
+        coarser, degrees, _ = _with_degrees(between.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        blocks.release()
         release(*spent)
+        blocks = coarser
 
 
-def _with_degrees(weighted: DataFrame) -> tuple[DataFrame, int]:
-    """The edges, pinned with their source's ``degree``, and the sum of all weights."""
+def _with_degrees(weighted: DataFrame) -> tuple[Blocks, DataFrame, int]:
+    """The edges in blocks, a scratch table of each ``node`` with its ``degree``, and the sum of all weights."""
     plain, measured = pin_measured(weighted, total=F.sum("weight"))
-    degrees = plain.groupBy("source").agg(F.sum("weight").alias("degree"))
-    edges = pin(spread(salted_join(plain, degrees, "source")))
+    degrees = pin(plain.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")))
+    blocks = cut_into_blocks(plain, degrees)
     release(plain)
-    return edges, measured["total"] or 0
+    return blocks, degrees, measured["total"] or 0
 
 
-def _settle(edges: DataFrame, total_weight: int, level: int, tolerance: float) -> tuple[DataFrame, float, float]:
+def _settle(
+    blocks: Blocks, degrees: DataFrame, total_weight: int, level: int, tolerance: float
+) -> tuple[DataFrame, float, float]:
     """Start with every node alone and sweep to convergence. Returns the best grouping, and modularity before and after.
 
     Nodes move at once and may undo each other's gain for a sweep, so progress is judged over two.
     """
-    state, history = edges.selectExpr("source AS node", "source AS community", "degree").distinct(), []
+    state, history = degrees.selectExpr("node", "node AS community", "degree"), []
     for sweep in count():
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-        placed = pin(salted_join(state, volumes, "community").select("node", "degree", "community", "volume"))
-        release(state)
+        placed = salted_join(state, volumes, "community").select("node", "degree", "community", "volume")
+        judged = state
         may_move = uniform("node", F.lit(level), seed=sweep) < MOVING_SHARE
         chosen = F.when(may_move, F.col("best")).otherwise(F.col("own"))
         state, sums = pin_measured(
-            _best_moves(edges, placed, total_weight).withColumn("community", chosen),
+            _best_moves(blocks, placed, total_weight).withColumn("community", chosen),
+            *("best", "own", "inside", "own_volume"),
             restless=F.expr("count_if(best <> own)"),
             surplus=F.expr(f"double(sum(inside * {total_weight}BD - cast(degree AS decimal(19)) * own_volume))"),
         )
         modularity = (sums["surplus"] or 0) / max(total_weight, 1) ** 2
-        history.append((modularity, placed))
+        history.append((modularity, judged))
         if not sums["restless"] or (sweep >= 2 and modularity - history[-3][0] <= 2 * tolerance * abs(modularity)):
             break
     highest, best = max(history, key=lambda entry: entry[0])
@@ -89,17 +101,67 @@ def _settle(edges: DataFrame, total_weight: int, level: int, tolerance: float) -
     return grouping, scores[0], highest
 
 
-def _best_moves(edges: DataFrame, placed: DataFrame, total_weight: int) -> DataFrame:
+def _best_moves(blocks: Blocks, placed: DataFrame, total_weight: int) -> DataFrame:
     """Each node's ``own`` community, its weight ``inside`` that, and the ``best`` community for it.
 
+    A node's block has all its edges and decides for it. Only a hub's edges are summed up across blocks.
     All sums are integers, so runs agree.
     """
-    neighbours = salted_join(edges, placed.selectExpr("node AS target", "community", "volume"), "target")
-    # A loop lies inside whichever community its node is in, so it has no say in the choice.
-    weights = "if(source = target, 0, weight)", "weight"
-    ties = neighbours.selectExpr("source", "degree", "community", "volume", *weights, "0")
+    shared = share_labels(blocks, placed.select("node", "community", "volume"))
+    moves = map_blocks(blocks, shared, partial(_moves_in_block, total_weight), _MOVES)
+    if not blocks.hubs:
+        return moves
+    is_hub = F.col("node").isin(blocks.hubs)
+    ties = map_blocks(blocks, shared, partial(_ties_of, blocks.hubs), _TIES)
+    return moves.where(~is_hub).union(_moves_across_blocks(ties, placed.where(is_hub), total_weight))
+
+
+def _moves_in_block(total_weight: int, nodes: Arrays, edges: Arrays, targets: Arrays) -> Arrays:
+    everyone, n_nodes = np.arange(len(nodes["node"])), len(nodes["node"])
+    names, of_node, of_target = _number_communities(nodes, targets)
+    volumes = np.zeros_like(names)
+    volumes[of_node], volumes[of_target] = nodes["volume"], targets["volume"]
+
+    # An option is a node with its own community or that of a neighbour.
+    keys = np.concatenate([everyone * len(names) + of_node, edges["source"] * len(names) + of_target[edges["target"]]])
+    options, places = np.unique(keys, return_inverse=True)
+    (node, community), staying = np.divmod(options, len(names)), places[:n_nodes]
+    inside = np.bincount(places[n_nodes:], edges["weight"], len(options))[staying]
+    weight = np.bincount(places[n_nodes:], _pull(edges), len(options))
+    volume_of_others = volumes[community]
+    volume_of_others[staying] -= nodes["degree"]
+    gain = weight - nodes["degree"][node].astype(float) * volume_of_others / total_weight
+
+    # Of equal gains, staying wins, and then the highest community.
+    starts = np.searchsorted(node, everyone)
+    highest = np.maximum.reduceat(gain, starts)
+    best = np.maximum.reduceat(np.where(gain == highest[node], community, -1), starts)
+    return {
+        "node": nodes["node"],
+        "degree": nodes["degree"],
+        "best": names[np.where(gain[staying] == highest, of_node, best)],
+        "own": names[of_node],
+        "inside": inside.astype(np.int64),
+        "own_volume": nodes["volume"],
+    }
+
+
+def _ties_of(hubs: list[int], nodes: Arrays, edges: Arrays, targets: Arrays) -> Arrays:
+    of_hub = np.isin(nodes["node"], hubs)[edges["source"]]
+    source, target = edges["source"][of_hub], edges["target"][of_hub]
+    return {
+        "node": nodes["node"][source],
+        "degree": nodes["degree"][source],
+        "community": targets["community"][target].astype(np.int64),
+        "volume": targets["volume"][target],
+        "weight": _pull(edges)[of_hub],
+        "inside": edges["weight"][of_hub],
+    }
+
+
+def _moves_across_blocks(ties: DataFrame, placed: DataFrame, total_weight: int) -> DataFrame:
     staying = placed.selectExpr("*", "0L AS weight", "0L AS inside", "1 AS is_own")
-    by_option = staying.union(ties).groupBy("node", "degree", "community", "volume")
+    by_option = staying.union(ties.selectExpr("*", "0")).groupBy("node", "degree", "community", "volume")
     options = by_option.agg(*(F.sum(column).alias(column) for column in ("weight", "inside", "is_own")))
     gain = f"weight - double(degree) * (volume - is_own * degree) / {total_weight}"
     return options.groupBy("node", "degree").agg(
@@ -108,3 +170,22 @@ def _best_moves(edges: DataFrame, placed: DataFrame, total_weight: int) -> DataF
         F.expr("sum(is_own * inside) AS inside"),
         F.expr("sum(is_own * volume) AS own_volume"),
     )
+
+
+def _merge(nodes: Arrays, edges: Arrays, targets: Arrays) -> Arrays:
+    """A block's total weight from each community to each other."""
+    names, of_node, of_target = _number_communities(nodes, targets)
+    pairs, places = np.unique(of_node[edges["source"]] * len(names) + of_target[edges["target"]], return_inverse=True)
+    weight = np.bincount(places, edges["weight"]).astype(np.int64)
+    return {"source": names[pairs // len(names)], "target": names[pairs % len(names)], "weight": weight}
+
+
+def _number_communities(nodes: Arrays, targets: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted communities that a block sees, and the place among them of each node's and each target's."""
+    names, places = np.unique(np.concatenate([nodes["community"], targets["community"]]), return_inverse=True)
+    return names.astype(np.int64), *np.split(places, [len(nodes["node"])])
+
+
+def _pull(edges: Arrays) -> np.ndarray:
+    """A loop lies inside whichever community its node is in, so it has no say in the choice."""
+    return np.where(edges["is_loop"], 0, edges["weight"])

@@ -52,11 +52,14 @@ def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return table
 
 
-def pin_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`pin`, and compute ``aggregates`` over all rows in the same pass."""
+def pin_measured(rows: DataFrame, *unstored: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`pin`, and compute ``aggregates`` over all rows in the same pass.
+
+    The ``unstored`` columns serve only the aggregates and are left out of the table.
+    """
     observation = Observation()
-    table = pin(rows.observe(observation, *(column.alias(name) for name, column in aggregates.items())))
-    return table, observation.get
+    observed = rows.observe(observation, *(column.alias(name) for name, column in aggregates.items()))
+    return pin(observed.drop(*unstored) if unstored else observed), observation.get
 
 
 def pin_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:

@@ -6,7 +6,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from pagelag.graph.communities import community_labels
 from pagelag.graph.components import strong_components
+from pagelag.graph.edges import link_graph
 from pagelag.learning import embeddings
 from pagelag.sources.tables import read_wiki
 from tests import support, wikis
@@ -43,3 +45,16 @@ def test_finding_the_giant_component_shuffles_little_per_edge(dense_graph, shuff
     expected = [(node, node, 1) if node % 2 else (node, 0, 500) for node in range(1000)]
     assert support.rows_of(strong_components(topic)) == expected
     assert shuffle_bytes() / topic.edges.count() < 30
+
+
+def test_sweeps_do_not_shuffle_the_edges(dense_graph, shuffle_bytes):
+    assert community_labels(dense_graph.edges, merge=False).count() == 1000
+    assert shuffle_bytes() / dense_graph.edges.count() < 60
+
+
+def test_hubs_that_span_blocks_choose_the_same_communities(spark, awkward_dir, monkeypatch):
+    edges = link_graph(read_wiki(spark, awkward_dir)).edges
+    expected = support.rows_of(community_labels(edges))
+    monkeypatch.setattr("pagelag.graph.blocks.MAX_EDGES_PER_BLOCK", edges.count() // 2)
+    monkeypatch.setattr("pagelag.graph.blocks.HUB_DEGREE", 5)
+    assert support.rows_of(community_labels(edges)) == expected
