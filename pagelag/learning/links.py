@@ -13,6 +13,9 @@ from pagelag.sources.scratch import pin, pin_counted
 # A target is typical of a topic once this many of its pages link to it.
 MIN_SUPPORT = 2
 
+# This many first places of a ranking are kept as one list. Pages that need more read it place by place.
+LISTED_PLACES = 1000
+
 
 def suggest_links(graph: Graph, k: int = 10) -> DataFrame:
     """The ``k`` best new targets for each page that has a link.
@@ -25,11 +28,38 @@ def suggest_links(graph: Graph, k: int = 10) -> DataFrame:
     topics = community_labels(graph.edges, merge=False)
     pages = pin(graph.nodes.join(degrees(graph.edges), "node", "left").fillna(0).join(topics, "node", "left"))
     entries, n_entries = pin_counted(_ranking_entries(graph.edges, pages))
-    ranked = number_rows(entries, ["ranking"], [descending("count"), F.col("target")], "place", n_entries)
+    ranked = pin(number_rows(entries, ["ranking"], [descending("count"), F.col("target")], "place", n_entries))
+    readers = pages.where("n_out > 0").select(
+        F.col("node").alias("source"), _of_topic(), (F.col("n_out") + 1 + k).alias("depth")
+    )
+    deep = readers.where(F.col("depth") > LISTED_PLACES)
+    deep_sources, n_deep = pin_counted(deep.select("source"))
+    if not n_deep:
+        return _best_of_lists(readers, graph.edges, ranked, k)
+    few_edges = salted_join(graph.edges, deep_sources, "source", "left_anti")
+    many_edges = salted_join(graph.edges, deep_sources, "source", "left_semi")
+    from_lists = _best_of_lists(readers.where(F.col("depth") <= LISTED_PLACES), few_edges, ranked, k)
+    return from_lists.union(_best_of_places(deep, many_edges, ranked, n_entries, k))
+
 
+def _best_of_lists(readers: DataFrame, edges: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """Strike a page's targets from the heads of its two rankings, so that one row per page is shuffled."""
+    in_order = F.expr("sort_array(collect_list(struct(place, target))).target AS head")
+    listed = ranked.where(F.col("place") <= LISTED_PLACES)
+    popular = listed.where(F.col("ranking") == _wiki_wide()).agg(in_order).scalar()
+    linked = readers.join(edges.groupBy("source").agg(F.collect_list("target").alias("targets")), "source")
+    offered = salted_join(linked, listed.groupBy("ranking").agg(in_order), "ranking", "left", like=readers)
+    heads = (F.slice(head, 1, F.col("depth").cast("int")) for head in (F.coalesce("head", F.array()), popular))
+    best = F.slice(F.array_except(F.concat(*heads), F.array_append("targets", F.col("source"))), 1, k)
+    numbered = offered.select("source", best.alias("best")).select("source", F.posexplode("best"))
+    return numbered.selectExpr("source AS page_id", "pos + 1 AS position", "col AS suggested_page_id")
+
+
+def _best_of_places(readers: DataFrame, edges: DataFrame, ranked: DataFrame, n_entries: int, k: int) -> DataFrame:
+    """The same from one row per place read, for pages with too many links to gather."""
     # Spark sizes exploded rows by their input and might broadcast them, hence the hint.
-    offers = salted_join(_places_to_read(pages, entries, k).hint("merge"), ranked, ["ranking", "place"])
-    new = offers.where("source <> target").join(graph.edges, ["source", "target"], "left_anti")
+    offers = salted_join(_places_to_read(readers, ranked).hint("merge"), ranked, ["ranking", "place"])
+    new = offers.where("source <> target").join(edges, ["source", "target"], "left_anti")
     priority = F.col("place") + F.when(F.col("ranking") == _wiki_wide(), n_entries).otherwise(0)
     candidates = new.groupBy("source", "target").agg(F.min(priority).alias("priority"))
     best = top_per_group(candidates, ["source"], ["priority"], k, "position")
@@ -43,11 +73,8 @@ def _ranking_entries(edges: DataFrame, pages: DataFrame) -> DataFrame:
     return typical.union(pages.select(_wiki_wide(), "node", "n_in"))
 
 
-def _places_to_read(pages: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+def _places_to_read(readers: DataFrame, entries: DataFrame) -> DataFrame:
     """Which places of which ``ranking`` each ``source`` needs; the wiki-wide one only if its topic's is short."""
-    readers = pages.where("n_out > 0").select(
-        F.col("node").alias("source"), _of_topic(), (F.col("n_out") + 1 + k).alias("depth")
-    )
     sized = salted_join(readers, entries.groupBy("ranking").count(), "ranking", "left")
     own, both = F.array("ranking"), F.array("ranking", _wiki_wide())
     rankings = F.explode(F.when(F.col("count") >= F.col("depth"), own).otherwise(both))

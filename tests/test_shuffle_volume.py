@@ -10,6 +10,7 @@ from pagelag.graph.communities import community_labels
 from pagelag.graph.components import strong_components
 from pagelag.graph.edges import link_graph
 from pagelag.learning import embeddings
+from pagelag.learning.links import suggest_links
 from pagelag.sources.tables import read_wiki
 from tests import support, wikis
 
@@ -58,3 +59,17 @@ def test_hubs_that_span_blocks_choose_the_same_communities(spark, awkward_dir, m
     monkeypatch.setattr("pagelag.graph.blocks.MAX_EDGES_PER_BLOCK", edges.count() // 2)
     monkeypatch.setattr("pagelag.graph.blocks.HUB_DEGREE", 5)
     assert support.rows_of(community_labels(edges)) == expected
+
+
+def test_suggestions_shuffle_no_row_per_offer(dense_graph, shuffle_bytes):
+    suggestions = suggest_links(dense_graph)
+    for_learning = shuffle_bytes()
+    assert len(suggestions.collect()) == 10_000
+    assert (shuffle_bytes() - for_learning) / dense_graph.edges.count() < 15
+
+
+def test_pages_beyond_the_listed_places_get_the_same_suggestions(spark, awkward_dir, monkeypatch):
+    graph = link_graph(read_wiki(spark, awkward_dir))
+    expected = support.rows_of(suggest_links(graph))
+    monkeypatch.setattr("pagelag.learning.links.LISTED_PLACES", 13)
+    assert support.rows_of(suggest_links(graph)) == expected
