@@ -8,7 +8,7 @@ from functools import partial, reduce
 from itertools import islice
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,8 @@ _SELF_CONTAINED = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef",
 # A query can still act on the world through these: TRANSFORM ... USING, reflect() and its aliases.
 _RUNS_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
 
+_COMPARES_SETS = re.compile(r'"class":"[\w.]+\.(Except|Intersect)"')
+
 
 class QueryError(Exception):
     """A text was refused or failed. The message quotes it."""
@@ -188,9 +190,14 @@ class ReadOnlySql:
         plan = rows._jdf.queryExecution().analyzed()
         if _reads_other_tables(plan):
             raise QueryError(text, "it reads a table that is not served")
-        if _RUNS_CODE.search(plan.toJSON()):
+        described = plan.toJSON()
+        if _RUNS_CODE.search(described):
             raise QueryError(text, "scripts and Java calls are not allowed")
-        return rows
+        if not _COMPARES_SETS.search(described):
+            return rows
+        jvm = self._spark._jvm
+        of_rows = jvm.org.apache.spark.sql.classic.Dataset.ofRows
+        return DataFrame(of_rows(self._session._jsparkSession, _with_distinct_operands(plan, jvm)), self._session)
 
     def _tokens_from_the_end(self, text: str) -> Iterator[str]:
         """Spark's own lexer knows every kind of literal and comment. It expects upper case."""
@@ -199,6 +206,18 @@ class ReadOnlySql:
         return (token.getText() for token in reversed(lexer.getAllTokens()) if token.getChannel() == 0)
 
 
+def _with_distinct_operands(plan: JavaObject, jvm: JVMView) -> JavaObject:
+    """The same query with ``DISTINCT`` on both sides of each ``EXCEPT`` and ``INTERSECT`` that is not ``ALL``.
+
+    Spark joins the sides with all their repeats, so one task would sort every row that has a common value.
+    Subqueries inside expressions are left as written.
+    """
+    children = [_with_distinct_operands(plan.children().apply(i), jvm) for i in range(plan.children().size())]
+    if plan.nodeName() in ("Except", "Intersect") and not plan.isAll():
+        children = [jvm.org.apache.spark.sql.catalyst.plans.logical.Distinct(child) for child in children]
+    return plan.withNewChildren(jvm.PythonUtils.toSeq(children))
+
+
 def _reads_other_tables(plan: JavaObject) -> bool:
     """Whether a resolved plan, subqueries included, reads anything but the session's own temporary views."""
     if plan.nodeName() == "View":

@@ -11,6 +11,7 @@ from pagelag.graph.components import strong_components
 from pagelag.graph.edges import link_graph
 from pagelag.learning import embeddings
 from pagelag.learning.links import suggest_links
+from pagelag.serving.sql import ReadOnlySql
 from pagelag.sources.tables import read_wiki
 from tests import support, wikis
 
@@ -73,3 +74,18 @@ def test_pages_beyond_the_listed_places_get_the_same_suggestions(spark, awkward_
     expected = support.rows_of(suggest_links(graph))
     monkeypatch.setattr("pagelag.learning.links.LISTED_PLACES", 13)
     assert support.rows_of(suggest_links(graph)) == expected
+
+
+@pytest.mark.parametrize(("operator", "expected"), [("EXCEPT", [3, 4]), ("INTERSECT", [0, 1, 2])])
+def test_set_operations_drop_repeats_before_they_shuffle(spark, shuffle_bytes, operator, expected):
+    sides = f"SELECT id FROM range(5) {operator} SELECT pmod(xxhash64(id), 3) FROM range(500000)"
+    rows = ReadOnlySql(spark).query(f"WITH kept AS ({sides}) SELECT id FROM kept ORDER BY id")
+    assert [row.id for row in rows.collect()] == expected
+    assert shuffle_bytes() < 50_000
+
+
+@pytest.mark.parametrize("operator", ["EXCEPT", "EXCEPT ALL", "INTERSECT", "INTERSECT ALL"])
+def test_set_operations_treat_repeats_and_nulls_as_written(spark, operator):
+    numbers = "WITH t AS (SELECT id, nullif(id % 4, 0) AS n FROM range(12))"
+    text = f"{numbers} SELECT n FROM t {operator} SELECT n FROM t WHERE id IN (0, 1, 5)"
+    assert support.rows_of(ReadOnlySql(spark).query(text)) == support.rows_of(spark.sql(text))
