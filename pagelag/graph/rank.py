@@ -2,12 +2,12 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.graph.edges import Graph, link_graph, spread
-from pagelag.graph.propagation import walk
-from pagelag.operators.joins import salted_join
+from pagelag.graph.blocks import Arrays, cut_into_blocks, walk_blocks
+from pagelag.graph.edges import Graph, link_graph
 from pagelag.plans.links import link_list
 from pagelag.plans.pages import dated_pages
 from pagelag.plans.staleness import staleness_with_cause
@@ -27,22 +27,23 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) ->
     What pages without links give away is spread as evenly as the random jumps are. It only scales the
     solution, so it is left out of the steps and restored by one division at the end.
     """
-    shares = graph.edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    # A loop that carries nothing keeps a page in the sums even if no page links to it.
-    loops = graph.nodes.select("node", "node", F.lit(0.0))
-    edges = pin(spread(salted_join(graph.edges, shares, "source").union(loops)))
-    inflow, shrinkage = F.col("value") * F.col("share"), damping**STEPS_PER_PASS
+    ends = graph.nodes.select("node", F.lit(0).alias("n_out")).union(graph.edges.select("source", F.lit(1)))
+    blocks = cut_into_blocks(graph.edges, ends.groupBy("node").agg(F.sum("n_out").alias("n_out")))
+    shrinkage = damping**STEPS_PER_PASS
+
+    def share(score: np.ndarray, nodes: Arrays) -> np.ndarray:
+        return score * (damping / np.maximum(nodes["n_out"], 1))
 
     scores, error, total = graph.nodes.withColumn("value", F.lit(1.0)), math.inf, None
     while error > tolerance:
-        previous = scores
-        scores = walk(edges, previous, lambda received: F.sum(received) + (1 - damping), STEPS_PER_PASS, inflow)
+        previous, start = scores, scores.select("node", "value")
+        scores = walk_blocks(blocks, start, STEPS_PER_PASS, share, lambda score: np.full_like(score, 1 - damping))
         compared = scores.join(previous.select("node", F.col("value").alias("before")), "node")
         change = F.max(F.abs(F.col("before") / F.col("value") - 1))
         scores, measured = pin_measured(compared, change=change, total=F.sum("value"))
         release(previous)
         error, total = (measured["change"] or 0.0) * shrinkage / (1 - shrinkage), measured["total"]
-    release(edges)
+    blocks.release()
     return scores.select(F.col("node").alias("page_id"), (F.col("value") / total).alias("score"))
 
 

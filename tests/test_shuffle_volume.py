@@ -9,6 +9,7 @@ import pytest
 from pagelag.graph.communities import community_labels
 from pagelag.graph.components import strong_components
 from pagelag.graph.edges import link_graph
+from pagelag.graph.rank import page_rank, update_priorities
 from pagelag.learning import embeddings
 from pagelag.learning.links import suggest_links
 from pagelag.serving.sql import ReadOnlySql
@@ -89,3 +90,13 @@ def test_set_operations_treat_repeats_and_nulls_as_written(spark, operator):
     numbers = "WITH t AS (SELECT id, nullif(id % 4, 0) AS n FROM range(12))"
     text = f"{numbers} SELECT n FROM t {operator} SELECT n FROM t WHERE id IN (0, 1, 5)"
     assert support.rows_of(ReadOnlySql(spark).query(text)) == support.rows_of(spark.sql(text))
+
+
+def test_priorities_keep_their_scores_when_sources_span_blocks(spark, awkward_dir, monkeypatch):
+    wiki = read_wiki(spark, awkward_dir)
+    graph = link_graph(wiki)
+    expected = dict(page_rank(graph).collect())
+    monkeypatch.setattr("pagelag.graph.blocks.MAX_EDGES_PER_BLOCK", graph.edges.count() // 2)
+    monkeypatch.setattr("pagelag.graph.blocks.HUB_DEGREE", 3)
+    scores = dict(update_priorities(wiki).select("page_id", "score").collect())
+    assert scores and scores == pytest.approx({page: expected[page] for page in scores}, rel=1e-9)
