@@ -100,3 +100,8 @@ def test_priorities_keep_their_scores_when_sources_span_blocks(spark, awkward_di
     monkeypatch.setattr("pagelag.graph.blocks.HUB_DEGREE", 3)
     scores = dict(update_priorities(wiki).select("page_id", "score").collect())
     assert scores and scores == pytest.approx({page: expected[page] for page in scores}, rel=1e-9)
+
+
+def test_page_rank_shuffles_little_per_edge(dense_graph, shuffle_bytes):
+    assert sum(row.score for row in page_rank(dense_graph).collect()) == pytest.approx(1)
+    assert shuffle_bytes() / dense_graph.edges.count() < 30
