@@ -95,6 +95,11 @@ def shared_sample(table: DataFrame, *key_lists: Sequence[str]) -> DataFrame:
     return _samples[table]
 
 
+def has_hot_keys(table: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample finds a value of ``keys`` that is too common to leave to one task."""
+    return bool(_hot_keys(table, keys))
+
+
 def _key_list(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> list[str]:
     keys = [on] if isinstance(on, str) else list(on)
     left_types, right_types = dict(rows.dtypes), dict(lookup.dtypes)

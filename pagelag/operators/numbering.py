@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelag.functions.hashing import uniform
+from pagelag.operators.joins import has_hot_keys
 from pagelag.session import shuffle_partitions
 
 # A table of this size is light work for one task, so none of its groups needs cutting.
@@ -18,7 +19,7 @@ COPIES_PER_RUN = 10_000
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, max_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, max_rows: int, distinct: bool = False
 ) -> DataFrame:
     """``row_number() OVER (PARTITION BY keys ORDER BY order)`` without sorting a whole group in one task.
 
@@ -27,8 +28,12 @@ def number_rows(
     number of rows in the slices before it. The sample decides only the balance, never the numbers.
 
     ``order`` is ascending. Without ``keys`` the whole table is one group. ``max_rows`` is the row count or
-    a rough bound on it. ``rows`` is read more than once, so pin it first if it is costly.
+    a rough bound on it. ``rows`` is read more than once, so pin it first if it is costly. With ``distinct``,
+    repeated rows are dropped, in the same shuffle that numbers the others.
     """
+    if distinct and (max_rows <= MIN_ROWS_TO_CUT or has_hot_keys(rows, rows.columns)):
+        # No cut parts the copies of one row, so very many of them are thinned before they meet in a task.
+        rows, distinct = rows.distinct(), False
     if keys and max_rows <= MIN_ROWS_TO_CUT:
         return rows.withColumn(name, _row_number(keys, order))
     max_cuts = min(max(CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), MIN_CUTS), MAX_CUTS) - 1
@@ -37,11 +42,16 @@ def number_rows(
 
     # Only groups with a cut have an offset, so there are at most 2 * max_cuts offsets to broadcast.
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sliced.where(F.col("_cuts").isNotNull()).groupBy(*keys, "_slice").count()
+    cut = sliced.where(F.col("_cuts").isNotNull()).select(*rows.columns, "_slice")
+    sizes = (cut.distinct() if distinct else cut).groupBy(*keys, "_slice").count()
     offsets = sizes.select(*keys, "_slice", F.sum("count").over(earlier).alias("_offset"))
 
-    within_slice = _row_number([*keys, "_slice"], order)
-    numbered = _attach(sliced.select(*rows.columns, "_slice", within_slice.alias(name)), offsets, "_offset")
+    slices, slice_keys = sliced.select(*rows.columns, "_slice"), [*keys, "_slice"]
+    if distinct:
+        within_slices = _number_distinct(slices, slice_keys, order, name)
+    else:
+        within_slices = slices.withColumn(name, _row_number(slice_keys, order))
+    numbered = _attach(within_slices, offsets, "_offset")
     return numbered.select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
 
 
@@ -61,11 +71,19 @@ def _row_number(keys: Sequence[str], order: Sequence[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)).cast("bigint")
 
 
+def _number_distinct(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Copies are neighbours once sorted. They share a rank, and only the first of them has it as its row number."""
+    others = [column for column in rows.columns if column not in keys]
+    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order, *others)
+    number = F.when(F.row_number().over(window) == F.rank().over(window), F.dense_rank().over(window))
+    return rows.repartition(*keys).withColumn(name, number.cast("bigint")).where(F.col(name).isNotNull())
+
+
 def _with_cuts(ordered: DataFrame, keys: Sequence[str], max_cuts: int, max_rows: int) -> DataFrame:
     """Give every row ``_cuts``, the sorted sample of its group; ``max_cuts`` bounds them in total."""
     draw = uniform(*keys, "_order")
     sample = ordered.select(*keys, "_order").where(draw < max_cuts / 2 / max(max_rows, 1))
-    bounded = sample.orderBy(draw, *keys, "_order").limit(max_cuts)
+    bounded = sample.distinct().orderBy(draw, *keys, "_order").limit(max_cuts)
     cuts = bounded.groupBy(*keys).agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     return _attach(ordered, cuts, "_cuts") if keys else ordered.withColumn("_cuts", cuts.scalar())
 

@@ -75,8 +75,8 @@ def page_to_page(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
 
 def page_links(pagelinks: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The distinct links, with ``link_position`` numbering the links *into* each target by source id."""
-    links, order = link_list(pagelinks).distinct(), [F.col(column) for column in _ORDER_WITHIN_TARGET]
-    return number_rows(links, rules.target_key, order, "link_position", max_rows=pagelinks.count())
+    links, order = link_list(pagelinks), [F.col(column) for column in _ORDER_WITHIN_TARGET]
+    return number_rows(links, rules.target_key, order, "link_position", max_rows=pagelinks.count(), distinct=True)
 
 
 def first_links(pagelinks: DataFrame, n: int, rules: Rules = STANDARD) -> DataFrame:

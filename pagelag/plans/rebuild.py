@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.plans.links import link_list, page_links
+from pagelag.plans.links import page_links
 from pagelag.plans.pages import distinct_pages, page_metadata
 from pagelag.plans.report import category_candidates, category_report, join_category_size, report_of
 from pagelag.plans.rules import STANDARD, Rules
@@ -29,19 +29,18 @@ def rebuild_derived(transaction: Transaction, rules: Rules = STANDARD) -> None:
     """Replace all five derived tables. They become visible together, when the transaction ends."""
     wiki = Wiki(transaction.read)
 
-    def store_links() -> None:
-        transaction.replace("page_links", page_links(wiki.pagelinks, rules))
+    def store_links() -> DataFrame:
+        return transaction.replace("page_links", page_links(wiki.pagelinks, rules)).drop("link_position")
 
-    def store_report() -> None:
-        links = link_list(wiki.pagelinks)
-        metadata = transaction.replace("page_metadata", page_metadata(wiki, rules))
-        staleness = transaction.replace("page_staleness", page_staleness(links, distinct_pages(metadata), rules))
-        candidates = category_candidates(join_category_size(metadata, wiki.category, rules), staleness)
-        candidates = transaction.replace("category_candidates", candidates)
-        transaction.replace("category_report", category_report(candidates, rules))
+    def store_metadata() -> DataFrame:
+        return transaction.replace("page_metadata", page_metadata(wiki, rules))
 
-    # The report needs no link positions, so it does not wait for the links to be sorted.
-    in_parallel(transaction.warehouse.spark, [store_links, store_report])
+    links, metadata = in_parallel(transaction.warehouse.spark, [store_links, store_metadata])
+    # The stored links are grouped by target, so their titles shuffle in a fraction of the bytes of the raw ones.
+    staleness = transaction.replace("page_staleness", page_staleness(links, distinct_pages(metadata), rules))
+    candidates = category_candidates(join_category_size(metadata, wiki.category, rules), staleness)
+    candidates = transaction.replace("category_candidates", candidates)
+    transaction.replace("category_report", category_report(candidates, rules))
 
 
 def adopt_tables(transaction: Transaction, data_dir: str) -> None:

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests: one Spark session and a few data folders."""
 
 import os
+import time
 from contextlib import suppress
 from pathlib import Path
 
@@ -79,6 +80,9 @@ def shuffle_bytes(spark, monkeypatch):
 
     def record(writer, *arguments, **options):
         write(writer, *arguments, **options)
+        if spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "true":
+            # Spark removes the files of a finished query in the background.
+            time.sleep(1)
         total()
 
     at_start = total()

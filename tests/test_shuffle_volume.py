@@ -12,6 +12,7 @@ from pagelag.graph.edges import link_graph
 from pagelag.graph.rank import page_rank, update_priorities
 from pagelag.learning import embeddings
 from pagelag.learning.links import suggest_links
+from pagelag.plans.links import page_links
 from pagelag.serving.sql import ReadOnlySql
 from pagelag.sources.tables import read_wiki
 from tests import support, wikis
@@ -105,3 +106,12 @@ def test_priorities_keep_their_scores_when_sources_span_blocks(spark, awkward_di
 def test_page_rank_shuffles_little_per_edge(dense_graph, shuffle_bytes):
     assert sum(row.score for row in page_rank(dense_graph).collect()) == pytest.approx(1)
     assert shuffle_bytes() / dense_graph.edges.count() < 30
+
+
+def test_links_lose_their_repeats_in_the_shuffle_that_numbers_them(spark, shuffle_bytes, monkeypatch):
+    monkeypatch.setattr("pagelag.operators.numbering.MIN_ROWS_TO_CUT", 0)
+    title = "md5(string(if(id < 500, 0, id))) AS pl_title"
+    once = spark.range(50_000).selectExpr("id AS pl_from", "0 AS pl_from_namespace", "0 AS pl_namespace", title)
+    numbered = page_links(once.union(once.where("pl_from % 10 = 0"))).select("source_page_id", "link_position")
+    assert support.rows_of(numbered) == [(i, i + 1 if i < 500 else 1) for i in range(50_000)]
+    assert shuffle_bytes() / 50_000 < 65
