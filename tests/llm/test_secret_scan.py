@@ -4,7 +4,7 @@ import hashlib
 import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from pagelag.llm import jobs
@@ -65,9 +65,12 @@ def test_findings_equal_a_plain_scan(spark, corpus_dir):
 
 @settings(max_examples=500, deadline=None)
 @given(PATTERNS, st.lists(st.lists(st.sampled_from(["a", "B", "é", "abc", "CAB", "cab"]), max_size=4), min_size=10))
+@example("(?i:((a|a)|[a-c]))++", [["abc"]])
 def test_a_query_never_rules_out_a_matching_text(pattern, texts):
     query = trigram_query(pattern)
-    assert all(satisfies(text, query) for text in map("".join, texts) if re.search(pattern, text, re.ASCII))
+    # Python's re can crash on a capturing group in a possessive repeat. Without captures, the same texts match.
+    uncaptured = re.sub(r"\((?!\?)", "(?:", pattern)
+    assert all(satisfies(text, query) for text in map("".join, texts) if re.search(uncaptured, text, re.ASCII))
 
 
 def test_only_the_hex_rule_has_to_see_every_text():
