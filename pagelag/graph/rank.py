@@ -1,20 +1,17 @@
 """PageRank: how important a page is, judged by the importance of the pages that link to it."""
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelag.graph.blocks import Arrays, cut_into_blocks, walk_blocks
+from pagelag.graph.blocks import Arrays, cut_into_blocks, settle_blocks
 from pagelag.graph.edges import Graph, link_graph
 from pagelag.plans.links import link_list
 from pagelag.plans.pages import dated_pages
 from pagelag.plans.staleness import staleness_with_cause
-from pagelag.sources.scratch import pin, pin_measured, release
 from pagelag.sources.tables import Wiki
 
-# Steps that are planned as one query. They share one shuffle of the edges and one write of the scores.
+# Steps that are planned as one query. They share one write of the scores.
 STEPS_PER_PASS = 8
 
 
@@ -27,22 +24,16 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) ->
     What pages without links give away is spread as evenly as the random jumps are. It only scales the
     solution, so it is left out of the steps and restored by one division at the end.
     """
-    ends = graph.nodes.select("node", F.lit(0).alias("n_out")).union(graph.edges.select("source", F.lit(1)))
-    blocks = cut_into_blocks(graph.edges, ends.groupBy("node").agg(F.sum("n_out").alias("n_out")))
+    blocks = cut_into_blocks(graph.edges, graph.nodes.select("node"))
     shrinkage = damping**STEPS_PER_PASS
 
-    def share(score: np.ndarray, nodes: Arrays) -> np.ndarray:
-        return score * (damping / np.maximum(nodes["n_out"], 1))
-
-    scores, error, total = graph.nodes.withColumn("value", F.lit(1.0)), math.inf, None
-    while error > tolerance:
-        previous, start = scores, scores.select("node", "value")
-        scores = walk_blocks(blocks, start, STEPS_PER_PASS, share, lambda score: np.full_like(score, 1 - damping))
-        compared = scores.join(previous.select("node", F.col("value").alias("before")), "node")
-        change = F.max(F.abs(F.col("before") / F.col("value") - 1))
-        scores, measured = pin_measured(compared, change=change, total=F.sum("value"))
-        release(previous)
-        error, total = (measured["change"] or 0.0) * shrinkage / (1 - shrinkage), measured["total"]
+    def share(nodes: Arrays) -> np.ndarray:
+        return damping / np.maximum(nodes["n_out"], 1)
+
+    def is_settled(change: float) -> bool:
+        return change * shrinkage / (1 - shrinkage) <= tolerance
+
+    scores, total = settle_blocks(blocks, 1 - damping, share, STEPS_PER_PASS, is_settled)
     blocks.release()
     return scores.select(F.col("node").alias("page_id"), (F.col("value") / total).alias("score"))
 

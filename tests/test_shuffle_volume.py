@@ -6,14 +6,16 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from pagelag.graph.blocks import cut_into_blocks
 from pagelag.graph.communities import community_labels
 from pagelag.graph.components import strong_components
-from pagelag.graph.edges import link_graph
+from pagelag.graph.edges import Graph, link_graph
 from pagelag.graph.rank import page_rank, update_priorities
 from pagelag.learning import embeddings
 from pagelag.learning.links import suggest_links
 from pagelag.plans.links import page_links
 from pagelag.serving.sql import ReadOnlySql
+from pagelag.sources.scratch import pin
 from pagelag.sources.tables import read_wiki
 from tests import support, wikis
 
@@ -108,6 +110,45 @@ def test_page_rank_shuffles_little_per_edge(dense_graph, shuffle_bytes):
     assert shuffle_bytes() / dense_graph.edges.count() < 30
 
 
+def test_page_rank_shuffles_little_per_page(spark, shuffle_bytes, monkeypatch):
+    n = 50_000
+    monkeypatch.setattr("pagelag.graph.blocks.MAX_EDGES_PER_BLOCK", n // 4)
+    edges = pin(spark.range(2 * n).selectExpr("id DIV 2 AS source", f"pmod(xxhash64(id), {n}) AS target"))
+    scores = page_rank(Graph(spark.range(n).toDF("node"), edges)).collect()
+    assert len(scores) == n and sum(row.score for row in scores) == pytest.approx(1)
+    assert shuffle_bytes() / n < 330
+
+
+@pytest.mark.parametrize("hub_degree", [5, 1000])
+def test_page_rank_equals_plain_iteration(spark, small_blocks, monkeypatch, hub_degree):
+    monkeypatch.setattr("pagelag.graph.blocks.HUB_DEGREE", hub_degree)
+    tangle = {(a, b) for a in range(1, 30) for b in (0, a // 2, a * 7 % 33) if a != b}
+    edges = sorted(tangle | {(0, b) for b in range(1, 35, 3)} | {(34, 35), (35, 34)})
+    listed = [*range(37), 0, 9, 36]
+    sources, targets = np.array(edges).T
+    exact, error = np.ones(37), np.inf
+    while error > 0.005:
+        before = exact
+        for _ in range(8):
+            exact = 0.15 + 0.85 * np.bincount(targets, exact[sources] / np.bincount(sources)[sources], 37)
+        error = np.abs(before / exact - 1).max() * 0.85**8 / (1 - 0.85**8)
+    nodes = spark.createDataFrame([(node,) for node in [*listed, None]], "node bigint")
+    graph = Graph(nodes, pin(spark.createDataFrame(edges, "source bigint, target bigint")))
+    pages, scores = zip(*sorted(page_rank(graph).collect()), strict=True)
+    assert list(pages) == sorted(listed)
+    assert np.array(scores) == pytest.approx(exact[sorted(listed)] / exact[listed].sum(), rel=1e-9)
+
+
+def test_hubs_are_found_without_shuffling_every_source(spark, shuffle_bytes, monkeypatch):
+    monkeypatch.setattr("pagelag.graph.blocks.HUB_DEGREE", 5000)
+    source = "CASE WHEN id <= 5000 THEN -1 WHEN id <= 10000 THEN -2 ELSE id END AS source"
+    edges = spark.range(200_000).selectExpr(source, "id % 6000 AS target")
+    blocks = cut_into_blocks(edges, spark.range(1).toDF("node"))
+    blocks.release()
+    assert blocks.hubs == [-1]
+    assert shuffle_bytes() / 200_000 < 4
+
+
 def test_links_lose_their_repeats_in_the_shuffle_that_numbers_them(spark, shuffle_bytes, monkeypatch):
     monkeypatch.setattr("pagelag.operators.numbering.MIN_ROWS_TO_CUT", 0)
     title = "md5(string(if(id < 500, 0, id))) AS pl_title"
